@@ -101,16 +101,18 @@ def day_problems(staged: DataFrame, stored: DataFrame | None = None) -> DataFram
     )
 
 
-def reconcile(sent: DataFrame, stored: DataFrame, expected_days: DataFrame) -> DataFrame:
+def reconcile(
+    sent: DataFrame, stored: DataFrame, expected_days: DataFrame | None = None
+) -> DataFrame:
     """Rows sent against rows stored, for each day that was sent or is among ``expected_days``.
 
     Only counts are compared, so a day without rows on either side passes.
     """
-    tallies = (
-        sent.selectExpr("etl_date", "1 AS sent", "0 AS stored", "true AS listed")
-        .union(stored.selectExpr("etl_date", "0", "1", "false"))
-        .union(expected_days.selectExpr("etl_date", "0", "0", "true"))
+    tallies = sent.selectExpr("etl_date", "1 AS sent", "0 AS stored", "true AS listed").union(
+        stored.selectExpr("etl_date", "0", "1", "false")
     )
+    if expected_days is not None:
+        tallies = tallies.union(expected_days.selectExpr("etl_date", "0", "0", "true"))
     return (
         tallies.groupBy("etl_date")
         .agg(
