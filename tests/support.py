@@ -3,14 +3,18 @@
 import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from shoptrail import schemas
 from shoptrail.sources.scratch import small_frame
+from shoptrail.sources.tables import FrameByDay
+
+HEADER = ",".join(schemas.EVENT_COLUMNS)
 
 TABLES = {
     "lake_events": schemas.LAKE_EVENTS,
@@ -135,3 +139,14 @@ def stored_session(**changes: object) -> dict:
     for name in ("total_revenue", "session_duration_min"):
         row[name] = None if row[name] is None else Decimal(f"{row[name]:.2f}")
     return row
+
+
+def files_in(folder: str) -> set[Path]:
+    """The Parquet files below a folder. Spark names every file it writes anew."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def by_day(spark: SparkSession, schema: StructType, rows: list[dict]) -> FrameByDay:
+    """Rows as a source of days, which their first date column names."""
+    day_column = next(field.name for field in schema if isinstance(field.dataType, DateType))
+    return FrameByDay(frame(spark, schema, rows), day_column)
