@@ -5,7 +5,7 @@ whole catalogue. Both searches here are exact, and neither pairs up such a group
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -202,38 +202,51 @@ def _best_per_block(
     ).union(
         known.selectExpr(block_of("item"), block_of("other"), "item", "0L", "other", "shared")
     )
-    columns = routed.selectExpr("partner AS i", "block AS j", "item AS other", "group_no")
+    columns = routed.selectExpr(
+        "partner AS i", "block AS j", "item AS other", "group_no AS other_group_no"
+    )
+    tiles = rows.groupBy("i", "j").cogroup(columns.groupBy("i", "j"))
+    return tiles.applyInPandas(
+        _tile_multiplier(count, block_items), "item string, other string, shared long"
+    )
+
 
-    def multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        counted, left = left[left.other.notna()], left[left.other.isna()]
-        if left.empty:
-            return counted[["item", "other", "shared"]].iloc[:0]
-        row, items = pd.factorize(left["item"])
-        column, others = pd.factorize(right["other"], sort=True)
-        group, groups = pd.factorize(pd.concat([left.group_no, right.group_no]))
-        sides = (row, group[: len(left)], len(items)), (column, group[len(left) :], len(others))
+def _tile_multiplier(count: int, groups_at_once: int) -> Callable[..., pd.DataFrame]:
+    """The task of one pair of blocks; a closure, so that executors need not import this module."""
+
+    def incidence(item: np.ndarray, group: np.ndarray, items: int, groups: range) -> np.ndarray:
+        chosen = (groups.start <= group) & (group < groups.stop)
+        matrix = np.zeros((items, len(groups)), np.float32)
+        matrix[item[chosen], group[chosen] - groups.start] = 1
+        return matrix
+
+    def best_partners(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+        known, rows = rows[rows["other"].notna()], rows[rows["other"].isna()]
+        if rows.empty:
+            return rows[["item", "other", "shared"]]
+        row, items = pd.factorize(rows["item"])
+        column, others = pd.factorize(columns["other"], sort=True)
+        row_group, groups = pd.factorize(rows["group_no"])
+        column_group = groups.get_indexer(columns["other_group_no"])
 
         shared = np.zeros((len(items), len(others)), np.int64)
-        for first in range(0, len(groups), block_items):
-            factors = []
-            for position, group_of, size in sides:
-                chosen = (first <= group_of) & (group_of < first + block_items)
-                factors.append(np.zeros((size, min(block_items, len(groups) - first)), np.float32))
-                factors[-1][position[chosen], group_of[chosen] - first] = 1
-            shared += (factors[0] @ factors[1].T).astype(np.int64)
-
-        i, j = items.get_indexer(counted["item"]), others.get_indexer(counted["other"])
-        inside = (i >= 0) & (j >= 0)
-        shared[i[inside], j[inside]] += counted.shared.to_numpy()[inside]
+        for first in range(0, len(groups), groups_at_once):
+            some = range(first, min(first + groups_at_once, len(groups)))
+            left = incidence(row, row_group, len(items), some)
+            right = incidence(column, column_group, len(others), some)
+            shared += (left @ right.T).astype(np.int64)
+
+        i, j = items.get_indexer(known["item"]), others.get_indexer(known["other"])
+        in_tile = (i >= 0) & (j >= 0)
+        shared[i[in_tile], j[in_tile]] += known["shared"].to_numpy()[in_tile]
         itself = others.get_indexer(items)
         shared[itself >= 0, itself[itself >= 0]] = 0
 
         keep = min(count, len(others))
-        worst_first = np.arange(len(others)) - shared * len(others)
-        j = np.argpartition(worst_first, keep - 1, axis=1)[:, :keep].ravel()
+        order = np.arange(len(others)) - shared * len(others)
+        j = np.argpartition(order, keep - 1, axis=1)[:, :keep].ravel()
         i = np.repeat(np.arange(len(items)), keep)
         best = pd.DataFrame({"item": items[i], "other": others[j], "shared": shared[i, j]})
-        return best[best.shared > 0]
+        return best[best["shared"] > 0]
 
-    tiles = rows.groupBy("i", "j").cogroup(columns.groupBy("i", "j"))
-    return tiles.applyInPandas(multiply, "item string, other string, shared long")
+    return best_partners

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.money import percentage, total
+from shoptrail.functions.times import among_days
+from shoptrail.sources.scratch import distinct_days
 
 DASHBOARD_METRICS = ("total_sessions", "conversion_rate_pct", "total_revenue", "unique_users")
 
@@ -63,8 +65,8 @@ def latest_days(sessions: DataFrame, count: int) -> DataFrame:
     The days are found first, so that only their sessions are aggregated and, in a table that is
     partitioned by day, read.
     """
-    newest = sessions.select("etl_date").distinct().orderBy(F.desc("etl_date")).limit(count)
-    return daily_summary(sessions.join(F.broadcast(newest), "etl_date", "left_semi")).limit(count)
+    newest = distinct_days(sessions, "etl_date")[::-1][:count]
+    return daily_summary(sessions.where(among_days("etl_date", newest))).limit(count)
 
 
 def metric_series(summary: DataFrame, metric: str) -> DataFrame:

@@ -44,7 +44,7 @@ def difference(actual: pa.Table, expected: pa.Table) -> str | None:
     def sorted_rows(table: pa.Table) -> list[dict]:
         def key(row: dict) -> tuple:
             exact = [_text(value) for name, value in row.items() if name not in floats]
-            return exact, [f"{float(row[name] or 0):.5e}" for name in sorted(floats)]
+            return exact, [_approximate(row[name]) for name in sorted(floats)]
 
         return sorted(table.to_pylist(), key=key)
 
@@ -59,6 +59,10 @@ def _text(value: object) -> str:
     return repr(value.timestamp() if isinstance(value, datetime) else value)
 
 
+def _approximate(value: float | None) -> str:
+    return "" if value is None else f"{value + 0.0:.5e}"
+
+
 def _same(value: object, other: object, is_float: bool) -> bool:
     if not is_float or value is None or other is None:
         return value == other

@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether a job holds up on a large lake."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -29,7 +30,8 @@ def test_a_slice_lists_only_its_source_days_and_does_not_shuffle(spark, layout):
 def test_the_newest_days_prune_the_warehouse(spark, layout):
     sessions = [stored_session(etl_date=may(day)) for day in (1, 2, 3)]
     layout.warehouse.append(frame(spark, schemas.WAREHOUSE_SESSIONS, sessions))
-    assert "dynamicpruning" in plan_of(summary.latest_days(layout.warehouse.read(), 2))
+    plan = plan_of(summary.latest_days(layout.warehouse.read(), 2))
+    assert re.search(r"PartitionFilters: \[etl_date#\d+ IN \(2024-05-02,2024-05-03\)\]", plan)
 
 
 def test_cleaning_parses_each_time_once(spark, awkward_snapshot):
