@@ -38,19 +38,16 @@ def top_session_paths(events: DataFrame, count: int = 50, long_path: int = LONG_
 
 def _path_pieces(events: DataFrame) -> DataFrame:
     action = F.array_position(F.lit(list(ACTIONS)), F.col("event_type")).cast("string")
-    steps = (
+    return (
         events.where(present(*SESSION) & is_type(*ACTIONS))
-        .select(*SESSION, "event_time", action.alias("action"))
-        .distinct()
-    )
-    return steps.groupBy(*SESSION, time_bucket("event_time").alias("bucket")).agg(
-        _joined_in_order("event_time", F.col("action")).alias("piece")
+        .groupBy(*SESSION, time_bucket("event_time").alias("bucket"))
+        .agg(_joined_in_order("event_time", action).alias("piece"))
     )
 
 
 def _joined_in_order(order: str, digits: Column) -> Column:
     """The aggregate that strings digits together in order and drops direct repeats."""
-    ordered = F.sort_array(F.collect_list(F.struct(order, digits.alias("digits"))))
+    ordered = F.sort_array(F.collect_set(F.struct(order, digits.alias("digits"))))
     return F.regexp_replace(F.array_join(ordered["digits"], ""), r"(.)(?=\1)", "")
 
 

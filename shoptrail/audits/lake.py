@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import SESSION, has_usable_price, is_sale, present
+from shoptrail.functions.events import SESSION, SESSION_COLUMNS, has_usable_price, is_sale, present
 from shoptrail.functions.money import magnitude
 from shoptrail.functions.times import micros
 from shoptrail.operators.ordered import Running, with_running
@@ -40,7 +40,7 @@ def shared_session_ids(events: DataFrame) -> DataFrame:
     session_id = ["event_date", "user_session"]
     shared = per_user.groupBy(*session_id).agg(F.count("*").alias("users")).where("users > 1")
     return join_per_key(per_user, shared, session_id, "users").select(
-        *SESSION, "users", "events", "first_time", "last_time"
+        *SESSION_COLUMNS, "users", "events", "first_time", "last_time"
     )
 
 

@@ -133,7 +133,7 @@ def _quarantine(call: Call) -> int:
 
 def _load(call: Call) -> int:
     """Check staged session facts and load the sound days."""
-    staged, store = call.layout.session_facts, call.store
+    staged, store = call.layout.staged_sessions(call.settings.clock), call.store
     loads = load.load_days(staged, call.days, store, call.settings, call.args.mode)
     call.deliver(load.load_report(call.layout.spark, loads, store))
     return REFUSED if any(day.problems for day in loads) else OK
@@ -168,7 +168,7 @@ def _catch_up(call: Call) -> int:
 
 def _upsert(call: Call) -> int:
     """Merge staged session facts into the Parquet warehouse, the newest version winning."""
-    staged = call.layout.session_facts
+    staged = call.layout.staged_sessions(call.settings.clock)
     return call.deliver(corrections.upsert_days(staged, call.days, call.layout, call.settings))
 
 

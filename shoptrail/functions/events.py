@@ -10,8 +10,10 @@ CART = "cart"
 REMOVE = "remove_from_cart"
 PURCHASE = "purchase"
 
-# The shop may reuse a session id on another day or for another user.
-SESSION = ["event_date", "user_session", "user_id"]
+# The shop may reuse a session id on another day or for another user. The id comes first because
+# Spark sorts fastest when the first column alone tells most rows apart.
+SESSION = ["user_session", "user_id", "event_date"]
+SESSION_COLUMNS = ["event_date", "user_session", "user_id"]
 
 # NaN sorts above infinity in Spark, so the upper bound excludes both.
 _USABLE_PRICE = "price > 0 AND price < double('Infinity')"

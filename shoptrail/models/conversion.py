@@ -5,7 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CART, PURCHASE, REMOVE, SESSION, VIEW, present
+from shoptrail.functions.events import (
+    CART,
+    PURCHASE,
+    REMOVE,
+    SESSION,
+    SESSION_COLUMNS,
+    VIEW,
+    present,
+)
 from shoptrail.functions.times import shifted
 from shoptrail.models.logistic import learn_probability
 from shoptrail.operators.skew import join_per_key
@@ -62,7 +70,8 @@ def predict_conversion(
         join_per_key(materialize(openings), pasts, ["event_date", "user_id"], "sessions")
     )
     probability = learn_probability(examples.where(is_history), _FEATURES, "converted")
-    return examples.where(~is_history).select(*SESSION, "converted", probability.alias("probability"))
+    asked = examples.where(~is_history)
+    return asked.select(*SESSION_COLUMNS, "converted", probability.alias("probability"))
 
 
 def _user_pasts(sessions: DataFrame, learn_before: date) -> DataFrame:

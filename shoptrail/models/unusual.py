@@ -11,6 +11,7 @@ from shoptrail.functions.events import (
     CART,
     PURCHASE,
     SESSION,
+    SESSION_COLUMNS,
     VIEW,
     has_usable_price,
     present,
@@ -59,7 +60,7 @@ def score_sessions(events: DataFrame, rarity: float = 1e-3) -> DataFrame:
     return (
         sessions.selectExpr("*", f"array({findings}) AS findings", "array_max(findings) AS main")
         .selectExpr(
-            *SESSION,
+            *SESSION_COLUMNS,
             "events",
             "aggregate(findings.surprise, 0D, (sum, surprise) -> sum + surprise) AS score",
             "if(main.surprise > 0, main.main_sign, NULL) AS main_sign",

@@ -30,16 +30,17 @@ class Links:
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Each link with the columns that ``values`` has for its source, given there as ``node``."""
+        # Links outnumber nodes, so the values are hashed and the links stream past them.
         values = values.withColumnRenamed("node", "source")
         if self._shards is None:
-            return self.rows.join(values, "source")
+            return self.rows.join(values.hint("shuffle_hash"), "source")
         links = self.rows.join(self._shards, "source", "left").selectExpr(
             *self.rows.columns, "coalesce(pmod(hash(target), shards), 0) AS shard"
         )
         copies = values.join(self._shards, "source", "left").selectExpr(
             *values.columns, "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
         )
-        return links.join(copies, ["source", "shard"]).drop("shard")
+        return links.join(copies.hint("shuffle_hash"), ["source", "shard"]).drop("shard")
 
 
 class LinearRule:

@@ -1,9 +1,10 @@
 """Where the jobs keep their tables under one root folder."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from shoptrail import schemas
 from shoptrail.sources.csv_days import CsvDays
@@ -55,6 +56,16 @@ class Layout:
         """Sessions by batch day, ready to be checked and loaded."""
         return DayTable(self.spark, self.path("session_facts"), schemas.SESSION_FACTS, ["etl_date"])
 
+    def staged_sessions(self, clock: datetime) -> DayTable:
+        """The session facts for loading: a file without ``loaded_at`` is read as made at ``clock``.
+
+        A null in a file that has the column stays null, and the load refuses it.
+        """
+        default = f"TIMESTAMP '{clock.isoformat()}'"
+        schema = StructType([field for field in schemas.SESSION_FACTS if field.name != "loaded_at"])
+        schema.add("loaded_at", TimestampType(), metadata={"EXISTS_DEFAULT": default})
+        return DayTable(self.spark, self.session_facts.path, schema, ["etl_date"])
+
     @property
     def labelled_clean_events(self) -> EventTypeTable:
         """Clean events of batches that span many days, by label and event type."""

@@ -99,10 +99,12 @@ class CsvDays:
         return events.select(batch_date.alias("batch_date"), "*").drop("source_path")
 
     def write(self, events: DataFrame) -> None:
-        """Write each ``batch_date`` as a folder of parts, in place of an earlier one."""
+        """Write each ``batch_date`` as a folder of parts, in place of an earlier one.
+
+        Nothing is shuffled: each task writes a part for every day of which it holds events.
+        """
         (
             events.select("batch_date", *schemas.EVENT_COLUMNS)
-            .hint("rebalance", "batch_date")
             .write.partitionBy("batch_date")
             .options(**CSV_FORMAT, timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ssxxx")
             .option("partitionOverwriteMode", "dynamic")

@@ -49,6 +49,13 @@ class Folder:
         if not self._fs.rename(hidden, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def temporary_child(self, purpose: str) -> str:
+        """Create a sub-folder that is removed when the application ends, and return its path."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new sub-folder's path. It is removed after success and kept after a failure."""

@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -35,14 +38,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _intermediate_folder(spark: SparkSession, parent: str) -> str:
+    return Folder(spark, parent).temporary_child("intermediate")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and go on from the stored copy.
 
     This cuts the lineage as ``checkpoint()`` does, but later steps read only the columns they
-    need, and Spark knows the true size when it decides whether to broadcast.
+    need, and Spark knows the true size when it decides whether to broadcast. The copy is removed
+    when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = f"{_intermediate_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -49,16 +49,26 @@ class DayTable:
 
     Further ``partition_by`` columns split each day's folder. The first may also be a text
     column, for batches that are named by a label. One job at a time may write to a day.
+
+    With ``gather``, rows are shuffled by partition before a write, so that not every task writes
+    a file into every folder; Spark still splits a large partition over many tasks. Turn it off
+    where each task holds few days anyway.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
         self.day_column = self.partition_by[0]
+        self.gather = gather
 
     def days(self) -> list[Batch]:
         """The days that have a folder, ascending. No data is read."""
@@ -110,8 +120,8 @@ class DayTable:
         return {unquote(uri) for uri in self.read(days).inputFiles()}
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows; Spark splits a large partition over many tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+        """The rows as they are to be laid out in files."""
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._arrange(rows).write.partitionBy(*self.partition_by)
@@ -123,6 +133,8 @@ class EventTypeTable(DayTable):
 
     Event types are free text. Those that no file system takes as a folder name share the folder
     ``event_type=(other)`` and keep their value in a column, which ``read`` puts back.
+
+    Events come from daily files or lake days, so they are written without a shuffle.
     """
 
     _FOLDER_NAME = r"^[A-Za-z0-9][A-Za-z0-9_ -]{0,63}\z"
@@ -131,7 +143,7 @@ class EventTypeTable(DayTable):
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
     ):
         stored = schemas.schema_of(**schemas.types_of(schema), other_type=StringType())
-        super().__init__(spark, path, stored, [*partition_by, "event_type"])
+        super().__init__(spark, path, stored, [*partition_by, "event_type"], gather=False)
 
     def read(self, days: Iterable[Batch] | None = None) -> DataFrame:
         """The events of the given days, or all events."""
@@ -141,13 +153,12 @@ class EventTypeTable(DayTable):
     def _arrange(self, rows: DataFrame) -> DataFrame:
         event_type = F.col("event_type")
         unfit = ~event_type.rlike(self._FOLDER_NAME)
-        named = rows.withColumns(
+        return rows.withColumns(
             {
                 "other_type": F.when(unfit, event_type),
                 "event_type": F.when(unfit, "(other)").otherwise(event_type),
             }
         )
-        return super()._arrange(named)
 
 
 def lake_table(spark: SparkSession, path: str) -> DayTable:

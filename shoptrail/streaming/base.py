@@ -64,19 +64,19 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def log(
-        self,
-        name: str,
-        schema: StructType | str,
-        day_column: str | None = None,
-        table: type[DayTable] = DayTable,
-    ) -> "BatchLog":
-        """One of the job's tables."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        numbered = schemas.schema_of(**schemas.types_of(schema), micro_batch=LongType())
-        partition_by = [day_column, "micro_batch"] if day_column else ["micro_batch"]
-        return BatchLog(table(self.spark, f"{self.folder}/{name}", numbered, partition_by))
+    def _table(self, name: str, schema: StructType | str, day_column: str | None = None) -> "BatchLog":
+        """One of the job's tables, with a folder per day if there is a ``day_column``."""
+        path, columns = f"{self.folder}/{name}", with_batch_column(schema)
+        if day_column is None:
+            return BatchLog(DayTable(self.spark, path, columns, ["micro_batch"], gather=False))
+        return BatchLog(DayTable(self.spark, path, columns, [day_column, "micro_batch"]))
+
+
+def with_batch_column(schema: StructType | str) -> StructType:
+    """The schema of a ``BatchLog`` that holds rows of the given schema."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return schemas.schema_of(**schemas.types_of(schema), micro_batch=LongType())
 
 
 class BatchLog:

@@ -1,8 +1,5 @@
 """Streams that bring events in: parsing, cleaning and removing re-sent ones."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +9,7 @@ from shoptrail.operators import bulk_lines, cleaning
 from shoptrail.settings import Settings
 from shoptrail.sources.scratch import distinct_days
 from shoptrail.sources.tables import EventTypeTable
-from shoptrail.streaming.base import StreamJob, cached
+from shoptrail.streaming.base import BatchLog, StreamJob, cached, with_batch_column
 
 
 class LakeIngest(StreamJob):
@@ -51,10 +48,11 @@ class CleanFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         super().__init__(spark, folder)
         self.settings = settings
-        self.clean = self.log("clean_events", schemas.CLEAN_EVENTS, "etl_date", EventTypeTable)
-        self.rejected = self.log("rejected_events", schemas.REJECTED_EVENTS, "batch_date")
+        path, columns = f"{self.folder}/clean_events", with_batch_column(schemas.CLEAN_EVENTS)
+        self.clean = BatchLog(EventTypeTable(spark, path, columns, ["etl_date", "micro_batch"]))
+        self.rejected = self._table("rejected_events", schemas.REJECTED_EVENTS, "batch_date")
         counters = ", ".join(f"{name} long" for name in self._COUNTERS)
-        self._counts = self.log("counters", f"batch_date date, {counters}")
+        self._counts = self._table("counters", f"batch_date date, {counters}")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """One query feeds all three tables, so that they agree after every micro-batch."""
@@ -96,7 +94,7 @@ class DedupeEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = self.log("events", schemas.LAKE_EVENTS, "event_date")
+        self._events = self._table("events", schemas.LAKE_EVENTS, "event_date")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Appends the events of each micro-batch that are not stored yet."""
@@ -108,6 +106,10 @@ class DedupeEvents(StreamJob):
 
     def _process(self, events: DataFrame, batch_id: int) -> None:
         stored = self._events.versions(distinct_days(events, "event_date"), before=batch_id)
-        arrived = events.distinct()
-        same = reduce(operator.and_, (arrived[c].eqNullSafe(stored[c]) for c in arrived.columns))
-        self._events.write(arrived.join(stored, same, "left_anti"), batch_id)
+        unseen = (
+            events.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*events.columns)
+            .agg(F.count("micro_batch").alias("stored_copies"))
+            .where("stored_copies = 0")
+        )
+        self._events.write(unseen.drop("stored_copies"), batch_id)

@@ -34,7 +34,7 @@ class InactivityVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = self.log(
+        self._visits = self._table(
             "visits",
             "user_id string, visit_start timestamp, visit_end timestamp, events long,"
             " revenue double, absorbed boolean",
@@ -118,7 +118,7 @@ class CartToPurchase(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._actions = self.log(
+        self._actions = self._table(
             "actions",
             "day date, user_id string, product_id string, at timestamp, is_cart boolean,"
             " purchased_at timestamp",

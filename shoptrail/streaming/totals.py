@@ -25,7 +25,7 @@ class SessionFacts(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
         measured = [f for f in schemas.SESSION_FACTS if f.name not in ("device", "loaded_at")]
-        self._sessions = self.log("sessions", StructType(measured), "etl_date")
+        self._sessions = self._table("sessions", StructType(measured), "etl_date")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Writes each session anew whenever it receives events."""
@@ -48,8 +48,8 @@ class DailySummary(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._users = self.log("users", "etl_date date, user_id string", "etl_date")
-        self._totals = self.log(
+        self._users = self._table("users", "etl_date date, user_id string", "etl_date")
+        self._totals = self._table(
             "totals",
             "etl_date date, session_rows long, converted_rows long, total_events long,"
             " total_purchases long, exact_revenue decimal(32,2), unique_users long",
@@ -91,7 +91,7 @@ class SlidingTraffic(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._windows = self.log(
+        self._windows = self._table(
             "windows",
             "window_start timestamp, window_end timestamp, events long, views long, carts long,"
             " purchases long, revenue double",
@@ -126,7 +126,7 @@ class FirstTimeBuyers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self.history = history
-        self._buyers = self.log(
+        self._buyers = self._table(
             "buyers",
             "user_id string, first_purchase_at timestamp, purchases long, revenue double,"
             " earlier_sessions long",

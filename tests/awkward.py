@@ -58,7 +58,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
         ],
     }
     for name, rows in tables.items():
-        table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
+        table = pa.Table.from_pylist(rng.sample(rows, len(rows)), to_arrow_schema(TABLES[name]))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
