@@ -154,7 +154,8 @@ RFM_SCORES = f"""
         FROM warehouse_sessions WHERE converted GROUP BY user_id)"""
 
 REVENUE_CONCENTRATION = f"""
-    SELECT user_id, revenue, revenue_rank, CAST(at_least AS DOUBLE) / everything AS cumulative_share,
+    SELECT user_id, revenue, revenue_rank,
+        CAST(at_least AS DOUBLE) / everything AS cumulative_share,
         CASE WHEN at_least - equal < 0.8 * everything THEN 'A'
             WHEN at_least - equal < 0.95 * everything THEN 'B' ELSE 'C' END AS tier
     FROM (
@@ -224,7 +225,8 @@ PURCHASE_ATTRIBUTION = f"""
 
 TOP_SESSION_PATHS = f"""
     WITH steps AS (
-        SELECT *, list_position(['view', 'cart', 'remove_from_cart', 'purchase'], event_type) AS kind
+        SELECT *,
+            list_position(['view', 'cart', 'remove_from_cart', 'purchase'], event_type) AS kind
         FROM lake_events WHERE {_IN_SESSION} AND kind NOTNULL),
     turns AS (
         FROM (SELECT DISTINCT {_SESSION}, event_time, kind, event_type FROM steps)
@@ -238,8 +240,10 @@ TOP_SESSION_PATHS = f"""
     FROM paths GROUP BY path QUALIFY path_rank <= 50"""
 
 CATEGORY_ROLLUP = f"""
-    WITH split AS (SELECT *, string_split(nullif(category_code, ''), '.') AS parts FROM lake_events),
-    levels AS (SELECT *, unnest(if(parts ISNULL, [0], range(1, len(parts) + 1))) AS level FROM split)
+    WITH split AS (
+        SELECT *, string_split(nullif(category_code, ''), '.') AS parts FROM lake_events),
+    levels AS (
+        SELECT *, unnest(if(parts ISNULL, [0], range(1, len(parts) + 1))) AS level FROM split)
     SELECT if(level = 0, '(none)', array_to_string(parts[1:level], '.')) AS path,
         CAST(level AS INT) AS depth, count(*) AS events,
         count(*) FILTER (event_type = 'view') AS views, count(DISTINCT user_id) AS users,
@@ -341,7 +345,8 @@ FREQUENT_PRODUCT_SETS = f"""
     FROM sets"""
 
 LINKED_USER_GROUPS = """
-    WITH RECURSIVE uses AS (SELECT DISTINCT user_session, user_id FROM lake_events WHERE user_id <> ''),
+    WITH RECURSIVE uses AS (
+        SELECT DISTINCT user_session, user_id FROM lake_events WHERE user_id <> ''),
     reach AS (
         SELECT DISTINCT user_id, user_id AS other FROM uses
         UNION
@@ -356,7 +361,8 @@ PRODUCT_PURCHASE_CHANCE = f"""
         FROM lake_events WHERE {_IN_SESSION}),
     moves AS (
         SELECT product_id, bought_at NOTNULL AS buys,
-            lead(product_id) OVER (PARTITION BY {_SESSION} ORDER BY event_time, product_id) AS target
+            lead(product_id) OVER (PARTITION BY {_SESSION} ORDER BY event_time, product_id)
+                AS target
         FROM timed WHERE event_type = 'view' AND product_id NOTNULL
             AND (bought_at ISNULL OR event_time <= bought_at)
         QUALIFY product_id IS DISTINCT FROM target),

@@ -169,7 +169,8 @@ def _attribution_timeline(events: DataFrame, lookback: timedelta) -> DataFrame:
             sales_revenue().alias("revenue"),
         )
     )
-    days = F.sequence(time_slot(shifted("event_time", -lookback), _DAY), time_slot("event_time", _DAY))
+    first_day = time_slot(shifted("event_time", -lookback), _DAY)
+    days = F.sequence(first_day, time_slot("event_time", _DAY))
     sale_days = known.where(is_sale()).select(*_INTEREST, F.explode(days).alias("day")).distinct()
     relevant = instants.withColumn("day", time_slot("at", _DAY)).join(
         sale_days, [*_INTEREST, "day"], "left_semi"

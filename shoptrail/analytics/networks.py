@@ -139,7 +139,7 @@ def product_communities(events: DataFrame) -> DataFrame:
 
     A community is named by its smallest product id. ``department_share`` is the share of its
     products, among those with a department, that belong to its ``main_department``. A product
-    is ``misfiled`` if most of its community lies in another department than its own.
+    may be ``misfiled`` if three quarters of its community lie in one other department.
     """
     moves = materialize(browse_moves(events))
     edges = moves.where("target IS NOT NULL").toDF("a", "b", "weight")
@@ -170,5 +170,5 @@ def product_communities(events: DataFrame) -> DataFrame:
         "department",
         "main_department",
         "department_share",
-        "coalesce(department <> main_department AND department_share > 0.5, false) AS misfiled",
+        "coalesce(department <> main_department AND department_share >= 0.75, false) AS misfiled",
     )

@@ -31,9 +31,8 @@ def top_session_paths(events: DataFrame, count: int = 50, long_path: int = LONG_
     all_sessions = paths.select(F.sum("sessions")).scalar()
     # The window sees the report's rows only.
     rank = F.row_number().over(Window.orderBy(F.desc("sessions"), "path"))
-    return top.select(
-        "path", rank.alias("path_rank"), "sessions", (F.col("sessions") / all_sessions).alias("share")
-    )
+    share = F.col("sessions") / all_sessions
+    return top.select("path", rank.alias("path_rank"), "sessions", share.alias("share"))
 
 
 def _path_pieces(events: DataFrame) -> DataFrame:

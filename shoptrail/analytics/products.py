@@ -31,9 +31,10 @@ def category_rollup(events: DataFrame) -> DataFrame:
         sales_revenue().alias("revenue"),
     )
     depths = r"if(code IS NULL, array(0), sequence(1, size(split(code, '\\.'))))"
+    path = F.expr(f"coalesce(substring_index(code, '.', depth), '{UNKNOWN}')")
     return (
         per_user.selectExpr("*", f"explode({depths}) AS depth")
-        .groupBy(F.expr(f"coalesce(substring_index(code, '.', depth), '{UNKNOWN}') AS path"), "depth")
+        .groupBy(path.alias("path"), "depth")
         .agg(
             F.expr("sum(events) AS events"),
             F.expr("sum(views) AS views"),

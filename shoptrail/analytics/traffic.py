@@ -73,7 +73,8 @@ def session_engagement(sessions: DataFrame) -> DataFrame:
 
 def hour_of_week_traffic(sessions: DataFrame) -> DataFrame:
     """Sessions, users, revenue and conversion for all 168 UTC hours of the week; Monday is 1."""
-    hour = F.weekday(utc_date("session_start")) * 24 + F.floor(second_of_day("session_start") / 3600)
+    hour_of_day = F.floor(second_of_day("session_start") / 3600)
+    hour = F.weekday(utc_date("session_start")) * 24 + hour_of_day
     busy = (
         sessions.where("session_start IS NOT NULL")
         .groupBy(hour.alias("id"))
@@ -105,9 +106,8 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
         "stack(2, session_start, 1, 0, session_end, 0, 1) AS (at, starts, ends)"
     )
     instants = edges.groupBy("at").agg(F.expr("sum(starts) AS starts"), F.expr("sum(ends) AS ends"))
-    balance = with_running(
-        materialize(instants), [], "at", time_bucket("at"), left_open=Running("sum", "starts - ends")
-    )
+    left_open = Running("sum", "starts - ends")
+    balance = with_running(materialize(instants), [], "at", time_bucket("at"), left_open=left_open)
     return (
         balance.where("starts > 0")
         .groupBy(utc_date("at").alias("start_date"))

@@ -74,6 +74,7 @@ def retention_cohorts(sessions: DataFrame) -> DataFrame:
 
 def lifetime_profiles(sessions: DataFrame) -> DataFrame:
     """One record per user: activity, spending, and how long the first purchase took."""
+    in_order = Window.partitionBy("user_id").orderBy("etl_date")
     days = (
         sessions.groupBy("user_id", "etl_date")
         .agg(
@@ -83,11 +84,11 @@ def lifetime_profiles(sessions: DataFrame) -> DataFrame:
             F.expr("sum(total_revenue) AS revenue"),
             F.expr("count_if(converted) > 0 AS converted"),
         )
-        .selectExpr(
-            "*",
-            "datediff(etl_date, lag(etl_date) OVER (PARTITION BY user_id ORDER BY etl_date)) AS gap",
-            "sum(session_rows) OVER (PARTITION BY user_id ORDER BY etl_date) - session_rows"
-            " AS earlier_rows",
+        .withColumns(
+            {
+                "gap": F.datediff("etl_date", F.lag("etl_date").over(in_order)),
+                "earlier_rows": F.sum("session_rows").over(in_order) - F.col("session_rows"),
+            }
         )
     )
     return days.groupBy("user_id").agg(
@@ -159,9 +160,8 @@ def revenue_concentration(sessions: DataFrame, a_share: int = 80, b_share: int =
     A user is in tier A while those with more revenue hold less than ``a_share`` percent of the
     total, and in tier B up to ``b_share``. Users with equal revenue are treated alike.
     """
-    payers = materialize(
-        sessions.groupBy("user_id").agg(total("total_revenue").alias("revenue")).where("revenue > 0")
-    )
+    per_user = sessions.groupBy("user_id").agg(total("total_revenue").alias("revenue"))
+    payers = materialize(per_user.where("revenue > 0"))
     levels = payers.groupBy("revenue").agg(
         F.count("*").alias("users"), total("revenue").alias("held")
     )

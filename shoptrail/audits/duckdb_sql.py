@@ -1,6 +1,6 @@
 """What the audits return, stated a second time as plain SQL for DuckDB, for the tests."""
 
-from shoptrail.plans.duckdb_sql import JUDGED_FEED, conformed, instant, utc_day
+from shoptrail.plans.duckdb_sql import JUDGED_FEED, KPIS, conformed, instant, minutes, utc_day
 from shoptrail.schemas import EVENT_COLUMNS
 
 USABLE_PRICE = "price > 0 AND isfinite(price)"
@@ -63,8 +63,9 @@ DUPLICATE_EVENT_AUDIT = f"""
         count(*) FILTER (copy_no > 1 AND {IS_SALE}) AS surplus_purchases,
         coalesce(sum(price) FILTER (copy_no > 1 AND {IS_SALE}), 0) AS surplus_revenue,
         max(copy_no) AS max_copies
-    FROM (SELECT *, row_number() OVER (PARTITION BY event_date, {", ".join(EVENT_COLUMNS)}) AS copy_no
-          FROM lake_events)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_date, {", ".join(EVENT_COLUMNS)}) AS copy_no
+        FROM lake_events)
     GROUP BY event_date"""
 
 SHARED_SESSION_IDS = """
@@ -120,7 +121,8 @@ _COMPARED = (
     " session_duration_min converted"
 ).split()
 _DIFFERING = ", ".join(
-    f"if(c.{name} IS DISTINCT FROM w.{name} OR s.{name} NOTNULL AND c.{name} ISNULL, '{name}', NULL)"
+    f"if(c.{name} IS DISTINCT FROM w.{name} OR s.{name} NOTNULL AND c.{name} ISNULL,"
+    f" '{name}', NULL)"
     for name in _COMPARED
 )
 STAGED_STORED_DIFF = f"""
@@ -137,3 +139,37 @@ STAGED_STORED_DIFF = f"""
     SELECT etl_date, session_id, change, if(change = 'changed', differing, NULL) AS changed_columns
     FROM compared WHERE change NOTNULL AND etl_date IN (
         SELECT etl_date FROM staged_sessions INTERSECT SELECT etl_date FROM warehouse_sessions)"""
+
+_FAULTS = {
+    "missing_measure": "(total_revenue + event_count + purchase_count) ISNULL OR converted ISNULL"
+    " OR (session_end - session_start) ISNULL OR session_duration_min ISNULL",
+    "ends_before_start": "session_end < session_start",
+    "wrong_duration": f"session_duration_min <> {minutes('session_start', 'session_end')}",
+    "wrong_converted": "converted AND purchase_count <= 0 OR NOT converted AND purchase_count > 0",
+    "more_purchases_than_events": "purchase_count > event_count",
+    "negative_revenue": "total_revenue < 0",
+    "revenue_without_purchase": "total_revenue <> 0 AND purchase_count = 0",
+}
+CONTRADICTORY_SESSIONS = " UNION ALL ".join(
+    f"""SELECT etl_date, session_id, user_id, '{name}' AS fault
+    FROM warehouse_sessions WHERE {broken}"""
+    for name, broken in _FAULTS.items()
+)
+
+LOAD_DELAYS = """
+    SELECT etl_date, count(*) AS session_rows, min(hours) AS first_after_hours,
+        max(hours) AS last_after_hours, count(*) FILTER (hours > 6) AS overdue_rows
+    FROM (SELECT etl_date, (floor(epoch(loaded_at)) - epoch(etl_date + 1)) / 3600 AS hours
+          FROM warehouse_sessions)
+    GROUP BY etl_date"""
+
+HUMAN_DAILY_SUMMARY = f"""
+    WITH humans AS (
+        SELECT etl_date, {KPIS} FROM warehouse_sessions
+        WHERE user_id NOT IN (SELECT user_id FROM ({AUTOMATED_USERS})) GROUP BY etl_date)
+    SELECT * EXCLUDE (everyone) REPLACE (
+            coalesce(total_sessions, 0) AS total_sessions,
+            coalesce(unique_users, 0) AS unique_users),
+        everyone - coalesce(total_sessions, 0) AS excluded_sessions
+    FROM (SELECT etl_date, count(*) AS everyone FROM warehouse_sessions GROUP BY etl_date)
+    LEFT JOIN humans USING (etl_date)"""

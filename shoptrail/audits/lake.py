@@ -95,9 +95,8 @@ def price_outliers(events: DataFrame, factor: float = 10) -> DataFrame:
         at_most=Running("sum", "count"),
         at_least=Running("sum", "count", "later"),
     ).withColumn("prices", F.expr("at_most + at_least - count"))
-    medians = positions.where("2 * at_most >= prices AND 2 * (at_most - count) < prices").selectExpr(
-        "product_id", "price AS median_price", "prices"
-    )
+    middle = positions.where("2 * at_most >= prices AND 2 * (at_most - count) < prices")
+    medians = middle.selectExpr("product_id", "price AS median_price", "prices")
     price, median = F.col("price"), F.col("median_price")
     return (
         join_per_key(priced, materialize(medians), ["product_id"], "prices")

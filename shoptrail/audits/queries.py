@@ -62,3 +62,19 @@ def staged_stored_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.staged_differences(
         snapshot.staged_sessions(spark, data_dir), snapshot.warehouse_sessions(spark, data_dir)
     )
+
+
+def contradictory_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sessions whose measures contradict each other, which no table rule catches."""
+    return warehouse.contradictory_sessions(snapshot.warehouse_sessions(spark, data_dir))
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its end each day was loaded, to tell whether the schedule keeps up."""
+    return warehouse.load_delays(snapshot.warehouse_sessions(spark, data_dir))
+
+
+def human_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPIs without the accounts that ``automated_users`` flags."""
+    sessions = snapshot.warehouse_sessions(spark, data_dir)
+    return warehouse.summary_without(sessions, automated_users(spark, data_dir))

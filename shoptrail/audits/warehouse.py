@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.money import total
+from shoptrail.operators import summary
 from shoptrail.operators.constraints import stored_value
+from shoptrail.schemas import DAILY_SUMMARY
 
 _FINGERPRINT = ("session_id", "user_id", "event_count", "purchase_count", "total_revenue")
 
@@ -20,6 +22,20 @@ _COMPARED = (
     "converted",
 )
 
+# Ways in which a stored session can contradict itself. The table's own rules allow all of them.
+CONTRADICTIONS = {
+    "missing_measure": "event_count IS NULL OR purchase_count IS NULL OR total_revenue IS NULL"
+    " OR session_start IS NULL OR session_end IS NULL OR session_duration_min IS NULL"
+    " OR converted IS NULL",
+    "ends_before_start": "session_end < session_start",
+    "wrong_duration": "abs(session_duration_min * 60"
+    " - (unix_seconds(session_end) - unix_seconds(session_start))) > 0.3",
+    "wrong_converted": "converted <> (purchase_count > 0)",
+    "more_purchases_than_events": "purchase_count > event_count",
+    "negative_revenue": "total_revenue < 0",
+    "revenue_without_purchase": "total_revenue <> 0 AND purchase_count = 0",
+}
+
 
 def missing_day_runs(sessions: DataFrame) -> DataFrame:
     """The stretches of days between the first and last load for which nothing is stored."""
@@ -109,3 +125,44 @@ def staged_differences(staged: DataFrame, stored: DataFrame) -> DataFrame:
         .where("change IS NOT NULL")
         .selectExpr(*key, "change", "if(change = 'changed', differing, NULL) AS changed_columns")
     )
+
+
+def contradictory_sessions(sessions: DataFrame) -> DataFrame:
+    """Each stored session whose measures cannot all be true, once per ``fault``."""
+    faults = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in CONTRADICTIONS.items())
+    return sessions.selectExpr(
+        "etl_date", "session_id", "user_id", f"explode(array({faults})) AS fault"
+    ).where("fault IS NOT NULL")
+
+
+def load_delays(sessions: DataFrame, allowed_hours: float = 6) -> DataFrame:
+    """Per day, how long after its end its rows were made, and how many came later than allowed."""
+    delay = "(unix_seconds(loaded_at) - (unix_date(etl_date) + 1L) * 86400) / 3600"
+    return sessions.groupBy("etl_date").agg(
+        F.expr("count(*) AS session_rows"),
+        F.expr(f"min({delay}) AS first_after_hours"),
+        F.expr(f"max({delay}) AS last_after_hours"),
+        F.expr(f"count_if({delay} > {allowed_hours}) AS overdue_rows"),
+    )
+
+
+def summary_without(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """The daily summary without the given ``user_id`` values, and the sessions that this removes.
+
+    Sessions are tallied per user and day before the join, so the very accounts that are to be
+    removed do not skew it.
+    """
+    excluded = users.select("user_id").distinct().withColumn("excluded", F.lit(True))
+    per_user = sessions.groupBy("etl_date", "user_id").agg(*summary.tallies())
+    kept = "FILTER (WHERE excluded IS NULL)"
+    per_day = (
+        per_user.join(excluded, "user_id", "left")
+        .groupBy("etl_date")
+        .agg(
+            *(F.expr(f"sum({name}) {kept} AS {name}") for name in summary.TALLIES),
+            F.expr(f"count(*) {kept} AS unique_users"),
+            F.expr("sum(if(excluded, session_rows, 0)) AS excluded_sessions"),
+        )
+        .withColumn("total_sessions", F.expr("coalesce(session_rows, 0)"))
+    )
+    return summary.with_rounded_kpis(per_day).select(*DAILY_SUMMARY.names, "excluded_sessions")

@@ -201,24 +201,24 @@ def _query(call: Call) -> int:
     return call.deliver(all_queries()[call.args.name](call.layout.spark, call.args.snapshot))
 
 
-_STREAMS: dict[str, Callable[[Call, str], StreamJob]] = {
-    "lake-ingest": lambda call, path: stream_ingest.LakeIngest(call.layout.spark, path),
-    "clean-feed": lambda call, path: stream_ingest.CleanFeed(call.layout.spark, path, call.settings),
-    "dedupe-events": lambda call, path: stream_ingest.DedupeEvents(call.layout.spark, path),
-    "session-facts": lambda call, path: totals.SessionFacts(call.layout.spark, path, call.settings),
-    "daily-summary": lambda call, path: totals.DailySummary(call.layout.spark, path),
-    "sliding-traffic": lambda call, path: totals.SlidingTraffic(call.layout.spark, path),
-    "first-time-buyers": lambda call, path: totals.FirstTimeBuyers(
-        call.layout.spark, path, call.store.read()
-    ),
-    "visits": lambda call, path: journeys.InactivityVisits(call.layout.spark, path),
-    "cart-to-purchase": lambda call, path: journeys.CartToPurchase(call.layout.spark, path),
+# Each stream with whatever it takes beyond the session and its folder.
+_STREAMS: dict[str, tuple[type[StreamJob], Callable[[Call], tuple]]] = {
+    "lake-ingest": (stream_ingest.LakeIngest, lambda call: ()),
+    "clean-feed": (stream_ingest.CleanFeed, lambda call: (call.settings,)),
+    "dedupe-events": (stream_ingest.DedupeEvents, lambda call: ()),
+    "session-facts": (totals.SessionFacts, lambda call: (call.settings,)),
+    "daily-summary": (totals.DailySummary, lambda call: ()),
+    "sliding-traffic": (totals.SlidingTraffic, lambda call: ()),
+    "first-time-buyers": (totals.FirstTimeBuyers, lambda call: (call.store.read(),)),
+    "visits": (journeys.InactivityVisits, lambda call: ()),
+    "cart-to-purchase": (journeys.CartToPurchase, lambda call: ()),
 }
 
 
 def _stream(call: Call) -> int:
     """Process the Parquet files that have landed in a folder since the last call."""
-    job = _STREAMS[call.args.name](call, call.layout.path(f"streams/{call.args.name}"))
+    kind, arguments = _STREAMS[call.args.name]
+    job = kind(call.layout.spark, call.layout.path(f"streams/{call.args.name}"), *arguments(call))
     job.catch_up(
         parquet_stream(job.spark, call.args.source, job.input_schema, call.args.files_per_batch)
     )

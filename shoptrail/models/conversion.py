@@ -76,9 +76,8 @@ def predict_conversion(
 
 def _user_pasts(sessions: DataFrame, learn_before: date) -> DataFrame:
     """For each day of a user, their sessions and conversions on earlier days of the history."""
-    earlier = (
-        Window.partitionBy("user_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("user_id").orderBy("event_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     days = sessions.groupBy("user_id", "event_date").agg(
         F.expr("count(*) AS sessions"), F.expr("count_if(converted) AS conversions")
     )

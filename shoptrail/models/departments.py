@@ -13,8 +13,8 @@ from shoptrail.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Imaginary votes, spread like the departments themselves, that each kind of evidence must outdo.
-_DOUBT = {"brand": 1.0, "price": 20.0, "browsing": 1.0}
+# What one vote of each kind counts. A price band says little about the department.
+_VOTE_WEIGHTS = {"brand": 1.0, "price_band": 0.05, "browsing": 1.0}
 
 
 def infer_departments(events: DataFrame, held_out: Column) -> DataFrame:
@@ -28,22 +28,23 @@ def infer_departments(events: DataFrame, held_out: Column) -> DataFrame:
     is_training = F.col("department").isNotNull() & ~held_out
     training, asked = products.where(is_training), products.where(~is_training)
 
-    votes = (
-        _votes_by_trait(training, asked, "brand")
-        .union(_votes_by_trait(training, asked, "price"))
-        .union(_votes_by_browsing(training, browse_moves(events)))
+    priors = materialize(
+        training.groupBy("department")
+        .count()
+        .withColumn("prior", F.col("count") / training.select(F.count("*")).scalar())
     )
-    priors = training.groupBy("department").count().withColumn(
-        "prior", F.col("count") / training.select(F.count("*")).scalar()
+    votes = materialize(
+        _votes_by_trait(training, asked, "brand")
+        .union(_votes_by_trait(training, asked, "price_band"))
+        .union(_votes_by_browsing(training, asked, browse_moves(events)))
     )
+    # Scores are rounded so that the order of a sum cannot decide a tie.
     best = (
-        votes.groupBy("product_id", "department")
-        .agg(F.collect_list("evidence").alias("evidence"))
-        .transform(materialize)
-        .transform(join_per_key, materialize(priors), ["department"], "count")
-        .withColumn("score", F.expr("aggregate(evidence, ln(prior), (s, e) -> s + ln(1 + e / prior))"))
+        join_per_key(votes, priors, ["department"], "count")
+        .groupBy("product_id", "department", "prior")
+        .agg(F.expr("round(ln(prior) + sum(ln(1 + votes / prior)), 9) AS score"))
         .groupBy("product_id")
-        .agg(F.expr("min(struct(-round(score, 9), department)).department AS best"))
+        .agg(F.expr("min(struct(-score, department)).department AS best"))
     )
     commonest = priors.select(F.expr("min(struct(-count, department)).department")).scalar()
     predictions = materialize(
@@ -53,27 +54,21 @@ def infer_departments(events: DataFrame, held_out: Column) -> DataFrame:
             F.coalesce("best", commonest).alias("predicted_department"),
         )
     )
-    checked, right = predictions.selectExpr(
-        "count(known_department)", "count_if(known_department = predicted_department)"
-    ).first()
-    log.info("%d of %d held-out products are right (%.1f%%)", right, checked, 100 * right / (checked or 1))
+    _log_accuracy(predictions)
     return predictions
 
 
 def _traits(events: DataFrame) -> DataFrame:
     """Each product's most frequent brand and price band."""
-    band = F.when(has_usable_price(), F.floor(F.log2("price")))
+    brand = F.expr("nullif(lower(trim(brand)), '')")
+    price_band = F.when(has_usable_price(), F.floor(F.log2("price")))
+    commonest = "max(if({0} IS NULL, NULL, struct(count, {0}))).{0} AS {0}".format
     return (
         events.where(present("product_id"))
-        .groupBy("product_id", F.expr("nullif(lower(trim(brand)), '') AS brand"), band.alias("price"))
+        .groupBy("product_id", brand.alias("brand"), price_band.alias("price_band"))
         .count()
         .groupBy("product_id")
-        .agg(
-            *(
-                F.expr(f"max(struct(count, {name})) FILTER (WHERE {name} IS NOT NULL)")[name].alias(name)
-                for name in ("brand", "price")
-            )
-        )
+        .agg(F.expr(commonest("brand")), F.expr(commonest("price_band")))
     )
 
 
@@ -83,19 +78,18 @@ def _votes_by_trait(training: DataFrame, asked: DataFrame, trait: str) -> DataFr
         .count()
         .groupBy(trait)
         .agg(
-            F.expr("collect_list(struct(department, count)) AS votes"),
+            F.expr("collect_list(struct(department, count)) AS ballot"),
             F.expr("sum(count) AS voters"),
         )
     )
     return (
         join_per_key(asked.select("product_id", trait), ballots, [trait], "voters")
-        .selectExpr("product_id", "inline(votes)")
-        .withColumn("count", F.col("count") / _DOUBT[trait])
-        .toDF("product_id", "department", "evidence")
+        .selectExpr("product_id", "inline(ballot)")
+        .select("product_id", "department", (F.col("count") * _VOTE_WEIGHTS[trait]).alias("votes"))
     )
 
 
-def _votes_by_browsing(training: DataFrame, moves: DataFrame) -> DataFrame:
+def _votes_by_browsing(training: DataFrame, asked: DataFrame, moves: DataFrame) -> DataFrame:
     neighbours = materialize(
         moves.where("target IS NOT NULL").selectExpr(
             "stack(2, source, target, target, source) AS (product_id, neighbour)"
@@ -104,6 +98,15 @@ def _votes_by_browsing(training: DataFrame, moves: DataFrame) -> DataFrame:
     voters = neighbours.groupBy("product_id").count().join(training, "product_id")
     return (
         join_per_key(neighbours, materialize(voters), ["product_id"], "count")
-        .groupBy("neighbour", "department")
-        .agg(F.count("*") / _DOUBT["browsing"])
+        .groupBy(F.expr("neighbour AS product_id"), "department")
+        .agg((F.count("*") * _VOTE_WEIGHTS["browsing"]).alias("votes"))
+        .join(asked, "product_id", "left_semi")
     )
+
+
+def _log_accuracy(predictions: DataFrame) -> None:
+    judged, right = predictions.selectExpr(
+        "count(known_department)", "count_if(known_department = predicted_department)"
+    ).first()
+    percent = 100 * right / judged if judged else 0
+    log.info("%d of %d held-out products are right (%.1f%%)", right, judged, percent)

@@ -39,7 +39,8 @@ def forecast_traffic(sessions: DataFrame, cutoff: date, horizon: int = 14) -> Da
         .withColumn("trend", _median("growth", metric) * F.col("day"))
         .withColumn("usual", _median("known - trend", metric))
         .withColumn("effect", _median("known - trend - usual", weekday))
-        .withColumn("level", _median(f"if(age < {_LEVEL_DAYS}, known - trend - effect, NULL)", metric))
+        .withColumn("recent", F.expr(f"if(age < {_LEVEL_DAYS}, known, NULL)"))
+        .withColumn("level", _median("recent - trend - effect", metric))
     )
     return fitted.where("day > 0").selectExpr(
         "etl_date AS forecast_date",

@@ -30,7 +30,10 @@ def recommend_products(events: DataFrame, learn_before: date, count: int = 10) -
         events.where(F.col("event_date") < learn_before)
         .where(is_type(*_INTEREST) & present("user_id", "product_id"))
         .groupBy("user_id", "product_id")
-        .agg(F.max(interest[F.col("event_type")]).alias("interest"), F.max("category_id").alias("filed"))
+        .agg(
+            F.max(interest[F.col("event_type")]).alias("interest"),
+            F.max("category_id").alias("filed"),
+        )
     )
     products = materialize(
         history.groupBy("product_id", "filed")

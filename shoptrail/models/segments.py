@@ -49,5 +49,6 @@ def segment_users(sessions: DataFrame, segments: int = 5, seed: int = 7) -> Data
         " + ".join(f"pow({x} - {c:.12e}, 2)" for x, c in zip(point, centre, strict=True))
         for centre in centres
     )
-    nearest = F.expr(f"array({', '.join(distances)})")
-    return users.withColumn("segment", F.array_position(nearest, F.array_min(nearest)).cast("int") - 1)
+    to_centres = F.expr(f"array({', '.join(distances)})")
+    nearest = F.array_position(to_centres, F.array_min(to_centres)) - 1
+    return users.withColumn("segment", nearest.cast("int"))

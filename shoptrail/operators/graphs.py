@@ -29,7 +29,7 @@ class Links:
             self._shards = F.broadcast(materialize(shards))
 
     def carry(self, values: DataFrame) -> DataFrame:
-        """Each link with the columns that ``values`` has for its source, given there as ``node``."""
+        """Each link with the columns of the row of ``values`` whose ``node`` is its source."""
         # Links outnumber nodes, so the values are hashed and the links stream past them.
         values = values.withColumnRenamed("node", "source")
         if self._shards is None:
@@ -92,7 +92,8 @@ class LinearRule:
             if largest is None or largest <= tolerance:
                 return shortcut.toDF("node", "value")
             # Plain steps always shrink the summed change, so taking the better one must end.
-            values = shortcut if size < plain_size else history.selectExpr("node", f"x{steps} AS x0")
+            plain = history.selectExpr("node", f"x{steps} AS x0")
+            values = shortcut if size < plain_size else plain
 
     def _advance(self, values: DataFrame, steps: int) -> DataFrame:
         """From the column ``x0``, the columns ``x0`` to ``x<steps>``."""
@@ -122,7 +123,7 @@ def _least_change_mix(history: DataFrame, changes: Sequence[str]) -> np.ndarray:
 
 
 def _combination(weights: np.ndarray, terms: Sequence[str]) -> str:
-    return " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms, strict=True))
+    return " + ".join(f"{w:.17e} * {term}" for w, term in zip(weights, terms, strict=True))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -148,81 +149,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         levels.append(leaders.selectExpr("a AS node", "leader"))
         for _ in ("a", "b"):
-            edges = join_per_key(edges, leaders, ["a"], "degree").selectExpr("b AS a", "leader AS b")
+            renamed = join_per_key(edges, leaders, ["a"], "degree")
+            edges = renamed.selectExpr("b AS a", "leader AS b")
 
     components = edges.selectExpr("a AS node", "b AS component")
     for leaders in reversed(levels):
-        components = follow_leaders(leaders, components, "component")
+        components = _inherit_components(leaders, components)
     return components
 
 
-def follow_leaders(leaders: DataFrame, labels: DataFrame, name: str) -> DataFrame:
-    """Give each ``node`` the label of its ``leader``; a leader without one is its own label."""
+def _inherit_components(leaders: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each ``node`` the component of its ``leader``; a leader without one names its own."""
     per_leader = (
         leaders.groupBy("leader")
         .count()
-        .join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        .withColumn(name, F.coalesce(name, "leader"))
+        .join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        .withColumn("component", F.coalesce("component", "leader"))
     )
-    followed = join_per_key(leaders, materialize(per_leader), ["leader"], "count")
-    return materialize(followed.select("node", name))
+    inherited = join_per_key(leaders, materialize(per_leader), ["leader"], "count")
+    return materialize(inherited.select("node", "component"))
 
 
-def communities(edges: DataFrame, levels: int = 3, rounds: int = 3) -> DataFrame:
+def communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
     """``node`` and ``community`` for the weighted, undirected edges ``a`` to ``b``.
 
-    This is the Louvain method (Blondel et al., 2008) in parallel form. Nodes move to the
-    neighbouring community that raises modularity most; then each community becomes one node, and
-    the same is done on the next level.
+    This is label propagation under a modularity constraint (Barber and Clark, 2009). A node joins
+    the neighbouring community to which it has the most weight beyond what chance would give, so
+    the labels of hubs do not flood the graph. A community is named after one of the nodes.
     """
-    links = _summed(edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight"))
-    labels = _move_nodes(links, range(rounds))
-    lower_levels = []
-    for level in range(1, levels):
-        lower_levels.append(labels.toDF("node", "leader"))
-        for _ in ("source", "target"):
-            links = _summed(links.carry(labels).select("target", "community", "weight"))
-        labels = _move_nodes(links, range(level * rounds, (level + 1) * rounds))
-    for leaders in reversed(lower_levels):
-        labels = follow_leaders(leaders, labels, "community")
-    return labels
-
-
-def _summed(links: DataFrame) -> Links:
-    named = links.toDF("source", "target", "weight")
-    return Links(named.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-
-def _move_nodes(links: Links, seeds: range) -> DataFrame:
-    """One level of the Louvain method, with a round of moves per seed."""
-    nodes = materialize(
-        links.rows.groupBy(F.expr("source AS node")).agg(
-            F.expr("max(source) AS community"), F.expr("double(sum(weight)) AS degree")
-        )
+    both_ways = edges.where("a <> b").selectExpr(
+        "stack(2, a, b, b, a) AS (source, target)", "weight"
     )
-    all_weight = nodes.select(F.sum("degree")).first()[0] or 1.0
-    for seed in seeds:
-        volumes = nodes.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        placed = nodes.join(volumes, "community")
-        # Linking every node to itself with no weight makes staying one of its options.
-        offers = (
-            links.carry(placed.drop("degree"))
-            .where("source <> target")
-            .selectExpr("target AS node", "community", "volume", "weight")
-            .union(placed.selectExpr("node", "community", "volume", "0"))
-            .groupBy("node", "community")
-            .agg(F.expr("max(volume) AS volume"), F.expr("sum(weight) AS weight"))
-        )
-        options = offers.join(nodes.toDF("node", "current", "degree"), "node").selectExpr(
-            "*",
-            "community = current AS stays",
-            f"weight - degree * (volume - if(stays, degree, 0)) / {all_weight:e} AS gain",
+    degrees = materialize(both_ways.groupBy("target").agg(F.expr("sum(weight) AS degree")))
+    all_weight = degrees.select(F.sum("degree")).first()[0]
+    # A weightless link from each node to itself makes staying one of its options.
+    own = degrees.selectExpr("target AS source", "target", "0 AS weight", "degree")
+    links = Links(join_per_key(both_ways, degrees, ["target"], "degree").unionByName(own))
+
+    nodes = degrees.selectExpr("target AS node", "target AS community", "degree AS node_degree")
+    for seed in range(rounds if all_weight else 0):
+        volumes = nodes.groupBy("community").agg(F.expr("sum(node_degree) AS volume"))
+        options = (
+            links.carry(join_per_key(nodes, volumes, ["community"], "volume"))
+            .groupBy("target", "degree", "community", "volume")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays"))
         )
-        # Moves go one way in a random order of the communities, or two nodes would just swap.
-        allowed = options.where(f"xxhash64(community, {seed}) <= xxhash64(current, {seed})")
+        gain = f"weight - degree / {all_weight} * (volume - if(stays, degree, 0))"
+        # A random quarter sits out each round, or two neighbours could swap places forever.
         nodes = materialize(
-            allowed.groupBy("node", "degree")
-            .agg(F.expr("max(struct(gain, stays, community)).community AS community"))
-            .select("node", "community", "degree")
+            options.where(f"stays OR pmod(xxhash64(target, {seed}), 4) > 0")
+            .groupBy("target", "degree")
+            .agg(F.expr(f"max(struct({gain}, stays, community)).community AS community"))
+            .selectExpr("target AS node", "community", "degree AS node_degree")
         )
     return nodes.select("node", "community")

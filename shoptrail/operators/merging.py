@@ -94,9 +94,8 @@ def fold_late_sessions(late: DataFrame, stored: DataFrame, clock: datetime) -> D
         "late.several_users OR late.user_id <> stored.user_id AS several_users",
         "if(stored IS NULL, 'inserted', 'updated') AS action",
     )
-    overflows = " OR ".join(
-        f"{stored_value(name)} IS NULL" for name in ("event_count", "purchase_count", "total_revenue")
-    )
+    sums = ("event_count", "purchase_count", "total_revenue")
+    overflows = " OR ".join(f"{stored_value(name)} IS NULL" for name in sums)
     reason = f"CASE WHEN several_users THEN 'several_users' WHEN {overflows} THEN 'overflow' END"
     stamped = with_duration_and_conversion(merged).withColumn("loaded_at", F.lit(clock))
     return conform(stamped, "action", f"{reason} AS reason", "late")

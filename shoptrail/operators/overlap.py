@@ -78,6 +78,7 @@ def overlapping_pairs(
     held_back = placed.where("group_size > cut").selectExpr(
         "item AS checked", f"pmod(hash(group_no), {shards}) AS shard", "group_no"
     )
+    hits = placed.selectExpr("item AS other", "group_no", "1 AS hit")
     return (
         proposed.selectExpr(
             *pair,
@@ -87,7 +88,7 @@ def overlapping_pairs(
             f"explode(sequence(0, {shards} - 1)) AS shard",
         )
         .join(held_back, ["checked", "shard"], "left")
-        .join(placed.selectExpr("item AS other", "group_no", "1 AS hit"), ["other", "group_no"], "left")
+        .join(hits, ["other", "group_no"], "left")
         .groupBy(*pair)
         .agg(F.expr("max(counted) + count(hit) AS shared"))
         .where(enough)

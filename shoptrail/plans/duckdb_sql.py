@@ -105,7 +105,8 @@ def conformed(facts: str) -> str:
                 AND (f.event_count ISNULL OR try_cast(f.event_count AS INTEGER) NOTNULL)
                 AND (f.purchase_count ISNULL OR try_cast(f.purchase_count AS INTEGER) NOTNULL)
                 AND (f.total_revenue ISNULL OR {rounded("f.total_revenue", 12)} NOTNULL)
-                AND (f.session_duration_min ISNULL OR {rounded("f.session_duration_min", 8)} NOTNULL)
+                AND (f.session_duration_min ISNULL
+                     OR {rounded("f.session_duration_min", 8)} NOTNULL)
                 AS storable
         FROM ({facts}) f"""
 

@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,10 @@ def read_event_files(
     ``source_path`` tells where a row came from.
     """
     paths_by_header = defaultdict(list)
+    folder_at = cache(partial(Folder, spark))
     for path in paths:
-        if header := _header(spark, path):
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        if header := _header(folder_at(parent if slash else "."), name):
             paths_by_header[header].append(path)
     scans = [
         spark.read.options(**CSV_FORMAT, multiLine=multiline, enforceSchema=False)
@@ -53,19 +55,15 @@ def read_event_files(
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names of a file or of a folder's first part; none if it is empty."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    folder = Folder(spark, parent or ".")
-    if folder.is_folder(name):
-        folder = Folder(spark, path)
-        name = next(iter(folder.names()), None)
-    line = name and folder.first_line(name)
-    if not line:
+def _header(folder: Folder, name: str) -> tuple[str, ...]:
+    """The column names of a file or of a sub-folder's first part; none if it is empty."""
+    files = [f"{name}/{part}" for part in folder.names(name)] if folder.is_folder(name) else [name]
+    line = next(filter(None, map(folder.first_line, files)), None)
+    if line is None:
         return ()
     header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
     if missing := [column for column in schemas.EVENT_COLUMNS if column not in header]:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+        raise MissingColumnsError(f"{folder.path}/{name} lacks the columns {', '.join(missing)}")
     return header
 
 

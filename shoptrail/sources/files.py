@@ -3,28 +3,34 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, which need not exist yet. Its methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._hadoop.fs.Path
-        self._root = self._path_class(self.path)
-        self._fs = self._root.getFileSystem(self._conf)
+        self._path_class = self._hadoop("fs.Path")
+        self._fs = self._child("").getFileSystem(self._conf)
 
-    def names(self) -> list[str]:
-        """Names in the folder, sorted, without the hidden ones that Spark also skips."""
-        if not self._fs.exists(self._root):
+    def names(self, below: str = "") -> list[str]:
+        """The sorted names in the folder or a sub-folder, without those that Spark hides."""
+        folder = self._child(below)
+        if not self._fs.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # One joined string crosses to Python, instead of several calls per entry.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(folder))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        names = (path.rpartition("/")[2] for path in joined.split(_SEPARATOR))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def is_folder(self, name: str) -> bool:
         """Whether the named entry is a folder and not a file."""
@@ -33,12 +39,11 @@ class Folder:
     def first_line(self, name: str) -> str | None:
         """The first line of a text file, which may be compressed; None if the file is empty."""
         path = self._child(name)
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(path)
         stream = self._fs.open(path)
-        if codec:
+        if codec := self._codecs.getCodec(path):
             stream = codec.createInputStream(stream)
-        io = self._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+        text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
             return reader.readLine()
 
     def write_line(self, name: str, line: str) -> None:
@@ -63,5 +68,12 @@ class Folder:
         yield f"{self.path}/{name}"
         self._fs.delete(self._child(name), True)
 
-    def _child(self, name: str):
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._hadoop("io.compress.CompressionCodecFactory")(self._conf)
+
+    def _hadoop(self, class_name: str) -> type:
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

@@ -1,18 +1,12 @@
-"""What all streaming jobs share: starting, catching up, and writing each micro-batch once."""
+"""What all streaming jobs share: their source, and how they are started and caught up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
-
-from shoptrail import schemas
-from shoptrail.operators.ordered import top_per_key
-from shoptrail.sources.tables import DayTable
+from pyspark.sql.types import StructType
 
 
 def parquet_stream(
@@ -64,51 +58,6 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str, schema: StructType | str, day_column: str | None = None) -> "BatchLog":
-        """One of the job's tables, with a folder per day if there is a ``day_column``."""
-        path, columns = f"{self.folder}/{name}", with_batch_column(schema)
-        if day_column is None:
-            return BatchLog(DayTable(self.spark, path, columns, ["micro_batch"], gather=False))
-        return BatchLog(DayTable(self.spark, path, columns, [day_column, "micro_batch"]))
-
-
-def with_batch_column(schema: StructType | str) -> StructType:
-    """The schema of a ``BatchLog`` that holds rows of the given schema."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return schemas.schema_of(**schemas.types_of(schema), micro_batch=LongType())
-
-
-class BatchLog:
-    """A table in which every micro-batch has partitions of its own.
-
-    Spark repeats a micro-batch that was interrupted. The repeat overwrites the same partitions
-    and reads only earlier ones, so each batch takes effect once. To update a row, a later batch
-    writes its key again.
-    """
-
-    def __init__(self, table: DayTable):
-        self._table = table
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        self._table.overwrite_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
-
-    def versions(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of some or all days with their ``micro_batch``, up to but without ``before``."""
-        rows = self._table.read(days)
-        return rows if before is None else rows.where(f"micro_batch < {before}")
-
-    def read(self) -> DataFrame:
-        """All rows, for a table that is only added to."""
-        return self.versions().drop("micro_batch")
-
-
-def current(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of the ``versions`` in a ``BatchLog``, the newest for each key."""
-    newest = top_per_key(versions, key, [F.desc("micro_batch")], 1, "_position")
-    return newest.drop("_position", "micro_batch")
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -9,7 +9,8 @@ from shoptrail.operators import bulk_lines, cleaning
 from shoptrail.settings import Settings
 from shoptrail.sources.scratch import distinct_days
 from shoptrail.sources.tables import EventTypeTable
-from shoptrail.streaming.base import BatchLog, StreamJob, cached, with_batch_column
+from shoptrail.streaming.base import StreamJob, cached
+from shoptrail.streaming.logs import DayLog, KeyedLog
 
 
 class LakeIngest(StreamJob):
@@ -48,11 +49,14 @@ class CleanFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         super().__init__(spark, folder)
         self.settings = settings
-        path, columns = f"{self.folder}/clean_events", with_batch_column(schemas.CLEAN_EVENTS)
-        self.clean = BatchLog(EventTypeTable(spark, path, columns, ["etl_date", "micro_batch"]))
-        self.rejected = self._table("rejected_events", schemas.REJECTED_EVENTS, "batch_date")
-        counters = ", ".join(f"{name} long" for name in self._COUNTERS)
-        self._counts = self._table("counters", f"batch_date date, {counters}")
+        self.clean = DayLog(
+            spark, f"{folder}/clean_events", schemas.CLEAN_EVENTS, "etl_date", EventTypeTable
+        )
+        self.rejected = DayLog(
+            spark, f"{folder}/rejected_events", schemas.REJECTED_EVENTS, "batch_date"
+        )
+        schema = ", ".join(["batch_date date", *(f"{name} long" for name in self._COUNTERS)])
+        self._counters = KeyedLog(spark, f"{folder}/counters", schema, ["batch_date"])
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """One query feeds all three tables, so that they agree after every micro-batch."""
@@ -60,12 +64,7 @@ class CleanFeed(StreamJob):
 
     def result(self) -> DataFrame:
         """Per day: raw and clean rows, rejections by rule, and the drop rate so far."""
-        totals = (
-            self._counts.read()
-            .groupBy("batch_date")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in self._COUNTERS))
-        )
-        return cleaning.with_drop_rate(totals, self.settings.drop_rate_threshold)
+        return cleaning.with_drop_rate(self._counters.read(), self.settings.drop_rate_threshold)
 
     def _process(self, raw: DataFrame, batch_id: int) -> None:
         self.clean.write(cleaning.clean_events(raw, self.settings), batch_id)
@@ -79,7 +78,9 @@ class CleanFeed(StreamJob):
                 F.expr("sum(if(reason = 'raw', 1, -1)) AS clean_rows"),
                 *(F.expr(f"count_if(reason = '{name}') AS {name}") for name in cleaning.REASONS),
             )
-            self._counts.write(counts, batch_id)
+            earlier = self._counters.read(before=batch_id)
+            sums = (F.expr(f"sum({name}) AS {name}") for name in self._COUNTERS)
+            self._counters.write(counts.union(earlier).groupBy("batch_date").agg(*sums), batch_id)
 
 
 class DedupeEvents(StreamJob):
@@ -94,7 +95,7 @@ class DedupeEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = self._table("events", schemas.LAKE_EVENTS, "event_date")
+        self._events = DayLog(spark, f"{folder}/events", schemas.LAKE_EVENTS, "event_date")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Appends the events of each micro-batch that are not stored yet."""

@@ -13,7 +13,8 @@ from shoptrail.functions.times import shifted, time_bucket, utc_date
 from shoptrail.operators.ordered import Running, with_running
 from shoptrail.operators.visits import activity_slot, with_visit_no
 from shoptrail.sources.scratch import distinct_days
-from shoptrail.streaming.base import StreamJob, cached, current
+from shoptrail.streaming.base import StreamJob, cached
+from shoptrail.streaming.logs import DayLog, KeyedLog, current
 
 
 def _with_neighbours(days: list[date]) -> list[date]:
@@ -30,14 +31,14 @@ class InactivityVisits(StreamJob):
 
     input_schema = schemas.LAKE_EVENTS
 
-    _KEY = ("user_id", "visit_start")
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = self._table(
-            "visits",
+        self._visits = KeyedLog(
+            spark,
+            f"{folder}/visits",
             "user_id string, visit_start timestamp, visit_end timestamp, events long,"
             " revenue double, absorbed boolean",
+            ["user_id", "visit_start"],
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
@@ -49,7 +50,7 @@ class InactivityVisits(StreamJob):
         return self._live(self._visits.versions())
 
     def _live(self, versions: DataFrame) -> DataFrame:
-        return current(versions, self._KEY).where("NOT absorbed").drop("absorbed")
+        return current(versions, self._visits.key).where("NOT absorbed").drop("absorbed")
 
     def _process(self, events: DataFrame, batch_id: int) -> None:
         days = distinct_days(events.select(utc_date("event_time").alias("day")), "day")
@@ -61,7 +62,8 @@ class InactivityVisits(StreamJob):
         )
         # A visit only ever grows, so no older version passes this filter without the newest.
         nearby = self._visits.versions(before=batch_id).where(_overlaps(_with_neighbours(days)))
-        stored = self._live(nearby.join(events.select("user_id").distinct(), "user_id", "left_semi"))
+        users = events.select("user_id").distinct()
+        stored = self._live(nearby.join(users, "user_id", "left_semi"))
         spans = slots.drop("slot").unionByName(
             stored.withColumn("old_start", F.col("visit_start")), allowMissingColumns=True
         )
@@ -118,8 +120,9 @@ class CartToPurchase(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._actions = self._table(
-            "actions",
+        self._actions = DayLog(
+            spark,
+            f"{folder}/actions",
             "day date, user_id string, product_id string, at timestamp, is_cart boolean,"
             " purchased_at timestamp",
             "day",
@@ -138,7 +141,10 @@ class CartToPurchase(StreamJob):
     def result(self) -> DataFrame:
         """One row per user, product and cart time."""
         return current(self._actions.versions().where("is_cart"), self._KEY).selectExpr(
-            *self._INTEREST, "at AS carted_at", "purchased_at", "purchased_at IS NOT NULL AS converted"
+            *self._INTEREST,
+            "at AS carted_at",
+            "purchased_at",
+            "purchased_at IS NOT NULL AS converted",
         )
 
     def _process(self, arrived: DataFrame, batch_id: int) -> None:
@@ -153,7 +159,10 @@ class CartToPurchase(StreamJob):
         timeline = (
             arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self._KEY)
-            .agg(F.expr("min(purchased_at) AS matched_at"), F.expr("count(micro_batch) = 0 AS is_new"))
+            .agg(
+                F.expr("min(purchased_at) AS matched_at"),
+                F.expr("count(micro_batch) = 0 AS is_new"),
+            )
         )
         with cached(timeline):
             followed = with_running(

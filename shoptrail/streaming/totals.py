@@ -13,7 +13,8 @@ from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.sessions import SESSION_KEY, session_measures
 from shoptrail.settings import Settings
 from shoptrail.sources.scratch import distinct_days, materialize
-from shoptrail.streaming.base import StreamJob, cached, current
+from shoptrail.streaming.base import StreamJob, cached
+from shoptrail.streaming.logs import DayLog, KeyedLog, current
 
 
 class SessionFacts(StreamJob):
@@ -25,7 +26,7 @@ class SessionFacts(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
         measured = [f for f in schemas.SESSION_FACTS if f.name not in ("device", "loaded_at")]
-        self._sessions = self._table("sessions", StructType(measured), "etl_date")
+        self._sessions = DayLog(spark, f"{folder}/sessions", StructType(measured), "etl_date")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Writes each session anew whenever it receives events."""
@@ -48,11 +49,13 @@ class DailySummary(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._users = self._table("users", "etl_date date, user_id string", "etl_date")
-        self._totals = self._table(
-            "totals",
+        self._users = DayLog(spark, f"{folder}/users", "etl_date date, user_id string", "etl_date")
+        self._totals = KeyedLog(
+            spark,
+            f"{folder}/totals",
             "etl_date date, session_rows long, converted_rows long, total_events long,"
             " total_purchases long, exact_revenue decimal(32,2), unique_users long",
+            ["etl_date"],
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
@@ -61,7 +64,7 @@ class DailySummary(StreamJob):
 
     def result(self) -> DataFrame:
         """The daily summary."""
-        kpis = summary.with_rounded_kpis(current(self._totals.versions(), ["etl_date"]))
+        kpis = summary.with_rounded_kpis(self._totals.read())
         renamed = kpis.withColumnRenamed("session_rows", "total_sessions")
         return renamed.select(*schemas.DAILY_SUMMARY.names)
 
@@ -72,11 +75,10 @@ class DailySummary(StreamJob):
         per_user = sessions.groupBy(*key).agg(*summary.tallies()).join(known, key, "left")
         with cached(per_user):
             self._users.write(per_user.where("known IS NULL").select(*key), batch_id)
-            earlier = self._totals.versions(before=batch_id).where(among_days("etl_date", days))
+            earlier = self._totals.read(before=batch_id).where(among_days("etl_date", days))
             added = per_user.withColumn("unique_users", F.expr("if(known, 0L, 1L)"))
             totals = (
-                current(earlier, ["etl_date"])
-                .unionByName(added.drop("user_id", "known"))
+                earlier.unionByName(added.drop("user_id", "known"))
                 .groupBy("etl_date")
                 .agg(*summary.added_tallies(), F.expr("sum(unique_users) AS unique_users"))
                 .withColumn("exact_revenue", F.col("exact_revenue").cast("decimal(32,2)"))
@@ -91,10 +93,12 @@ class SlidingTraffic(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._windows = self._table(
-            "windows",
+        self._windows = KeyedLog(
+            spark,
+            f"{folder}/windows",
             "window_start timestamp, window_end timestamp, events long, views long, carts long,"
             " purchases long, revenue double",
+            ["window_start"],
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
@@ -115,7 +119,7 @@ class SlidingTraffic(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per window that holds an event."""
-        return current(self._windows.versions(), ["window_start"])
+        return self._windows.read()
 
 
 class FirstTimeBuyers(StreamJob):
@@ -126,10 +130,12 @@ class FirstTimeBuyers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self.history = history
-        self._buyers = self._table(
-            "buyers",
+        self._buyers = KeyedLog(
+            spark,
+            f"{folder}/buyers",
             "user_id string, first_purchase_at timestamp, purchases long, revenue double,"
             " earlier_sessions long",
+            ["user_id"],
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
@@ -162,4 +168,4 @@ class FirstTimeBuyers(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per first-time buyer."""
-        return current(self._buyers.versions(), ["user_id"])
+        return self._buyers.read()

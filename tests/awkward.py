@@ -158,7 +158,7 @@ def _stored_sessions(rng: random.Random) -> list[dict]:
                 stored_session(
                     etl_date=day,
                     session_id=f"s{user}",
-                    user_id=rng.choice([user] * 9 + ["A", ""]),
+                    user_id=rng.choice([user] * 9 + ["A", "", "bot"]),
                     event_count=rng.choice([1, 1, 2, 30, None]),
                     purchase_count=rng.choice([0, 1, None]),
                     total_revenue=rng.choice([0, 0, 10, 10, 0.25, 99.5, -3, None]),

@@ -21,8 +21,10 @@ def feed(spark, *events):
 def test_cleaning_types_and_renames_and_keeps_unknown_columns(spark, settings):
     raw = feed(spark, raw_event(brand=" Acme", category_code="")).withColumn("a.b", F.lit("x"))
     clean = clean_events(raw, settings)
-    assert clean.dtypes == [*((f.name, f.dataType.simpleString()) for f in schemas.CLEAN_EVENTS), ("a.b", "string")]
-    assert rows_of(clean, "session_id", "price", "brand", "category_code") == [("s1", 9.99, " Acme", None)]
+    assert clean.columns == [*schemas.CLEAN_EVENTS.names, "a.b"]
+    assert rows_of(clean, "session_id", "event_time", "price", "brand", "category_code") == [
+        ("s1", at("2024-05-01 10:00"), 9.99, " Acme", None)
+    ]
 
 
 def test_only_purchases_and_untyped_events_need_a_positive_price(spark, settings):

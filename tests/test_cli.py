@@ -7,7 +7,8 @@ from tests.support import HEADER, may
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *args: cli.main([*args, "--root", str(tmp_path / "root"), "--clock", "2024-05-03"])
+    options = ["--root", str(tmp_path / "root"), "--clock", "2024-05-03"]
+    return lambda *args: cli.main([*args, *options])
 
 
 def test_from_a_bulk_export_to_the_report(run, tmp_path, capsys, caplog):

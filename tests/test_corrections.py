@@ -25,7 +25,8 @@ def store(layout, *sessions):
 
 
 def test_the_newest_version_wins_and_the_unusable_is_quarantined(spark, layout, settings):
-    store(layout, stored_session(), stored_session(session_id="s2"), stored_session(etl_date=may(2)))
+    store(layout, stored_session(), stored_session(session_id="s2"))
+    store(layout, stored_session(etl_date=may(2)))
     other_day = files_in(f"{layout.warehouse.path}/etl_date=2024-05-02")
     versions = [
         staged_session(total_revenue=1.0),
@@ -48,7 +49,8 @@ def test_the_newest_version_wins_and_the_unusable_is_quarantined(spark, layout,
         ("s2", 10, "kept"),
         ("s3", 10, "inserted"),
     ]
-    assert rows_of(spark.read.parquet(layout.path("quarantine/sessions")), "session_id", "reason") == [
+    quarantine = spark.read.parquet(layout.path("quarantine/sessions"))
+    assert rows_of(quarantine, "session_id", "reason") == [
         ("s4", "conflicting_versions"),
         ("s4", "conflicting_versions"),
         ("s5", "event_count:fits"),
@@ -100,7 +102,8 @@ def test_a_refresh_recomputes_only_the_days_that_changed(layout):
     layout.warehouse.replace(layout.warehouse.read([]), [may(3)])
 
     assert reporting.refresh_summary(layout.warehouse, table) == [may(1), may(3)]
-    assert rows_of(table.read().drop("loaded_through")) == rows_of(daily_summary(layout.warehouse.read()))
+    rebuilt = daily_summary(layout.warehouse.read())
+    assert rows_of(table.read().drop("loaded_through")) == rows_of(rebuilt)
     assert files_in(f"{table.path}/etl_date=2024-05-02") == unchanged
 
 

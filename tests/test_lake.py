@@ -78,8 +78,9 @@ def test_exports_keep_text_and_move_events_onto_the_day(spark, layout, settings,
     assert rows_of(layout.exports.read(), "batch_date", "event_time", "brand") == sorted(
         ((leap_day, "2024-02-29 02:30:59+00:00", brand) for brand in brands), key=repr
     )
+    no_fill = replace(settings, fill_missing_days=False)
     with pytest.raises(MissingDayError):
-        export_days(layout.lake, [may(1)], layout.exports, replace(settings, fill_missing_days=False))
+        export_days(layout.lake, [may(1)], layout.exports, no_fill)
 
 
 def test_an_empty_lake_is_an_error(layout, settings):
@@ -91,13 +92,15 @@ def test_an_empty_lake_is_an_error(layout, settings):
 
 def test_each_daily_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "events_2024-05-01.csv").write_text(f"{HEADER}\n{line('t', '007')}\n")
-    backwards = [",".join([*text.split(",")[::-1], extra]) for text, extra in ((HEADER, "ref"), (line("t"), "ad"))]
-    (tmp_path / "events_2024-05-02.csv.gz").write_bytes(gzip.compress("\n".join(backwards).encode()))
+    wider = [f"{HEADER},ref", f"{line('t')},ad"]
+    backwards = "\n".join(",".join(text.split(",")[::-1]) for text in wider)
+    (tmp_path / "events_2024-05-02.csv.gz").write_bytes(gzip.compress(backwards.encode()))
     (tmp_path / "events_2024-05-03.csv").write_text("")
     (tmp_path / "events_2024-05-04.csv").write_text("event_time,price\n")
     feed = CsvDays(spark, str(tmp_path))
 
-    assert rows_of(feed.read([may(1), may(2), may(3)]), "batch_date", "user_id", "price", "ref") == [
+    events = feed.read([may(1), may(2), may(3)])
+    assert rows_of(events, "batch_date", "user_id", "price", "ref") == [
         (may(1), "007", "1.5", None),
         (may(2), "u1", "1.5", "ad"),
     ]

@@ -70,7 +70,8 @@ def checked_recommendations(spark, data_dir):
         lists[user].append((product, score))
     picks = {user: {product for product, _ in lists[user]} for user in history}
     for user, seen in history.items():
-        assert picks[user] <= catalogue - seen and len(picks[user]) == min(10, len(catalogue - seen))
+        assert picks[user] <= catalogue - seen
+        assert len(picks[user]) == min(10, len(catalogue - seen))
     return history, picks
 
 
@@ -110,7 +111,8 @@ def test_the_forecast_beats_the_recent_mean_without_peeking(spark, medium_snapsh
     recent = past.where(F.col("etl_date") > WAREHOUSE_CUTOFF - timedelta(28))
     mean = recent.groupBy("etl_date").count().select(F.avg("count")).first()[0]
     assert len(result) == 14
-    assert (result.forecast - result.actual).abs().mean() < 0.6 * (mean - result.actual).abs().mean()
+    error, naive_error = ((guess - result.actual).abs().mean() for guess in (result.forecast, mean))
+    assert error < 0.6 * naive_error
 
 
 def test_departments_are_inferred_without_the_held_out_codes(spark, medium_snapshot, caplog):
@@ -135,7 +137,10 @@ def test_planted_sessions_stand_out_for_the_right_reason(spark, medium_snapshot)
             for n in range(900)
         ),
         lake_event(start, event_type="purchase", price=1e14, user_session="fraud"),
-        *(lake_event(start + timedelta(minutes=n), price=None, user_session="logging_fault") for n in range(12)),
+        *(
+            lake_event(start + timedelta(minutes=n), price=None, user_session="logging_fault")
+            for n in range(12)
+        ),
     ]
     events = snapshot.lake_events(spark, medium_snapshot)
     scored = unusual.score_sessions(events.union(frame(spark, schemas.LAKE_EVENTS, planted)))
@@ -148,4 +153,5 @@ def test_planted_sessions_stand_out_for_the_right_reason(spark, medium_snapshot)
 @pytest.mark.parametrize("name", ["segment_users", "forecast_daily_traffic", "unusual_sessions"])
 def test_odd_rows_give_finite_results(spark, awkward_snapshot, name):
     result = queries_in(queries)[name](spark, awkward_snapshot).toArrow().to_pandas()
-    assert len(result) and np.isfinite(result.drop(columns="actual", errors="ignore").select_dtypes("number")).all(axis=None)
+    numbers = result.drop(columns="actual", errors="ignore").select_dtypes("number")
+    assert len(numbers) and np.isfinite(numbers).all(axis=None)

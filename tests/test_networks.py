@@ -8,6 +8,7 @@ import pytest
 
 from shoptrail import schemas
 from shoptrail.analytics import networks
+from shoptrail.functions.events import SESSION
 from shoptrail.operators.graphs import Links, connected_components
 from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
@@ -17,8 +18,9 @@ from tests.support import at, frame, lake_event, rows_of
 def test_a_long_chain_is_one_component(spark):
     chain = [f"n{n}" for n in range(40)]
     edges = [*pairwise(chain), ("x", "y"), ("y", "x"), ("z", "z")]
+    components = connected_components(small_frame(spark, edges, "a string, b string"))
     groups = defaultdict(set)
-    for node, component in rows_of(connected_components(small_frame(spark, edges, "a string, b string"))):
+    for node, component in rows_of(components):
         groups[component].add(node)
     assert sorted(groups.values(), key=len) == [{"x", "y"}, set(chain)]
 
@@ -39,8 +41,8 @@ def test_browse_rank_is_the_stationary_distribution(spark, awkward_snapshot):
     extra = frame(spark, schemas.LAKE_EVENTS, [*trap, lake_event(product_id="alone", user_id="z")])
     events = snapshot.lake_events(spark, awkward_snapshot).union(extra)
     sessions = defaultdict(list)
-    views = events.where("event_type = 'view'")
-    for *session, time, product in rows_of(views, "event_date", "user_session", "user_id", "event_time", "product_id"):
+    viewed = events.where("event_type = 'view'")
+    for *session, time, product in rows_of(viewed, *SESSION, "event_time", "product_id"):
         if None not in (*session, product):
             sessions[tuple(session)].append((time, product))
     products = sorted({product for views in sessions.values() for _, product in views})

@@ -38,7 +38,8 @@ def test_feed_times_have_one_format(spark):
 
 
 def test_a_pattern_reads_a_changed_feed(spark):
-    parsed = applied(spark, lambda t: parse_feed_time(t, "dd.MM.yyyy HH:mmX"), ["01.05.2024 03:00Z"])
+    pattern = "dd.MM.yyyy HH:mmX"
+    parsed = applied(spark, lambda text: parse_feed_time(text, pattern), ["01.05.2024 03:00Z"])
     assert list(parsed.values()) == [at("2024-05-01 03:00:00")]
 
 
@@ -62,7 +63,8 @@ def test_days_are_utc_days(spark):
 
 def test_csv_lines_give_back_what_was_written(spark):
     rng = random.Random(3)
-    records = [["".join(rng.choices('ab,"\\ é', k=rng.randrange(5))) for _ in "123"] for _ in range(200)]
+    values = ["".join(rng.choices('ab,"\\ é', k=rng.randrange(5))) for _ in range(200)]
+    records = [rng.choices(values, k=3) for _ in range(200)]
     records.append(['"' * 50_000, "x" * 50_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows(records)

@@ -30,12 +30,15 @@ def test_period_uniques(spark, data_dir):
         period = "true" if grain == "all" else f"date_trunc('{grain}', event_date)"
         start = "event_date" if grain == "all" else period
         sql = f"""SELECT min({start})::DATE, count(*), count(DISTINCT user_id),
-            count(DISTINCT user_session) FROM (SELECT *, {period} AS p FROM lake_events) GROUP BY p"""
+            count(DISTINCT user_session)
+            FROM (SELECT *, {period} AS p FROM lake_events) GROUP BY p"""
         truth |= {(grain, day): counts for day, *counts in exact(data_dir, sql)}
-    estimates = {row[:2]: row[2:] for row in rows_of(queries.approx_period_uniques(spark, data_dir))}
+    result = rows_of(queries.approx_period_uniques(spark, data_dir))
+    estimates = {row[:2]: row[2:] for row in result}
     assert estimates.keys() == truth.keys()
     for key, (events, users, sessions) in estimates.items():
-        assert events == truth[key][0] and close(users, truth[key][1]) and close(sessions, truth[key][2])
+        assert events == truth[key][0]
+        assert close(users, truth[key][1]) and close(sessions, truth[key][2])
 
 
 def test_estimates_beyond_the_sketch_size_ignore_order_and_repeats(spark):
@@ -105,4 +108,5 @@ def test_a_sample_holds_whole_users_whatever_else_is_there(spark, medium_snapsho
     assert abs(chosen.count() - 0.1 * users) <= 4 * math.sqrt(0.09 * users) + 1
     assert sample.count() == events.join(chosen, "user_id").count()
     carts = "event_type = 'cart'"
-    assert sketches.sample_users(events.where(carts).repartition(3)).count() == sample.where(carts).count()
+    from_carts = sketches.sample_users(events.where(carts).repartition(3))
+    assert from_carts.count() == sample.where(carts).count()

@@ -50,8 +50,9 @@ def test_running_aggregates_equal_a_plain_window(numbers, keys):
 
 @pytest.mark.parametrize(("side", "function"), [("earlier", "lag"), ("later", "lead")])
 def test_adjacent_rows_equal_a_plain_window(numbers, side, function):
-    split = with_adjacent(numbers, ["key"], ["at", "id"], F.expr("floor(at / 3)"), "value", "next", side)
-    plain = numbers.selectExpr("*", f"{function}(value) OVER (PARTITION BY key ORDER BY at, id) AS next")
+    bucket = F.expr("floor(at / 3)")
+    split = with_adjacent(numbers, ["key"], ["at", "id"], bucket, "value", "adjacent", side)
+    plain = numbers.selectExpr("*", f"{function}(value) OVER (PARTITION BY key ORDER BY at, id)")
     assert rows_of(split) == rows_of(plain)
 
 

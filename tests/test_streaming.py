@@ -14,18 +14,21 @@ from shoptrail.operators import bulk_lines, cleaning
 from shoptrail.operators.sessions import session_measures
 from shoptrail.operators.summary import daily_summary
 from shoptrail.sources import snapshot
-from shoptrail.streaming import ingest, journeys, totals
+from shoptrail.sources.scratch import small_frame
+from shoptrail.streaming import ingest, journeys, logs, totals
 from shoptrail.streaming.base import parquet_stream
 from tests.support import assert_matches_sql, difference, rows_of
 
 
 @pytest.fixture
-def replay(spark, awkward_snapshot, tmp_path):
+def replay(spark, awkward_snapshot, tmp_path, monkeypatch):
     """Feeds a table to a job in shuffled thirds, with a restart for each.
 
     After the second third, the job is made to forget that it finished, as if it had been
-    stopped between writing its output and noting that in the checkpoint.
+    stopped between writing its output and noting that in the checkpoint. The last third
+    ends with a full copy of each keyed table.
     """
+    monkeypatch.setattr(logs, "FULL_COPY_EVERY", 2)
 
     def run(make_job, table):
         rows = pq.read_table(f"{awkward_snapshot}/{table}.parquet")
@@ -59,11 +62,13 @@ def test_lake_ingest(spark, replay, awkward_snapshot):
 def test_clean_feed(spark, replay, awkward_snapshot, settings):
     job = replay(partial(ingest.CleanFeed, settings=settings), "feed_events")
     feed = snapshot.feed_events(spark, awkward_snapshot)
-    clean, rejected = cleaning.clean_events(feed, settings), cleaning.rejected_events(feed, settings)
+    clean = cleaning.clean_events(feed, settings)
+    rejected = cleaning.rejected_events(feed, settings)
     assert_same(job.clean.read(), clean)
     assert_same(job.rejected.read(), rejected)
     counters = job.result()
-    assert rows_of(counters, "batch_date", "clean_rows") == rows_of(clean.groupBy("etl_date").count())
+    clean_rows = clean.groupBy("etl_date").count()
+    assert rows_of(counters, "batch_date", "clean_rows") == rows_of(clean_rows)
     by_reason = counters.unpivot("batch_date", list(cleaning.REASONS), "reason", "count")
     assert_same(by_reason.where("count > 0"), rejected.groupBy("batch_date", "reason").count())
 
@@ -118,8 +123,24 @@ def test_carts_find_purchases_that_came_before_or_after(replay, awkward_snapshot
     sql = """SELECT *, purchased_at NOTNULL AS converted FROM (
         SELECT DISTINCT user_id, product_id, event_time AS carted_at, (
             SELECT min(p.event_time) FROM lake_events p
-            WHERE p.event_type = 'purchase' AND p.user_id = c.user_id AND p.product_id = c.product_id
+            WHERE p.event_type = 'purchase'
+                AND p.user_id = c.user_id AND p.product_id = c.product_id
                 AND p.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 30 MINUTE
             ) AS purchased_at
         FROM lake_events c WHERE event_type = 'cart' AND user_id NOTNULL AND product_id NOTNULL)"""
-    assert_matches_sql(replay(journeys.CartToPurchase, "lake_events").result(), sql, awkward_snapshot)
+    job = replay(journeys.CartToPurchase, "lake_events")
+    assert_matches_sql(job.result(), sql, awkward_snapshot)
+
+
+def test_a_keyed_table_is_read_from_its_last_full_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "FULL_COPY_EVERY", 2)
+    schema = "key string, value long"
+    table = logs.KeyedLog(spark, str(tmp_path), schema, ["key"])
+    for batch_id, key in enumerate("abac"):
+        table.write(small_frame(spark, [(key, batch_id)], schema), batch_id)
+    assert rows_of(table.read()) == [("a", 2), ("b", 1), ("c", 3)]
+    assert rows_of(table.read(before=2)) == [("a", 0), ("b", 1)]
+    assert {Path(file).parent.name for file in table.versions().inputFiles()} == {
+        "micro_batch=2",
+        "micro_batch=3",
+    }

@@ -14,7 +14,8 @@ def test_a_rerun_leaves_no_stale_rows_and_no_other_day_changed(spark, layout, se
     assert Path(layout.clean_events.path, "etl_date=2024-05-01/event_type=cart").is_dir()
     other_day = files_in(f"{layout.session_facts.path}/etl_date=2024-05-03")
 
-    second = by_day(spark, schemas.FEED_EVENTS, [raw_event(), raw_event(batch_date=may(2), user_id="")])
+    fewer = [raw_event(), raw_event(batch_date=may(2), user_id="")]
+    second = by_day(spark, schemas.FEED_EVENTS, fewer)
     counts = transform_feed(second, map(may, (1, 2, 3)), layout, settings)
 
     assert [(c.raw_rows, c.clean_rows, c.sessions, c.warned) for c in counts] == [
@@ -42,6 +43,6 @@ def test_one_batch_keeps_a_session_whole_across_midnight(spark, layout, settings
     raw = frame(spark, schemas.FEED_EVENTS, events)
     transform_as_one_batch(raw, "2024-05", layout, settings)
     facts = layout.labelled_session_facts.read()
-    assert rows_of(facts, "etl_date", "event_count", "session_duration_min") == [("2024-05", 2, 2.0)]
+    assert rows_of(facts, "etl_date", "event_count", "session_duration_min") == [("2024-05", 2, 2)]
     with pytest.raises(ValueError, match="label"):
         transform_as_one_batch(raw, "../elsewhere", layout, settings)
