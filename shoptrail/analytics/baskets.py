@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import PURCHASE, SESSION, VIEW, is_type, present
 from shoptrail.operators.overlap import memberships, overlapping_pairs, top_partners
+from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.scratch import materialize, small_frame
 
 
@@ -79,7 +80,7 @@ def frequent_product_sets(
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
     frequent = bought.groupBy("product_id").count().where(F.col("count") >= needed)
     baskets = materialize(
-        bought.join(materialize(frequent), "product_id", "left_semi")
+        join_per_key(bought, materialize(frequent), ["product_id"], "count")
         .groupBy(*SESSION)
         .agg(F.collect_list("product_id").alias("items"))
         .select("items")

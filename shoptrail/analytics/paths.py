@@ -20,45 +20,46 @@ def top_session_paths(events: DataFrame, count: int = 50, long_path: int = LONG_
     more than ``long_path`` steps are first only counted. Their paths are assembled only if there
     are enough of them that one could reach the report.
     """
-    pieces = _path_pieces(events)
-    paths = materialize(_count_paths(pieces, long_path))
+    turns = _turns(events)
+    paths = materialize(_count_paths(turns, long_path))
     top = _most_common(paths, count)
-    long_sessions = paths.where("path IS NULL").first()
-    if long_sessions:
+    if long_sessions := paths.where("path IS NULL").first():
         places = [row.sessions for row in top.select("sessions").collect()]
         if len(places) < count or long_sessions.sessions >= min(places):
-            top = _most_common(_count_paths(pieces, None), count)
-    all_sessions = paths.select(F.sum("sessions")).scalar()
+            top = _most_common(_count_paths(turns, None), count)
     # The window sees the report's rows only.
     rank = F.row_number().over(Window.orderBy(F.desc("sessions"), "path"))
-    share = F.col("sessions") / all_sessions
+    share = F.col("sessions") / paths.select(F.sum("sessions")).scalar()
     return top.select("path", rank.alias("path_rank"), "sessions", share.alias("share"))
 
 
-def _path_pieces(events: DataFrame) -> DataFrame:
+def _turns(events: DataFrame) -> DataFrame:
+    """The actions that differ from the one before, numbered by ``turn`` within each bucket."""
     action = F.array_position(F.lit(list(ACTIONS)), F.col("event_type")).cast("string")
+    in_order = Window.partitionBy(*SESSION, "bucket").orderBy("event_time", "action")
     return (
         events.where(present(*SESSION) & is_type(*ACTIONS))
-        .groupBy(*SESSION, time_bucket("event_time").alias("bucket"))
-        .agg(_joined_in_order("event_time", action).alias("piece"))
+        .select(*SESSION, "event_time", action.alias("action"))
+        .distinct()
+        .withColumn("bucket", time_bucket("event_time"))
+        .withColumn("previous", F.lag("action").over(in_order))
+        .where("NOT (action <=> previous)")
+        .withColumn("turn", F.row_number().over(in_order))
     )
 
 
-def _joined_in_order(order: str, digits: Column) -> Column:
-    """The aggregate that strings digits together in order and drops direct repeats."""
-    ordered = F.sort_array(F.collect_set(F.struct(order, digits.alias("digits"))))
-    return F.regexp_replace(F.array_join(ordered["digits"], ""), r"(.)(?=\1)", "")
-
-
-def _count_paths(pieces: DataFrame, long_path: int | None) -> DataFrame:
+def _count_paths(turns: DataFrame, long_path: int | None) -> DataFrame:
     """Sessions per path. With ``long_path``, all longer paths are counted together under null."""
-    piece, digits = F.col("piece"), F.col("digits")
+    piece, digits = _joined_in_order("turn", "action"), F.col("digits")
     if long_path is not None:
-        piece = F.when(F.length(piece) <= long_path, piece).otherwise("?")
-        digits = F.when(~digits.contains("?") & (F.length(digits) <= long_path), digits)
+        # One turn beyond the limit is enough to know that the session is a long one.
+        turns = turns.where(F.col("turn") <= long_path + 1)
+        digits = F.when(F.length(digits) <= long_path, digits)
     counts = (
-        pieces.groupBy(*SESSION)
-        .agg(_joined_in_order("bucket", piece).alias("digits"))
+        turns.groupBy(*SESSION, "bucket")
+        .agg(piece.alias("piece"))
+        .groupBy(*SESSION)
+        .agg(_joined_in_order("bucket", "piece").alias("digits"))
         .groupBy(digits.alias("path"))
         .agg(F.count("*").alias("sessions"))
     )
@@ -68,5 +69,11 @@ def _count_paths(pieces: DataFrame, long_path: int | None) -> DataFrame:
     return counts.withColumn("path", path)
 
 
+def _joined_in_order(order: str, digits: str) -> Column:
+    """The aggregate that strings digits together in order and drops direct repeats."""
+    ordered = F.sort_array(F.collect_list(F.struct(order, digits)))
+    return F.regexp_replace(F.array_join(ordered[digits], ""), r"(.)(?=\1)", "")
+
+
 def _most_common(paths: DataFrame, count: int) -> DataFrame:
     return paths.where("path IS NOT NULL").orderBy(F.desc("sessions"), "path").limit(count)

@@ -39,7 +39,7 @@ def shared_session_ids(events: DataFrame) -> DataFrame:
     )
     session_id = ["event_date", "user_session"]
     shared = per_user.groupBy(*session_id).agg(F.count("*").alias("users")).where("users > 1")
-    return join_per_key(per_user, shared, session_id, "users").select(
+    return join_per_key(per_user, materialize(shared), session_id, "users").select(
         *SESSION_COLUMNS, "users", "events", "first_time", "last_time"
     )
 

@@ -54,8 +54,14 @@ def with_running(
             f" (PARTITION BY {', '.join(cell)} ORDER BY {order} {direction})"
         )
         results[name] = F.expr(_COMBINE[function].format(inside, f"_{name}"))
-    other_buckets = bucketed.groupBy(*cell).agg(*totals).selectExpr(*cell, *carried)
-    return bucketed.join(other_buckets, cell).withColumns(results).select(*rows.columns, *results)
+    other_buckets = (
+        bucketed.groupBy(*cell)
+        .agg(*totals)
+        .selectExpr(*cell, *carried)
+        .where(" OR ".join(f"_{name} IS NOT NULL" for name in aggregates))
+    )
+    joined = bucketed.join(other_buckets, cell, "left")
+    return joined.withColumns(results).select(*rows.columns, *results)
 
 
 def with_adjacent(

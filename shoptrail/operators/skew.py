@@ -5,21 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with fewer rows is no burden to a task.
+HOT_ROWS = 10_000
+# The most keys that are ever broadcast.
 HOT_KEYS = 1000
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str
 ) -> DataFrame:
     """An inner join to a table with one row per key, in which no task gets a hot key whole.
 
-    ``weight`` is the column of ``per_key`` that tells how many rows a key has. The ``hot_keys``
-    heaviest keys are joined by broadcast, so their rows stay in the tasks that read them. Any
-    other key then has less than ``1 / hot_keys`` of the rows, and those are joined as usual.
+    ``weight`` is the column of ``per_key`` that tells how many rows a key has. The heaviest keys
+    are joined by broadcast, so their rows stay in the tasks that read them. Any other key is
+    small, or has less than ``1 / HOT_KEYS`` of the rows, and those are joined as usual.
 
-    Both inputs are read twice; materialize one that is expensive to compute.
+    Both inputs may be read more than once; materialize one that is expensive to compute.
     """
     keys = list(keys)
-    hot = F.broadcast(per_key.orderBy(F.desc(weight), *keys).limit(hot_keys))
+    heavy = per_key.where(F.col(weight) >= HOT_ROWS)
+    if heavy.isEmpty():
+        return rows.join(per_key, keys)
+    hot = F.broadcast(heavy.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
     others = rows.join(hot, keys, "left_anti")
     return rows.join(hot, keys).unionByName(others.join(per_key, keys))

@@ -107,7 +107,7 @@ def load_sql_database(spark: SparkSession, data_dir: str, url: str | None = None
     that, so on a cluster give the URL of a database that the executors can reach.
     """
     if url is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("on a cluster, the load needs the JDBC URL of a shared database")
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     staged = FrameByDay(snapshot.staged_sessions(spark, data_dir), "etl_date")

@@ -100,7 +100,9 @@ class Warehouse(DayTable):
         """
         with Folder(self.spark, f"{self.path}/_drafts").draft() as draft:
             sessions.write.parquet(draft)
-            self._commit(self._read_draft(draft), expected, kind, {"draft": draft, **note})
+            saved = self._read_draft(draft)
+            verify_counts(expected, dict(saved.groupBy("etl_date").count().collect()))
+            self._commit(saved, expected, kind, {"draft": draft, **note})
 
     def _commit(self, sessions: DataFrame, expected: RowCounts, kind: str, note: dict) -> None:
         rows = {day.isoformat(): count for day, count in expected.items()}

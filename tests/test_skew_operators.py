@@ -7,11 +7,10 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import duckdb_sql
+from shoptrail.analytics import duckdb_sql, queries
 from shoptrail.analytics.paths import top_session_paths
-from shoptrail.operators import overlap
+from shoptrail.operators import overlap, skew
 from shoptrail.operators.ordered import Running, with_adjacent, with_running
-from shoptrail.operators.skew import join_per_key
 from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
 from tests.support import assert_matches_sql, rows_of
@@ -56,12 +55,26 @@ def test_adjacent_rows_equal_a_plain_window(numbers, side, function):
     assert rows_of(split) == rows_of(plain)
 
 
+@pytest.fixture
+def few_rows_are_hot(monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "HOT_KEYS", 3)
+
+
+@pytest.mark.usefixtures("few_rows_are_hot")
 def test_a_join_with_hot_keys_equals_a_plain_join(numbers):
     per_key = numbers.where("at > -20").groupBy("at").count()
-    split = join_per_key(numbers, per_key, ["at"], "count", hot_keys=5)
+    split = skew.join_per_key(numbers, per_key, ["at"], "count")
     assert rows_of(split) == rows_of(numbers.join(per_key, "at"))
 
 
+@pytest.mark.usefixtures("few_rows_are_hot")
+@pytest.mark.parametrize("name", ["revenue_concentration", "bought_together", "also_viewed"])
+def test_queries_are_unchanged_when_keys_are_hot(spark, awkward_snapshot, name):
+    result = getattr(queries, name)(spark, awkward_snapshot)
+    assert_matches_sql(result, getattr(duckdb_sql, name.upper()), awkward_snapshot)
+
+
 @pytest.fixture(scope="module")
 def groups():
     """Many small groups, a few wide ones, and one that holds nearly every item."""
