@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "1500m",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
