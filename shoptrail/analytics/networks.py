@@ -18,13 +18,13 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
     Each user of a session id is linked to one of them only, never to all the others.
     """
     uses = materialize(events.where("user_id <> ''").select("user_session", "user_id").distinct())
+    in_sessions = uses.where("user_session <> ''")
     shared = (
-        uses.where("user_session <> ''")
-        .groupBy("user_session")
+        in_sessions.groupBy("user_session")
         .agg(F.expr("min(user_id) AS first_user"), F.expr("count(*) AS users"))
         .where("users > 1")
     )
-    edges = join_per_key(uses, materialize(shared), ["user_session"], "users")
+    edges = join_per_key(in_sessions, materialize(shared), ["user_session"], "users")
     members = connected_components(edges.selectExpr("user_id AS a", "first_user AS b"))
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")

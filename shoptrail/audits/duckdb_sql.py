@@ -1,6 +1,6 @@
 """What the audits return, stated a second time as plain SQL for DuckDB, for the tests."""
 
-from shoptrail.plans.duckdb_sql import JUDGED_FEED, KPIS, conformed, instant, minutes, utc_day
+from shoptrail.plans.duckdb_sql import CHECKED_FEED, KPIS, conformed, instant, minutes, utc_day
 from shoptrail.schemas import EVENT_COLUMNS
 
 USABLE_PRICE = "price > 0 AND isfinite(price)"
@@ -15,7 +15,7 @@ _VALUES = ", ".join(
     for name in EVENT_COLUMNS
 )
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
     WITH split AS (
         SELECT file_name, line_no, line_text, regexp_full_match(line_text, '{_LINE}') AS whole,
             regexp_extract(line_text, '^{_LINE}$', {list(EVENT_COLUMNS)}) AS f
@@ -31,7 +31,7 @@ JUDGED_LINES = f"""
     FROM timed"""
 
 BULK_BAD_LINES = f"""
-    SELECT file_name, line_no, reason, line_text FROM ({JUDGED_LINES}) WHERE reason NOTNULL"""
+    SELECT file_name, line_no, reason, line_text FROM ({CHECKED_LINES}) WHERE reason NOTNULL"""
 
 FEED_COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT batch_date, '{name}' AS column_name, count(*) AS day_rows,
@@ -55,7 +55,7 @@ LATE_EVENT_AUDIT = f"""
         count(*) FILTER (event_type = 'purchase') AS purchase_events,
         count(*) / sum(count(*)) OVER (PARTITION BY batch_date) AS share
     FROM (SELECT *, CAST(batch_date - {utc_day("happened")} AS INT) AS days_late
-          FROM ({JUDGED_FEED}) WHERE happened NOTNULL)
+          FROM ({CHECKED_FEED}) WHERE happened NOTNULL)
     GROUP BY batch_date, days_late"""
 
 DUPLICATE_EVENT_AUDIT = f"""

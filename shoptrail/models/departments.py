@@ -95,9 +95,10 @@ def _votes_by_browsing(training: DataFrame, asked: DataFrame, moves: DataFrame)
             "stack(2, source, target, target, source) AS (product_id, neighbour)"
         )
     )
-    voters = neighbours.groupBy("product_id").count().join(training, "product_id")
+    voters = neighbours.groupBy("product_id").count().join(training, "product_id", "left")
     return (
         join_per_key(neighbours, materialize(voters), ["product_id"], "count")
+        .where(present("department"))
         .groupBy(F.expr("neighbour AS product_id"), "department")
         .agg((F.count("*") * _VOTE_WEIGHTS["browsing"]).alias("votes"))
         .join(asked, "product_id", "left_semi")
@@ -105,8 +106,8 @@ def _votes_by_browsing(training: DataFrame, asked: DataFrame, moves: DataFrame)
 
 
 def _log_accuracy(predictions: DataFrame) -> None:
-    judged, right = predictions.selectExpr(
+    tested, right = predictions.selectExpr(
         "count(known_department)", "count_if(known_department = predicted_department)"
     ).first()
-    percent = 100 * right / judged if judged else 0
-    log.info("%d of %d held-out products are right (%.1f%%)", right, judged, percent)
+    percent = 100 * right / tested if tested else 0
+    log.info("%d of %d held-out products are right (%.1f%%)", right, tested, percent)

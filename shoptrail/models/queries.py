@@ -16,7 +16,7 @@ from shoptrail.models import (
 )
 from shoptrail.sources.snapshot import lake_events, warehouse_sessions
 
-# Both leave the last two weeks of their table for judging the predictions.
+# Both leave the last two weeks of their table for testing the predictions.
 LAKE_SPLIT = date(2024, 5, 1)
 WAREHOUSE_CUTOFF = date(2024, 4, 16)
 
@@ -24,7 +24,7 @@ WAREHOUSE_CUTOFF = date(2024, 4, 16)
 def predict_session_conversion(
     spark: SparkSession, data_dir: str, learn_before: date = LAKE_SPLIT
 ) -> DataFrame:
-    """For each later session, the chance of a purchase as judged from its first minute."""
+    """For each later session, the chance of a purchase going by its first minute."""
     return conversion.predict_conversion(lake_events(spark, data_dir), learn_before)
 
 

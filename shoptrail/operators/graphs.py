@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every round is a few joins, and its result is stored."""
+"""Iterative graph algorithms. Every iteration is a few joins, and its result is stored."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, count
@@ -14,7 +14,7 @@ LINKS_PER_TASK = 100_000
 
 
 class Links:
-    """Directed links, ``source`` to ``target``, along which values are sent round after round.
+    """Directed links, ``source`` to ``target``, along which values are sent again and again.
 
     The links of a hub are split into shards, each of which gets its own copy of the hub's value.
     """
@@ -129,9 +129,9 @@ def _combination(weights: np.ndarray, terms: Sequence[str]) -> str:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for all ends of the undirected edges ``a`` to ``b``.
 
-    In each round every node merges into the first of itself and its neighbours in a new random
+    In each pass every node merges into the first of itself and its neighbours in a new random
     order (Bögeholz et al., 2020). That removes a fixed share of the nodes, so even a long chain
-    takes only logarithmically many rounds. A component is named after one of its nodes.
+    takes only logarithmically many passes. A component is named after one of its nodes.
     """
     levels = []
     for seed in count():
@@ -170,7 +170,7 @@ def _inherit_components(leaders: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(inherited.select("node", "component"))
 
 
-def communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
+def communities(edges: DataFrame, passes: int = 6) -> DataFrame:
     """``node`` and ``community`` for the weighted, undirected edges ``a`` to ``b``.
 
     This is label propagation under a modularity constraint (Barber and Clark, 2009). A node joins
@@ -187,7 +187,7 @@ def communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
     links = Links(join_per_key(both_ways, degrees, ["target"], "degree").unionByName(own))
 
     nodes = degrees.selectExpr("target AS node", "target AS community", "degree AS node_degree")
-    for seed in range(rounds if all_weight else 0):
+    for seed in range(passes if all_weight else 0):
         volumes = nodes.groupBy("community").agg(F.expr("sum(node_degree) AS volume"))
         options = (
             links.carry(join_per_key(nodes, volumes, ["community"], "volume"))
@@ -195,7 +195,7 @@ def communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
             .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays"))
         )
         gain = f"weight - degree / {all_weight} * (volume - if(stays, degree, 0))"
-        # A random quarter sits out each round, or two neighbours could swap places forever.
+        # A random quarter sits out each pass, or two neighbours could swap places forever.
         nodes = materialize(
             options.where(f"stays OR pmod(xxhash64(target, {seed}), 4) > 0")
             .groupBy("target", "degree")

@@ -225,17 +225,17 @@ def _tile_multiplier(count: int, groups_at_once: int) -> Callable[..., pd.DataFr
         known, rows = rows[rows["other"].notna()], rows[rows["other"].isna()]
         if rows.empty:
             return rows[["item", "other", "shared"]]
-        row, items = pd.factorize(rows["item"])
-        column, others = pd.factorize(columns["other"], sort=True)
+        row_item, items = pd.factorize(rows["item"])
+        column_item, others = pd.factorize(columns["other"], sort=True)
         row_group, groups = pd.factorize(rows["group_no"])
         column_group = groups.get_indexer(columns["other_group_no"])
 
-        shared = np.zeros((len(items), len(others)), np.int64)
+        shared = np.zeros((len(items), len(others)), np.int32)
         for first in range(0, len(groups), groups_at_once):
             some = range(first, min(first + groups_at_once, len(groups)))
-            left = incidence(row, row_group, len(items), some)
-            right = incidence(column, column_group, len(others), some)
-            shared += (left @ right.T).astype(np.int64)
+            left = incidence(row_item, row_group, len(items), some)
+            right = incidence(column_item, column_group, len(others), some)
+            np.add(shared, left @ right.T, out=shared, casting="unsafe")
 
         i, j = items.get_indexer(known["item"]), others.get_indexer(known["other"])
         in_tile = (i >= 0) & (j >= 0)
@@ -244,10 +244,11 @@ def _tile_multiplier(count: int, groups_at_once: int) -> Callable[..., pd.DataFr
         shared[itself >= 0, itself[itself >= 0]] = 0
 
         keep = min(count, len(others))
-        order = np.arange(len(others)) - shared * len(others)
-        j = np.argpartition(order, keep - 1, axis=1)[:, :keep].ravel()
+        # More shared groups come first, and among equals the earlier column: the smaller item.
+        tie_break = np.arange(len(others)) / len(others)
+        j = np.concatenate([np.argpartition(tie_break - row, keep - 1)[:keep] for row in shared])
         i = np.repeat(np.arange(len(items)), keep)
         best = pd.DataFrame({"item": items[i], "other": others[j], "shared": shared[i, j]})
-        return best[best["shared"] > 0]
+        return best[best["shared"] > 0].astype({"shared": "int64"})
 
     return best_partners

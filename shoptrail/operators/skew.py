@@ -20,6 +20,7 @@ def join_per_key(
     are joined by broadcast, so their rows stay in the tasks that read them. Any other key is
     small, or has less than ``1 / HOT_KEYS`` of the rows, and those are joined as usual.
 
+    A large key must be in ``per_key`` even if its rows are not wanted; filter after the join.
     Both inputs may be read more than once; materialize one that is expensive to compute.
     """
     keys = list(keys)

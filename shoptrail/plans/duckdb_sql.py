@@ -55,7 +55,7 @@ def minutes(start: str, end: str) -> str:
 
 _FEED_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d"
 
-JUDGED_FEED = f"""
+CHECKED_FEED = f"""
     SELECT *, CASE
         WHEN user_session IS NULL THEN 'no_session'
         WHEN user_id IS NULL THEN 'no_user'
@@ -73,11 +73,11 @@ JUDGED_FEED = f"""
 PARSED_FEED = f"""
     SELECT batch_date AS etl_date, happened AS event_time, event_type, product_id, category_id,
         category_code, brand, amount AS price, user_id, user_session AS session_id, reason
-    FROM ({JUDGED_FEED})"""
+    FROM ({CHECKED_FEED})"""
 
 CLEAN_EVENTS = f"SELECT * EXCLUDE (reason) FROM ({PARSED_FEED}) WHERE reason IS NULL"
 
-REJECTED_EVENTS = f"SELECT * EXCLUDE (amount, happened) FROM ({JUDGED_FEED}) WHERE reason NOTNULL"
+REJECTED_EVENTS = f"SELECT * EXCLUDE (amount, happened) FROM ({CHECKED_FEED}) WHERE reason NOTNULL"
 
 
 def session_facts(clean: str) -> str:
@@ -169,7 +169,7 @@ DROP_RATE_CHECK = f"""
         if(raw_rows = 0, 0, (raw_rows - clean_rows) / raw_rows) AS drop_rate,
         20 * (raw_rows - clean_rows) > raw_rows AS warned
     FROM (SELECT batch_date AS etl_date FROM feed_events UNION {REQUESTED})
-    LEFT JOIN ({JUDGED_FEED}) ON batch_date = etl_date
+    LEFT JOIN ({CHECKED_FEED}) ON batch_date = etl_date
     GROUP BY etl_date"""
 
 LAKE_PROFILE = """

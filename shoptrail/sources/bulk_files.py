@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import materialize
 
 _SPLIT = ["path", "split_start"]
@@ -16,7 +17,6 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     a bad line has to be reported as it stands. A large file is still read by many tasks: a
     first pass counts the lines of each split, which gives every split its starting number.
     """
-    root = path.rstrip("/").rpartition("/")[2]
     lines = (
         spark.read.options(recursiveFileLookup=True, lineSep="\n")
         .text(path)
@@ -28,15 +28,14 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     # A file's URI keeps "+" as it is, which URL decoding would turn into a space.
-    segments = F.split(F.expr("url_decode(replace(path, '+', '%2B'))"), "/")
-    parent, name = F.element_at(segments, -2), F.element_at(segments, -1)
+    entry = F.replace(Folder(spark, path).entry_of("path"), F.lit("+"), F.lit("%2B"))
     earlier_splits = (
         Window.partitionBy("file_name").orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = (
         lines.groupBy(*_SPLIT)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .withColumn("file_name", F.when((parent == root) | (name == root), name).otherwise(parent))
+        .withColumn("file_name", F.url_decode(entry))
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
     )
     # One row per input split, so no larger than the task list that Spark holds anyway.

@@ -92,8 +92,8 @@ class CsvDays:
             if wanted is None or day in wanted
         ]
         events = read_event_files(self.spark, paths, self.multiline)
-        tail = F.substring_index("source_path", "/", -2)
-        batch_date = F.regexp_extract(tail, f"(?s).*({_DAY})", 1).cast("date")
+        name = Folder(self.spark, self.path).entry_of("source_path")
+        batch_date = F.regexp_extract(name, _DAY, 0).cast("date")
         return events.select(batch_date.alias("batch_date"), "*").drop("source_path")
 
     def write(self, events: DataFrame) -> None:
@@ -115,5 +115,5 @@ class CsvDays:
         return f"{self.path}/batch_date={day}"
 
     def _days_by_name(self) -> dict[str, date]:
-        found = {name: re.findall(_DAY, name) for name in Folder(self.spark, self.path).names()}
-        return {name: date.fromisoformat(days[-1]) for name, days in found.items() if days}
+        found = {name: re.search(_DAY, name) for name in Folder(self.spark, self.path).names()}
+        return {name: date.fromisoformat(day[0]) for name, day in found.items() if day}

@@ -6,7 +6,8 @@ from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _SEPARATOR = "\0"
 
@@ -32,6 +33,11 @@ class Folder:
         names = (path.rpartition("/")[2] for path in joined.split(_SEPARATOR))
         return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
+    def entry_of(self, file_uri: str) -> Column:
+        """For a column of file URIs, the entry of this folder that is the file or holds it."""
+        depth = self._fs.makeQualified(self._child("")).toString().rstrip("/").count("/")
+        return F.expr(f"substring_index(substring_index({file_uri}, '/', {depth + 2}), '/', -1)")
+
     def is_folder(self, name: str) -> bool:
         """Whether the named entry is a folder and not a file."""
         return self._fs.getFileStatus(self._child(name)).isDirectory()

@@ -1,10 +1,10 @@
 """What the single steps return, stated a second time as plain SQL for DuckDB, for the tests."""
 
-from shoptrail.audits.duckdb_sql import JUDGED_LINES
+from shoptrail.audits.duckdb_sql import CHECKED_LINES
 from shoptrail.plans import duckdb_sql as jobs
 
 NORMALIZE_UTC = f"""
-    SELECT file_name, line_no, happened AS event_time FROM ({JUDGED_LINES}) WHERE reason ISNULL"""
+    SELECT file_name, line_no, happened AS event_time FROM ({CHECKED_LINES}) WHERE reason ISNULL"""
 DERIVE_EVENT_DATE = f"SELECT *, {jobs.utc_day('event_time')} AS event_date FROM ({NORMALIZE_UTC})"
 LAKE_WRITE_BY_DATE = "SELECT * FROM lake_events"
 LAKE_LIST_DATES = "SELECT DISTINCT event_date FROM lake_events"
@@ -21,10 +21,10 @@ CSV_EXPORT_DAY = """
 
 RENAME_SESSION = f"SELECT * EXCLUDE (reason) FROM ({jobs.PARSED_FEED})"
 CAST_PRICE = f"""
-    SELECT batch_date AS etl_date, price AS text, amount AS price FROM ({jobs.JUDGED_FEED})"""
+    SELECT batch_date AS etl_date, price AS text, amount AS price FROM ({jobs.CHECKED_FEED})"""
 PARSE_EVENT_TIME = f"""
     SELECT batch_date AS etl_date, event_time AS text, happened AS event_time
-    FROM ({jobs.JUDGED_FEED})"""
+    FROM ({jobs.CHECKED_FEED})"""
 FILTER_NULL_SESSION = f"{RENAME_SESSION} WHERE session_id NOTNULL"
 FILTER_NULL_USER = f"{RENAME_SESSION} WHERE user_id NOTNULL"
 FILTER_BAD_TIME = f"{RENAME_SESSION} WHERE event_time NOTNULL"

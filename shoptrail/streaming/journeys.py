@@ -14,7 +14,7 @@ from shoptrail.operators.ordered import Running, with_running
 from shoptrail.operators.visits import activity_slot, with_visit_no
 from shoptrail.sources.scratch import distinct_days
 from shoptrail.streaming.base import StreamJob, cached
-from shoptrail.streaming.logs import DayLog, KeyedLog, current
+from shoptrail.streaming.logs import DayLog, current
 
 
 def _with_neighbours(days: list[date]) -> list[date]:
@@ -26,23 +26,26 @@ class InactivityVisits(StreamJob):
 
     Spark's ``session_window`` would need a watermark or rewrite all visits on every trigger, and
     sends all events of a user to one task. Here a micro-batch is reduced to half-hour slots
-    first, and merged with its users' stored visits of the same days.
+    first, and merged with its users' stored visits. Those are filed under the day on which they
+    end, so a micro-batch skips all that ended well before its oldest event.
     """
 
     input_schema = schemas.LAKE_EVENTS
 
+    _KEY = ("end_day", "user_id", "visit_start")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = KeyedLog(
+        self._visits = DayLog(
             spark,
             f"{folder}/visits",
-            "user_id string, visit_start timestamp, visit_end timestamp, events long,"
-            " revenue double, absorbed boolean",
-            ["user_id", "visit_start"],
+            "end_day date, user_id string, visit_start timestamp, visit_end timestamp,"
+            " events long, revenue double, superseded boolean",
+            "end_day",
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        """Writes the visits that each micro-batch begins or extends, and marks those it absorbs."""
+        """Writes the visits that each micro-batch begins or changes, and retires what they were."""
         return [rows.where(present("user_id")).writeStream.foreachBatch(self._process)]
 
     def result(self) -> DataFrame:
@@ -50,45 +53,50 @@ class InactivityVisits(StreamJob):
         return self._live(self._visits.versions())
 
     def _live(self, versions: DataFrame) -> DataFrame:
-        return current(versions, self._visits.key).where("NOT absorbed").drop("absorbed")
+        return current(versions, self._KEY).where("NOT superseded").drop("end_day", "superseded")
 
     def _process(self, events: DataFrame, batch_id: int) -> None:
-        days = distinct_days(events.select(utc_date("event_time").alias("day")), "day")
+        event_days = distinct_days(events.select(utc_date("event_time").alias("day")), "day")
+        if not event_days:
+            return
+        days = _with_neighbours(event_days)
+        end_days = [day for day in self._visits.days() if day >= days[0]]
+        # A visit only ever grows, so no older version passes this filter without the newest.
+        nearby = self._visits.versions(end_days, before=batch_id).where(_overlaps(days))
+        users = events.select("user_id").distinct()
+        stored = self._live(nearby.join(users, "user_id", "left_semi"))
         slots = events.groupBy("user_id", activity_slot()).agg(
             F.expr("min(event_time) AS visit_start"),
             F.expr("max(event_time) AS visit_end"),
             F.expr("count(*) AS events"),
             sales_revenue().alias("revenue"),
         )
-        # A visit only ever grows, so no older version passes this filter without the newest.
-        nearby = self._visits.versions(before=batch_id).where(_overlaps(_with_neighbours(days)))
-        users = events.select("user_id").distinct()
-        stored = self._live(nearby.join(users, "user_id", "left_semi"))
-        spans = slots.drop("slot").unionByName(
-            stored.withColumn("old_start", F.col("visit_start")), allowMissingColumns=True
-        )
+        self._visits.write(self._changes(slots, stored), batch_id)
+
+    @staticmethod
+    def _changes(slots: DataFrame, stored: DataFrame) -> DataFrame:
+        """The visits that hold a new slot, and a ``superseded`` row for each key they vacate."""
+        key = F.struct(utc_date("visit_end").alias("end_day"), "visit_start")
+        spans = slots.unionByName(stored.withColumn("old_key", key), allowMissingColumns=True)
         changed = (
             with_visit_no(spans)
             .groupBy("user_id", "visit_no")
             .agg(
-                F.expr("min(visit_start) AS first"),
+                F.expr("min(visit_start) AS visit_start"),
                 F.expr("max(visit_end) AS visit_end"),
                 F.expr("sum(events) AS events"),
                 F.expr("sum(revenue) AS revenue"),
-                F.expr("collect_list(old_start) AS old_starts"),
-                F.expr("count_if(old_start IS NULL) AS new_slots"),
+                F.expr("collect_list(old_key) AS old_keys"),
+                F.expr("count(slot) AS new_slots"),
             )
             .where("new_slots > 0")
+            .withColumn("new_key", key)
+        )
+        return changed.selectExpr(
+            "*", "explode(array_union(array(new_key), old_keys)) AS key"
+        ).selectExpr(
+            "user_id", "key.*", "visit_end", "events", "revenue", "key <> new_key AS superseded"
         )
-        versions = changed.selectExpr(
-            "user_id",
-            "explode(array_union(array(first), old_starts)) AS visit_start",
-            "visit_end",
-            "events",
-            "revenue",
-            "first",
-        ).withColumn("absorbed", F.expr("visit_start <> first"))
-        self._visits.write(versions.drop("first"), batch_id)
 
 
 def _overlaps(days: list[date]) -> Column:
@@ -100,7 +108,7 @@ def _overlaps(days: list[date]) -> Column:
             f"visit_end >= TIMESTAMP '{stretch[0]} 00:00:00Z'"
             f" AND visit_start < TIMESTAMP '{stretch[-1] + timedelta(1)} 00:00:00Z'"
         )
-    return F.expr(" OR ".join(conditions) or "false")
+    return F.expr(" OR ".join(conditions))
 
 
 class CartToPurchase(StreamJob):

@@ -44,6 +44,10 @@ class DayLog:
     ):
         self._table = table(spark, path, _numbered(schema), [day_column, "micro_batch"])
 
+    def days(self) -> list[date]:
+        """The days that have rows, ascending."""
+        return self._table.days()
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
         self._table.overwrite_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))

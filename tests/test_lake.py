@@ -58,6 +58,18 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     ]
 
 
+def test_an_export_is_a_file_or_a_folder_of_pieces_however_the_path_is_given(spark, tmp_path):
+    source = tmp_path / "exports"
+    write_export(source, "whole.csv", "x")
+    write_export(source / "exports", "piece-0", "y")
+    (source / "exports" / "piece-1").write_text("z")
+    whole = {("whole.csv", 2, "x")}
+    pieces = {("exports", 2, "y"), ("exports", 3, "z")}
+    for path, expected in {"/.": whole | pieces, "/*.csv": whole, "/whole.csv": whole}.items():
+        lines = read_export_lines(spark, f"{source}{path}").where("line_no > 1")
+        assert set(rows_of(lines)) == expected
+
+
 @pytest.mark.parametrize(("wanted", "source"), [(1, 5), (5, 5), (7, 5), (8, 9), (31, 20)])
 def test_the_nearest_day_stands_in_and_the_earlier_wins_a_tie(wanted, source):
     assert nearest_day([may(5), may(9), may(20)], may(wanted)) == may(source)

@@ -118,8 +118,8 @@ def test_the_forecast_beats_the_recent_mean_without_peeking(spark, medium_snapsh
 def test_departments_are_inferred_without_the_held_out_codes(spark, medium_snapshot, caplog):
     caplog.set_level("INFO", "shoptrail")
     result = queries.infer_product_department(spark, medium_snapshot)
-    judged = result.where("known_department IS NOT NULL").toArrow().to_pandas()
-    assert (judged.known_department == judged.predicted_department).mean() >= 0.7
+    tested = result.where("known_department IS NOT NULL").toArrow().to_pandas()
+    assert (tested.known_department == tested.predicted_department).mean() >= 0.7
     assert "held-out products are right" in caplog.text
 
     held_out = F.expr("right(product_id, 1) IN ('0', '1')")
