@@ -206,7 +206,7 @@ _STREAMS: dict[str, tuple[type[StreamJob], Callable[[Call], tuple]]] = {
     "lake-ingest": (stream_ingest.LakeIngest, lambda call: ()),
     "clean-feed": (stream_ingest.CleanFeed, lambda call: (call.settings,)),
     "dedupe-events": (stream_ingest.DedupeEvents, lambda call: ()),
-    "session-facts": (totals.SessionFacts, lambda call: (call.settings,)),
+    "session-facts": (totals.SessionFacts, lambda call: (call.settings, call.args.open_days)),
     "daily-summary": (totals.DailySummary, lambda call: ()),
     "sliding-traffic": (totals.SlidingTraffic, lambda call: ()),
     "first-time-buyers": (totals.FirstTimeBuyers, lambda call: (call.store.read(),)),
@@ -296,8 +296,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("snapshot")
     add = command(_stream)
     add("name", choices=list(_STREAMS))
-    add("source")
-    add("--files-per-batch", type=int)
+    add("source", help="a folder to which Parquet files are only ever added")
+    add("--files-per-batch", type=int, help="most files to take into one micro-batch")
+    add("--open-days", type=int, help="for session-facts: close days this far behind the newest")
     return parser
 
 

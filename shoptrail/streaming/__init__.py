@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current and survive restarts.
 
-None of them uses a watermark, so no row is ever dropped for being late. Totals that can be
-combined from parts live in Spark's state store. History that grows with the events themselves
-lives in the job's own output, of which a micro-batch reads only the days that it touches.
+Unless asked to, none of them uses a watermark, so no row is dropped for being late. Totals that
+can be combined from parts live in Spark's state store. History that grows with the events
+themselves lives in the job's own output, of which a micro-batch reads only the days it needs.
 """

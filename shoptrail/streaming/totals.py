@@ -18,19 +18,35 @@ from shoptrail.streaming.logs import DayLog, KeyedLog, current
 
 
 class SessionFacts(StreamJob):
-    """Keeps session facts current from the raw feed, with the batch job's cleaning and measures."""
+    """Keeps session facts current from the raw feed, with the batch job's cleaning and measures.
+
+    By default every session stays in the state store for good. With ``open_days``, a batch day
+    that is more than so many days behind the newest is closed: its sessions leave the state
+    store, and rows that still arrive for it are ignored. Days go by the name of the file, so an
+    event with a wrong clock cannot close one.
+    """
 
     input_schema = schemas.FEED_EVENTS
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Settings, open_days: int | None = None
+    ):
         super().__init__(spark, folder)
         self.settings = settings
+        self.open_days = open_days
         measured = [f for f in schemas.SESSION_FACTS if f.name not in ("device", "loaded_at")]
         self._sessions = DayLog(spark, f"{folder}/sessions", StructType(measured), "etl_date")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Writes each session anew whenever it receives events."""
-        sessions = session_measures(clean_events(rows, self.settings))
+        clean = clean_events(rows, self.settings)
+        if self.open_days is None:
+            sessions = session_measures(clean)
+        else:
+            midnight = F.expr("timestamp_seconds(unix_date(etl_date) * 86400L)")
+            timed = clean.withColumn("opened", midnight)
+            closing = timed.withWatermark("opened", f"{self.open_days + 1} days")
+            sessions = session_measures(closing, [*SESSION_KEY, "opened"]).drop("opened")
         return [sessions.writeStream.outputMode("update").foreachBatch(self._sessions.write)]
 
     def result(self) -> DataFrame:

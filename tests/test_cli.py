@@ -1,7 +1,7 @@
 import pytest
 
-from shoptrail import cli
-from tests.support import HEADER, may
+from shoptrail import cli, schemas
+from tests.support import HEADER, frame, lake_event, may, staged_session
 
 
 @pytest.fixture
@@ -39,6 +39,23 @@ def test_a_named_query_can_be_written_out(run, spark, awkward_snapshot, tmp_path
     assert spark.read.parquet(output).count() == 7
 
 
+def test_a_stream_takes_what_has_landed(run, spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    frame(spark, schemas.LAKE_EVENTS, [lake_event()] * 2).write.parquet(landing)
+    assert run("stream", "dedupe-events", landing) == cli.OK
+    assert capsys.readouterr().out.count("garden.hose") == 1
+
+
+def test_the_warehouse_can_be_a_database(run, spark, layout, tmp_path):
+    layout.session_facts.append(frame(spark, schemas.SESSION_FACTS, [staged_session()]))
+    properties = tmp_path / "database.properties"
+    properties.write_text("create=true\n")
+    database = ["--jdbc-url", "jdbc:derby:memory:from_cli", "--jdbc-properties", str(properties)]
+    assert run("load", "2024-05-01", *database) == cli.OK
+    assert run("validate", "2024-05-01", *database) == cli.OK
+    assert run("validate", "2024-05-01") == cli.FAILED
+
+
 def test_day_ranges():
     assert cli.day_range("2024-05-01..2024-05-03") == [may(1), may(2), may(3)]
     with pytest.raises(SystemExit):

@@ -77,6 +77,7 @@ def test_the_nearest_day_stands_in_and_the_earlier_wins_a_tie(wanted, source):
 
 def test_exports_keep_text_and_move_events_onto_the_day(spark, layout, settings, caplog):
     brands = ['a "b", c', "back\\slash\\", " padded ", "two\nlines", "ends\r\n", "ブルノ", "#x"]
+    brands += ["lone\rreturn", "\tnul\0", "\\N", "null", '""']
     events = [lake_event("2024-03-10 02:30:59.9", brand=brand) for brand in brands]
     layout.lake.append(frame(spark, schemas.LAKE_EVENTS, events))
     leap_day = date(2024, 2, 29)

@@ -17,7 +17,7 @@ from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
 from shoptrail.streaming import ingest, journeys, logs, totals
 from shoptrail.streaming.base import parquet_stream
-from tests.support import assert_matches_sql, difference, rows_of
+from tests.support import assert_matches_sql, difference, frame, may, raw_event, rows_of
 
 
 @pytest.fixture
@@ -84,6 +84,17 @@ def test_session_facts(spark, replay, awkward_snapshot, settings):
     assert_same(job.result(), session_measures(clean))
 
 
+def test_session_facts_can_close_old_days(spark, settings, tmp_path):
+    landing = str(tmp_path / "landing")
+    job = totals.SessionFacts(spark, str(tmp_path / "job"), settings, open_days=1)
+    for days in ([1, 2, 3], [3], [1, 2]):
+        events = [raw_event(batch_date=may(day)) for day in days]
+        frame(spark, job.input_schema, events).write.mode("append").parquet(landing)
+        job.catch_up(parquet_stream(spark, landing, job.input_schema))
+    counts = dict(rows_of(job.result(), "etl_date", "event_count"))
+    assert counts == {may(1): 1, may(2): 2, may(3): 2}
+
+
 def test_daily_summary(spark, replay, awkward_snapshot):
     job = replay(totals.DailySummary, "warehouse_sessions")
     assert_same(job.result(), daily_summary(snapshot.warehouse_sessions(spark, awkward_snapshot)))
