@@ -3,14 +3,13 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import PURCHASE, SESSION, VIEW, is_type, present
+from shoptrail.operators.itemsets import frequent_sets
 from shoptrail.operators.overlap import memberships, overlapping_pairs, top_partners
-from shoptrail.operators.skew import join_per_key
-from shoptrail.sources.scratch import materialize, small_frame
+from shoptrail.sources.scratch import materialize
 
 
 def _in_sessions(events: DataFrame, event_type: str) -> DataFrame:
@@ -70,29 +69,18 @@ def similar_products(
 def frequent_product_sets(
     events: DataFrame, min_support: Fraction = Fraction(1, 1000), min_baskets: int = 3
 ) -> DataFrame:
-    """All sets of products, of any size, that enough baskets contain, by parallel FP-growth.
+    """All sets of products, of any size, that enough baskets contain.
 
-    Products that are too rare to be in any such set are removed before baskets are gathered.
-    At most the mean basket size divided by ``min_support`` remain, which bounds every basket.
+    At most the mean basket size divided by ``min_support`` products are frequent, which bounds
+    what is kept of any basket however large the data grows.
     """
-    bought = materialize(_in_sessions(events, PURCHASE).select(*SESSION, "product_id").distinct())
+    purchases = _in_sessions(events, PURCHASE)
+    bought = materialize(purchases.selectExpr(*SESSION, "product_id AS item").distinct())
     all_baskets = bought.select(*SESSION).distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
-    frequent = bought.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        join_per_key(bought, materialize(frequent), ["product_id"], "count")
-        .groupBy(*SESSION)
-        .agg(F.collect_list("product_id").alias("items"))
-        .select("items")
-    )
-    if remaining := baskets.count():
-        # FP-growth takes a share and rounds the count up, so aim just below the whole number.
-        sets = FPGrowth(minSupport=(needed - 0.5) / remaining).fit(baskets).freqItemsets
-    else:
-        sets = small_frame(events.sparkSession, [], "items array<string>, freq long")
-    return sets.selectExpr(
-        "sort_array(items) AS products",
+    return frequent_sets(bought, SESSION, needed).selectExpr(
+        "items AS products",
         "size(items) AS set_size",
-        "freq AS baskets",
-        f"freq / {all_baskets}D AS support",
+        "baskets",
+        f"baskets / {all_baskets}D AS support",
     )

@@ -240,6 +240,13 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def share(text: str) -> float:
+    """A number from 0 to 1."""
+    if not 0 <= float(text) <= 1:
+        raise ValueError(text)
+    return float(text)
+
+
 def _common_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument_group("locations").add_argument
@@ -252,7 +259,7 @@ def _common_options() -> argparse.ArgumentParser:
 
     add = options.add_argument_group("rules").add_argument
     add("--clock", type=instant, help="the time to take as now")
-    add("--threshold", type=float, default=DROP_RATE_THRESHOLD, help="drop rate to warn above")
+    add("--threshold", type=share, default=DROP_RATE_THRESHOLD, help="drop rate to warn above")
     add("--strict", action="store_true", help="fail above the threshold")
     add("--no-fill", action="store_true", help="fail on a day that the lake lacks")
     add("--time-pattern", help="Spark datetime pattern of the feed, if it has changed")

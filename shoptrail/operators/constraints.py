@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.schemas import WAREHOUSE_KEY
+from shoptrail.schemas import REQUIRED_COLUMNS, WAREHOUSE_KEY
 
-REQUIRED_COLUMNS = ("session_id", "user_id", "loaded_at")
 SIZED_COLUMNS = ("event_count", "purchase_count", "total_revenue", "session_duration_min")
 
 

@@ -82,6 +82,8 @@ WAREHOUSE_SESSIONS = schema_of(
     loaded_at=TimestampType(),
 )
 WAREHOUSE_KEY = ["session_id", "etl_date"]
+# Besides etl_date, which a row has from its folder.
+REQUIRED_COLUMNS = ("session_id", "user_id", "loaded_at")
 
 DAILY_SUMMARY = schema_of(
     etl_date=DateType(),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import duckdb_sql, queries
 from shoptrail.analytics.paths import top_session_paths
 from shoptrail.operators import overlap, skew
+from shoptrail.operators.itemsets import frequent_sets
 from shoptrail.operators.ordered import Running, with_adjacent, with_running
 from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
@@ -111,6 +112,19 @@ def test_top_partners_are_exactly_those_of_brute_force(members, groups, narrow,
     assert sorted(rows_of(found, "item", "other", "rank", "shared")) == sorted(expected)
 
 
+@pytest.mark.usefixtures("few_rows_are_hot")
+def test_frequent_sets_survive_a_basket_that_holds_every_frequent_item(spark):
+    items = [f"{n:04d}" for n in range(1000)]
+    baskets = [items, *([item] for item in items * 2), items[:4], items[:4], items[2:6]]
+    rows = [(no, item) for no, basket in enumerate(baskets) for item in basket]
+    found = frequent_sets(small_frame(spark, rows, "no long, item string"), ["no"], needed=3)
+    larger = [list(subset) for size in (2, 3, 4) for subset in combinations(items[:4], size)]
+    assert sorted(rows_of(found)) == sorted(
+        (subset, sum(set(subset).issubset(basket) for basket in baskets))
+        for subset in [*([item] for item in items), *larger]
+    )
+
+
 def test_long_paths_are_assembled_when_they_can_reach_the_report(spark, awkward_snapshot):
     paths = top_session_paths(snapshot.lake_events(spark, awkward_snapshot), long_path=2)
     assert_matches_sql(paths, duckdb_sql.TOP_SESSION_PATHS, awkward_snapshot)
