@@ -67,6 +67,10 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    def remove_temporary(self, name: str) -> None:
+        """Remove an entry of a folder made by ``temporary_child`` before the application ends."""
+        self._fs.delete(self._child(name), True)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new sub-folder's path. It is removed after success and kept after a failure."""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cache
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_copies: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,8 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder. What is put there goes when the application ends."""
+    return f"{_intermediate_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 @cache
@@ -47,13 +52,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and go on from the stored copy.
 
     This cuts the lineage as ``checkpoint()`` does, but later steps read only the columns they
-    need, and Spark knows the true size when it decides whether to broadcast. The copy is removed
+    need, and Spark knows the true size when it decides whether to broadcast. The shuffle files
+    that led to the copy are freed at once. The copy itself is removed by ``release``, or else
     when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_intermediate_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parent, name = _intermediate_folder(spark, shared_folder(spark)), uuid.uuid4().hex
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(f"{parent}/{name}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    copy = spark.read.schema(rows.schema).parquet(f"{parent}/{name}")
+    _copies[copy] = parent, name
+    return copy
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove stored copies that nothing will read again, such as those of a past iteration.
+
+    A frame that ``materialize`` did not return is left alone.
+    """
+    for frame in frames:
+        if frame in _copies:
+            parent, name = _copies.pop(frame)
+            Folder(frame.sparkSession, parent).remove_temporary(name)
 
 
 def small_frame(
