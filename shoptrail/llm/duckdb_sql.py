@@ -3,6 +3,7 @@
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_LOWER_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+')"
 
 
 def _windows(table: str, width: str) -> str:
@@ -51,3 +52,27 @@ SELECT doc_id, len(w) AS n_words, length(coalesce(array_to_string(w, ''), '')) A
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM d JOIN documents USING (doc_id) LEFT JOIN covered USING (doc_id) LEFT JOIN lines USING (doc_id)
 """
+
+NEAR_DUPLICATES = f"""
+WITH RECURSIVE d AS (SELECT doc_id, {_LOWER_WORDS} AS w, least(2, len(w)) AS k FROM documents),
+shingles AS (SELECT DISTINCT doc_id, win FROM {_windows("d", "k")} WHERE k > 0),
+sizes AS (SELECT doc_id, count(win) AS n FROM d LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (win) GROUP BY a, b),
+links AS (SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 80 * (x.n + y.n - common)),
+reach(doc_id, other) AS (SELECT doc_id, doc_id FROM d
+    UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
+ARCHIVED_PAGES = """
+WITH p AS (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+    sha1(coalesce(html, '')) AS payload_digest,
+    max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last,
+    payload_bytes >= 1000 AND page_id < last AS revisit FROM pages)
+SELECT page_id, payload_bytes, payload_digest, if(revisit, 'revisit', 'response') AS record_type,
+    if(revisit, last, NULL) AS refers_to
+FROM p
+"""

@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from shoptrail.llm import corpus
 from shoptrail.llm.columns import in_training_fold
 from shoptrail.llm.decontaminate import find_contamination
+from shoptrail.llm.extraction import extract_text, learn_weights
 from shoptrail.llm.language import build_dictionaries, identify_language
 from shoptrail.llm.mixing import mix_sources, source_rates
+from shoptrail.llm.near_duplicates import ChosenPaths, near_duplicate_groups
 from shoptrail.llm.quality import judge_hosts, measure_quality
 from shoptrail.llm.repeats import remove_repeats
+from shoptrail.llm.sharding import assign_shards, equal_text_keys
+from shoptrail.llm.toxicity import fit_from_labels, score_toxicity
+from shoptrail.llm.warc import read_archive, write_archive
+from shoptrail.sources.scratch import new_folder
+
+SHARDS = 24
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +34,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group of documents that share 80% of their word pairs."""
+    groups = near_duplicate_groups(corpus.documents(spark, data_dir), ChosenPaths(shingle_words=2))
+    return groups.drop("text_hash")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of equal row counts, with equal texts kept together."""
+    documents = corpus.documents(spark, data_dir).select(
+        "doc_id",
+        F.expr("nvl(octet_length(text), 0) + 8L AS size"),
+        F.expr("crc32(nvl(text, '')) AS text_crc32"),
+        equal_text_keys().alias("links"),
+    )
+    return assign_shards(documents, SHARDS, "links").selectExpr(
+        *("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot"),
+        "cast(NULL AS int) AS grown_shard",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the training fold.
 
@@ -60,7 +88,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the training fold."""
+    texts = corpus.documents(spark, data_dir).select("doc_id", "text")
+    labels = corpus.labels(spark, data_dir)
+    model = fit_from_labels(texts.where(in_training_fold()), labels.where(in_training_fold()))
+    return score_toxicity(texts, model).select(
+        "doc_id", (~in_training_fold()).alias("held_out"), "score", "predicted"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive in the scratch folder, and list what is read back."""
+    folder = new_folder(spark, "archive")
+    write_archive(corpus.pages(spark, data_dir), folder)
+    return read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of the same size, in which sources weigh by the root of their bytes."""
     documents = corpus.documents(spark, data_dir)
     return mix_sources(documents, source_rates(documents))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = corpus.pages(spark, data_dir)
+    return extract_text(pages, learn_weights(pages)).select("page_id", "url", "text", "n_chars")
