@@ -30,7 +30,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "cast(size(item_ids) AS long) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "longest_match",
     )
 
 
@@ -103,7 +102,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archive")
     write_archive(corpus.pages(spark, data_dir), folder)
     return read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
