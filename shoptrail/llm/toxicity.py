@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import packed, with_computed
+from shoptrail.llm.shingles import shingle_sets
 from shoptrail.llm.words import ALPHANUMERIC_LOWER, Words, chain
 from shoptrail.sources.scratch import materialize, release
 
@@ -25,6 +26,10 @@ _STEM_BYTES = (4, 5, 6)
 # A term counts by its density in a text. These words are added to every length, so that one word
 # cannot decide about a tiny text more than about a short one.
 _PADDING_WORDS = 100
+_SHINGLE_WORDS = 5
+# The score of a text without any evidence stays within these limits, so it is never rejected.
+_LOW_BASE_SCORE = 0.02
+_TOP_BASE_SCORE = 0.2
 
 
 @dataclass(frozen=True)
@@ -38,14 +43,17 @@ class Training:
         min_evidence: The log-likelihood ratio by which a term must lean towards toxic texts.
         min_purity: The least estimated share of toxic texts among those with a term.
         penalty: The L1 penalty on weights, per confirmed example.
+        prior_margin: Raises the prior for the fit. One that is too low has toxic texts in the
+            unlabelled sample count as clean, while one that is too high does little harm.
     """
 
     max_positives: int = 4000
     max_unlabelled: int = 12000
     max_terms: int = 1000
-    min_evidence: float = 4.0
-    min_purity: float = 0.5
+    min_evidence: float = 5.0
+    min_purity: float = 0.6
     penalty: float = 0.05
+    prior_margin: float = 1.1
     steps: int = 600
     learning_rate: float = 0.1
 
@@ -74,6 +82,10 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def _logit(chance: float) -> float:
+    return float(np.log(chance / (1 - chance)))
+
+
 def fit_from_labels(
     documents: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -82,44 +94,51 @@ def fit_from_labels(
     The other labels only tell the share of toxic texts. Null labels and labels of unknown ids are
     passed over, and a document with several labels is toxic if one says so.
     """
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
+    labelled = labels.where("toxic IS NOT NULL")
+    verdicts = labelled.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     known = materialize(verdicts.join(documents.select("doc_id"), "doc_id", "left_semi"))
     prior = known.selectExpr("avg(int(toxic))").first()[0] or 0.0
-    positives = _sample(documents, known.where("toxic"), training.max_positives, seed=1)
-    unlabelled = _sample(documents, documents, training.max_unlabelled, seed=2)
-    return fit_toxicity(positives, unlabelled, prior, training)
+    return fit_toxicity(documents, known.where("toxic"), prior, training)
+
+
+def _sample(documents: DataFrame, toxic_ids: DataFrame, training: Training) -> DataFrame:
+    """``positive`` and ``text`` of the examples, stored. No other text is shuffled."""
 
+    def drawn(ids: DataFrame, size: int, positive: bool) -> DataFrame:
+        order = F.xxhash64("doc_id", F.lit(positive))
+        return ids.select("doc_id", F.lit(positive).alias("positive")).orderBy(order).limit(size)
 
-def _sample(documents: DataFrame, among: DataFrame, size: int, seed: int) -> DataFrame:
-    """The documents of at most ``size`` ids, found without shuffling any text."""
-    ids = among.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(size)
-    return documents.join(F.broadcast(ids), "doc_id", "left_semi")
+    def least_shingles(texts: pa.Array) -> list[list[int]]:
+        sets = shingle_sets(texts, _SHINGLE_WORDS)
+        return [[shingles[:1].view(np.int64).sum() for shingles in sets]]
+
+    ids = drawn(toxic_ids, training.max_positives, True).union(
+        drawn(documents, training.max_unlabelled, False)
+    )
+    rows = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    # Near copies mostly share their least shingle. Many of them would make all their words telling.
+    return materialize(
+        with_computed(rows, ["text"], "likeness long", lambda: least_shingles)
+        .groupBy("positive", "likeness")
+        .agg(F.expr("min(nvl(text, '')) AS text"))
+        .drop("likeness")
+    )
 
 
 def fit_toxicity(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
+    documents: DataFrame, toxic_ids: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Fit on the ``text`` of toxic and of unlabelled rows, of which the share ``prior`` is toxic.
+    """Fit on documents of which the share ``prior`` is toxic, and some of those are confirmed.
 
-    Equal texts count once, and a null text as an empty one. Without any telling term, as when
-    either table is empty, the model gives every text the prior.
+    Copies count once, a null text as an empty one, and rows without an id not at all. Without any
+    telling term, as when either table is empty, the model gives every text the same low score.
     """
-    sides = [
-        rows.selectExpr(f"{positive} AS positive", "nvl(text, '') AS text")
-        .distinct()
-        .orderBy(F.xxhash64("text"))
-        .limit(most)
-        for rows, positive, most in (
-            (positives, True, training.max_positives),
-            (unlabelled, False, training.max_unlabelled),
-        )
-    ]
-    sample = materialize(sides[0].union(sides[1]).repartition("text"))
+    sample = _sample(documents, toxic_ids, training)
     sizes = dict(sample.groupBy("positive").count().collect())
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
+    prior = min(max(prior * training.prior_margin, 1e-6), 1 - 1e-6)
     terms = _telling_terms(sample, sizes, prior, training) if len(sizes) == 2 else []
     if not len(terms):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log(prior / (1 - prior)))
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(min(prior, _TOP_BASE_SCORE)))
 
     def densities(texts: pa.Array) -> tuple:
         words, kinds = _terms(texts)
@@ -134,7 +153,7 @@ def fit_toxicity(
 
     schema = "columns array<long>, values array<double>"
     vectors = with_computed(sample, ["text"], schema, lambda: densities)
-    table = vectors.select("positive", "columns", "values", F.xxhash64("text").alias("order")).toArrow()
+    table = vectors.selectExpr("positive", "columns", "values", "xxhash64(text) AS order").toArrow()
     release(sample)
     table = table.sort_by([("positive", "ascending"), ("order", "ascending")]).combine_chunks()
     cells = (
@@ -193,22 +212,25 @@ def minimise_risk(
     # Each row's part in the risk on clean texts: all unlabelled ones, less the toxic share.
     as_clean = ~positive / (~positive).sum() - as_toxic
     penalty = training.penalty * prior / positive.sum()
-    parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
-    momentum, scale = np.zeros(width + 1), np.zeros(width + 1)
+    weights, momentum, scale = np.zeros((3, width))
     for step in range(1, training.steps + 1):
-        logits = parameters[-1] + np.bincount(rows, values * parameters[columns], len(positive))
-        chances = _sigmoid(logits)
+        evidence = np.bincount(rows, values * weights[columns], len(positive))
+        # The bias is the toxic share among texts without evidence. Left to the gradient, it would
+        # rise to use up any slack in the prior.
+        quiet = evidence < 1
+        share = (as_toxic @ quiet) / max(quiet[~positive].mean(), 1e-9)
+        bias = _logit(np.clip(share, _LOW_BASE_SCORE, _TOP_BASE_SCORE))
+        chances = _sigmoid(bias + evidence)
         slopes = as_toxic * (chances - 1)
         if as_clean @ chances**2 > 0:
             slopes += as_clean * chances
         slopes *= 2 * chances * (1 - chances)
-        gradient = np.append(np.bincount(columns, values * slopes[rows], width) + penalty, slopes.sum())
+        gradient = np.bincount(columns, values * slopes[rows], width) + penalty
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
-        parameters -= training.learning_rate * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+        weights = np.maximum(weights - training.learning_rate * direction, 0)
+    return weights, bias
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
