@@ -159,22 +159,30 @@ def _wishes(
         .join(spread.select("key", "homes"), "key")
         .selectExpr("row", "draw", "shard", "lot", "inline(homes)")
         .groupBy("row", "draw", "shard", "lot", "target")
-        .agg(F.expr("sum(members) AS members"), F.expr("count(*) AS shared_keys"))
+        # A row counts itself in its own shard, but only once.
+        .agg(F.expr("sum(members) - if(target = shard, count(*) - 1, 0) AS members"))
     )
+    open_shards = [shard for shard, left in enumerate(room) if left > 0]
     # Neighbours draw the same lots, so that they agree on where to meet if shards tie.
-    rank = "struct(members, xxhash64(lot, target) AS lot, target)"
-    has_room = F.col("target").isin([shard for shard, left in enumerate(room) if left > 0])
-    best = pulls.groupBy("row", "draw", "shard").agg(
-        F.expr(f"max(if(target = shard, {rank}, NULL)) AS own"),
-        F.max(F.when(has_room, F.expr(rank))).alias("open"),
-        F.expr(f"max({rank}) AS any"),
-        F.expr("max(shared_keys) AS shared_keys"),
-    )
-    # A row counts itself in its own shard, once for each key.
-    chosen = best.withColumn("wish", F.expr("if(open > own, open, any)")).where("wish > own")
-    return chosen.selectExpr(
-        "row", "draw", "shard", "wish.target", "wish.members - own.members + shared_keys AS gain"
+    rank = "struct(members, has_room, xxhash64(lot, target) AS lot, target)"
+    best = (
+        pulls.withColumn("has_room", F.col("target").isin(open_shards))
+        .groupBy("row", "draw", "shard", "lot")
+        .agg(
+            F.expr(f"max(if(target = shard, {rank}, NULL)) AS own"),
+            F.expr(f"max(if(has_room, {rank}, NULL)) AS open"),
+            F.expr(f"max({rank}) AS any"),
+        )
+        .withColumn("wish", F.expr("if(open > own, open, any)"))
     )
+    target = "if(wish > own, wish.target, NULL)"
+    if open_shards:
+        # Scattered neighbours whose shards are all full lose nothing by meeting in another one.
+        meeting = f"array({str(open_shards)[1:-1]})[int(pmod(lot, {len(open_shards)}))]"
+        target = f"if(open IS NULL AND any.members = 1, {meeting}, {target})"
+    gain = "wish.members - own.members + 1"
+    wishes = best.selectExpr("row", "draw", "shard", f"{target} AS target", f"{gain} AS gain")
+    return wishes.where("target IS NOT NULL")
 
 
 def _quotas(
