@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import slices, spare_names, with_computed
 from shoptrail.llm.words import NOT_BLANK, SPANS, Words, chain, covered_by, mix, window_hashes
+from shoptrail.sources.scratch import materialize, release
 
 # Perfect difference sets by their period: each difference occurs exactly once.
 DIFFERENCE_COVERS = {
@@ -85,11 +86,13 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     # ``home`` only routes findings back. Rows that share it try each other's anchors in vain.
     rows = documents.withColumn(home, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
 
-    shared = _shared_anchors(rows.select("text", home), cover).toDF(home, anchors)
-    # The texts are shuffled once: both uses of ``anchored`` read the same exchange.
-    anchored = rows.join(shared.hint("shuffle_hash"), home, "left")
+    # Each round of findings is stored, which frees its shuffle files before the next one starts.
+    shared = materialize(_shared_anchors(rows.select("text", home), cover).toDF(home, anchors))
+    anchored = rows.select("text", home).join(shared.hint("shuffle_hash"), home)
     singles = _single_extensions(anchored.select("text", home, anchors), cover).toDF(home, single)
-    judged = anchored.join(singles.hint("shuffle_hash"), home, "left")
+    findings = materialize(shared.join(singles, home, "left"))
+    release(shared)
+    judged = rows.join(findings.hint("shuffle_hash"), home, "left")
 
     def cut(texts: pa.Array, anchor_lists: pa.Array, single_lists: pa.Array) -> tuple:
         words = Words(texts, NOT_BLANK)
@@ -143,7 +146,7 @@ def _single_extensions(rows: DataFrame, cover: _Cover) -> DataFrame:
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, homes, anchors = batch.filter(batch[2].is_valid()).columns
+            texts, homes, anchors = batch.columns
             for part in slices(texts):
                 words = Words(texts[part], NOT_BLANK)
                 owners, at = cover.extensions(words, anchors[part])
