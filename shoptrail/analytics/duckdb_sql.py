@@ -379,3 +379,23 @@ PRODUCT_PURCHASE_CHANCE = f"""
         WHERE move < 10 GROUP BY move, m.product_id)
     SELECT product_id, visits, direct_chance, sum(chance) AS chance_10
     FROM pages JOIN arrivals USING (product_id) GROUP BY ALL"""
+
+PRICE_ELASTICITY = """
+    WITH looks AS (
+        SELECT category_id, product_id, max((event_type = 'cart')::INT) AS carted,
+            min(price) FILTER (event_type = 'view' AND price > 0 AND isfinite(price)) AS seen
+        FROM lake_events
+        WHERE user_session NOTNULL AND user_id NOTNULL AND category_id NOTNULL AND product_id NOTNULL
+        GROUP BY event_date, user_session, user_id, category_id, product_id HAVING seen NOTNULL),
+    sound AS (
+        SELECT *, quantile_disc(seen, 0.5) OVER (PARTITION BY category_id, product_id) AS middle
+        FROM looks QUALIFY seen BETWEEN middle / 2 AND middle * 2),
+    centred AS (
+        SELECT *, ln(seen) - avg(ln(seen)) OVER product AS x,
+            min(seen) OVER product < max(seen) OVER product AS repriced
+        FROM sound WINDOW product AS (PARTITION BY category_id, product_id))
+    SELECT category_id, count(*) AS looks, avg(carted) AS cart_rate,
+        count(DISTINCT product_id) FILTER (repriced) AS repriced_products,
+        if(repriced_products > 0 AND cart_rate > 0,
+            round(sum(x * carted) / sum(x * x) / cart_rate, 6), NULL) AS elasticity
+    FROM centred GROUP BY category_id"""

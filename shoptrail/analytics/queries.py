@@ -7,6 +7,7 @@ from shoptrail.analytics import (
     journeys,
     networks,
     paths,
+    prices,
     products,
     sketches,
     traffic,
@@ -132,6 +133,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_history(lake_events(spark, data_dir))
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how strongly a product's price moves the chance that a viewer carts it."""
+    return prices.price_elasticity(lake_events(spark, data_dir))
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought together in at least two sessions, with confidence and lift."""
     return baskets.bought_together(lake_events(spark, data_dir))

@@ -18,7 +18,7 @@ from shoptrail.catalog import all_queries
 from shoptrail.errors import DataError
 from shoptrail.operators import bulk_lines
 from shoptrail.operators.summary import register_views
-from shoptrail.plans import corrections, daily, export, ingest, load, reporting, transform
+from shoptrail.plans import corrections, daily, export, ingest, load, reporting, transform, upkeep
 from shoptrail.plans.layout import Layout
 from shoptrail.session import build_session
 from shoptrail.settings import DROP_RATE_THRESHOLD, Settings
@@ -94,13 +94,14 @@ class Call:
 
 def _ingest(call: Call) -> int:
     """Write bulk CSV exports to the lake, replacing the days they contain."""
-    return REFUSED if ingest.ingest_exports(call.args.source, call.lake).refused_files else OK
+    report = ingest.ingest_exports(call.args.source, call.lake, call.args.multiline)
+    return REFUSED if report.refused_files else OK
 
 
 def _bad_lines(call: Call) -> int:
     """List the lines that make bulk CSV exports fail."""
-    lines = read_export_lines(call.layout.spark, call.args.source)
-    return call.deliver(bulk_lines.bad_lines(bulk_lines.check_lines(lines)))
+    lines = read_export_lines(call.layout.spark, call.args.source, call.args.multiline)
+    return call.deliver(bulk_lines.bad_lines(bulk_lines.check_by_header(lines)))
 
 
 def _export(call: Call) -> int:
@@ -196,6 +197,25 @@ def _sql(call: Call) -> int:
     return call.deliver(call.layout.spark.sql(call.args.statement))
 
 
+def _compact(call: Call) -> int:
+    """Merge the small files of each day of the lake."""
+    return call.deliver(upkeep.compact(call.lake, call.args.target_mb << 20))
+
+
+def _erase(call: Call) -> int:
+    """Erase the users of a Parquet table of user_id from the Parquet tables under the root."""
+    layout = call.layout
+    layout.warehouse.prepare()
+    tables = {
+        "lake": call.lake,
+        "clean_events": layout.clean_events,
+        "rejected_events": layout.rejected_events,
+        "session_facts": layout.session_facts,
+        "warehouse": layout.warehouse,
+    }
+    return call.deliver(upkeep.erase_users(layout.spark.read.parquet(call.args.requests), tables))
+
+
 def _query(call: Call) -> int:
     """Run a named query on a snapshot folder."""
     return call.deliver(all_queries()[call.args.name](call.layout.spark, call.args.snapshot))
@@ -206,7 +226,7 @@ _STREAMS: dict[str, tuple[type[StreamJob], Callable[[Call], tuple]]] = {
     "lake-ingest": (stream_ingest.LakeIngest, lambda call: ()),
     "clean-feed": (stream_ingest.CleanFeed, lambda call: (call.settings,)),
     "dedupe-events": (stream_ingest.DedupeEvents, lambda call: ()),
-    "session-facts": (totals.SessionFacts, lambda call: (call.settings, call.args.open_days)),
+    "session-facts": (totals.SessionFacts, lambda call: (call.settings,)),
     "daily-summary": (totals.DailySummary, lambda call: ()),
     "sliding-traffic": (totals.SlidingTraffic, lambda call: ()),
     "first-time-buyers": (totals.FirstTimeBuyers, lambda call: (call.store.read(),)),
@@ -274,6 +294,53 @@ def _common_options() -> argparse.ArgumentParser:
     return options
 
 
+# The options that each command acts on, besides --root and --master. Any other is an error.
+_RESULT = {"output", "rows"}
+_CLEANING = {"clock", "time_pattern"}
+_DROP_RATE = {*_CLEANING, "threshold", "strict"}
+_FILES = {"feed", "multiline"}
+_DATABASE = {"jdbc_url", "jdbc_table", "jdbc_properties", "jdbc_batch_size"}
+_FROM_LAKE = {*_RESULT, *_DROP_RATE, *_DATABASE, "lake", "no_fill", "mode"}
+_OPTIONS = {
+    _ingest: {"lake", "multiline"},
+    _bad_lines: {*_RESULT, "multiline"},
+    _export: {"lake", "output", "no_fill"},
+    _transform: {*_DROP_RATE, *_FILES},
+    _transform_batch: {*_DROP_RATE, "multiline"},
+    _quarantine: {*_CLEANING, *_FILES},
+    _load: {*_RESULT, *_DATABASE, "clock", "mode"},
+    _validate: _DATABASE,
+    _daily_run: _FROM_LAKE,
+    _backfill: _FROM_LAKE,
+    _catch_up: _FROM_LAKE,
+    _feed_run: {*_RESULT, *_DROP_RATE, *_DATABASE, *_FILES, "mode"},
+    _upsert: {*_RESULT, "clock"},
+    _late_events: {*_RESULT, *_CLEANING, *_FILES},
+    _refresh_summary: _DATABASE,
+    _dashboard: {*_RESULT, *_DATABASE},
+    _sql: {*_RESULT, *_DATABASE},
+    _compact: {*_RESULT, "lake"},
+    _erase: {*_RESULT, "lake"},
+    _query: _RESULT,
+    _stream: _RESULT,
+}
+_STREAM_OPTIONS = {
+    "clean-feed": {*_CLEANING, "threshold"},
+    "session-facts": _CLEANING,
+    "first-time-buyers": _DATABASE,
+}
+
+
+def ignored_options(args: argparse.Namespace) -> list[str]:
+    """The options that were set although the command would not act on them."""
+    used = {"root", "master", *_OPTIONS[args.handler]}
+    if args.handler is _stream:
+        used |= _STREAM_OPTIONS.get(args.name, set())
+    defaults = vars(_common_options().parse_args([]))
+    given = (name for name, default in defaults.items() if getattr(args, name) != default)
+    return [f"--{name.replace('_', '-')}" for name in given if name not in used]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets ``handler`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
@@ -297,6 +364,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("files", nargs="+")
     command(_refresh_summary)
     command(_dashboard)
+    command(_compact)("--target-mb", type=int, default=128, help="file size (default: %(default)s)")
+    command(_erase)("requests")
     command(_sql)("statement")
     add = command(_query)
     add("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -305,13 +374,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("name", choices=list(_STREAMS))
     add("source", help="a folder to which Parquet files are only ever added")
     add("--files-per-batch", type=int, help="most files to take into one micro-batch")
-    add("--open-days", type=int, help="for session-facts: close days this far behind the newest")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if ignored := ignored_options(args):
+        parser.error(f"this command does not take {', '.join(ignored)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     settings = Settings(

@@ -1,6 +1,5 @@
 """Rolling clean events up into sessions."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,13 +12,13 @@ from shoptrail.functions.times import minutes_between
 SESSION_KEY = ("etl_date", "session_id", "user_id")
 
 
-def session_measures(clean: DataFrame, key: Sequence[str] = SESSION_KEY) -> DataFrame:
+def session_measures(clean: DataFrame) -> DataFrame:
     """Counts, revenue and time span per session, for a batch or a stream of clean events.
 
     Every measure can be combined from partial results, so a session of any size is reduced
     before the shuffle.
     """
-    measures = clean.groupBy(*key).agg(
+    measures = clean.groupBy(*SESSION_KEY).agg(
         F.expr("count(*) AS event_count"),
         F.expr("count_if(event_type = 'purchase') AS purchase_count"),
         sum_prices(F.expr("if(event_type = 'purchase', price, NULL)")).alias("total_revenue"),
@@ -29,6 +28,18 @@ def session_measures(clean: DataFrame, key: Sequence[str] = SESSION_KEY) -> Data
     return with_duration_and_conversion(measures)
 
 
+def merge_session_parts(parts: DataFrame) -> DataFrame:
+    """The measures of whole sessions, from those of any parts of their events."""
+    measures = parts.groupBy(*SESSION_KEY).agg(
+        F.expr("sum(event_count) AS event_count"),
+        F.expr("sum(purchase_count) AS purchase_count"),
+        sum_prices(F.col("total_revenue")).alias("total_revenue"),
+        F.expr("min(session_start) AS session_start"),
+        F.expr("max(session_end) AS session_end"),
+    )
+    return with_duration_and_conversion(measures)
+
+
 def with_duration_and_conversion(sessions: DataFrame) -> DataFrame:
     """Derive ``session_duration_min`` and ``converted`` from a session's other measures."""
     return sessions.withColumns(

@@ -1,6 +1,7 @@
 """Correcting stored sessions key by key. Only days with a change are rewritten."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.times import among_days
+from shoptrail.functions.times import among_days, utc_date
 from shoptrail.operators import merging
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.constraints import with_broken_rule, with_load_time
@@ -16,9 +17,9 @@ from shoptrail.operators.skew import join_per_key
 from shoptrail.plans.layout import Layout
 from shoptrail.schemas import WAREHOUSE_KEY
 from shoptrail.settings import Settings
-from shoptrail.sources.scratch import distinct_days, materialize
+from shoptrail.sources.scratch import distinct_days, materialize, small_frame
 from shoptrail.sources.tables import DailySource, DayTable
-from shoptrail.sources.warehouse import Warehouse
+from shoptrail.sources.warehouse import LOAD, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -69,31 +70,52 @@ def merge_late_events(
 ) -> DataFrame:
     """Add events that came in a later day's file to the stored sessions of their own day.
 
-    The warehouse's journal lists the feed days that were merged, and they are skipped from then
-    on, so no event counts twice. Late sessions that involve several users or would overflow go
-    to ``quarantine/late_sessions``. Returns the changed rows, each with its ``action``.
+    The warehouse's journal tells which feed days were merged into which stored day, so no event
+    counts twice. Events for a day that is not loaded yet, or that was loaded anew since, are merged
+    by a later call. Late sessions that involve several users or would overflow go to
+    ``quarantine/late_sessions``. Returns the changed rows, each with its ``action``.
     """
     warehouse = layout.warehouse
     warehouse.prepare()
-    done = {day for note in warehouse.journal.notes(_LATE_EVENTS) for day in note["feed_days"]}
-    new_days = sorted(day for day in set(days) & set(feed.days()) if day.isoformat() not in done)
-
-    late = materialize(merging.late_sessions(clean_events(feed.read(new_days), settings)))
-    loaded_days = list(warehouse.row_counts(distinct_days(late, "etl_date")))
+    days = sorted(set(days) & set(feed.days()))
+    pairs = [pair for pair in _merged_pairs(warehouse) if pair[0] in days]
+    done = small_frame(layout.spark, pairs, "feed_day date, event_day date")
+    is_done = (F.col("etl_date") == done.feed_day) & (utc_date("event_time") == done.event_day)
+    clean = clean_events(feed.read(days), settings).join(F.broadcast(done), is_done, "left_anti")
+
+    late = materialize(merging.late_sessions(clean))
+    loaded_days = sorted(warehouse.row_counts(distinct_days(late, "etl_date")))
     late = late.where(among_days("etl_date", loaded_days))
     folded = materialize(
         merging.fold_late_sessions(late, warehouse.read(loaded_days), settings.clock)
     )
     changes = folded.where("reason IS NULL").drop("reason", "late")
-    if new_days:
-        path = layout.path(f"quarantine/late_sessions/feed_days={new_days[0]}_{new_days[-1]}")
+    if loaded_days:
+        merge = f"feed_days={days[0]}_{days[-1]}/stored_days={loaded_days[0]}_{loaded_days[-1]}"
         skipped = folded.where("reason IS NOT NULL").select("late.*", "reason")
-        skipped.write.mode("overwrite").parquet(path)
-        feed_days = [day.isoformat() for day in new_days]
-        _write_changes(warehouse, changes, _LATE_EVENTS, feed_days=feed_days)
+        skipped.write.mode("overwrite").parquet(layout.path(f"quarantine/late_sessions/{merge}"))
+        note = {"feed_days": list(map(str, days)), "event_days": list(map(str, loaded_days))}
+        _write_changes(warehouse, changes, _LATE_EVENTS, **note)
     return changes
 
 
+def _merged_pairs(warehouse: Warehouse) -> list[tuple[date, date]]:
+    """Each feed day with each stored day that holds its late events. The calendar bounds them."""
+    feed_days = defaultdict(set)
+    for kind, note in warehouse.journal.history():
+        if kind == _LATE_EVENTS:
+            for event_day in note["event_days"]:
+                feed_days[event_day].update(note["feed_days"])
+        elif kind == LOAD:
+            for event_day in note["rows"]:
+                feed_days.pop(event_day, None)
+    return [
+        (date.fromisoformat(feed_day), date.fromisoformat(event_day))
+        for event_day, merged in feed_days.items()
+        for feed_day in merged
+    ]
+
+
 def _write_changes(warehouse: Warehouse, changes: DataFrame, kind: str, **note: object) -> None:
     inserted = dict(
         changes.groupBy("etl_date").agg(F.expr("count_if(action = 'inserted')")).collect()

@@ -254,6 +254,6 @@ DASHBOARD_REFRESH = " UNION ALL ".join(
     for metric in ("total_sessions", "conversion_rate_pct", "total_revenue", "unique_users")
 )
 
-REFRESH_SUMMARY_TABLE = f"""
-    SELECT etl_date, {KPIS}, max(loaded_at) >= TIMESTAMPTZ '2024-04-05 00:00:00+00' AS refreshed
+DATABASE_SUMMARY_VIEW = f"""
+    SELECT etl_date, {KPIS}, row_number() OVER (ORDER BY etl_date DESC) <= 7 AS in_latest_7
     FROM warehouse_sessions GROUP BY etl_date"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.text import parse_price
-from shoptrail.functions.times import among_days
 from shoptrail.operators import cleaning, constraints, slicing, summary
 from shoptrail.plans import reporting, transform
 from shoptrail.plans.daily import DailyJob, run_log
@@ -93,29 +92,46 @@ def column_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 def validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged or requested day, whether as many rows are stored as were sent."""
-    return constraints.reconcile(
-        snapshot.staged_sessions(spark, data_dir),
-        snapshot.warehouse_sessions(spark, data_dir),
-        snapshot.run_requests(spark, data_dir).selectExpr("run_date AS etl_date"),
-    )
+    staged = snapshot.staged_sessions(spark, data_dir)
+    requested = snapshot.run_requests(spark, data_dir).selectExpr("run_date AS etl_date")
+    days = distinct_days(staged.select("etl_date").union(requested), "etl_date")
+    stored = FrameByDay(snapshot.warehouse_sessions(spark, data_dir), "etl_date")
+    return constraints.reconcile(staged, stored.read(days), requested)
 
 
-def load_sql_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Load the staged sessions into a database table with a primary key, and read them back.
+def _database(spark: SparkSession, url: str | None) -> SqlWarehouse:
+    """The database at ``url``, or else a new in-memory Derby database.
 
-    Without a ``url`` this uses a new in-memory Derby database. Only its own process can see
-    that, so on a cluster give the URL of a database that the executors can reach.
+    Only its own process can see that, so on a cluster give a URL that the executors can reach.
     """
     if url is None:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("on a cluster, the load needs the JDBC URL of a shared database")
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return SqlWarehouse(spark, url)
+
+
+def load_sql_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Load the staged sessions into a database table with a primary key, and read them back."""
     staged = FrameByDay(snapshot.staged_sessions(spark, data_dir), "etl_date")
-    database = SqlWarehouse(spark, url)
+    database = _database(spark, url)
     load_days(staged, staged.days(), database, SETTINGS)
     return database.read()
 
 
+def database_summary_view(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the warehouse to a database, and ask its own view what the dashboard would."""
+    sessions, database = snapshot.warehouse_sessions(spark, data_dir), _database(spark, url)
+    database.prepare()
+    database.add_days(sessions, dict(sessions.groupBy("etl_date").count().collect()))
+    newest = database.newest_days(reporting.DASHBOARD_DAYS).selectExpr("etl_date", "true AS listed")
+    return (
+        database.summary()
+        .join(newest, "etl_date", "left")
+        .selectExpr(*schemas.DAILY_SUMMARY.names, "listed IS NOT NULL AS in_latest_7")
+    )
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs of each loaded day, newest first; also offered as the view ``daily_summary``."""
     return summary.register_views(snapshot.warehouse_sessions(spark, data_dir))
@@ -143,19 +159,3 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard's tables, and return its four daily series."""
     sessions = snapshot.warehouse_sessions(spark, data_dir)
     return reporting.refresh_dashboard(sessions, Layout.in_scratch(spark)).series
-
-
-def refresh_summary_table(
-    spark: SparkSession, data_dir: str, built_on: date = date(2024, 4, 5)
-) -> DataFrame:
-    """Build the stored summary as it stood at the start of a day, then bring it up to date.
-
-    ``refreshed`` marks the days that had to be recomputed.
-    """
-    sessions = snapshot.warehouse_sessions(spark, data_dir)
-    table = reporting.summary_table(Layout.in_scratch(spark))
-    loaded_before = sessions.where(f"loaded_at < TIMESTAMP '{built_on} 00:00:00Z'")
-    reporting.refresh_summary(FrameByDay(loaded_before, "etl_date"), table)
-    changed = reporting.refresh_summary(FrameByDay(sessions, "etl_date"), table)
-    refreshed = among_days("etl_date", changed).alias("refreshed")
-    return table.read().select(*schemas.DAILY_SUMMARY.names, refreshed)

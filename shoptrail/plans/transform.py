@@ -75,6 +75,17 @@ def drop_rates(raw: DataFrame, expected_days: Iterable[date], settings: Settings
 
     Expected days that have no rows are reported too, so that a missing file does not go unseen.
     """
+    counts = _count_batches(_tallies(raw, settings), list(expected_days), settings)
+    return small_frame(
+        raw.sparkSession,
+        [vars(batch).values() for batch in counts],
+        "etl_date date, raw_rows long, clean_rows long, sessions long, drop_rate double,"
+        " warned boolean",
+    )
+
+
+def _tallies(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The rows for ``_count_batches``, straight from raw events."""
     per_session = (
         cleaning.with_rejection_reason(raw, settings)
         .selectExpr(
@@ -86,24 +97,21 @@ def drop_rates(raw: DataFrame, expected_days: Iterable[date], settings: Settings
         .groupBy("etl_date", "is_clean", "session_id", "user_id")
         .count()
     )
-    tallies = per_session.selectExpr(
+    return per_session.selectExpr(
         "etl_date", "count", "if(is_clean, count, 0)", "if(is_clean, 1L, 0L)"
     )
-    counts = _count_batches(tallies, list(expected_days), settings)
-    return small_frame(
-        raw.sparkSession,
-        [vars(batch).values() for batch in counts],
-        "etl_date date, raw_rows long, clean_rows long, sessions long, drop_rate double,"
-        " warned boolean",
-    )
 
 
 def _transform(
     raw: DataFrame, batches: list[Batch], clean: DayTable, facts: DayTable, settings: Settings
 ) -> list[BatchCounts]:
+    # A strict run counts first, so that it fails while the earlier output is still there.
+    counts = _count_batches(_tallies(raw, settings), batches, settings) if settings.strict else None
     clean.replace(cleaning.clean_events(raw, settings), batches)
     # Sessions come from the Parquet just written, so that the raw text is parsed only once.
     facts.replace(session_facts(clean.read(batches), settings.clock), batches)
+    if counts is not None:
+        return counts
     raw_tallies = raw.selectExpr("batch_date", "1L", "0L", "0L")
     clean_tallies = facts.read(batches).selectExpr("etl_date", "0L", "event_count", "1L")
     return _count_batches(raw_tallies.union(clean_tallies), batches, settings)

@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.ordered import Running, with_running
+from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import materialize
 
 _SPLIT = ["path", "split_start"]
+_LINES_PER_BUCKET = 100_000
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Every line of the exports at ``path``, with its ``file_name`` and ``line_no``.
 
     An export is a file, or a sub-folder holding the consecutive pieces of one file in name
     order. Lines are read as text because Spark's CSV reader mends broken quoting silently, and
-    a bad line has to be reported as it stands. A large file is still read by many tasks: a
-    first pass counts the lines of each split, which gives every split its starting number.
+    a bad line has to be reported as it stands. A large file is still read by many tasks, whose
+    line counts give every split its starting number. With ``multiline``, a line that leaves a
+    quote open is continued by the next.
     """
-    lines = (
+    # Splits follow the size of the cluster, so positions hold for one scan only. It is stored.
+    lines = materialize(
         spark.read.options(recursiveFileLookup=True, lineSep="\n")
         .text(path)
         .selectExpr(
@@ -38,9 +43,25 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("file_name", F.url_decode(entry))
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
     )
-    # One row per input split, so no larger than the task list that Spark holds anyway.
-    return lines.join(F.broadcast(materialize(splits)), _SPLIT).selectExpr(
+    numbered = join_per_key(lines, materialize(splits), _SPLIT, "lines").selectExpr(
+        "file_name", "lines_before + position - first_position + 1 AS line_no", "value"
+    )
+    return (_joined_inside_quotes(numbered) if multiline else numbered).selectExpr(
         "file_name",
-        "lines_before + position - first_position + 1 AS line_no",
+        "line_no",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
+
+
+def _joined_inside_quotes(lines: DataFrame) -> DataFrame:
+    """Each record under the number of its first line; one starts after an even count of quotes."""
+    bucket = F.expr(f"line_no div {_LINES_PER_BUCKET}")
+    quoted = lines.withColumn("quotes", F.expr("""length(value) - length(replace(value, '"'))"""))
+    counted = with_running(quoted, ["file_name"], "line_no", bucket, total=Running("sum", "quotes"))
+    start = Running("max", "if((total - quotes) % 2 = 0, line_no, NULL)")
+    return (
+        with_running(materialize(counted), ["file_name"], "line_no", bucket, start=start)
+        .groupBy("file_name", "start")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"))
+        .toDF("file_name", "line_no", "value")
+    )

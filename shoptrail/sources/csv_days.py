@@ -22,6 +22,8 @@ _DAY = r"\d{4}-\d\d-\d\d"
 CSV_FORMAT = {
     "header": True,
     "escape": '"',
+    # Left at its default, NUL, this would swallow a NUL before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -96,13 +98,13 @@ class CsvDays:
         batch_date = F.regexp_extract(name, _DAY, 0).cast("date")
         return events.select(batch_date.alias("batch_date"), "*").drop("source_path")
 
-    def write(self, events: DataFrame) -> None:
+    def write(self, events: DataFrame, columns: Sequence[str] = schemas.EVENT_COLUMNS) -> None:
         """Write each ``batch_date`` as a folder of parts, in place of an earlier one.
 
         Nothing is shuffled: each task writes a part for every day of which it holds events.
         """
         (
-            events.select("batch_date", *schemas.EVENT_COLUMNS)
+            events.select("batch_date", *columns)
             .write.partitionBy("batch_date")
             .options(**CSV_FORMAT, timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ssxxx")
             .option("partitionOverwriteMode", "dynamic")

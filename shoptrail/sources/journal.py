@@ -30,9 +30,9 @@ class Journal:
             entry: self._note(entry) for entry in self._entries("begun") if entry not in finished
         }
 
-    def notes(self, kind: str) -> list[dict]:
-        """The notes of all writes of one kind, oldest first."""
-        return [self._note(e) for e in self._entries("begun") if e.partition("-")[2] == kind]
+    def history(self) -> list[tuple[str, dict]]:
+        """The kind and note of every write, oldest first."""
+        return [(entry.partition("-")[2], self._note(entry)) for entry in self._entries("begun")]
 
     def _entries(self, state: str) -> list[str]:
         parts = (name.rpartition(".") for name in self._folder.names())

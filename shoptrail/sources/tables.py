@@ -1,9 +1,10 @@
 """Parquet tables that are read and replaced a day at a time."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Protocol
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from shoptrail import schemas
 from shoptrail.functions.times import among_days
+from shoptrail.operators.columns import quoted
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import distinct_days, small_frame
 
@@ -53,6 +55,9 @@ class DayTable:
     With ``gather``, rows are shuffled by partition before a write, so that not every task writes
     a file into every folder; Spark still splits a large partition over many tasks. Turn it off
     where each task holds few days anyway.
+
+    An ``open_ended`` table also keeps text columns beyond its schema. Their names are noted in
+    ``_columns`` before they are written, so a new one rewrites no day and a read opens no footers.
     """
 
     def __init__(
@@ -62,6 +67,7 @@ class DayTable:
         schema: StructType,
         partition_by: Sequence[str],
         gather: bool = True,
+        open_ended: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -69,6 +75,7 @@ class DayTable:
         self.partition_by = list(partition_by)
         self.day_column = self.partition_by[0]
         self.gather = gather
+        self.open_ended = open_ended
 
     def days(self) -> list[Batch]:
         """The days that have a folder, ascending. No data is read."""
@@ -83,11 +90,26 @@ class DayTable:
         """The rows of the given days, or all rows. Other days' folders are not even listed."""
         held = self.days()
         wanted = held if days is None else sorted(set(days).intersection(held))
-        if not wanted:
-            return small_frame(self.spark, [], self.schema)
-        folders = [f"{self.path}/{self.day_column}={day}" for day in wanted]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self.read_folders([f"{self.day_column}={day}" for day in wanted])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some partitions, named relative to the table."""
+        extra = dict.fromkeys(self._extra_columns(), StringType())
+        schema = StructType([*self.schema, *schemas.schema_of(**extra)])
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.select(*map(quoted, schema.names))
+
+    def day_versions(self) -> dict[Batch, str]:
+        """For each day a mark that every write changes, since Spark names all files anew.
+
+        It takes one listing of each day's folder, which must hold the files directly.
+        """
+        folder = Folder(self.spark, self.path)
+        names = {day: folder.names(f"{self.day_column}={day}") for day in self.days()}
+        return {day: _digest("/".join(files)) for day, files in names.items()}
 
     def row_counts(self, days: Iterable[Batch] | None = None) -> dict[Batch, int]:
         """Stored rows per day, for the days that have any."""
@@ -123,7 +145,22 @@ class DayTable:
         """The rows as they are to be laid out in files."""
         return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
+    def _extra_columns(self) -> list[str]:
+        if not self.open_ended:
+            return []
+        notes = Folder(self.spark, f"{self.path}/_columns")
+        return sorted((unquote(notes.first_line(note)) for note in notes.names()), key=str.lower)
+
+    def _note_columns(self, names: Sequence[str]) -> None:
+        known = {name.lower() for name in (*self.schema.names, *self._extra_columns())}
+        for name in names:
+            if name.lower() not in known:
+                notes = Folder(self.spark, f"{self.path}/_columns")
+                notes.write_line(_digest(name.lower()), quote(name))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.open_ended:
+            self._note_columns(rows.columns)
         writer = self._arrange(rows).write.partitionBy(*self.partition_by)
         return writer.option("compression", "snappy")
 
@@ -143,12 +180,13 @@ class EventTypeTable(DayTable):
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
     ):
         stored = schemas.schema_of(**schemas.types_of(schema), other_type=StringType())
-        super().__init__(spark, path, stored, [*partition_by, "event_type"], gather=False)
+        partitions = [*partition_by, "event_type"]
+        super().__init__(spark, path, stored, partitions, gather=False, open_ended=True)
 
-    def read(self, days: Iterable[Batch] | None = None) -> DataFrame:
-        """The events of the given days, or all events."""
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The events of some partitions, each with its exact type."""
         exact = F.expr("if(event_type = '(other)', other_type, event_type)")
-        return super().read(days).withColumn("event_type", exact).drop("other_type")
+        return super().read_folders(folders).withColumn("event_type", exact).drop("other_type")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         event_type = F.col("event_type")
@@ -163,4 +201,8 @@ class EventTypeTable(DayTable):
 
 def lake_table(spark: SparkSession, path: str) -> DayTable:
     """The event lake: typed, uncleaned events by the UTC day on which they happened."""
-    return DayTable(spark, path, schemas.LAKE_EVENTS, ["event_date"])
+    return DayTable(spark, path, schemas.LAKE_EVENTS, ["event_date"], open_ended=True)
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 RowCounts = Mapping[date, int]
 
+# The journal's name for a write after which its days hold nothing of what they held before.
+LOAD = "load"
+
 
 class SessionStore(Protocol):
     """A place that stores warehouse sessions, and takes a day's rows entirely or not at all."""
@@ -80,19 +83,19 @@ class Warehouse(DayTable):
         before = self.row_counts(sent)
         expected = {day: rows + before.get(day, 0) for day, rows in sent.items()}
         if before:
-            self.rewrite_days(sessions.unionByName(self.read(before)), expected)
+            self.rewrite_days(sessions.unionByName(self.read(before)), expected, "append")
         else:
-            self._commit(sessions, expected, "load", {"draft": None})
+            self._commit(sessions, expected, LOAD, {"draft": None})
 
     def replace_days(self, sessions: DataFrame, sent: RowCounts) -> None:
         """Make the sessions the whole content of the days in ``sent``."""
         if self.row_counts(sent):
             self.rewrite_days(sessions, sent)
         else:
-            self._commit(sessions, sent, "load", {"draft": None})
+            self._commit(sessions, sent, LOAD, {"draft": None})
 
     def rewrite_days(
-        self, sessions: DataFrame, expected: RowCounts, kind: str = "load", **note: object
+        self, sessions: DataFrame, expected: RowCounts, kind: str = LOAD, **note: object
     ) -> None:
         """Replace stored days by sessions that may derive from them.
 

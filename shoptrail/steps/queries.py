@@ -14,7 +14,7 @@ from shoptrail.plans.layout import Layout
 from shoptrail.plans.load import load_days
 from shoptrail.plans.transform import drop_rates
 from shoptrail.sources import snapshot
-from shoptrail.sources.scratch import small_frame
+from shoptrail.sources.scratch import distinct_days, small_frame
 from shoptrail.sources.snapshot import SETTINGS
 from shoptrail.sources.tables import FrameByDay
 
@@ -24,7 +24,7 @@ from shoptrail.sources.tables import FrameByDay
 def normalize_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC instant of each good export line, in whichever format it gives its time."""
     checked = bulk_lines.check_lines(snapshot.bulk_csv_lines(spark, data_dir))
-    return checked.where("reason IS NULL").select("file_name", "line_no", "event_time")
+    return checked.where("reason IS NULL").select("file_name", "line_no", "event.event_time")
 
 
 def derive_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,19 +208,23 @@ def warehouse_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.conform(snapshot.staged_sessions(spark, data_dir))
 
 
-def _problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = snapshot.staged_sessions(spark, data_dir)
-    return constraints.day_problems(staged, snapshot.warehouse_sessions(spark, data_dir))
+def _stored_on_staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = distinct_days(snapshot.staged_sessions(spark, data_dir), "etl_date")
+    return FrameByDay(snapshot.warehouse_sessions(spark, data_dir), "etl_date").read(days)
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged day, how many keys repeat and how many are stored already."""
-    return _problems(spark, data_dir).select("etl_date", "repeated_keys", "stored_keys")
+    staged = snapshot.staged_sessions(spark, data_dir)
+    problems = constraints.day_problems(staged, _stored_on_staged_days(spark, data_dir))
+    return problems.select("etl_date", "repeated_keys", "stored_keys")
 
 
 def column_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged day, the offences against each column's rule, as the load counts them."""
-    return _problems(spark, data_dir).select("etl_date", *constraints.COLUMN_RULES)
+    rules = constraints.COLUMN_RULES.items()
+    offences = (F.expr(f"count_if({bad}) AS {name}") for name, (_, bad) in rules)
+    return snapshot.staged_sessions(spark, data_dir).groupBy("etl_date").agg(*offences)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +238,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged days of which the warehouse holds more or fewer rows than were staged."""
     staged = snapshot.staged_sessions(spark, data_dir)
-    stored = snapshot.warehouse_sessions(spark, data_dir)
+    stored = _stored_on_staged_days(spark, data_dir)
     return constraints.reconcile(staged, stored).where("NOT ok").drop("ok")
 
 

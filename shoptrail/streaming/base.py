@@ -4,10 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+# The most keys of one micro-batch that are broadcast to look them up in a stored table.
+BROADCAST_KEYS = 500_000
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -59,6 +63,27 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def is_new_key() -> Column:
+    """For a streaming aggregation: whether all rows of the key came in the same micro-batch.
+
+    Unlike ``dropDuplicates``, an aggregation reduces a flood of one key before the shuffle. It
+    goes by the micro-batch's timestamp, which Spark records and uses again if it repeats the batch.
+    """
+    return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """A stream with the column that ``is_new_key`` needs."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of a micro-batch's keys; a small batch shuffles none."""
+    keys = keys.distinct()
+    few = keys.count() <= BROADCAST_KEYS
+    return stored.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch's rows while several steps use them."""

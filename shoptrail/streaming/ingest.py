@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail import schemas
 from shoptrail.operators import bulk_lines, cleaning
 from shoptrail.settings import Settings
-from shoptrail.sources.scratch import distinct_days
 from shoptrail.sources.tables import EventTypeTable
-from shoptrail.streaming.base import StreamJob, cached
+from shoptrail.streaming.base import StreamJob, cached, is_new_key, with_batch_time
 from shoptrail.streaming.logs import DayLog, KeyedLog
 
 
@@ -86,9 +85,7 @@ class CleanFeed(StreamJob):
 class DedupeEvents(StreamJob):
     """Writes each distinct event once, however often and however far apart it is sent.
 
-    Copies share their day, so a micro-batch is compared with the stored events of its own days.
-    Unlike ``dropDuplicates``, this holds no copy of the lake in the state store, and a flood of
-    one event is reduced before the shuffle.
+    The state store remembers the events, so a micro-batch looks up only what it brings.
     """
 
     input_schema = schemas.LAKE_EVENTS
@@ -99,18 +96,10 @@ class DedupeEvents(StreamJob):
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Appends the events of each micro-batch that are not stored yet."""
-        return [rows.writeStream.foreachBatch(self._process)]
+        seen = with_batch_time(rows).groupBy(*rows.columns).agg(is_new_key())
+        unseen = seen.where("is_new").drop("is_new")
+        return [unseen.writeStream.outputMode("update").foreachBatch(self._events.write)]
 
     def result(self) -> DataFrame:
         """The distinct events."""
         return self._events.read()
-
-    def _process(self, events: DataFrame, batch_id: int) -> None:
-        stored = self._events.versions(distinct_days(events, "event_date"), before=batch_id)
-        unseen = (
-            events.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*events.columns)
-            .agg(F.count("micro_batch").alias("stored_copies"))
-            .where("stored_copies = 0")
-        )
-        self._events.write(unseen.drop("stored_copies"), batch_id)

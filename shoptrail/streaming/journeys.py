@@ -1,24 +1,25 @@
 """Streams in which a late event can change what was concluded from earlier ones."""
 
 from datetime import date, timedelta
+from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail import schemas
 from shoptrail.functions.events import CART, PURCHASE, is_type, present, sales_revenue
-from shoptrail.functions.times import shifted, time_bucket, utc_date
-from shoptrail.operators.ordered import Running, with_running
+from shoptrail.functions.times import shifted, utc_date
 from shoptrail.operators.visits import activity_slot, with_visit_no
 from shoptrail.sources.scratch import distinct_days
-from shoptrail.streaming.base import StreamJob, cached
+from shoptrail.streaming.base import StreamJob, rows_of_keys
 from shoptrail.streaming.logs import DayLog, current
 
 
 def _with_neighbours(days: list[date]) -> list[date]:
-    return sorted({day + timedelta(offset) for day in days for offset in (-1, 0, 1)})
+    numbers = {day.toordinal() + offset for day in days for offset in (-1, 0, 1)}
+    return [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
 
 
 class InactivityVisits(StreamJob):
@@ -42,6 +43,7 @@ class InactivityVisits(StreamJob):
             "end_day date, user_id string, visit_start timestamp, visit_end timestamp,"
             " events long, revenue double, superseded boolean",
             "end_day",
+            merge=partial(current, key=self._KEY),
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
@@ -63,8 +65,7 @@ class InactivityVisits(StreamJob):
         end_days = [day for day in self._visits.days() if day >= days[0]]
         # A visit only ever grows, so no older version passes this filter without the newest.
         nearby = self._visits.versions(end_days, before=batch_id).where(_overlaps(days))
-        users = events.select("user_id").distinct()
-        stored = self._live(nearby.join(users, "user_id", "left_semi"))
+        stored = self._live(rows_of_keys(nearby, events.select("user_id")))
         slots = events.groupBy("user_id", activity_slot()).agg(
             F.expr("min(event_time) AS visit_start"),
             F.expr("max(event_time) AS visit_end"),
@@ -106,7 +107,7 @@ def _overlaps(days: list[date]) -> Column:
         stretch = [day for _, day in run]
         conditions.append(
             f"visit_end >= TIMESTAMP '{stretch[0]} 00:00:00Z'"
-            f" AND visit_start < TIMESTAMP '{stretch[-1] + timedelta(1)} 00:00:00Z'"
+            f" AND visit_start <= TIMESTAMP '{stretch[-1]} 23:59:59.999999Z'"
         )
     return F.expr(" OR ".join(conditions))
 
@@ -115,8 +116,8 @@ class CartToPurchase(StreamJob):
     """Matches each cart event to the user's first purchase of the product within 30 minutes.
 
     Either side may arrive first and arbitrarily late, which rules out a watermarked stream join.
-    Carts and purchases are stored by day, and a micro-batch is matched against its own days and
-    those next to them.
+    The state store keeps the cart and purchase times of each user, product and half hour, and a
+    micro-batch matches anew just the half hours that it adds to.
     """
 
     input_schema = schemas.LAKE_EVENTS
@@ -124,65 +125,55 @@ class CartToPurchase(StreamJob):
     PATIENCE = timedelta(minutes=30)
 
     _INTEREST = ("user_id", "product_id")
-    _KEY = ("day", *_INTEREST, "at", "is_cart")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._actions = DayLog(
+        self._carts = DayLog(
             spark,
-            f"{folder}/actions",
-            "day date, user_id string, product_id string, at timestamp, is_cart boolean,"
+            f"{folder}/carts",
+            "day date, user_id string, product_id string, carted_at timestamp,"
             " purchased_at timestamp",
             "day",
+            merge=partial(current, key=["day", *self._INTEREST, "carted_at"]),
         )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        """Writes new carts and purchases, and stored carts that found an earlier purchase."""
-        actions = rows.where(is_type(CART, PURCHASE) & present(*self._INTEREST)).select(
-            utc_date("event_time").alias("day"),
-            *self._INTEREST,
-            F.col("event_time").alias("at"),
-            is_type(CART).alias("is_cart"),
+        """Writes the carts of each half hour that has received a cart or a purchase."""
+        width = self.PATIENCE // timedelta(microseconds=1)
+        own = f"(unix_micros(event_time) - pmod(unix_micros(event_time), {width}))"
+        # A purchase also serves the carts of the half hour before, for which the first suffices.
+        periods = f"explode(if(is_cart, array({own}), array({own}, {own} - {width})))"
+        times = (
+            rows.where(is_type(CART, PURCHASE) & present(*self._INTEREST))
+            .withColumn("is_cart", is_type(CART))
+            .withColumn("period", F.expr(periods))
+            .groupBy(*self._INTEREST, "period")
+            .agg(
+                F.expr(f"collect_set(if(period = {own}, struct(event_time, is_cart), NULL)) AS own"),
+                F.expr(f"min(if(period = {own}, NULL, event_time)) AS first_after"),
+            )
         )
-        return [actions.writeStream.foreachBatch(self._process)]
+        return [times.writeStream.outputMode("update").foreachBatch(self._process)]
 
     def result(self) -> DataFrame:
         """One row per user, product and cart time."""
-        return current(self._actions.versions().where("is_cart"), self._KEY).selectExpr(
-            *self._INTEREST,
-            "at AS carted_at",
-            "purchased_at",
-            "purchased_at IS NOT NULL AS converted",
+        return self._carts.read().selectExpr(
+            *self._INTEREST, "carted_at", "purchased_at", "purchased_at IS NOT NULL AS converted"
         )
 
-    def _process(self, arrived: DataFrame, batch_id: int) -> None:
-        days = _with_neighbours(distinct_days(arrived, "day"))
-        touched = arrived.selectExpr(
-            *self._INTEREST, "explode(array(date_sub(day, 1), day, date_add(day, 1))) AS day"
-        ).distinct()
-        stored = self._actions.versions(days, before=batch_id).join(
-            touched, touched.columns, "left_semi"
-        )
-        # A match only ever moves earlier, so the least stored one is the current one.
-        timeline = (
-            arrived.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*self._KEY)
-            .agg(
-                F.expr("min(purchased_at) AS matched_at"),
-                F.expr("count(micro_batch) = 0 AS is_new"),
+    def _process(self, periods: DataFrame, batch_id: int) -> None:
+        from_the_end = Window.partitionBy(*self._INTEREST, "period").orderBy(F.desc("event_time"))
+        first_later = F.min(F.expr("if(is_cart, NULL, event_time)")).over(from_the_end)
+        in_time = F.col("purchase") <= shifted("event_time", self.PATIENCE)
+        carts = (
+            periods.selectExpr(*self._INTEREST, "period", "first_after", "inline(own)")
+            .withColumn("purchase", F.coalesce(first_later, "first_after"))
+            .where("is_cart")
+            .select(
+                utc_date("event_time").alias("day"),
+                *self._INTEREST,
+                F.col("event_time").alias("carted_at"),
+                F.when(in_time, F.col("purchase")).alias("purchased_at"),
             )
         )
-        with cached(timeline):
-            followed = with_running(
-                timeline,
-                self._INTEREST,
-                "at",
-                time_bucket("at"),
-                next_purchase=Running("min", "if(is_cart, NULL, at)", "later"),
-            )
-            in_time = F.col("is_cart") & (F.col("next_purchase") <= shifted("at", self.PATIENCE))
-            purchased_at = F.least("matched_at", F.when(in_time, F.col("next_purchase")))
-            changed = followed.withColumn("purchased_at", purchased_at).where(
-                "is_new OR NOT (purchased_at <=> matched_at)"
-            )
-            self._actions.write(changed.select(*self._KEY, "purchased_at"), batch_id)
+        self._carts.write(carts, batch_id)

@@ -5,7 +5,8 @@ reads only earlier ones, so each batch takes effect once. To update a row, a lat
 its key again, and ``current`` picks the newest version.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from pyspark.sql.types import LongType, StructType
 
 from shoptrail import schemas
 from shoptrail.operators.ordered import top_per_key
+from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import DayTable
 
 FULL_COPY_EVERY = 50
+MERGE_EVERY = 8
 
 
 def current(versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,7 +35,18 @@ def _numbered(schema: StructType | str) -> StructType:
 
 
 class DayLog:
-    """Rows that belong to a day. A micro-batch reads and writes only the days that it touches."""
+    """Rows that belong to a day. A micro-batch reads and writes only the days that it touches.
+
+    Small partitions are merged as a counter carries over: every ``MERGE_EVERY``-th micro-batch
+    stores its rows together with those of the batches since the last such merge, and those merges
+    are merged in the same way. So a read opens a logarithmic number of partitions for each day,
+    and a row is rewritten that many times. A merged partition replaces its parts for all later
+    reads, and those can be left to a retention rule.
+
+    Args:
+        merge: Reduces rows with a ``micro_batch`` to what is worth keeping of them, without that
+            column. By default all rows are kept.
+    """
 
     def __init__(
         self,
@@ -41,8 +55,10 @@ class DayLog:
         schema: StructType | str,
         day_column: str,
         table: type[DayTable] = DayTable,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop("micro_batch"),
     ):
         self._table = table(spark, path, _numbered(schema), [day_column, "micro_batch"])
+        self._merge = merge
 
     def days(self) -> list[date]:
         """The days that have rows, ascending."""
@@ -50,16 +66,39 @@ class DayLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        self._table.overwrite_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
+        number = F.lit(batch_id).cast("long")
+        if _span(batch_id) > 1:
+            parts = self._read(None, batch_id - _span(batch_id) + 1, batch_id)
+            rows = self._merge(parts.unionByName(rows.withColumn("micro_batch", number)))
+        self._table.overwrite_partitions(rows.withColumn("micro_batch", number))
 
     def versions(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows of some or all days with their ``micro_batch``, up to but without ``before``."""
-        rows = self._table.read(days)
-        return rows if before is None else rows.where(f"micro_batch < {before}")
+        return self._read(days, 0, math.inf if before is None else before)
 
     def read(self) -> DataFrame:
-        """All rows, for a table that is only added to."""
-        return self.versions().drop("micro_batch")
+        """What the merge keeps of all rows."""
+        return self._merge(self.versions())
+
+    def _read(self, days: Iterable[date] | None, first: int, end: float) -> DataFrame:
+        table, folders = self._table, []
+        listing = Folder(table.spark, table.path)
+        for day in table.days() if days is None else sorted(set(days)):
+            folder, uncovered = f"{table.day_column}={day}", end
+            batches = (int(name.partition("=")[2]) for name in listing.names(folder))
+            for batch in sorted(batches, reverse=True):
+                if first <= batch < uncovered:
+                    folders.append(f"{folder}/micro_batch={batch}")
+                    uncovered = batch - _span(batch) + 1
+        return table.read_folders(folders)
+
+
+def _span(batch_id: int) -> int:
+    """How many micro-batches, ending with this one, its partitions stand for."""
+    span = 1
+    while (batch_id + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return span
 
 
 class KeyedLog:

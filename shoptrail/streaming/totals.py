@@ -7,65 +7,55 @@ from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.functions.events import CART, VIEW, is_sale, is_type, present, sales_revenue
-from shoptrail.functions.times import among_days
 from shoptrail.operators import summary
 from shoptrail.operators.cleaning import clean_events
-from shoptrail.operators.sessions import SESSION_KEY, session_measures
+from shoptrail.operators.sessions import merge_session_parts, session_measures
 from shoptrail.settings import Settings
-from shoptrail.sources.scratch import distinct_days, materialize
-from shoptrail.streaming.base import StreamJob, cached
-from shoptrail.streaming.logs import DayLog, KeyedLog, current
+from shoptrail.sources.scratch import materialize
+from shoptrail.streaming.base import StreamJob, cached, is_new_key, rows_of_keys, with_batch_time
+from shoptrail.streaming.logs import DayLog, KeyedLog
 
 
 class SessionFacts(StreamJob):
     """Keeps session facts current from the raw feed, with the batch job's cleaning and measures.
 
-    By default every session stays in the state store for good. With ``open_days``, a batch day
-    that is more than so many days behind the newest is closed: its sessions leave the state
-    store, and rows that still arrive for it are ignored. Days go by the name of the file, so an
-    event with a wrong clock cannot close one.
+    Every measure can be combined from parts, so the job holds no state and drops nothing for being
+    late: a micro-batch stores what it brings of each session, and the table merges those parts.
     """
 
     input_schema = schemas.FEED_EVENTS
 
-    def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings, open_days: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         super().__init__(spark, folder)
         self.settings = settings
-        self.open_days = open_days
         measured = [f for f in schemas.SESSION_FACTS if f.name not in ("device", "loaded_at")]
-        self._sessions = DayLog(spark, f"{folder}/sessions", StructType(measured), "etl_date")
+        self._sessions = DayLog(
+            spark, f"{folder}/sessions", StructType(measured), "etl_date", merge=merge_session_parts
+        )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        """Writes each session anew whenever it receives events."""
-        clean = clean_events(rows, self.settings)
-        if self.open_days is None:
-            sessions = session_measures(clean)
-        else:
-            midnight = F.expr("timestamp_seconds(unix_date(etl_date) * 86400L)")
-            timed = clean.withColumn("opened", midnight)
-            closing = timed.withWatermark("opened", f"{self.open_days + 1} days")
-            sessions = session_measures(closing, [*SESSION_KEY, "opened"]).drop("opened")
-        return [sessions.writeStream.outputMode("update").foreachBatch(self._sessions.write)]
+        """Adds each micro-batch's events to their sessions."""
+        return [clean_events(rows, self.settings).writeStream.foreachBatch(self._process)]
 
     def result(self) -> DataFrame:
         """One row per batch day, session id and user."""
-        return current(self._sessions.versions(), SESSION_KEY)
+        return self._sessions.read()
+
+    def _process(self, clean: DataFrame, batch_id: int) -> None:
+        self._sessions.write(session_measures(clean), batch_id)
 
 
 class DailySummary(StreamJob):
     """Keeps the daily KPIs current as warehouse sessions are inserted.
 
-    Spark cannot count distinct values in a stream. So the users of each day are stored, and a
-    micro-batch adds to the count only those that it is the first to bring.
+    Spark cannot count distinct values in a stream. So the state store holds each day's users beside
+    its totals, and a micro-batch adds to the count only those that it is the first to bring.
     """
 
     input_schema = schemas.WAREHOUSE_SESSIONS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._users = DayLog(spark, f"{folder}/users", "etl_date date, user_id string", "etl_date")
         self._totals = KeyedLog(
             spark,
             f"{folder}/totals",
@@ -76,7 +66,10 @@ class DailySummary(StreamJob):
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Writes the new totals of the days that each micro-batch touches."""
-        return [rows.writeStream.foreachBatch(self._process)]
+        # Each session counts for its user and, under a null user, for its whole day.
+        twice = with_batch_time(rows).withColumn("user", F.expr("explode(array(user_id, NULL))"))
+        changed = twice.groupBy("etl_date", "user").agg(*summary.tallies(), is_new_key())
+        return [changed.writeStream.outputMode("update").foreachBatch(self._process)]
 
     def result(self) -> DataFrame:
         """The daily summary."""
@@ -84,22 +77,19 @@ class DailySummary(StreamJob):
         renamed = kpis.withColumnRenamed("session_rows", "total_sessions")
         return renamed.select(*schemas.DAILY_SUMMARY.names)
 
-    def _process(self, sessions: DataFrame, batch_id: int) -> None:
-        key = ["etl_date", "user_id"]
-        days = distinct_days(sessions, "etl_date")
-        known = self._users.versions(days, before=batch_id).selectExpr(*key, "true AS known")
-        per_user = sessions.groupBy(*key).agg(*summary.tallies()).join(known, key, "left")
-        with cached(per_user):
-            self._users.write(per_user.where("known IS NULL").select(*key), batch_id)
-            earlier = self._totals.read(before=batch_id).where(among_days("etl_date", days))
-            added = per_user.withColumn("unique_users", F.expr("if(known, 0L, 1L)"))
-            totals = (
-                earlier.unionByName(added.drop("user_id", "known"))
-                .groupBy("etl_date")
-                .agg(*summary.added_tallies(), F.expr("sum(unique_users) AS unique_users"))
-                .withColumn("exact_revenue", F.col("exact_revenue").cast("decimal(32,2)"))
-            )
-            self._totals.write(totals, batch_id)
+    def _process(self, changed: DataFrame, batch_id: int) -> None:
+        days = changed.groupBy("etl_date").agg(
+            *(F.expr(f"max(if(user IS NULL, {name}, NULL)) AS {name}") for name in summary.TALLIES),
+            F.expr("count_if(user IS NOT NULL AND is_new) AS new_users"),
+        )
+        earlier = self._totals.read(before=batch_id).select("etl_date", "unique_users")
+        totals = days.join(earlier, "etl_date", "left").withColumns(
+            {
+                "unique_users": F.expr("nvl(unique_users, 0) + new_users"),
+                "exact_revenue": F.col("exact_revenue").cast("decimal(32,2)"),
+            }
+        )
+        self._totals.write(totals.drop("new_users"), batch_id)
 
 
 class SlidingTraffic(StreamJob):
@@ -176,9 +166,11 @@ class FirstTimeBuyers(StreamJob):
         )
 
         def write_first_timers(changed: DataFrame, batch_id: int) -> None:
-            checked = changed.join(pasts, "user_id", "left").fillna(0)
-            first_timers = checked.where("conversions = 0").drop("conversions", "last_day")
-            self._buyers.write(first_timers, batch_id)
+            with cached(changed):
+                known = rows_of_keys(pasts, changed.select("user_id"))
+                checked = changed.join(known, "user_id", "left").fillna(0)
+                first_timers = checked.where("conversions = 0").drop("conversions", "last_day")
+                self._buyers.write(first_timers, batch_id)
 
         return [buyers.writeStream.outputMode("update").foreachBatch(write_first_timers)]
 

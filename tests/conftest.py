@@ -33,14 +33,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshots", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_snapshot() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_snapshot() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _snapshot("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_snapshot() -> str:
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,7 @@ from tests.support import HEADER, frame, lake_event, may, staged_session
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    options = ["--root", str(tmp_path / "root"), "--clock", "2024-05-03"]
-    return lambda *args: cli.main([*args, *options])
+    return lambda *args: cli.main([*args, "--root", str(tmp_path / "root")])
 
 
 def test_from_a_bulk_export_to_the_report(run, tmp_path, capsys, caplog):
@@ -18,9 +17,9 @@ def test_from_a_bulk_export_to_the_report(run, tmp_path, capsys, caplog):
         "2024-05-01 10:00:00 UTC,view,p1,c1,a.b,acme,9.99,u1,s1\n"
         "2024-05-01 10:05:00 UTC,purchase,p1,c1,a.b,acme,19.99,u1,s1\n"
     )
-    assert run("daily-run") == cli.FAILED
+    assert run("daily-run", "--clock", "2024-05-03") == cli.FAILED
     assert run("ingest", str(export)) == cli.OK
-    assert run("daily-run") == cli.OK
+    assert run("daily-run", "--clock", "2024-05-03") == cli.OK
     assert run("validate", "2024-05-01..2024-05-02") == cli.OK
     assert run("load", "2024-05-02") == cli.REFUSED
 
@@ -60,3 +59,19 @@ def test_day_ranges():
     assert cli.day_range("2024-05-01..2024-05-03") == [may(1), may(2), may(3)]
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["backfill", "2024-05-03..2024-05-01"])
+
+
+@pytest.mark.parametrize(
+    "args",
+    [
+        ["query", "clean_events", "snapshot", "--clock", "2030-01-01"],
+        ["query", "drop_rate_check", "snapshot", "--threshold", "0.5"],
+        ["upsert", "2024-05-01", "--jdbc-url", "jdbc:derby:memory:unused"],
+        ["late-events", "2024-05-01", "--jdbc-url", "jdbc:derby:memory:unused"],
+        ["stream", "visits", "landing", "--strict"],
+    ],
+)
+def test_an_option_that_would_be_ignored_is_refused(run, args, capsys):
+    with pytest.raises(SystemExit):
+        run(*args)
+    assert "does not take --" in capsys.readouterr().err

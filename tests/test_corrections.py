@@ -5,6 +5,7 @@ from shoptrail import schemas
 from shoptrail.operators.summary import daily_summary
 from shoptrail.plans import reporting
 from shoptrail.plans.corrections import merge_late_events, upsert_days, with_actions
+from shoptrail.plans.load import load_days
 from tests.support import (
     at,
     by_day,
@@ -91,6 +92,34 @@ def test_late_events_count_once(spark, layout, settings):
     assert rows_of(skipped, "session_id", "reason") == [("s2", "several_users")]
 
 
+def test_late_events_wait_for_their_day_and_return_after_a_reload(spark, layout, settings):
+    events = [raw_event(batch_date=may(3), event_time=f"2024-05-0{d} 10:30:00+00:00") for d in (1, 2)]
+    feed = by_day(spark, schemas.FEED_EVENTS, events)
+    staged = by_day(spark, schemas.SESSION_FACTS, [staged_session(etl_date=may(d)) for d in (1, 2)])
+    for loaded, counts in ((1, [3]), (2, [3, 3]), (1, [3, 3])):
+        load_days(staged, [may(loaded)], layout.warehouse, settings, mode="replace")
+        changes = merge_late_events(feed, feed.days(), layout, settings)
+        assert rows_of(changes, "etl_date") == [(may(loaded),)]
+        assert [row.event_count for row in layout.warehouse.read().collect()] == counts
+
+
+def test_a_refresh_after_an_upsert_equals_a_rebuild(spark, layout, settings):
+    store(layout, stored_session(), stored_session(session_id="s2", loaded_at=at("2024-05-09")))
+    table = reporting.summary_table(layout)
+    reporting.refresh_summary(layout.warehouse, table)
+    staged = by_day(spark, schemas.SESSION_FACTS, [staged_session(total_revenue=500.0, loaded_at=LATER)])
+    upsert_days(staged, [may(1)], layout, settings)
+    assert reporting.refresh_summary(layout.warehouse, table) == [may(1)]
+    assert rows_of(table.read(), "total_revenue") == [(510,)]
+
+
+def test_a_refresh_notices_changes_in_a_store_without_files(spark, layout):
+    table = reporting.summary_table(layout)
+    for revenue, changed in ((1, [may(1)]), (1, []), (2, [may(1)])):
+        sessions = by_day(spark, schemas.WAREHOUSE_SESSIONS, [stored_session(total_revenue=revenue)])
+        assert reporting.refresh_summary(sessions, table) == changed
+
+
 def test_a_refresh_recomputes_only_the_days_that_changed(layout):
     store(layout, *(stored_session(etl_date=may(day)) for day in (1, 2, 3)))
     table = reporting.summary_table(layout)
@@ -103,7 +132,7 @@ def test_a_refresh_recomputes_only_the_days_that_changed(layout):
 
     assert reporting.refresh_summary(layout.warehouse, table) == [may(1), may(3)]
     rebuilt = daily_summary(layout.warehouse.read())
-    assert rows_of(table.read().drop("loaded_through")) == rows_of(rebuilt)
+    assert rows_of(table.read().drop("version")) == rows_of(rebuilt)
     assert files_in(f"{table.path}/etl_date=2024-05-02") == unchanged
 
 

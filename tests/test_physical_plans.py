@@ -57,3 +57,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch/"
     assert shared_folder(cluster) == "hdfs:///scratch"
+
+
+@pytest.mark.parametrize(
+    "query", [jobs.validate_load, steps.load_reconciliation, steps.primary_key_check]
+)
+def test_load_checks_scan_only_their_days_of_the_warehouse(spark, awkward_snapshot, conf, query):
+    conf("spark.sql.maxMetadataStringLength", "2000")
+    scans = [line for line in plan_of(query(spark, awkward_snapshot)).splitlines() if "Scan" in line]
+    (scan,) = (line for line in scans if "warehouse_sessions" in line)
+    assert re.search(r"PushedFilters: \[[^]]*(In|GreaterThanOrEqual)\(etl_date", scan)
+
+
+def test_the_column_check_is_one_aggregate(spark, awkward_snapshot):
+    plan = plan_of(steps.column_constraint_check(spark, awkward_snapshot))
+    assert "Join" not in plan and plan.count("Exchange") == 1

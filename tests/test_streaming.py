@@ -17,7 +17,7 @@ from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
 from shoptrail.streaming import ingest, journeys, logs, totals
 from shoptrail.streaming.base import parquet_stream
-from tests.support import assert_matches_sql, difference, frame, may, raw_event, rows_of
+from tests.support import assert_matches_sql, difference, frame, lake_event, may, raw_event, rows_of
 
 
 @pytest.fixture
@@ -26,9 +26,10 @@ def replay(spark, awkward_snapshot, tmp_path, monkeypatch):
 
     After the second third, the job is made to forget that it finished, as if it had been
     stopped between writing its output and noting that in the checkpoint. The last third
-    ends with a full copy of each keyed table.
+    ends with a full copy of each keyed table, and the second with a merge of each daily one.
     """
     monkeypatch.setattr(logs, "FULL_COPY_EVERY", 2)
+    monkeypatch.setattr(logs, "MERGE_EVERY", 2)
 
     def run(make_job, table):
         rows = pq.read_table(f"{awkward_snapshot}/{table}.parquet")
@@ -84,15 +85,47 @@ def test_session_facts(spark, replay, awkward_snapshot, settings):
     assert_same(job.result(), session_measures(clean))
 
 
-def test_session_facts_can_close_old_days(spark, settings, tmp_path):
+def test_session_facts_drop_no_late_rows(spark, settings, tmp_path):
     landing = str(tmp_path / "landing")
-    job = totals.SessionFacts(spark, str(tmp_path / "job"), settings, open_days=1)
-    for days in ([1, 2, 3], [3], [1, 2]):
+    job = totals.SessionFacts(spark, str(tmp_path / "job"), settings)
+    for days in ([1, 2, 14], [14], [1, 2]):
         events = [raw_event(batch_date=may(day)) for day in days]
         frame(spark, job.input_schema, events).write.mode("append").parquet(landing)
         job.catch_up(parquet_stream(spark, landing, job.input_schema))
     counts = dict(rows_of(job.result(), "etl_date", "event_count"))
-    assert counts == {may(1): 1, may(2): 2, may(3): 2}
+    assert counts == {may(1): 2, may(2): 2, may(14): 2}
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows"),
+    [
+        (ingest.DedupeEvents, 4),
+        (totals.SlidingTraffic, 8),
+        (journeys.InactivityVisits, 2),
+        (journeys.CartToPurchase, 2),
+    ],
+)
+def test_the_first_and_last_day_of_the_calendar_pass(spark, tmp_path, kind, rows):
+    landing, job = str(tmp_path / "landing"), kind(spark, str(tmp_path / "job"))
+    for event_type in ("cart", "purchase"):
+        times = ("0001-01-01 00:00:00", "9999-12-31 23:59:59")
+        events = [lake_event(time, event_type=event_type) for time in times]
+        frame(spark, job.input_schema, events).write.mode("append").parquet(landing)
+        job.catch_up(parquet_stream(spark, landing, job.input_schema))
+    assert job.result().count() == rows
+
+
+def test_a_daily_table_reads_few_partitions_however_many_were_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "MERGE_EVERY", 3)
+    schema = "day date, key long, value long"
+    table = logs.DayLog(spark, str(tmp_path), schema, "day", merge=partial(logs.current, key=["key"]))
+    for batch_id in range(13):
+        rows = [(may(1), batch_id % 2, batch_id), *[(may(2), 7, 0)] * (batch_id == 1)]
+        table.write(small_frame(spark, rows, schema), batch_id)
+    assert rows_of(table.read(), "key", "value") == [(0, 12), (1, 11), (7, 0)]
+    read = {Path(file).parent.name for file in table.versions().inputFiles()}
+    assert read == {f"micro_batch={batch_id}" for batch_id in (8, 11, 12)}
+    assert rows_of(table.versions([may(1)], before=4), "value") == [(1,), (2,), (3,)]
 
 
 def test_daily_summary(spark, replay, awkward_snapshot):

@@ -1,8 +1,10 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from shoptrail import schemas
+from shoptrail.errors import DropRateError
 from shoptrail.plans.transform import transform_as_one_batch, transform_feed
 from tests.support import by_day, files_in, frame, may, raw_event, rows_of
 
@@ -46,3 +48,12 @@ def test_one_batch_keeps_a_session_whole_across_midnight(spark, layout, settings
     assert rows_of(facts, "etl_date", "event_count", "session_duration_min") == [("2024-05", 2, 2)]
     with pytest.raises(ValueError, match="label"):
         transform_as_one_batch(raw, "../elsewhere", layout, settings)
+
+
+def test_a_strict_failure_leaves_the_earlier_output(spark, layout, settings):
+    good, bad = (by_day(spark, schemas.FEED_EVENTS, [raw_event(user_id=u)]) for u in ("u1", None))
+    strict = replace(settings, strict=True)
+    assert transform_feed(good, [may(1)], layout, strict)[0].sessions == 1
+    with pytest.raises(DropRateError):
+        transform_feed(bad, [may(1)], layout, strict)
+    assert layout.session_facts.read().count() == layout.clean_events.read().count() == 1
