@@ -5,31 +5,37 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, REMOVE, SESSION, VIEW, is_type, present
 from shoptrail.functions.times import time_bucket
+from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.scratch import materialize
 
 # The actions of a path, in the order in which simultaneous ones are taken to have happened.
 ACTIONS = (VIEW, CART, REMOVE, PURCHASE)
 
 LONG_PATH = 10_000
+_TURNS_PER_PIECE = 10_000
 
 
 def top_session_paths(events: DataFrame, count: int = 50, long_path: int = LONG_PATH) -> DataFrame:
     """The ``count`` commonest paths, such as ``view>cart>purchase``; direct repeats count once.
 
     A path is held as one digit per action and put together from ten-minute pieces. Sessions of
-    more than ``long_path`` steps are first only counted. Their paths are assembled only if there
-    are enough of them that one could reach the report.
+    more than ``long_path`` steps are first only counted. Equal paths have each action equally
+    often, so a long one is assembled only if enough sessions agree in that to reach the report.
     """
-    turns = _turns(events)
-    paths = materialize(_count_paths(turns, long_path))
-    top = _most_common(paths, count)
-    if long_sessions := paths.where("path IS NULL").first():
-        places = [row.sessions for row in top.select("sessions").collect()]
-        if len(places) < count or long_sessions.sessions >= min(places):
-            top = _most_common(_count_paths(turns, None), count)
+    pieces = materialize(_pieces(_turns(events)))
+    sessions = materialize(_action_counts(pieces))
+    sized = join_per_key(pieces, sessions, SESSION, "pieces")
+    top = materialize(_most_common(sized.where(F.col("steps") <= long_path), count))
+    places = [row.sessions for row in top.select("sessions").collect()]
+    needed = min(places) if len(places) == count else 1
+    kinds = sessions.where(F.col("steps") > long_path).groupBy("actions").count()
+    contenders = materialize(kinds.where(F.col("count") >= needed))
+    if not contenders.isEmpty():
+        long = _most_common(sized.join(contenders, "actions", "left_semi"), count)
+        top = top.union(long).orderBy(F.desc("sessions"), "path").limit(count)
     # The window sees the report's rows only.
     rank = F.row_number().over(Window.orderBy(F.desc("sessions"), "path"))
-    share = F.col("sessions") / paths.select(F.sum("sessions")).scalar()
+    share = F.col("sessions") / sessions.select(F.count("*")).scalar()
     return top.select("path", rank.alias("path_rank"), "sessions", share.alias("share"))
 
 
@@ -48,32 +54,49 @@ def _turns(events: DataFrame) -> DataFrame:
     )
 
 
-def _count_paths(turns: DataFrame, long_path: int | None) -> DataFrame:
-    """Sessions per path. With ``long_path``, all longer paths are counted together under null."""
-    piece, digits = _joined_in_order("turn", "action"), F.col("digits")
-    if long_path is not None:
-        # One turn beyond the limit is enough to know that the session is a long one.
-        turns = turns.where(F.col("turn") <= long_path + 1)
-        digits = F.when(F.length(digits) <= long_path, digits)
-    counts = (
-        turns.groupBy(*SESSION, "bucket")
-        .agg(piece.alias("piece"))
+def _pieces(turns: DataFrame) -> DataFrame:
+    """The digits of each session's path, in pieces of a bounded number of turns."""
+    return turns.groupBy(
+        *SESSION, F.expr(f"struct(bucket, turn div {_TURNS_PER_PIECE}) AS piece_no")
+    ).agg(_joined_in_order("turn", "action").alias("piece"))
+
+
+def _action_counts(pieces: DataFrame) -> DataFrame:
+    """Per session: its ``pieces``, its ``steps``, and in ``actions`` how many are of each kind."""
+    digits = [str(digit) for digit in range(1, len(ACTIONS) + 1)]
+    outlines = pieces.selectExpr(
+        *SESSION,
+        "piece_no",
+        "left(piece, 1) AS first",
+        "right(piece, 1) AS last",
+        *(f"length(piece) - length(replace(piece, '{d}')) AS n{d}" for d in digits),
+    )
+    # The window holds one small row for each piece. A repeat across two pieces counts once.
+    previous = F.lag("last").over(Window.partitionBy(*SESSION).orderBy("piece_no"))
+    counts = (f"sum(n{d}) - count_if(first = '{d}' AND previous = first)" for d in digits)
+    return (
+        outlines.withColumn("previous", previous)
         .groupBy(*SESSION)
-        .agg(_joined_in_order("bucket", "piece").alias("digits"))
-        .groupBy(digits.alias("path"))
+        .agg(F.expr("count(*) AS pieces"), F.expr(f"array({', '.join(counts)}) AS actions"))
+        .withColumn("steps", F.expr("aggregate(actions, 0L, (total, n) -> total + n)"))
+    )
+
+
+def _most_common(pieces: DataFrame, count: int) -> DataFrame:
+    """The commonest paths of the sessions whose pieces are given, with their ``sessions``."""
+    counts = (
+        pieces.groupBy(*SESSION)
+        .agg(_joined_in_order("piece_no", "piece").alias("path"))
+        .groupBy("path")
         .agg(F.count("*").alias("sessions"))
     )
     path = F.regexp_replace("path", r"(?<=.)(?=.)", ">")
     for digit, action in enumerate(ACTIONS, start=1):
         path = F.replace(path, F.lit(str(digit)), F.lit(action))
-    return counts.withColumn("path", path)
+    return counts.withColumn("path", path).orderBy(F.desc("sessions"), "path").limit(count)
 
 
 def _joined_in_order(order: str, digits: str) -> Column:
     """The aggregate that strings digits together in order and drops direct repeats."""
     ordered = F.sort_array(F.collect_list(F.struct(order, digits)))
     return F.regexp_replace(F.array_join(ordered[digits], ""), r"(.)(?=\1)", "")
-
-
-def _most_common(paths: DataFrame, count: int) -> DataFrame:
-    return paths.where("path IS NOT NULL").orderBy(F.desc("sessions"), "path").limit(count)

@@ -24,6 +24,8 @@ _SKETCH_BITS = 14
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 TRAFFIC_KEYS = ("user_id", "user_session", "product_id", "brand")
 
+_MERGING_TASKS = 256
+
 
 def _distinct_sketch(column: str) -> Column:
     # The sketch would skip empty text, which is a value here, so it is given a hash instead.
@@ -94,11 +96,21 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
     """
     listed = round(2 / share)
     tracked = round(100 / share)
-    sketches = events.agg(
+    # Sketches are merged in two levels, so that no task receives one from every other.
+    partial = events.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        *(
+            F.expr(
+                f"struct(count({name}) AS counted_rows, approx_top_k_accumulate({name}, {tracked})"
+                f" FILTER (WHERE {name} IS NOT NULL) AS sketch) AS {name}"
+            )
+            for name in TRAFFIC_KEYS
+        )
+    )
+    sketches = partial.agg(
         *(
             F.expr(
-                f"struct(count({name}) AS counted_rows, approx_top_k({name}, {listed}, {tracked})"
-                f" FILTER (WHERE {name} IS NOT NULL) AS top) AS {name}"
+                f"struct(sum({name}.counted_rows) AS counted_rows, approx_top_k_estimate("
+                f"approx_top_k_combine({name}.sketch, {tracked}), {listed}) AS top) AS {name}"
             )
             for name in TRAFFIC_KEYS
         )
@@ -115,7 +127,8 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two departments, the estimated users of each and of both.
 
-    Events are reduced to one sketch per department; the report pairs those by their position.
+    Events are reduced to one sketch per department. The report is every pair of those, so it grows
+    with the square of the number of departments, though not with the events.
     """
     audiences = materialize(
         events.select(department().alias("department"), "user_id")

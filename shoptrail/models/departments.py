@@ -77,13 +77,11 @@ def _votes_by_trait(training: DataFrame, asked: DataFrame, trait: str) -> DataFr
         training.groupBy(trait, "department")
         .count()
         .groupBy(trait)
-        .agg(
-            F.expr("collect_list(struct(department, count)) AS ballot"),
-            F.expr("sum(count) AS voters"),
-        )
+        .agg(F.expr("collect_list(struct(department, count)) AS ballot"))
+        .join(asked.groupBy(trait).agg(F.expr("count(*) AS askers")), trait)
     )
     return (
-        join_per_key(asked.select("product_id", trait), ballots, [trait], "voters")
+        join_per_key(asked.select("product_id", trait), materialize(ballots), [trait], "askers")
         .selectExpr("product_id", "inline(ballot)")
         .select("product_id", "department", (F.col("count") * _VOTE_WEIGHTS[trait]).alias("votes"))
     )

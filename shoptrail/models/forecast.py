@@ -10,16 +10,16 @@ from shoptrail.sources.scratch import small_frame
 
 METRICS = ("total_sessions", "unique_users")
 
-_HISTORY_DAYS = 16 * 7
 _LEVEL_DAYS = 4 * 7
 
 
 def forecast_traffic(sessions: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
     """Each metric for the ``horizon`` days after ``cutoff``, beside the actual value if known.
 
-    The logarithm of a metric is taken as a trend, a weekday effect and a recent level. Each is a
-    median, so promotions and short loads do not pull it, and days that were never loaded are
-    simply absent. All windows run over one row per day.
+    The logarithm of a metric is taken as a trend and a weekday effect, both fitted on all days up
+    to the cutoff, and the level of the last four weeks. Each is a median, so promotions and short
+    loads do not pull it, and days that were never loaded are simply absent. All windows run over
+    one row per day.
     """
     future = [[cutoff + timedelta(days)] for days in range(1, horizon + 1)]
     daily = daily_kpis(sessions.where(F.col("etl_date") <= future[-1][0]))
@@ -28,7 +28,7 @@ def forecast_traffic(sessions: DataFrame, cutoff: date, horizon: int = 14) -> Da
         .unpivot("etl_date", list(METRICS), "metric", "actual")
         .withColumn("day", F.datediff("etl_date", F.lit(cutoff)))
         .withColumn("age", F.expr("max(if(day > 0, NULL, day)) OVER (PARTITION BY metric) - day"))
-        .withColumn("known", F.expr(f"if(day <= 0 AND age < {_HISTORY_DAYS}, ln(actual), NULL)"))
+        .withColumn("known", F.expr("if(day <= 0, ln(actual), NULL)"))
     )
     metric = Window.partitionBy("metric")
     weekday = Window.partitionBy("metric", F.weekday("etl_date"))

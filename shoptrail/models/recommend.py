@@ -16,6 +16,8 @@ _INTEREST = {VIEW: 1, CART: 2, PURCHASE: 3}
 _POPULARITY_WEIGHT = 8.0
 _WHOLE_SHOP = "shop"
 
+PLACES_PER_BLOCK = 1000
+
 
 def recommend_products(events: DataFrame, learn_before: date, count: int = 10) -> DataFrame:
     """For every user with a history before ``learn_before``, their best ``count`` new products.
@@ -50,7 +52,7 @@ def recommend_products(events: DataFrame, learn_before: date, count: int = 10) -
         .groupBy("user_id", "shelf")
         .agg(F.expr("count(*) AS seen"), F.expr("sqrt(sum(interest)) AS liking"))
     )
-    places = materialize(wanted).selectExpr("*", f"explode(sequence(1L, seen + {count})) AS place")
+    places = _places(materialize(wanted), count)
     popularity = F.col("users") / products.select(F.sum("users")).scalar()
     own_choice = F.expr(f"if(shelf = '{_WHOLE_SHOP}', 0, liking * shelf_share)")
     scores = (
@@ -64,6 +66,14 @@ def recommend_products(events: DataFrame, learn_before: date, count: int = 10) -
     return best.select("user_id", "product_rank", "product_id", "score")
 
 
+def _places(wanted: DataFrame, count: int) -> DataFrame:
+    """Each user and shelf with every ``place`` to look at; a long list is spread over tasks."""
+    starts = F.expr(f"explode(sequence(1L, seen + {count}, {PLACES_PER_BLOCK}))")
+    last = f"least(seen + {count}, start + {PLACES_PER_BLOCK - 1})"
+    blocks = wanted.withColumn("start", starts).repartition("user_id", "shelf", "start")
+    return blocks.withColumn("place", F.expr(f"explode(sequence(start, {last}))")).drop("start")
+
+
 def _shelves(products: DataFrame) -> DataFrame:
     """Each product's ``place`` and share in its category and in the whole shop."""
     shelved = products.selectExpr("*", f"explode(array(category, '{_WHOLE_SHOP}')) AS shelf")

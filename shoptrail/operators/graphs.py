@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HOT_KEYS, join_per_key
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, release
 
 LINKS_PER_TASK = 100_000
 
@@ -67,7 +67,9 @@ class LinearRule:
         values = self._start
         for done in range(0, times, self._STEPS_PER_JOB):
             steps = min(self._STEPS_PER_JOB, times - done)
+            earlier = values
             values = materialize(self._advance(values, steps).selectExpr("node", f"x{steps} AS x0"))
+            release(earlier)
         return values.toDF("node", "value")
 
     def solve(self, tolerance: float) -> DataFrame:
@@ -79,9 +81,10 @@ class LinearRule:
         """
         steps = self._STEPS_PER_JOB
         changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
-        values = self._start
+        values = history = self._start
         while True:
-            history = materialize(self._advance(values, steps))
+            earlier, history = history, materialize(self._advance(values, steps))
+            release(earlier)
             mix = _least_change_mix(history, changes)
             mixed = _combination(mix, changes)
             largest, size, plain_size = history.selectExpr(
@@ -170,12 +173,15 @@ def _inherit_components(leaders: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(inherited.select("node", "component"))
 
 
-def communities(edges: DataFrame, passes: int = 6) -> DataFrame:
+def communities(edges: DataFrame, patience: int = 4) -> DataFrame:
     """``node`` and ``community`` for the weighted, undirected edges ``a`` to ``b``.
 
     This is label propagation under a modularity constraint (Barber and Clark, 2009). A node joins
     the neighbouring community to which it has the most weight beyond what chance would give, so
     the labels of hubs do not flood the graph. A community is named after one of the nodes.
+
+    It goes on until no node can gain by a move. Nodes that move at once can undo each other's
+    gain, so it also ends, with the best partition, after ``patience`` passes without a better one.
     """
     both_ways = edges.where("a <> b").selectExpr(
         "stack(2, a, b, b, a) AS (source, target)", "weight"
@@ -187,19 +193,44 @@ def communities(edges: DataFrame, passes: int = 6) -> DataFrame:
     links = Links(join_per_key(both_ways, degrees, ["target"], "degree").unionByName(own))
 
     nodes = degrees.selectExpr("target AS node", "target AS community", "degree AS node_degree")
-    for seed in range(passes if all_weight else 0):
-        volumes = nodes.groupBy("community").agg(F.expr("sum(node_degree) AS volume"))
-        options = (
-            links.carry(join_per_key(nodes, volumes, ["community"], "volume"))
-            .groupBy("target", "degree", "community", "volume")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays"))
-        )
-        gain = f"weight - degree / {all_weight} * (volume - if(stays, degree, 0))"
-        # A random quarter sits out each pass, or two neighbours could swap places forever.
-        nodes = materialize(
-            options.where(f"stays OR pmod(xxhash64(target, {seed}), 4) > 0")
-            .groupBy("target", "degree")
-            .agg(F.expr(f"max(struct({gain}, stays, community)).community AS community"))
-            .selectExpr("target AS node", "community", "degree AS node_degree")
+    if not all_weight:
+        return nodes.select("node", "community")
+    best, best_modularity, best_pass = nodes, -1.0, 0
+    for seed in count():
+        judged = materialize(_best_moves(links, nodes, all_weight, seed))
+        modularity, restless = judged.selectExpr(
+            f"sum(weight_inside - node_degree / {all_weight} * volume) / {all_weight}",
+            "count_if(can_gain)",
+        ).first()
+        if modularity > best_modularity + 1e-12:
+            release(best)
+            best, best_modularity, best_pass = judged, modularity, seed
+        if not restless or seed - best_pass >= patience:
+            return best.select("node", "community")
+        nodes = judged.selectExpr("node", "next_community AS community", "node_degree")
+
+
+def _best_moves(links: Links, nodes: DataFrame, all_weight: float, seed: int) -> DataFrame:
+    """Each node with what it has in its ``community``, and the ``next_community`` it picks."""
+    volumes = materialize(nodes.groupBy("community").agg(F.expr("sum(node_degree) AS volume")))
+    gain = f"weight - degree / {all_weight} * (volume - if(stays, degree, 0))"
+    choices = (
+        links.carry(join_per_key(nodes, volumes, ["community"], "volume"))
+        .groupBy("target", "degree", "community", "volume")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays"))
+        .groupBy("target", "degree")
+        .agg(
+            F.expr(f"max(struct(round({gain}, 9), stays, community)) AS best"),
+            F.expr("max(if(stays, struct(community, weight, volume), NULL)) AS own"),
         )
-    return nodes.select("node", "community")
+    )
+    # A random quarter sits out each pass, or two neighbours could swap places forever.
+    return choices.selectExpr(
+        "target AS node",
+        "degree AS node_degree",
+        "own.community",
+        "own.weight AS weight_inside",
+        "own.volume",
+        "NOT best.stays AS can_gain",
+        f"if(pmod(xxhash64(target, {seed}), 4) > 0, best.community, own.community) AS next_community",
+    )

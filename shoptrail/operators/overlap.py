@@ -1,7 +1,9 @@
 """Which items occur in the same groups: products in baskets, sessions or audiences.
 
 Pairing up all items of a group is quadratic in its size, and one crawler's session can hold the
-whole catalogue. Both searches here are exact, and neither pairs up such a group.
+whole catalogue. Both searches here are exact, and neither pairs up a wide group as such.
+``overlapping_pairs`` pairs only those of its items that are in enough other wide groups too, and
+``top_partners`` compares the distinct sets of wide groups that items are in, not the items.
 """
 
 import math
@@ -69,6 +71,9 @@ def overlapping_pairs(
             "a.cut <= b.cut AS check_a",
             "if(a.cut <= b.cut, a.held_back, b.held_back) AS held_back",
         )
+        # Items of very different sizes fail even if the smaller shares all its groups.
+        .withColumn("shared", F.least("groups_a", "groups_b"))
+        .where(enough)
         .groupBy(*pair, "check_a", "held_back")
         .agg(F.count("*").alias("counted"))
         .withColumn("shared", F.expr("counted + held_back"))
@@ -122,13 +127,18 @@ def _pairs_in_tiles(members: DataFrame, fields: Sequence[str]) -> DataFrame:
         .agg(F.collect_list(F.struct(*fields)).alias("members"))
         .selectExpr("*", "explode(sequence(0, chunks - 1)) AS partner")
     )
-    rows = chunks.selectExpr("group_no", "chunk AS i", "partner AS j", "members AS rows")
-    columns = chunks.selectExpr("group_no", "partner AS i", "chunk AS j", "members AS columns")
+    rows = chunks.where("chunk <= partner").selectExpr(
+        "group_no", "chunk AS i", "partner AS j", "members AS rows"
+    )
+    columns = chunks.where("partner <= chunk").selectExpr(
+        "group_no", "partner AS i", "chunk AS j", "members AS columns"
+    )
     return (
         rows.join(columns, ["group_no", "i", "j"])
-        .selectExpr("explode(rows) AS a", "columns")
-        .selectExpr("a", "explode(columns) AS b")
-        .where("a.item < b.item")
+        .selectExpr("i < j AS apart", "explode(rows) AS x", "columns")
+        .selectExpr("apart", "x", "explode(columns) AS y")
+        .where("apart OR x.item < y.item")
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
     )
 
 
@@ -137,8 +147,9 @@ def top_partners(
 ) -> DataFrame:
     """For each item, the ``count`` others with which it shares most groups; ties to the smaller.
 
-    Groups of up to ``narrow`` items are paired up. Wider ones go through matrix products, block
-    by block, from which only the best few of each item come back.
+    Groups of up to ``narrow`` items are paired up. Items that are in the same wider groups
+    are of one kind, and kinds are compared by matrix products, block by block. A few crawlers make
+    a few kinds, however many items they visit.
 
     Returns:
         ``item``, ``other``, ``rank``, ``shared``, and both items' ``groups`` and ``other_groups``.
@@ -147,12 +158,7 @@ def top_partners(
     shared = _narrow_counts(members.where(F.col("group_size").between(2, narrow)))
     wide = members.where(F.col("group_size") > narrow)
     if not wide.isEmpty():
-        shared = materialize(shared)
-        # An item that is in one group only shares at most one, so it can only be a filler.
-        recurring = materialize(wide.join(sizes.where("groups > 1"), "item", "left_semi"))
-        lower_bounds = shared.union(_fillers(wide, count)).union(
-            _best_per_block(recurring, shared, count, block_items)
-        )
+        lower_bounds = _with_wide_groups(materialize(shared), wide, count, block_items)
         shared = lower_bounds.groupBy("item", "other").agg(F.max("shared").alias("shared"))
     best = materialize(top_per_key(shared, ["item"], [F.desc("shared"), "other"], count, "rank"))
     with_other = join_per_key(best, sizes.toDF("other", "other_groups"), ["other"], "other_groups")
@@ -171,6 +177,45 @@ def _narrow_counts(members: DataFrame) -> DataFrame:
     return counts.selectExpr("stack(2, a, b, b, a) AS (item, other)", "count AS shared")
 
 
+def _with_wide_groups(known: DataFrame, wide: DataFrame, count: int, block_items: int) -> DataFrame:
+    """Lower bounds on ``shared``, of which the greatest is exact for an item's best partners.
+
+    A best partner either shares a narrow group, and so is ``known``, or is among the best by wide
+    groups alone. Of each kind, only the smallest few items can be the latter.
+    """
+    checksums = "bit_xor(xxhash64(group_no)), bit_xor(xxhash64(group_no, 1))"
+    kinds = materialize(
+        wide.groupBy("item").agg(
+            F.expr(f"concat_ws(':', {checksums}) AS kind"), F.expr("count(*) AS groups")
+        )
+    )
+    smallest = top_per_key(kinds, ["kind"], ["item"], count + 1, "position")
+    samples = materialize(wide.select("item", "group_no").join(smallest, "item"))
+    models = samples.where("position = 1")
+
+    pair = ["kind", "other_kind"]
+    typed = known.join(kinds.select("item", "kind"), "item").join(
+        kinds.selectExpr("item AS other", "kind AS other_kind"), "other"
+    )
+    overlaps = (
+        typed.select(*pair)
+        .distinct()
+        .join(models.select("kind", "group_no"), "kind")
+        .join(models.selectExpr("kind AS other_kind", "group_no"), ["other_kind", "group_no"])
+        .groupBy(*pair)
+        .count()
+    )
+    raised = typed.join(materialize(overlaps), pair).selectExpr("item", "other", "shared + count")
+
+    # An item that is in one wide group shares at most that one, so it can only be a filler.
+    rows = models.where("groups > 1").selectExpr("kind AS item", "group_no")
+    columns = samples.where("groups > 1").select("item", "group_no")
+    per_block = _best_per_block(rows, columns, count + 1, block_items).toDF("kind", "other", "shared")
+    per_kind = top_per_key(per_block, ["kind"], [F.desc("shared"), "other"], count + 1, "position")
+    by_kind = kinds.join(materialize(per_kind), "kind").where("item <> other")
+    return known.union(raised).union(_fillers(wide, count)).union(by_kind.select(*known.columns))
+
+
 def _fillers(members: DataFrame, count: int) -> DataFrame:
     """Each item with the smallest items of its groups, which win all ties at one shared group."""
     smallest = (
@@ -185,27 +230,20 @@ def _fillers(members: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _best_per_block(
-    members: DataFrame, known: DataFrame, count: int, block_items: int
-) -> DataFrame:
-    """Each item's best partners in every block of items, counting ``members`` and ``known``."""
-    blocks = max(1, math.ceil(members.select("item").distinct().count() / block_items))
-    block_of = f"pmod(hash({{}}), {blocks})".format
-    placed = members.selectExpr("item", "group_no", f"{block_of('item')} AS block")
-    reach = placed.groupBy("group_no").agg(
-        F.collect_set("block").alias("blocks"), F.count("*").alias("size")
-    )
-    routed = join_per_key(placed, materialize(reach), ["group_no"], "size").selectExpr(
-        "item", "group_no", "block", "explode(blocks) AS partner"
-    )
-    rows = routed.selectExpr(
-        "block AS i", "partner AS j", "item", "group_no", "string(NULL) AS other", "0L AS shared"
-    ).union(
-        known.selectExpr(block_of("item"), block_of("other"), "item", "0L", "other", "shared")
-    )
-    columns = routed.selectExpr(
-        "partner AS i", "block AS j", "item AS other", "group_no AS other_group_no"
-    )
+def _best_per_block(rows: DataFrame, columns: DataFrame, count: int, block_items: int) -> DataFrame:
+    """For each item of ``rows``, its best partners in every block of the items of ``columns``."""
+
+    def in_blocks(members: DataFrame, name: str) -> DataFrame:
+        blocks = max(1, math.ceil(members.select("item").distinct().count() / block_items))
+        return members.withColumn(name, F.pmod(F.hash("item"), F.lit(blocks)))
+
+    # A membership goes only to those tiles whose other side has its group.
+    left, right = in_blocks(rows, "i"), in_blocks(columns, "j")
+    rows = left.join(right.select("group_no", "j").distinct(), "group_no")
+    columns = right.join(left.select("group_no", "i").distinct(), "group_no")
+    # Both sides are stored, because Spark cannot co-group two relatives of one DataFrame.
+    rows = materialize(rows)
+    columns = materialize(columns.selectExpr("i", "j", "item AS other", "group_no AS other_group_no"))
     tiles = rows.groupBy("i", "j").cogroup(columns.groupBy("i", "j"))
     return tiles.applyInPandas(
         _tile_multiplier(count, block_items), "item string, other string, shared long"
@@ -222,9 +260,6 @@ def _tile_multiplier(count: int, groups_at_once: int) -> Callable[..., pd.DataFr
         return matrix
 
     def best_partners(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
-        known, rows = rows[rows["other"].notna()], rows[rows["other"].isna()]
-        if rows.empty:
-            return rows[["item", "other", "shared"]]
         row_item, items = pd.factorize(rows["item"])
         column_item, others = pd.factorize(columns["other"], sort=True)
         row_group, groups = pd.factorize(rows["group_no"])
@@ -237,12 +272,6 @@ def _tile_multiplier(count: int, groups_at_once: int) -> Callable[..., pd.DataFr
             right = incidence(column_item, column_group, len(others), some)
             np.add(shared, left @ right.T, out=shared, casting="unsafe")
 
-        i, j = items.get_indexer(known["item"]), others.get_indexer(known["other"])
-        in_tile = (i >= 0) & (j >= 0)
-        shared[i[in_tile], j[in_tile]] += known["shared"].to_numpy()[in_tile]
-        itself = others.get_indexer(items)
-        shared[itself >= 0, itself[itself >= 0]] = 0
-
         keep = min(count, len(others))
         # More shared groups come first, and among equals the earlier column: the smaller item.
         tie_break = np.arange(len(others)) / len(others)

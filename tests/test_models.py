@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.catalog import queries_in
-from shoptrail.models import conversion, departments, forecast, queries, returning, unusual
+from shoptrail.models import (
+    conversion,
+    departments,
+    forecast,
+    queries,
+    recommend,
+    returning,
+    unusual,
+)
 from shoptrail.models.queries import LAKE_SPLIT, WAREHOUSE_CUTOFF
 from shoptrail.sources import snapshot
-from tests.support import at, duckdb_over, frame, lake_event, rows_of
+from tests.support import at, difference, duckdb_over, frame, lake_event, rows_of, stored_session
 
 
 def area_under_curve(outcomes, scores):
@@ -102,19 +110,56 @@ def test_segments_are_tight(spark, medium_snapshot):
     assert distances[users.index, users.segment].sum() <= 0.42 * (points**2).to_numpy().sum()
 
 
-def test_the_forecast_beats_the_recent_mean_without_peeking(spark, medium_snapshot):
+@pytest.mark.parametrize(
+    ("metric", "counted"), [("total_sessions", "session_id"), ("unique_users", "user_id")]
+)
+def test_the_forecast_beats_the_recent_mean_without_peeking(spark, medium_snapshot, metric, counted):
     sessions = snapshot.warehouse_sessions(spark, medium_snapshot)
     past = sessions.where(F.col("etl_date") <= WAREHOUSE_CUTOFF)
     full, blind = (forecast.forecast_traffic(rows, WAREHOUSE_CUTOFF) for rows in (sessions, past))
     assert rows_of(full.drop("actual")) == rows_of(blind.drop("actual"))
-    result = full.where("metric = 'total_sessions'").toArrow().to_pandas()
+    result = full.where(F.col("metric") == metric).toArrow().to_pandas()
     recent = past.where(F.col("etl_date") > WAREHOUSE_CUTOFF - timedelta(28))
-    mean = recent.groupBy("etl_date").count().select(F.avg("count")).first()[0]
+    daily = recent.groupBy("etl_date").agg(F.count_distinct(counted).alias("count"))
+    mean = daily.select(F.avg("count")).first()[0]
     assert len(result) == 14
     error, naive_error = ((guess - result.actual).abs().mean() for guess in (result.forecast, mean))
     assert error < 0.6 * naive_error
 
 
+def test_the_forecast_learns_from_all_history(spark):
+    # Mondays are three times as busy, but none was loaded in the last 150 of 300 days.
+    days = [WAREHOUSE_CUTOFF - timedelta(age) for age in range(300)]
+    rows = [
+        stored_session(etl_date=day, session_id=f"s{n}")
+        for age, day in enumerate(days)
+        for n in range(1 if day.weekday() else 3 * (age >= 150))
+    ]
+    result = forecast.forecast_traffic(frame(spark, schemas.WAREHOUSE_SESSIONS, rows), days[0])
+    for row in result.where("metric = 'total_sessions'").collect():
+        assert row.forecast == pytest.approx(1 if row.forecast_date.weekday() else 3)
+
+
+def test_conversion_ignores_what_a_session_does_after_its_first_minute(spark, small_snapshot):
+    events = snapshot.lake_events(spark, small_snapshot)
+    session = ["event_date", "user_session", "user_id"]
+    last = events.where(F.col("event_date") >= LAKE_SPLIT).groupBy(*session).agg(F.max("event_time"))
+    later = last.selectExpr(
+        *session, "`max(event_time)` + INTERVAL 5 MINUTES AS event_time", "'cart' AS event_type"
+    )
+    plain, busier = (
+        conversion.predict_conversion(rows, LAKE_SPLIT).toArrow()
+        for rows in (events, events.unionByName(later, allowMissingColumns=True))
+    )
+    assert difference(plain, busier) is None
+
+
+def test_long_histories_are_split_without_changing_a_recommendation(spark, small_snapshot, monkeypatch):
+    whole = queries.recommend_products(spark, small_snapshot).toArrow()
+    monkeypatch.setattr(recommend, "PLACES_PER_BLOCK", 3)
+    assert difference(queries.recommend_products(spark, small_snapshot).toArrow(), whole) is None
+
+
 def test_departments_are_inferred_without_the_held_out_codes(spark, medium_snapshot, caplog):
     caplog.set_level("INFO", "shoptrail")
     result = queries.infer_product_department(spark, medium_snapshot)
