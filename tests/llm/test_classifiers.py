@@ -40,10 +40,9 @@ def test_narrow_margins_and_texts_without_letters_are_undetermined(spark):
     assert set(by_id(unknown, "language", "score").values()) == {("und", 0.0)}
 
 
-def test_held_out_toxic_documents_are_caught(spark, small_snapshot):
-    data_dir = small_snapshot.replace("sf0.001", "sf0.1")
-    scores = queries.toxicity_scores(spark, data_dir).where("held_out")
-    rates = scores.join(corpus.labels(spark, data_dir), "doc_id").groupBy("toxic")
+def test_held_out_toxic_documents_are_caught(spark, large_snapshot):
+    scores = queries.toxicity_scores(spark, large_snapshot).where("held_out")
+    rates = scores.join(corpus.labels(spark, large_snapshot), "doc_id").groupBy("toxic")
     flagged = dict(rates.agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.8 and flagged[0] < 0.01
 
