@@ -235,7 +235,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFra
 
 
 def _tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, join: ChosenPaths) -> DataFrame:
-    """``tile`` and ``id``: bounded parts of leaves, in which any two of different groups meet."""
+    """``tile`` and ``id``: bounded parts of leaves, in which any two of different groups meet.
+
+    ``inside`` marks the members of a leaf's largest group.
+    """
     leaves = []
     for depth, deeper in zip(join.levels, [*join.levels[1:], None], strict=True):
         mixed = materialize(_mixed_nodes(_with_component(members.select("node", "id"), groups)))
@@ -257,11 +260,13 @@ def _tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, join: ChosenP
         .selectExpr(
             "node",
             "id",
+            "inside",
             f"if(inside, {outer} + pmod({draw}, {inner}), pmod({draw}, {outer})) AS block",
             f"explode(sequence(0, {outer} + if(inside, 0, {inner}) - 1)) AS other",
         )
         .where("block <> other")
-        .selectExpr("xxhash64(node, least(block, other), greatest(block, other)) AS tile", "id")
+        .withColumn("tile", F.expr("xxhash64(node, least(block, other), greatest(block, other))"))
+        .select("tile", "id", "inside")
     )
 
 
@@ -286,8 +291,9 @@ def _mixed_nodes(members: DataFrame) -> DataFrame:
 def _candidates(
     tiles: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, partners: int
 ) -> DataFrame:
-    """Pairs ``a`` > ``b`` of different groups that their bitmaps cannot rule out.
+    """Pairs ``a``, ``b`` of different groups that their bitmaps cannot rule out.
 
+    ``a`` is outside the largest group of a leaf, so one link to that group settles all its pairs.
     ``place`` ranks the partners of ``a`` by promise. One beyond ``partners`` shows there are more.
     """
 
@@ -299,7 +305,7 @@ def _candidates(
     pairs = (
         tiles.join(sketches, "id")
         .groupBy("tile")
-        .agg(F.expr("collect_list(struct(id, component, n_shingles, parity)) AS members"))
+        .agg(F.expr("collect_list(struct(id, component, n_shingles, inside, parity)) AS members"))
         .select("members")
         .mapInArrow(compare, "a long, b long, distance double")
     )
@@ -310,7 +316,7 @@ def _candidates(
 def _promising_pairs(tiles: pa.Array, percent: int, most: int) -> Iterator[pa.RecordBatch]:
     """Compare the members of each tile by size and bitmap; give each its ``most`` best partners."""
     *numbers, parity = pc.list_flatten(tiles).flatten()
-    ids, components, sizes = (column.to_numpy() for column in numbers)
+    ids, components, sizes, inside = (column.to_numpy(zero_copy_only=False) for column in numbers)
     bitmaps = ParityBitmaps(parity.to_pylist())
     # In order of tile and size, the partners that a member's size allows are one range.
     tile_keys = pc.list_parent_indices(tiles).to_numpy() << 32
@@ -318,11 +324,12 @@ def _promising_pairs(tiles: pa.Array, percent: int, most: int) -> Iterator[pa.Re
     keys = (tile_keys + sizes)[order]
     starts = np.searchsorted(keys, (tile_keys - (-percent * sizes // 100))[order])
     counts = np.searchsorted(keys, (tile_keys + 100 * sizes // percent)[order], "right") - starts
+    counts[inside[order]] = 0
     portions = np.cumsum(counts * (sizes[order] + 64)) // _SHINGLES_AT_ONCE
     for portion in np.split(np.arange(len(order)), np.flatnonzero(np.diff(portions)) + 1):
         owners, offsets = expand(counts[portion])
         a, b = order[portion[owners]], order[starts[portion][owners] + offsets]
-        wanted = (ids[a] > ids[b]) & (components[a] != components[b])
+        wanted = (inside[b] | (ids[a] > ids[b])) & (components[a] != components[b])
         a, b = a[wanted], b[wanted]
         differences, total = bitmaps.least_differences(a, b), sizes[a] + sizes[b]
         possible = differences * (100 + percent) <= total * (100 - percent)
