@@ -21,7 +21,9 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     Stars of different tasks are then merged by distributed contraction.
     """
     tasks = max(1, -(-links.count() // links_per_task))
-    stars = materialize(links.select("a", "b").repartition(tasks).mapInArrow(_stars, "a long, b long"))
+    stars = materialize(
+        links.select("a", "b").repartition(tasks).mapInArrow(_stars, "a long, b long")
+    )
     if tasks == 1:
         return stars.toDF("id", "component")
     members = connected_components(stars)

@@ -5,6 +5,7 @@ pages. The article is then the contiguous region with the highest sum, which one
 Pages that mark their article with ``<article>`` or ``<main>`` label themselves.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,6 +32,8 @@ _PROSE = frozenset(
 _GUESS_TOKENS = 5
 # Inside an article that the page marks itself, the doubt about any token shrinks to this share.
 _MARKED_DOUBT = 0.01
+# On such a page, a word outside the marked article keeps this share of its score.
+_UNMARKED_WORTH = 0.1
 
 
 def _kind(tag: str, element: Element) -> str:
@@ -52,7 +55,7 @@ class TokenWeights:
         guess = 0.95 if kind.strip("<>") in _PROSE else 0.5
         inside, seen = self.counts.get(kind, (0, 0))
         doubt = 1 - (inside + guess * _GUESS_TOKENS) / (seen + _GUESS_TOKENS)
-        if element.in_article:
+        if element.marking:
             doubt *= _MARKED_DOUBT
         elif element.in_furniture:
             doubt = 1.0
@@ -74,7 +77,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
                 # Furniture is known without weights, so it says nothing about the rest.
                 if not element.in_furniture:
                     seen[kind] += size
-                    inside[kind] += size * element.in_article
+                    inside[kind] += size * (element.marking > 0)
         if seen:
             columns = [list(seen), [inside[kind] for kind in seen], list(seen.values())]
             yield pa.record_batch(columns, ["kind", "inside", "seen"])
@@ -108,13 +111,22 @@ def best_region(scores: Sequence[float]) -> slice:
 
 def main_text(html: str, score: Callable[[str, Element], float]) -> str:
     """The blocks that the best region reaches into, without furniture, one on each line."""
+    page = list(tokens(html))
+    markings = (inner.marking for _, text, inner in page if text and not inner.in_furniture)
+    best_marking, marking = max(markings, default=0), 0
     blocks, scores, owners = [[]], [], []
-    for tag, text, element in tokens(html):
+    for tag, text, element in page:
         if tag in BLOCKS and blocks[-1]:
             blocks.append([])
         elif text and not element.in_furniture:
             blocks[-1].append(text)
-        scores.append(score(tag, element) * (1 if tag else len(text.split())))
+        # No region reaches across the edge of what the page marks.
+        if element.marking != marking and not element.in_furniture:
+            marking = element.marking
+            scores.append(-math.inf)
+            owners.append(len(blocks) - 1)
+        worth = 1 if marking == best_marking else _UNMARKED_WORTH
+        scores.append(score(tag, element) * (1 if tag else worth * len(text.split())))
         owners.append(len(blocks) - 1)
     region = owners[best_region(scores)]
     chosen = blocks[region[0] : region[-1] + 1] if region else []

@@ -38,12 +38,11 @@ def build_dictionaries(labelled: DataFrame, samples: int = 384) -> dict[str, byt
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     if not counts:
         return {}
-    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 2 * samples / n)))
-    drawn = usable.where(F.expr("pmod(xxhash64(text), 1L << 40) / (1L << 40)") < shares[F.col("lang")])
-    pieces = drawn.selectExpr(
-        "lang",
-        f"posexplode(regexp_extract_all(lower(text), '(?s).{{1,{_SAMPLE_CHARS}}}', 0)) AS (n, piece)",
-    )
+    shares = (F.lit(value) for lang, size in counts.items() for value in (lang, 2 * samples / size))
+    draw = F.expr("pmod(xxhash64(text), 1L << 40) / (1L << 40)")
+    cut_up = f"regexp_extract_all(lower(text), '(?s).{{1,{_SAMPLE_CHARS}}}', 0)"
+    drawn = usable.where(draw < F.create_map(*shares)[F.col("lang")])
+    pieces = drawn.selectExpr("lang", f"posexplode({cut_up}) AS (n, piece)")
     turn = Window.partitionBy("lang").orderBy("n", F.xxhash64("piece"))
     chosen = (
         pieces.groupBy("lang", "piece")

@@ -23,7 +23,8 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright disqus footer
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
+    related replies reply share sharing sidebar social sponsor sponsored subscribe
+    toolbar""".split()
 )
 
 _TOKEN = re.compile(
@@ -37,11 +38,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 
 
 class Element(NamedTuple):
-    """An open element, with what it passes on to everything inside it."""
+    """An open element, with what it passes on to everything inside it.
+
+    ``marking`` is 2 inside an ``<article>``, else 1 inside the page's main part, else 0.
+    """
 
     name: str = ""
     block: str = "body"
-    in_article: bool = False
+    marking: int = 0
     in_furniture: bool = False
     in_link: bool = False
 
@@ -65,14 +69,13 @@ def _marks(attributes: str) -> frozenset[str]:
 def _opened(parent: Element, name: str, attributes: str) -> Element:
     marks = _marks(attributes) if attributes and name not in ("html", "body", "a") else frozenset()
     is_main = name == "main" or "main" in marks and marks.isdisjoint(_FURNITURE_WORDS)
-    is_header = (name == "header" or "header" in marks) and not parent.in_article
-    is_furniture = (
-        is_header or name in _FURNITURE or "hidden" in marks or not marks.isdisjoint(_FURNITURE_WORDS)
-    )
+    is_header = (name == "header" or "header" in marks) and not parent.marking
+    is_unwanted = "hidden" in marks or not marks.isdisjoint(_FURNITURE_WORDS)
+    is_furniture = is_header or is_unwanted or name in _FURNITURE
     return Element(
         name,
         name if name in BLOCKS else parent.block,
-        parent.in_article or is_main or name == "article",
+        max(parent.marking, 2 if name == "article" else int(is_main)),
         name != "main" and (parent.in_furniture or is_furniture),
         parent.in_link or name == "a",
     )
@@ -109,7 +112,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, Element]]:
             yield name, "", stack[-1]
         else:
             block = stack[-1].block
-            if name in BLOCKS and (block == "p" or block in _ENDED_BY_SIBLING.get(name, "").split()):
+            if name in BLOCKS and block in ("p", *_ENDED_BY_SIBLING.get(name, "").split()):
                 close(block)
             stack.append(_opened(stack[-1], name, attributes))
             open_names[name] += 1

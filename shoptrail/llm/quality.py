@@ -27,7 +27,7 @@ class Rules:
 
 @dataclass(frozen=True)
 class BetaPrior:
-    """What hosts are like: their ``mean`` failure rate, worth ``strength`` documents of evidence."""
+    """What hosts are like: their ``mean`` failure rate, worth ``strength`` documents."""
 
     mean: float
     strength: float
@@ -88,7 +88,9 @@ def _repeated_words(words: str, width: int) -> str:
         WHEN {distinct} = size({words}) - {width - 1} THEN 0 ELSE {covered} END"""
 
 
-def fit_prior(hosts: DataFrame, min_strength: float = 2.0, max_strength: float = 200.0) -> BetaPrior:
+def fit_prior(
+    hosts: DataFrame, min_strength: float = 2.0, max_strength: float = 200.0
+) -> BetaPrior:
     """The beta distribution behind the ``failures`` among the ``documents`` of each host.
 
     It is fitted by moments: the spread of the hosts' rates, less what chance alone explains.

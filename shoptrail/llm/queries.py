@@ -81,7 +81,8 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many words go with its repeated passages, and a digest of the rest."""
     texts = corpus.documents(spark, data_dir).select("doc_id", "text")
-    kept_words = r"trim(regexp_replace(nvl(clean_text, ''), '[\\t-\\r][ \\t-\\r]*| [ \\t-\\r]+', ' '))"
+    other_than_one_space = r"[\\t-\\r][ \\t-\\r]*| [ \\t-\\r]+"
+    kept_words = f"trim(regexp_replace(nvl(clean_text, ''), '{other_than_one_space}', ' '))"
     return remove_repeats(texts).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256"
     )

@@ -86,7 +86,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     # ``home`` only routes findings back. Rows that share it try each other's anchors in vain.
     rows = documents.withColumn(home, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
 
-    # Each round of findings is stored, which frees its shuffle files before the next one starts.
+    # Findings are stored after each step, which frees its shuffle files before the next starts.
     shared = materialize(_shared_anchors(rows.select("text", home), cover).toDF(home, anchors))
     anchored = rows.select("text", home).join(shared.hint("shuffle_hash"), home)
     singles = _single_extensions(anchored.select("text", home, anchors), cover).toDF(home, single)
@@ -100,7 +100,9 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
         hashes = window_hashes(words.hashes(), window)[at]
         single_owners = pc.list_parent_indices(single_lists).to_numpy().astype(np.uint64)
         single_hashes = pc.list_flatten(single_lists).to_numpy().view(np.uint64)
-        alone = np.isin(chain(owners.astype(np.uint64), hashes), chain(single_owners, single_hashes))
+        alone = np.isin(
+            chain(owners.astype(np.uint64), hashes), chain(single_owners, single_hashes)
+        )
         removed = covered_by(at[~alone], at[~alone] + window, len(words))
         return words.counts, words.per_text(removed), *words.cut(removed)
 

@@ -81,7 +81,9 @@ def _linked(nodes: DataFrame) -> DataFrame:
     memberships = nodes.selectExpr("row", "draw", "explode(keys) AS key")
     shared = materialize(memberships.groupBy("key").count().where("count > 1").select("key"))
     return materialize(
-        memberships.join(shared, "key").groupBy("row", "draw").agg(F.expr("collect_list(key) AS keys"))
+        memberships.join(shared, "key").groupBy("row", "draw").agg(
+            F.expr("collect_list(key) AS keys")
+        )
     )
 
 
@@ -225,6 +227,8 @@ def _fill(numbered: DataFrame, room: Sequence[int]) -> DataFrame:
         for shard, (left, end) in enumerate(zip(room, ends, strict=True))
         for index in range((end - left) // block, -(-end // block))
     ]
-    ranges = small_frame(numbered.sparkSession, ranges, "block long, shard int, start long, end long")
+    ranges = small_frame(
+        numbered.sparkSession, ranges, "block long, shard int, start long, end long"
+    )
     within = F.expr(f"number div {block} = block AND number >= start AND number < end")
     return numbered.join(F.broadcast(ranges), within).select("row", "draw", "shard")

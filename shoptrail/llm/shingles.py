@@ -49,7 +49,8 @@ def sketch(shingles: np.ndarray) -> tuple[int, bytes | None, bytes | None, bytes
     bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
     flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
     digest = xxhash.xxh3_128_digest(shingles.tobytes())
-    return len(shingles), digest, least.astype(np.uint16).tobytes(), np.packbits(flips & 1).tobytes()
+    tokens, parity = least.astype(np.uint16), np.packbits(flips & 1)
+    return len(shingles), digest, tokens.tobytes(), parity.tobytes()
 
 
 def are_similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:

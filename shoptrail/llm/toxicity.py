@@ -138,7 +138,9 @@ def fit_toxicity(
     prior = min(max(prior * training.prior_margin, 1e-6), 1 - 1e-6)
     terms = _telling_terms(sample, sizes, prior, training) if len(sizes) == 2 else []
     if not len(terms):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(min(prior, _TOP_BASE_SCORE)))
+        return ToxicityModel(
+            np.zeros(0, np.int64), np.zeros(0), _logit(min(prior, _TOP_BASE_SCORE))
+        )
 
     def densities(texts: pa.Array) -> tuple:
         words, kinds = _terms(texts)

@@ -30,7 +30,9 @@ RECORDS = """record_id string, record_type string, page_id long, url string, pay
     payload_bytes long, payload_digest string, refers_to long, refers_to_record string"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _NO_URL = "about:blank"
 _ROWS_PER_BATCH = 256
@@ -93,7 +95,7 @@ def write_archive(pages: DataFrame, folder: str, bundling: Bundling = Bundling()
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """For each record its ``bundle``, its ``frame`` there, and ``offset`` and ``length`` in that."""
+    """For each record its ``bundle``, its ``frame`` there, and its ``offset`` and ``length``."""
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
@@ -178,7 +180,8 @@ def _fetch_places(places: Iterator[dict], folder: str) -> Iterator[tuple]:
 
 def _format_record(page: dict, captured_at: str) -> tuple[str, bytes]:
     record_id, original = _record_id(page, page["digest"]), page["original"]
-    block = _HTTP_HEAD.format(len(page["payload"])).encode() + (b"" if original else page["payload"])
+    http_head = _HTTP_HEAD.format(len(page["payload"])).encode()
+    block = http_head if original else http_head + page["payload"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<{record_id}>",

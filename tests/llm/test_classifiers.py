@@ -22,9 +22,12 @@ def test_narrow_margins_and_texts_without_letters_are_undetermined(spark):
     rng = random.Random(0)
 
     def made_up(letters: str, words: int) -> str:
-        return " ".join(letters[n % 5 :] + letters[: n % 3] for n in rng.choices(range(15), k=words))
+        return " ".join(
+            letters[n % 5 :] + letters[: n % 3] for n in rng.choices(range(15), k=words)
+        )
 
-    labelled = [(lang, made_up(lang * 3, 200)) for lang in ("abc", "xyz")] + [(None, "q"), ("n", "1")]
+    labelled = [(lang, made_up(lang * 3, 200)) for lang in ("abc", "xyz")]
+    labelled += [(None, "q"), ("n", "1")]
     dictionaries = build_dictionaries(small_frame(spark, labelled, "lang string, text string"))
     assert list(dictionaries) == ["abc", "xyz"]
     mostly_later = f"{made_up('abc' * 3, 300)} {made_up('xyz' * 3, 20_000)}"
@@ -51,7 +54,9 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_not_learned_as_clean(spark)
     # The insults are made up for the test. A fifth of the texts has them, few are confirmed.
     rng = random.Random(0)
     insults = ["grobnik", "zlorch", "fnargle"]
-    texts = [prose(rng, 80, 300) + f" {rng.choice(insults)}" * 3 * (n % 5 == 0) for n in range(1000)]
+    texts = [
+        prose(rng, 80, 300) + f" {rng.choice(insults)}" * 3 * (n % 5 == 0) for n in range(1000)
+    ]
     documents = documents_of(spark, texts)
     model = fit_toxicity(documents, documents.where("doc_id % 20 = 0"), 0.2, Training())
     assert by_id(score_toxicity(documents, model), "predicted") == {

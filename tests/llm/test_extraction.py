@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm import corpus
-from shoptrail.llm.extraction import TokenWeights, best_region, extract_text, learn_weights, main_text
+from shoptrail.llm.extraction import (
+    TokenWeights,
+    best_region,
+    extract_text,
+    learn_weights,
+    main_text,
+)
 from shoptrail.sources.scratch import small_frame
 from tests.llm.support import by_id, prose
 
@@ -35,11 +41,12 @@ def test_the_scan_finds_the_best_region(scores):
     [
         (CLUTTERED, "Title\nFirst & bold é, with a link. 1 < 2\nSecond\none\ntwo"),
         ("plain  text", "plain text"),
+        (f"<main><article><p>a b c d e</article><div><p>{'chat ' * 40}</div></main>", "a b c d e"),
         ("<nav>only a menu</nav><script>unclosed", ""),
         ("</div></p><P>Odd <i>nesting</P></i><p>goes on<a href='", "Odd nesting\ngoes on"),
         ("<div>" * 20_000 + "deep" + "<" * 20_000, "deep" + "<" * 20_000),
     ],
-    ids=["cluttered", "no markup", "no article", "broken", "deep"],
+    ids=["cluttered", "no markup", "unnamed comments", "no article", "broken", "deep"],
 )
 def test_main_text(html, text):
     assert main_text(html, TokenWeights().score) == text
@@ -52,7 +59,9 @@ def test_weights_carry_over_to_pages_that_do_not_mark_their_article(spark):
         paragraphs = [prose(rng, rng.randint(3, 30)) for _ in range(4)]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         body = f"<article>{body}</article>" if n % 2 else f"<div>{body}</div>"
-        rows.append((n, f"<table><td>{prose(rng, 40)}</table>{body}<center>{prose(rng, 25)}</center>"))
+        rows.append(
+            (n, f"<table><td>{prose(rng, 40)}</table>{body}<center>{prose(rng, 25)}</center>")
+        )
         expected[n] = "\n".join(paragraphs)
     pages = small_frame(spark, rows, "page_id long, html string")
     assert by_id(extract_text(pages, learn_weights(pages)), "text", key="page_id") == expected

@@ -20,7 +20,9 @@ def snapshot(spark, tmp_path_factory):
     texts = [prose(rng, 200, 500) + " grobnik" * 5 * (n < 100) for n in range(500)]
     texts += [texts[100], edited(rng, texts[101], 1), f"{prose(rng, 50)} {QUESTION}", *ODD_TEXTS]
     documents = documents_of(spark, texts)
-    odd = [(None,) * 5, (None, "no id", None, None, None), *documents.where("doc_id = 102").collect()]
+    odd = [
+        (None,) * 5, (None, "no id", None, None, None), *documents.where("doc_id = 102").collect()
+    ]
     extras = {name: F.lit("mine") for name in ("score", "row", "copy", "kept", "shard", "n_hit")}
     tables = {
         "documents": documents.union(small_frame(spark, odd, documents.schema)).withColumns(extras),
@@ -37,7 +39,9 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, snapshot):
     for _, stage in corpus_pipeline.STAGES:
         stored.append(materialize(stage(spark, stored[-1], snapshot)))
     assert all(table.dtypes == stored[0].dtypes for table in stored[:-1])
-    assert all(rows_of(table.select("score", "row").distinct()) == [("mine",) * 2] for table in stored)
+    assert all(
+        rows_of(table.select("score", "row").distinct()) == [("mine",) * 2] for table in stored
+    )
     given, harmless, distinct, clean, mixed, sharded = (
         Counter(row.doc_id for row in table.collect()) for table in stored
     )

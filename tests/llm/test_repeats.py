@@ -13,7 +13,9 @@ def kept_words(texts: list[str], window: int) -> list[list[str]]:
     counts = Counter(content for some in windows for content in some)
     kept = []
     for words, own in zip(split, windows, strict=True):
-        gone = {i + k for i, content in enumerate(own) if counts[content] > 1 for k in range(window)}
+        gone = {
+            i + k for i, content in enumerate(own) if counts[content] > 1 for k in range(window)
+        }
         kept.append([word for i, word in enumerate(words) if i not in gone])
     return kept
 
@@ -32,7 +34,9 @@ def test_removal_equals_counting_all_windows(spark, conf, window):
     for offset in range(32):
         for length in (window - 1, window):
             passage = prose(rng, length)
-            texts += [f"{prose(rng, offset)} {passage}", f"{prose(rng, 5)} {passage} {prose(rng, 9)}"]
+            texts += [
+                f"{prose(rng, offset)} {passage}", f"{prose(rng, 5)} {passage} {prose(rng, 9)}"
+            ]
     original, common = prose(rng, 400), prose(rng, 60)
     texts += [original, edited(rng, original, 6), "la " * (window + 1), "lo " * window]
     texts += [f"{prose(rng, n)} {common} {prose(rng, 3)}" for n in range(40)]

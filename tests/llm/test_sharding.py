@@ -32,7 +32,8 @@ def test_equal_texts_meet_and_a_huge_group_fills_few_shards(spark, tmp_path):
     again = assign_shards(documents.repartition(5), 6, equal_text_keys())
     assert rows_of(again) == rows_of(sharded)
     write_shards(sharded, str(tmp_path / "shards"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *sharded.columns) == rows_of(sharded)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written, *sharded.columns) == rows_of(sharded)
 
 
 def test_full_shards_cut_fewer_links_by_swapping(spark):

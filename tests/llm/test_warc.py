@@ -35,7 +35,8 @@ def test_pages_survive_the_round_trip(spark, pages, archive):
     records = warc.read_archive(spark, archive)
     assert rows_of(warc.restore_pages(records)) == sorted(pages, key=repr)
     revisits = records.where("record_type = 'revisit'")
-    assert rows_of(revisits, "page_id", "refers_to", "payload_bytes") == [(3, 5, 1000), (4, 5, 1000)]
+    found = rows_of(revisits, "page_id", "refers_to", "payload_bytes")
+    assert found == [(3, 5, 1000), (4, 5, 1000)]
 
 
 def test_any_zstandard_reader_sees_the_records_that_the_index_lists(spark, archive):
@@ -60,7 +61,9 @@ def test_single_records_are_fetched_by_id(spark, pages, archive):
 
 def test_nulls_ties_and_repeated_rows(spark, tmp_path):
     html = "y" * 1000
-    rows = [(1, None, None), (None, "a b\r\n", html), (5, "u", html), (5, "u", html), (2, "v", html)]
+    rows = [
+        (1, None, None), (None, "a b\r\n", html), (5, "u", html), (5, "u", html), (2, "v", html)
+    ]
     warc.write_archive(small_frame(spark, [*rows, rows[-1]], PAGES), str(tmp_path))
     records = warc.read_archive(spark, str(tmp_path))
     assert rows_of(records, "page_id", "url", "payload_bytes", "refers_to") == [
