@@ -385,7 +385,8 @@ PRICE_ELASTICITY = """
         SELECT category_id, product_id, max((event_type = 'cart')::INT) AS carted,
             min(price) FILTER (event_type = 'view' AND price > 0 AND isfinite(price)) AS seen
         FROM lake_events
-        WHERE user_session NOTNULL AND user_id NOTNULL AND category_id NOTNULL AND product_id NOTNULL
+        WHERE user_session NOTNULL AND user_id NOTNULL AND category_id NOTNULL
+            AND product_id NOTNULL
         GROUP BY event_date, user_session, user_id, category_id, product_id HAVING seen NOTNULL),
     sound AS (
         SELECT *, quantile_disc(seen, 0.5) OVER (PARTITION BY category_id, product_id) AS middle

@@ -25,7 +25,9 @@ def price_elasticity(events: DataFrame) -> DataFrame:
         .where("price IS NOT NULL")
     )
     # From here on a product has one row for each distinct price, however often it was seen.
-    prices = looks.groupBy(*_PRODUCT, "price").agg(F.expr("count(*) n"), F.expr("sum(carted) carts"))
+    prices = looks.groupBy(*_PRODUCT, "price").agg(
+        F.expr("count(*) n"), F.expr("sum(carted) carts")
+    )
     product = Window.partitionBy(*_PRODUCT)
     half_reached = 2 * F.sum("n").over(product.orderBy("price")) >= F.sum("n").over(product)
     products = (

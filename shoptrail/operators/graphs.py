@@ -225,6 +225,7 @@ def _best_moves(links: Links, nodes: DataFrame, all_weight: float, seed: int) ->
         )
     )
     # A random quarter sits out each pass, or two neighbours could swap places forever.
+    takes_part = f"pmod(xxhash64(target, {seed}), 4) > 0"
     return choices.selectExpr(
         "target AS node",
         "degree AS node_degree",
@@ -232,5 +233,5 @@ def _best_moves(links: Links, nodes: DataFrame, all_weight: float, seed: int) ->
         "own.weight AS weight_inside",
         "own.volume",
         "NOT best.stays AS can_gain",
-        f"if(pmod(xxhash64(target, {seed}), 4) > 0, best.community, own.community) AS next_community",
+        f"if({takes_part}, best.community, own.community) AS next_community",
     )

@@ -210,7 +210,9 @@ def _with_wide_groups(known: DataFrame, wide: DataFrame, count: int, block_items
     # An item that is in one wide group shares at most that one, so it can only be a filler.
     rows = models.where("groups > 1").selectExpr("kind AS item", "group_no")
     columns = samples.where("groups > 1").select("item", "group_no")
-    per_block = _best_per_block(rows, columns, count + 1, block_items).toDF("kind", "other", "shared")
+    per_block = _best_per_block(rows, columns, count + 1, block_items).toDF(
+        "kind", "other", "shared"
+    )
     per_kind = top_per_key(per_block, ["kind"], [F.desc("shared"), "other"], count + 1, "position")
     by_kind = kinds.join(materialize(per_kind), "kind").where("item <> other")
     return known.union(raised).union(_fillers(wide, count)).union(by_kind.select(*known.columns))
@@ -243,7 +245,9 @@ def _best_per_block(rows: DataFrame, columns: DataFrame, count: int, block_items
     columns = right.join(left.select("group_no", "i").distinct(), "group_no")
     # Both sides are stored, because Spark cannot co-group two relatives of one DataFrame.
     rows = materialize(rows)
-    columns = materialize(columns.selectExpr("i", "j", "item AS other", "group_no AS other_group_no"))
+    columns = materialize(
+        columns.selectExpr("i", "j", "item AS other", "group_no AS other_group_no")
+    )
     tiles = rows.groupBy("i", "j").cogroup(columns.groupBy("i", "j"))
     return tiles.applyInPandas(
         _tile_multiplier(count, block_items), "item string, other string, shared long"

@@ -60,7 +60,9 @@ def compact(lake: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         "event_date date, files_before long, files_after long, bytes_after long",
     )
     contents = lake.read().groupBy("event_date")
-    counts = contents.agg(F.expr("count(*) AS day_rows"), F.expr("count(DISTINCT user_id) AS users"))
+    counts = contents.agg(
+        F.expr("count(*) AS day_rows"), F.expr("count(DISTINCT user_id) AS users")
+    )
     return sizes.join(counts, "event_date")
 
 

@@ -149,7 +149,9 @@ class CartToPurchase(StreamJob):
             .withColumn("period", F.expr(periods))
             .groupBy(*self._INTEREST, "period")
             .agg(
-                F.expr(f"collect_set(if(period = {own}, struct(event_time, is_cart), NULL)) AS own"),
+                F.expr(
+                    f"collect_set(if(period = {own}, struct(event_time, is_cart), NULL)) AS own"
+                ),
                 F.expr(f"min(if(period = {own}, NULL, event_time)) AS first_after"),
             )
         )

@@ -93,7 +93,9 @@ def test_late_events_count_once(spark, layout, settings):
 
 
 def test_late_events_wait_for_their_day_and_return_after_a_reload(spark, layout, settings):
-    events = [raw_event(batch_date=may(3), event_time=f"2024-05-0{d} 10:30:00+00:00") for d in (1, 2)]
+    events = [
+        raw_event(batch_date=may(3), event_time=f"2024-05-0{d} 10:30:00+00:00") for d in (1, 2)
+    ]
     feed = by_day(spark, schemas.FEED_EVENTS, events)
     staged = by_day(spark, schemas.SESSION_FACTS, [staged_session(etl_date=may(d)) for d in (1, 2)])
     for loaded, counts in ((1, [3]), (2, [3, 3]), (1, [3, 3])):
@@ -107,7 +109,9 @@ def test_a_refresh_after_an_upsert_equals_a_rebuild(spark, layout, settings):
     store(layout, stored_session(), stored_session(session_id="s2", loaded_at=at("2024-05-09")))
     table = reporting.summary_table(layout)
     reporting.refresh_summary(layout.warehouse, table)
-    staged = by_day(spark, schemas.SESSION_FACTS, [staged_session(total_revenue=500.0, loaded_at=LATER)])
+    staged = by_day(
+        spark, schemas.SESSION_FACTS, [staged_session(total_revenue=500.0, loaded_at=LATER)]
+    )
     upsert_days(staged, [may(1)], layout, settings)
     assert reporting.refresh_summary(layout.warehouse, table) == [may(1)]
     assert rows_of(table.read(), "total_revenue") == [(510,)]
@@ -116,7 +120,9 @@ def test_a_refresh_after_an_upsert_equals_a_rebuild(spark, layout, settings):
 def test_a_refresh_notices_changes_in_a_store_without_files(spark, layout):
     table = reporting.summary_table(layout)
     for revenue, changed in ((1, [may(1)]), (1, []), (2, [may(1)])):
-        sessions = by_day(spark, schemas.WAREHOUSE_SESSIONS, [stored_session(total_revenue=revenue)])
+        sessions = by_day(
+            spark, schemas.WAREHOUSE_SESSIONS, [stored_session(total_revenue=revenue)]
+        )
         assert reporting.refresh_summary(sessions, table) == changed
 
 

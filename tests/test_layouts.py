@@ -26,7 +26,7 @@ def test_each_export_is_read_by_its_own_header(layout, exports):
     source = exports(
         plain=f"{HEADER}\n{LINE}\n",
         swapped="user_session,user_id,event_time\ns2,u2,2024-05-02 10:00:00\n",
-        extra='﻿my.ref,event_time,event_date,"a,b"\n007,2024-05-03 10:00:00,soon,x\n',
+        extra='\ufeffmy.ref,event_time,event_date,"a,b"\n007,2024-05-03 10:00:00,soon,x\n',
         headless=f"{LINE}\n{LINE}\n",
     )
     assert ingest.ingest_exports(source, layout.lake).refused_files == {"headless.csv": 1}
@@ -60,7 +60,9 @@ def test_no_row_is_lost_if_the_split_size_changes_in_mid_ingest(layout, exports,
 
 
 def test_columns_that_the_feed_gains_are_read_back(spark, layout, settings, exports):
-    files = {"events_2024-05-01": f"{HEADER}\n{LINE}\n", "events_2024-05-02": f"{HEADER},ab\n{LINE},B\n"}
+    files = {
+        "events_2024-05-01": f"{HEADER}\n{LINE}\n", "events_2024-05-02": f"{HEADER},ab\n{LINE},B\n"
+    }
     feed = CsvDays(spark, exports(**files))
     for day in (2, 1):
         transform.transform_feed(feed, [may(day)], layout, settings)

@@ -113,7 +113,9 @@ def test_segments_are_tight(spark, medium_snapshot):
 @pytest.mark.parametrize(
     ("metric", "counted"), [("total_sessions", "session_id"), ("unique_users", "user_id")]
 )
-def test_the_forecast_beats_the_recent_mean_without_peeking(spark, medium_snapshot, metric, counted):
+def test_the_forecast_beats_the_recent_mean_without_peeking(
+    spark, medium_snapshot, metric, counted
+):
     sessions = snapshot.warehouse_sessions(spark, medium_snapshot)
     past = sessions.where(F.col("etl_date") <= WAREHOUSE_CUTOFF)
     full, blind = (forecast.forecast_traffic(rows, WAREHOUSE_CUTOFF) for rows in (sessions, past))
@@ -143,7 +145,9 @@ def test_the_forecast_learns_from_all_history(spark):
 def test_conversion_ignores_what_a_session_does_after_its_first_minute(spark, small_snapshot):
     events = snapshot.lake_events(spark, small_snapshot)
     session = ["event_date", "user_session", "user_id"]
-    last = events.where(F.col("event_date") >= LAKE_SPLIT).groupBy(*session).agg(F.max("event_time"))
+    last = events.where(F.col("event_date") >= LAKE_SPLIT).groupBy(*session).agg(
+        F.max("event_time")
+    )
     later = last.selectExpr(
         *session, "`max(event_time)` + INTERVAL 5 MINUTES AS event_time", "'cart' AS event_type"
     )
@@ -154,7 +158,9 @@ def test_conversion_ignores_what_a_session_does_after_its_first_minute(spark, sm
     assert difference(plain, busier) is None
 
 
-def test_long_histories_are_split_without_changing_a_recommendation(spark, small_snapshot, monkeypatch):
+def test_long_histories_are_split_without_changing_a_recommendation(
+    spark, small_snapshot, monkeypatch
+):
     whole = queries.recommend_products(spark, small_snapshot).toArrow()
     monkeypatch.setattr(recommend, "PLACES_PER_BLOCK", 3)
     assert difference(queries.recommend_products(spark, small_snapshot).toArrow(), whole) is None

@@ -64,7 +64,9 @@ def test_a_cluster_must_name_its_shared_folder():
 )
 def test_load_checks_scan_only_their_days_of_the_warehouse(spark, awkward_snapshot, conf, query):
     conf("spark.sql.maxMetadataStringLength", "2000")
-    scans = [line for line in plan_of(query(spark, awkward_snapshot)).splitlines() if "Scan" in line]
+    scans = [
+        line for line in plan_of(query(spark, awkward_snapshot)).splitlines() if "Scan" in line
+    ]
     (scan,) = (line for line in scans if "warehouse_sessions" in line)
     assert re.search(r"PushedFilters: \[[^]]*(In|GreaterThanOrEqual)\(etl_date", scan)
 

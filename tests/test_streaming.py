@@ -118,7 +118,9 @@ def test_the_first_and_last_day_of_the_calendar_pass(spark, tmp_path, kind, rows
 def test_a_daily_table_reads_few_partitions_however_many_were_written(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(logs, "MERGE_EVERY", 3)
     schema = "day date, key long, value long"
-    table = logs.DayLog(spark, str(tmp_path), schema, "day", merge=partial(logs.current, key=["key"]))
+    table = logs.DayLog(
+        spark, str(tmp_path), schema, "day", merge=partial(logs.current, key=["key"])
+    )
     for batch_id in range(13):
         rows = [(may(1), batch_id % 2, batch_id), *[(may(2), 7, 0)] * (batch_id == 1)]
         table.write(small_frame(spark, rows, schema), batch_id)
