@@ -23,8 +23,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import spare_names, with_computed
 from shoptrail.llm.components import LINKS_PER_TASK, smallest_reachable
-from shoptrail.llm.shingles import MINHASHES, SKETCH, ParityBitmaps, are_similar, shingle_sets, sketch
+from shoptrail.llm.shingles import (
+    MINHASHES,
+    SKETCH,
+    ParityBitmaps,
+    are_similar,
+    shingle_sets,
+    sketch,
+)
 from shoptrail.llm.words import chain, expand, mix
+from shoptrail.operators.columns import quoted
 from shoptrail.sources.scratch import materialize, release
 
 _DOCUMENTS_AT_ONCE = 1000
@@ -86,7 +94,9 @@ class ChosenPaths:
             trees += 1
         return trees
 
-    def descend(self, tokens: np.ndarray, owners: np.ndarray, nodes: np.ndarray, steps: int) -> tuple:
+    def descend(
+        self, tokens: np.ndarray, owners: np.ndarray, nodes: np.ndarray, steps: int
+    ) -> tuple:
         """From documents, as rows of ``tokens``, in nodes: the same so many levels further down."""
         for _ in range(steps):
             forks = (mix(nodes) >> np.uint64(11)) / 2.0**53 < self.fork_chance
@@ -116,14 +126,19 @@ def near_duplicate_groups(documents: DataFrame, join: ChosenPaths = ChosenPaths(
     sets = materialize(
         sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "minhashes", "parity")))
+        .agg(
+            F.min("doc_id").alias("id"),
+            *(F.first(c).alias(c) for c in ("n_shingles", "minhashes", "parity")),
+        )
     )
     groups = _link(sets, texts.toDF("id", "text"), join)
     named = _with_component(sets.select("digest", "id"), groups).select("digest", "component")
     # A row without a set is given a key of its own, so that such rows do not pile up in one task.
     own_key = "cast(concat_ws(' ', doc_id, text_hash) AS binary)"
     return (
-        sketches.withColumn("digest", F.expr(f"if(doc_id IS NULL OR digest IS NULL, {own_key}, digest)"))
+        sketches.withColumn(
+            "digest", F.expr(f"if(doc_id IS NULL OR digest IS NULL, {own_key}, digest)")
+        )
         .join(named, "digest", "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .selectExpr(
@@ -144,9 +159,7 @@ def drop_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
         documents.withColumn(text_hash, F.xxhash64("text"))
         .join(copies.toDF(*key).hint("shuffle_hash"), key, "left_anti")
         .dropDuplicates(key)
-        .select(F.struct("*").dropFields(text_hash).alias("row"))
-        .select("row.*")
-        .to(documents.schema)
+        .select(*map(quoted, documents.columns))
     )
 
 
@@ -255,8 +268,8 @@ def _tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, join: ChosenP
     # which at least one holds outsiders.
     outer, inner = (f"ceil({n} / {join.block_size})" for n in ("outsiders", "insiders"))
     draw = "xxhash64(node, id)"
-    return (
-        reduce(DataFrame.union, leaves)
+    return materialize(
+        _pooled(reduce(DataFrame.union, leaves))
         .selectExpr(
             "node",
             "id",
@@ -270,6 +283,28 @@ def _tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, join: ChosenP
     )
 
 
+def _pooled(leaves: DataFrame) -> DataFrame:
+    """The leaves, with those of one largest group made one wherever that saves comparisons.
+
+    A large group and the documents close to it meet again in nearly every tree.
+    """
+    members = materialize(
+        leaves.groupBy("largest", "id", "inside").agg(F.expr("sum(double(outsiders)) AS pairs"))
+    )
+    pools = materialize(
+        members.groupBy("largest")
+        .agg(
+            F.expr("count_if(inside) AS insiders"),
+            F.expr("count_if(NOT inside) AS outsiders"),
+            F.expr("sum(pairs) AS pairs_apart"),
+        )
+        .where("double(outsiders) * (insiders + outsiders) < pairs_apart")
+    )
+    together = members.join(pools, "largest").withColumn("node", F.xxhash64("largest"))
+    apart = leaves.join(pools, "largest", "left_anti")
+    return apart.union(together.select(*apart.columns))
+
+
 def _mixed_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with several groups, and how many are in and outside the largest."""
     nodes = materialize(
@@ -282,6 +317,7 @@ def _mixed_nodes(members: DataFrame) -> DataFrame:
     return members.join(nodes.hint("shuffle_hash"), "node").selectExpr(
         "node",
         "id",
+        "top.component AS largest",
         "component = top.component AS inside",
         "top.count AS insiders",
         "size - top.count AS outsiders",
@@ -337,4 +373,6 @@ def _promising_pairs(tiles: pa.Array, percent: int, most: int) -> Iterator[pa.Re
         ranked = np.lexsort((ids[b], distances, a))
         best = ranked[np.arange(len(a)) - np.searchsorted(a[ranked], a[ranked]) < most]
         if len(best):
-            yield pa.record_batch([ids[a[best]], ids[b[best]], distances[best]], ["a", "b", "distance"])
+            yield pa.record_batch(
+                [ids[a[best]], ids[b[best]], distances[best]], ["a", "b", "distance"]
+            )
