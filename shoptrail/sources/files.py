@@ -22,6 +22,11 @@ class Folder:
         self._path_class = self._hadoop("fs.Path")
         self._fs = self._child("").getFileSystem(self._conf)
 
+    @property
+    def uri(self) -> str:
+        """The folder with its file system spelled out, for readers that do not share Hadoop's."""
+        return self._fs.makeQualified(self._child("")).toUri().toASCIIString().rstrip("/")
+
     def names(self, below: str = "") -> list[str]:
         """The sorted names in the folder or a sub-folder, without those that Spark hides."""
         folder = self._child(below)

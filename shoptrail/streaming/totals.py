@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.functions.events import CART, VIEW, is_sale, is_type, present, sales_revenue
+from shoptrail.functions.money import sum_prices
 from shoptrail.operators import summary
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.sessions import merge_session_parts, session_measures
@@ -109,23 +110,40 @@ class SlidingTraffic(StreamJob):
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """Writes each window anew whenever it receives events."""
-        measures = {
+        return [rows.writeStream.foreachBatch(self._process)]
+
+    def result(self) -> DataFrame:
+        """One row per window that holds an event."""
+        return self._windows.read()
+
+    def _process(self, events: DataFrame, batch_id: int) -> None:
+        counts = {
             "events": F.count("*"),
             "views": F.count_if(is_type(VIEW)),
             "carts": F.count_if(is_type(CART)),
             "purchases": F.count_if(is_sale()),
-            "revenue": sales_revenue(),
         }
-        windows = (
-            rows.groupBy(F.window("event_time", "60 minutes", "15 minutes"))
-            .agg(*(measure.alias(name) for name, measure in measures.items()))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", *measures)
+        # Events are counted once, per quarter; only those totals go to four windows each.
+        quarters = events.groupBy(F.window("event_time", "15 minutes").alias("quarter")).agg(
+            *(count.alias(name) for name, count in counts.items()), sales_revenue().alias("revenue")
         )
-        return [windows.writeStream.outputMode("update").foreachBatch(self._windows.write)]
-
-    def result(self) -> DataFrame:
-        """One row per window that holds an event."""
-        return self._windows.read()
+        added = quarters.selectExpr("*", "explode(sequence(0, 2700, 900)) AS back").selectExpr(
+            "timestamp_seconds(unix_seconds(quarter.start) - back) AS window_start",
+            "timestamp_seconds(unix_seconds(quarter.start) - back + 3600) AS window_end",
+            *counts,
+            "revenue",
+            "true AS touched",
+        )
+        totals = (
+            added.unionByName(self._windows.read(before=batch_id), allowMissingColumns=True)
+            .groupBy("window_start", "window_end")
+            .agg(
+                *(F.sum(name).alias(name) for name in counts),
+                sum_prices(F.col("revenue")).alias("revenue"),
+                F.max("touched").alias("touched"),
+            )
+        )
+        self._windows.write(totals.where("touched").drop("touched"), batch_id)
 
 
 class FirstTimeBuyers(StreamJob):

@@ -112,6 +112,22 @@ def test_top_partners_are_exactly_those_of_brute_force(members, groups, narrow,
     assert sorted(rows_of(found, "item", "other", "rank", "shared")) == sorted(expected)
 
 
+def test_crawlers_over_a_large_catalogue_make_few_comparisons(spark, monkeypatch):
+    multiply, compared = overlap._best_per_block, []
+
+    def counting(rows, columns, *sizes):
+        compared.append((rows.count(), columns.count()))
+        return multiply(rows, columns, *sizes)
+
+    monkeypatch.setattr(overlap, "_best_per_block", counting)
+    visits = spark.range(20_000).selectExpr(
+        "format_string('%05d', id) AS product", "explode(array(0, 1, 2 + id % 2)) AS session"
+    )
+    found = overlap.top_partners(overlap.memberships(visits, ["session"], "product"), 2)
+    assert rows_of(found.where("item = '19999'"), "other", "shared") == [("00001", 3), ("00003", 3)]
+    assert compared == [(2 * 3, 2 * 3 * 3)]
+
+
 @pytest.mark.usefixtures("few_rows_are_hot")
 def test_frequent_sets_survive_a_basket_that_holds_every_frequent_item(spark):
     items = [f"{n:04d}" for n in range(1000)]
