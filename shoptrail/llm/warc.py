@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.llm.seekable import FrameReader, FrameWriter
 from shoptrail.operators.skew import join_per_key
+from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import materialize
 
 INDEX = "record_id string, page_id long, bundle string, frame int, offset long, length long"
@@ -60,7 +61,7 @@ def write_archive(pages: DataFrame, folder: str, bundling: Bundling = Bundling()
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new archive.
 
     Of pages with the same payload, the one with the largest id is a response and the others are
-    revisits of it. ``folder`` is a URI that both Spark and PyArrow can reach from every executor.
+    revisits of it. Both Spark and PyArrow must reach ``folder`` from every executor.
 
     A null ``html`` is an empty payload and a null ``url`` becomes ``about:blank``; blanks and
     control characters in a URL are percent-encoded. A null id is smaller than any other. Rows that
@@ -88,9 +89,9 @@ def write_archive(pages: DataFrame, folder: str, bundling: Bundling = Bundling()
     records = rows.withColumn("page_key", page_key).join(revisits, "page_key", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_write_bundles(_rows(batches), folder, bundling), index_schema)
+        return _batches(_write_bundles(_rows(batches), uri, bundling), index_schema)
 
-    index_schema = _arrow_schema(INDEX)
+    index_schema, uri = _arrow_schema(INDEX), _arrow_uri(pages.sparkSession, folder)
     records.drop("page_key").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
 
 
@@ -107,9 +108,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_scan_bundles(_rows(batches), folder), schema)
+        return _batches(_scan_bundles(_rows(batches), uri), schema)
 
-    schema = _arrow_schema(RECORDS)
+    schema, uri = _arrow_schema(RECORDS), _arrow_uri(spark, folder)
     bundles = materialize(read_index(spark, folder).select("bundle").distinct())
     return bundles.repartition(max(1, bundles.count())).mapInArrow(scan, RECORDS)
 
@@ -118,9 +119,9 @@ def fetch_records(folder: str, wanted: DataFrame) -> DataFrame:
     """The records whose ``record_id`` is wanted. Only the frames that hold them are read."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_fetch_places(_rows(batches), folder), schema)
+        return _batches(_fetch_places(_rows(batches), uri), schema)
 
-    schema = _arrow_schema(RECORDS)
+    schema, uri = _arrow_schema(RECORDS), _arrow_uri(wanted.sparkSession, folder)
     places = read_index(wanted.sparkSession, folder).join(wanted, "record_id", "left_semi")
     by_frame = places.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
     return by_frame.mapInArrow(fetch, RECORDS)
@@ -142,10 +143,10 @@ def restore_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def _write_bundles(pages: Iterator[dict], folder: str, bundling: Bundling) -> Iterator[tuple]:
+def _write_bundles(pages: Iterator[dict], uri: str, bundling: Bundling) -> Iterator[tuple]:
     for first in pages:
         name = f"{uuid.uuid4().hex}.warc.zst"
-        files, path = _locate(folder, name)
+        files, path = _locate(uri, name)
         files.create_dir(path.rpartition("/")[0])
         with files.open_output_stream(path, compression=None) as stream:
             frames = FrameWriter(stream, bundling.frame_bytes, bundling.level)
@@ -157,9 +158,9 @@ def _write_bundles(pages: Iterator[dict], folder: str, bundling: Bundling) -> It
             frames.finish()
 
 
-def _scan_bundles(bundles: Iterator[dict], folder: str) -> Iterator[tuple]:
+def _scan_bundles(bundles: Iterator[dict], uri: str) -> Iterator[tuple]:
     for row in bundles:
-        files, path = _locate(folder, row["bundle"])
+        files, path = _locate(uri, row["bundle"])
         with files.open_input_file(path) as file:
             for frame in FrameReader(file):
                 offset = 0
@@ -168,9 +169,9 @@ def _scan_bundles(bundles: Iterator[dict], folder: str) -> Iterator[tuple]:
                     yield record
 
 
-def _fetch_places(places: Iterator[dict], folder: str) -> Iterator[tuple]:
+def _fetch_places(places: Iterator[dict], uri: str) -> Iterator[tuple]:
     for bundle, in_bundle in groupby(places, lambda place: place["bundle"]):
-        files, path = _locate(folder, bundle)
+        files, path = _locate(uri, bundle)
         with files.open_input_file(path) as file:
             frames = FrameReader(file)
             for number, in_frame in groupby(in_bundle, lambda place: place["frame"]):
@@ -243,8 +244,13 @@ def _target_uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url or _NO_URL)
 
 
-def _locate(folder: str, bundle: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    files, path = pyarrow.fs.FileSystem.from_uri(folder)
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Where Spark takes the folder to be. To PyArrow, a bare path would be on the local disk."""
+    return re.sub("^s3[an]:", "s3:", Folder(spark, folder).uri)
+
+
+def _locate(uri: str, bundle: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    files, path = pyarrow.fs.FileSystem.from_uri(uri)
     return files, f"{path}/bundles/{bundle}"
 
 

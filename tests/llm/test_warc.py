@@ -26,7 +26,7 @@ def pages():
 
 @pytest.fixture(scope="module")
 def archive(spark, pages, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("warc"))
+    folder = str(tmp_path_factory.mktemp("warc") / "with space")
     warc.write_archive(small_frame(spark, pages, PAGES), folder, SMALL_FILES)
     return folder
 
