@@ -178,9 +178,12 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
         if found:
             links = links.union(_confirmed(candidates.select("a", "b"), texts, join))
             groups = smallest_reachable(links, join.links_per_task)
-        release(candidates)
         if not found or most <= partners:
             return groups
+        unfinished = candidates.where(F.col("place") > partners).selectExpr("a AS id")
+        open_tiles = tiles.where("NOT inside").join(unfinished, "id", "left_semi")
+        earlier, tiles = tiles, materialize(tiles.join(open_tiles, "tile", "left_semi"))
+        release(earlier, candidates)
         partners *= 16
 
 
