@@ -1,5 +1,6 @@
 """Telling languages apart by which language's Zstandard dictionary compresses a text best."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -16,6 +17,8 @@ MAX_LANGUAGES = 500
 
 _HAS_LETTER = r"coalesce(text RLIKE '\\p{L}', false)"
 _SAMPLE_CHARS = 256
+# Capitals are folded first. Digits and punctuation tell more about a site than about a language.
+_LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 # Further into a text, its own past would stand in for the dictionary.
 _PIECE_BYTES = 2048
 # The lead, in bytes of a short text, that is worth little more than a coin toss.
@@ -23,14 +26,15 @@ _NOISE_BYTES = 16
 
 
 def build_dictionaries(labelled: DataFrame, samples: int = 384) -> dict[str, bytes]:
-    """A raw-content dictionary for each ``lang``: plain pieces of its ``text``, in lower case.
+    """A raw-content dictionary for each ``lang``: plain pieces of the lines of its ``text``.
 
-    Rows without a language or without a letter are passed over, and equal pieces count once.
+    Lines that several texts have come last, since boilerplate and quotations cross languages.
+    Rows without a language or without a letter are passed over, and equal texts count once.
     The result does not depend on the order or partitioning of the rows.
 
     Args:
-        samples: The most pieces of 256 characters in one dictionary. They come from as many
-            different texts as there are, chosen by hash.
+        samples: About this many texts of each language are drawn, by hash, and a dictionary takes
+            256 bytes for each.
     """
     usable = labelled.select("lang", "text").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -38,22 +42,27 @@ def build_dictionaries(labelled: DataFrame, samples: int = 384) -> dict[str, byt
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     if not counts:
         return {}
-    shares = (F.lit(value) for lang, size in counts.items() for value in (lang, 2 * samples / size))
+    shares = (F.lit(value) for lang, size in counts.items() for value in (lang, samples / size))
     draw = F.expr("pmod(xxhash64(text), 1L << 40) / (1L << 40)")
-    cut_up = f"regexp_extract_all(lower(text), '(?s).{{1,{_SAMPLE_CHARS}}}', 0)"
-    drawn = usable.where(draw < F.create_map(*shares)[F.col("lang")])
-    pieces = drawn.selectExpr("lang", f"posexplode({cut_up}) AS (n, piece)")
-    turn = Window.partitionBy("lang").orderBy("n", F.xxhash64("piece"))
+    drawn = usable.where(draw < F.create_map(*shares)[F.col("lang")]).distinct()
+    cut_up = f"regexp_extract_all(text, '.{{1,{_SAMPLE_CHARS}}}', 0)"
+    pieces = drawn.selectExpr("lang", f"posexplode({cut_up}) AS (position, piece)")
+    order = ["copies", F.expr(f"length(piece) < {_SAMPLE_CHARS // 4}"), "position", "piece"]
     chosen = (
-        pieces.groupBy("lang", "piece")
-        .agg(F.min("n").alias("n"))
-        .withColumn("turn", F.row_number().over(turn))
-        .where(F.col("turn") <= samples)
+        pieces.groupBy("piece")
+        .agg(F.expr("count(*) AS copies"), F.expr("min(struct(position, lang)) AS first"))
+        .select("piece", "copies", "first.*")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+        .where(F.col("turn") <= 4 * samples)
     )
-    dictionaries = dict.fromkeys(sorted(counts), b"")
-    for row in sorted(chosen.collect(), key=lambda row: row.turn):
-        dictionaries[row.lang] += f"{row.piece} ".encode()
-    return {lang: content for lang, content in dictionaries.items() if content}
+    contents = defaultdict(list)
+    for row in sorted(chosen.collect(), key=lambda row: (row.lang, row.turn)):
+        contents[row.lang].append(_normalised(row.piece))
+    return {lang: b" ".join(parts)[: samples * _SAMPLE_CHARS] for lang, parts in contents.items()}
+
+
+def _normalised(text: str) -> bytes:
+    return b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
 
 
 def identify_language(
@@ -78,7 +87,7 @@ def identify_language(
         def classify(texts: pa.Array, has_letter: pa.Array) -> tuple:
             nearest, margins = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for index in np.flatnonzero(has_letter) if languages else ():
-                data = texts[index].as_py().lower().encode()
+                data = _normalised(texts[index].as_py())
                 sizes = [_compressed_size(compressor, data) for compressor in compressors]
                 rivals = sorted(sizes)[1:] or [_compressed_size(_compressor(b" " * 8), data)]
                 nearest[index] = languages[sizes.index(min(sizes))]
