@@ -4,6 +4,9 @@ Toxic documents go, one document of each group of near duplicates stays, benchma
 cut out, the sources are mixed to their target weights, and the result is dealt into shards. Each
 stage is stored before the next reads it, so a lost executor never repeats an earlier stage.
 
+Every stage reads texts whole, gives no rows for a table without rows, and carries further columns
+along unchanged, except that the last one replaces ``shard`` and ``slot``.
+
     python corpus_pipeline.py SNAPSHOT OUTPUT
 """
 
@@ -25,7 +28,10 @@ from shoptrail.sources.scratch import materialize, release
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null and empty texts stay; without labels, all do."""
+    """Drop what the classifier rejects, judging each row by its text alone.
+
+    Null and empty texts stay, and so does everything if there are no labels.
+    """
     labels = corpus.labels(spark, sf_dir).where(in_training_fold())
     return drop_toxic(docs, fit_from_labels(docs, labels))
 
@@ -39,7 +45,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop documents that are mostly such. Null texts stay."""
+    """Cut out benchmark passages, and drop documents that are mostly such.
+
+    Each row is judged by its text alone. Null and empty texts stay; ``n_chars`` follows the text.
+    """
     cleaned = decontaminate(docs, corpus.benchmark(spark, sf_dir))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", F.coalesce(length, "n_chars"))
@@ -48,7 +57,8 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or skip documents until sources weigh by the root of their bytes, and shuffle.
 
-    Copies keep their ``doc_id``. Documents without a source are one source.
+    Copies keep their ``doc_id``. Documents without a source are one source, null ids and texts are
+    drawn like others, and repeated rows get the same number of copies each.
     """
     return mix_sources(packed(docs, "doc_id", "text", "source"), source_rates(docs)).select("row.*")
 

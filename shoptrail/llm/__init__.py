@@ -1,7 +1,8 @@
 """Preparing text corpora for training: extract, archive, filter, deduplicate, mix and shard.
 
 Documents have a ``doc_id`` and a ``text``. An operator that judges single rows returns all of its
-input columns beside its results, and a result replaces an input column of the same name.
+input columns beside its results, and a result replaces an input column of the same name. Every
+operator reads texts whole, however long they are, and gives no rows for a table without rows.
 """
 
 import sys
