@@ -35,6 +35,8 @@ from shoptrail.llm.words import chain, expand, mix
 from shoptrail.operators.columns import quoted
 from shoptrail.sources.scratch import materialize, release
 
+# Each further pass shuffles the texts, and few documents are left for it, so it takes many more.
+_MORE_PARTNERS = 128
 _DOCUMENTS_AT_ONCE = 1000
 # Bounds the bitmap bytes that one vectorised comparison touches.
 _SHINGLES_AT_ONCE = 1 << 23
@@ -175,16 +177,19 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
     while True:
         candidates = materialize(_candidates(tiles, sets, groups, join.percent, partners))
         found, most = candidates.selectExpr("count(*)", "max(place)").first()
-        if found:
-            links = links.union(_confirmed(candidates.select("a", "b"), texts, join))
+        if not found:
+            return groups
+        confirmed = _confirmed(candidates.select("a", "b"), texts, join)
+        if not confirmed.isEmpty():
+            links = links.union(confirmed)
             groups = smallest_reachable(links, join.links_per_task)
-        if not found or most <= partners:
+        if most <= partners:
             return groups
         unfinished = candidates.where(F.col("place") > partners).selectExpr("a AS id")
         open_tiles = tiles.where("NOT inside").join(unfinished, "id", "left_semi")
         earlier, tiles = tiles, materialize(tiles.join(open_tiles, "tile", "left_semi"))
         release(earlier, candidates)
-        partners *= 16
+        partners *= _MORE_PARTNERS
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
