@@ -205,7 +205,6 @@ def _compact(call: Call) -> int:
 def _erase(call: Call) -> int:
     """Erase the users of a Parquet table of user_id from the Parquet tables under the root."""
     layout = call.layout
-    layout.warehouse.prepare()
     tables = {
         "lake": call.lake,
         "clean_events": layout.clean_events,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shoptrail.sources.files import Folder
 from shoptrail.sources.journal import Journal
 from shoptrail.sources.tables import DayTable
-from shoptrail.sources.warehouse import verify_counts
+from shoptrail.sources.warehouse import Warehouse, verify_counts
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,9 @@ class Rewriter:
     def settle(self) -> None:
         """Complete an interrupted rewrite, and empty the drafts that stopped jobs left behind."""
         spark = self._table.spark
+        if isinstance(self._table, Warehouse):
+            # An interrupted load still needs its draft.
+            self._table.prepare()
         for entry, note in self._journal.unfinished().items():
             log.warning("completing the interrupted rewrite %s of %s", entry, self._table.path)
             expected = {date.fromisoformat(day): rows for day, rows in note["rows"].items()}

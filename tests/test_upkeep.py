@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -7,7 +8,7 @@ from shoptrail import schemas
 from shoptrail.plans import upkeep
 from shoptrail.sources.scratch import materialize, release, small_frame
 from shoptrail.sources.tables import DayTable
-from tests.support import files_in, frame, lake_event, may, rows_of
+from tests.support import files_in, frame, lake_event, may, rows_of, stored_session
 
 
 class Stopped(Exception):
@@ -74,6 +75,16 @@ def test_erasure_leaves_no_trace_and_survives_a_stop(spark, layout, stop_once):
     assert set(brands.fetchall()) == {("acme",)}
 
 
+def test_erasure_first_completes_an_interrupted_load(spark, layout, monkeypatch):
+    rows = [stored_session(session_id=user, user_id=user) for user in ("gone", "other")]
+    sessions = frame(spark, schemas.WAREHOUSE_SESSIONS, rows)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DayTable, "overwrite_partitions", Mock(side_effect=Stopped))
+        layout.warehouse.rewrite_days(sessions, {may(1): 2})
+    upkeep.erase_users(sessions.where("user_id = 'gone'"), {"warehouse": layout.warehouse})
+    assert rows_of(layout.warehouse.read(), "user_id") == [("other",)]
+
+
 def test_only_stored_copies_are_released(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "given"))
     given = spark.read.parquet(str(tmp_path / "given"))
