@@ -59,13 +59,13 @@ def assign_shards(
 
     linked = _numbered(_linked(nodes), [], buckets)
     linked = linked.selectExpr("row", "draw", "keys", f"int(number % {shards}) AS shard")
-    linked, room = _propagate(materialize(linked), capacities, buckets, tolerance)
+    linked, room = _propagate(materialize(linked), capacities, tolerance)
     free = _numbered(nodes.select("row", "draw").join(linked, "row", "left_anti"), [], buckets)
     placed = materialize(_fill(free, room).union(linked.select("row", "draw", "shard")))
     # A new draw, or the order would tell which rows were placed first.
     slots = _numbered(placed.withColumn("draw", F.xxhash64("draw")), ["shard"], buckets)
-    places = materialize(slots.select("row", "shard", "number").toDF(row, "shard", "slot"))
-    release(linked, placed)
+    places = slots.select("row", "shard", "number").toDF(row, "shard", "slot")
+    release(linked)
     rest = stored.drop("shard", "slot", keys, draw)
     return rest.join(places.hint("shuffle_hash"), row).drop(row)
 
@@ -92,6 +92,9 @@ def _numbered(rows: DataFrame, groups: Sequence[str], buckets: int, tier: str =
 
     Rows are numbered inside small buckets, and only the buckets' sizes are summed up per group.
     """
+    if buckets == 1:
+        in_order = Window.partitionBy(*groups).orderBy(F.expr(tier), "draw", "row")
+        return rows.withColumn("number", F.row_number().over(in_order) - 1)
     keys = [*groups, "tier", "bucket"]
     bucketed = rows.withColumns({"tier": F.expr(tier), "bucket": F.pmod("draw", F.lit(buckets))})
     earlier = Window.partitionBy(*groups).orderBy("tier", "bucket")
@@ -110,7 +113,7 @@ def _numbered(rows: DataFrame, groups: Sequence[str], buckets: int, tier: str =
 
 
 def _propagate(
-    linked: DataFrame, capacities: Sequence[int], buckets: int, tolerance: float
+    linked: DataFrame, capacities: Sequence[int], tolerance: float
 ) -> tuple[DataFrame, list[int]]:
     """The linked rows after the last pass that helped, and the room left in each shard."""
     loads = dict(linked.groupBy("shard").count().collect())
@@ -125,7 +128,7 @@ def _propagate(
         quotas, new_room = _quotas(asked, room)
         if not quotas and not sitting_out:
             break
-        moved = materialize(_moved(linked, wishes, quotas, asked, buckets))
+        moved = materialize(_moved(linked, wishes, quotas, asked))
         new_spread, new_cut = _spread(moved)
         if new_cut >= (1 - tolerance) * cut:
             sitting_out += 1
@@ -159,6 +162,8 @@ def _wishes(
         linked.where(f"pmod(xxhash64(draw, {seed}), {2**sitting_out}) = 0")
         .selectExpr("row", "draw", "shard", "array_min(keys) AS lot", "explode(keys) AS key")
         .join(spread.select("key", "homes"), "key")
+        # One shuffle serves both sums, and comes before the shards are written out.
+        .repartition("row")
         .selectExpr("row", "draw", "shard", "lot", "inline(homes)")
         .groupBy("row", "draw", "shard", "lot", "target")
         # A row counts itself in its own shard, but only once.
@@ -202,16 +207,14 @@ def _quotas(
     return {pair: quota for pair, quota in quotas.items() if quota}, room
 
 
-def _moved(
-    linked: DataFrame, wishes: DataFrame, quotas: Mapping, asked: Mapping, buckets: int
-) -> DataFrame:
+def _moved(linked: DataFrame, wishes: DataFrame, quotas: Mapping, asked: Mapping) -> DataFrame:
     """The linked rows after those who gain most have used the quotas."""
     if quotas != asked:
         limits = [(*pair, quota) for pair, quota in quotas.items()]
         limits = small_frame(linked.sparkSession, limits, "shard int, target int, quota long")
-        per_pair = max(1, buckets // max(1, len(quotas)))
+        buckets = max(asked.values()) // _ROWS_PER_BUCKET + 1
         wishes = wishes.join(F.broadcast(limits), ["shard", "target"])
-        queue = _numbered(wishes, ["shard", "target"], per_pair, "-floor(log2(gain))")
+        queue = _numbered(wishes, ["shard", "target"], buckets, "-floor(log2(gain))")
         wishes = queue.where("number < quota")
     return linked.join(wishes.select("row", "target"), "row", "left").selectExpr(
         "row", "draw", "keys", "coalesce(target, shard) AS shard"

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from shoptrail.llm import sharding
 from shoptrail.llm.sharding import assign_shards, equal_text_keys, write_shards
 from shoptrail.sources.scratch import small_frame
 from tests.llm.support import documents_of
@@ -36,7 +37,8 @@ def test_equal_texts_meet_and_a_huge_group_fills_few_shards(spark, tmp_path):
     assert rows_of(written, *sharded.columns) == rows_of(sharded)
 
 
-def test_full_shards_cut_fewer_links_by_swapping(spark):
+def test_full_shards_cut_fewer_links_by_swapping(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_ROWS_PER_BUCKET", 4)
     rng = random.Random(2)
     pairs = combinations(range(120), 2)
     links = [(a, b) for a, b in pairs if rng.random() < (0.4 if a // 30 == b // 30 else 0.005)]
