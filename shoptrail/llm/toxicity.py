@@ -168,18 +168,25 @@ def fit_toxicity(
 
 
 def _telling_terms(sample: DataFrame, sizes: dict, prior: float, training: Training) -> np.ndarray:
-    """The terms that toxic texts have so much more often than others that chance is unlikely."""
+    """The terms that toxic texts have so much more often than others that chance is unlikely.
 
-    def distinct_terms(texts: pa.Array) -> list:
+    Each is judged twice, by the texts that have it and by those that repeat it, since long clean
+    texts use once in passing what toxic ones dwell on.
+    """
+
+    def distinct_terms(texts: pa.Array) -> tuple[list, list]:
         words, kinds = _terms(texts)
-        terms = np.stack(kinds)
-        return [[pd.unique(part.ravel()) for part in np.split(terms, words.bounds[1:-1], axis=1)]]
+        parts = np.split(np.stack(kinds), words.bounds[1:-1], axis=1)
+        counted = [np.unique(part, return_counts=True) for part in parts]
+        return [terms for terms, _ in counted], [terms[times > 1] for terms, times in counted]
 
     share = sizes[True] / (sizes[True] + sizes[False])
+    schema = "present array<long>, repeated array<long>"
     counts = (
-        with_computed(sample, ["text"], "terms array<long>", lambda: distinct_terms)
-        .selectExpr("positive", "explode(terms) AS term")
-        .groupBy("term")
+        with_computed(sample, ["text"], schema, lambda: distinct_terms)
+        .selectExpr("positive", "posexplode(array(present, repeated)) AS (usage, terms)")
+        .selectExpr("positive", "usage", "explode(terms) AS term")
+        .groupBy("term", "usage")
         .agg(F.expr("count_if(positive) AS p"), F.expr("count_if(NOT positive) AS u"))
     )
     purity = f"{prior} * p / {sizes[True]} / ((u + 0.5) / {sizes[False]})"
@@ -187,7 +194,8 @@ def _telling_terms(sample: DataFrame, sizes: dict, prior: float, training: Train
         + if(u = 0, 0, u * ln(u / (p + u) / {1 - share}))"""
     best = (
         counts.where(f"p > {share} * (p + u) AND {purity} >= {training.min_purity}")
-        .withColumn("evidence", F.expr(evidence))
+        .groupBy("term")
+        .agg(F.expr(f"max({evidence}) AS evidence"))
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "term")
         .limit(training.max_terms)

@@ -47,7 +47,7 @@ def test_held_out_toxic_documents_are_caught(spark, large_snapshot):
     scores = queries.toxicity_scores(spark, large_snapshot).where("held_out")
     rates = scores.join(corpus.labels(spark, large_snapshot), "doc_id").groupBy("toxic")
     flagged = dict(rates.agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
 def test_toxic_texts_hidden_among_the_unlabelled_are_not_learned_as_clean(spark):
@@ -67,6 +67,17 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_not_learned_as_clean(spark)
     assert by_id(score_toxicity(late, model), "predicted") == {0: 1, 1: 0, 2: 0}
 
 
+def test_a_word_that_clean_texts_use_in_passing_counts_where_it_is_repeated(spark):
+    # The insult is made up for the test. Half of the texts have it, but only a tenth dwell on it.
+    rng = random.Random(1)
+    times = [8 if n % 10 == 0 else n % 2 for n in range(1000)]
+    documents = documents_of(spark, [prose(rng, 200, 300) + " zlorch" * n for n in times])
+    model = fit_toxicity(documents, documents.where("doc_id % 20 = 0"), 0.1, Training())
+    assert by_id(score_toxicity(documents, model), "predicted") == {
+        n: int(n % 10 == 0) for n in range(1000)
+    }
+
+
 @pytest.mark.parametrize("labels", [[], [(0, None), (99, 1)], [(0, 0)], [(0, 1), (0, 0), (1, 1)]])
 def test_labels_that_teach_nothing_reject_nothing(spark, labels):
     documents = documents_of(spark, ["a b", None, "c"])
