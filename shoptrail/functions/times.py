@@ -86,6 +86,11 @@ def days_from(first: Column | str, last: Column | str, step: int = 1) -> Column:
     return F.transform(numbers, lambda number: F.date_from_unix_date(number))
 
 
+def day_literal(day: date) -> Column:
+    """A day as a constant. Unlike ``lit``, it also takes the years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def among_days(column: str, days: Iterable[date]) -> Column:
     """Whether the column holds one of the days; a literal list, so that scans can be pruned."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))

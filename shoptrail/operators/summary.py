@@ -87,7 +87,7 @@ def dashboard_series(summary: DataFrame) -> DataFrame:
 
 def preview_sessions(sessions: DataFrame, day: date, count: int = 5) -> DataFrame:
     """The same few sessions of a day every time: those with the smallest ids."""
-    return sessions.where(F.col("etl_date") == day).orderBy("session_id").limit(count)
+    return sessions.where(among_days("etl_date", [day])).orderBy("session_id").limit(count)
 
 
 def stored_totals(sessions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from shoptrail import schemas
 from shoptrail.functions.events import CART, VIEW, is_sale, is_type, present, sales_revenue
 from shoptrail.functions.money import sum_prices
+from shoptrail.functions.times import day_literal
 from shoptrail.operators import summary
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.sessions import merge_session_parts, session_measures
@@ -176,7 +177,7 @@ class FirstTimeBuyers(StreamJob):
         )
         sales = rows.where(is_sale() & present("user_id"))
         if last_day := pasts.select(F.max("last_day")).first()[0]:
-            sales = sales.where(F.col("event_date") > last_day)
+            sales = sales.where(F.col("event_date") > day_literal(last_day))
         buyers = sales.groupBy("user_id").agg(
             F.expr("min(event_time) AS first_purchase_at"),
             F.expr("count(*) AS purchases"),

@@ -1,6 +1,7 @@
 """Each stream ends with what the batch computation gives, however its input is cut up."""
 
 import random
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail import schemas
 from shoptrail.analytics.journeys import inactivity_visits
 from shoptrail.functions.events import is_sale
 from shoptrail.operators import bulk_lines, cleaning
@@ -115,6 +117,38 @@ def test_the_first_and_last_day_of_the_calendar_pass(spark, tmp_path, kind, rows
     assert job.result().count() == rows
 
 
+def test_the_other_streams_take_the_first_and_last_day_too(spark, settings, tmp_path):
+    def run(kind, events, **options):
+        folder = tmp_path / kind.__name__
+        job = kind(spark, str(folder / "job"), **options)
+        frame(spark, job.input_schema, events).write.parquet(str(folder / "landing"))
+        job.catch_up(parquet_stream(spark, str(folder / "landing"), job.input_schema))
+        return job.result()
+
+    times = {date.min: "0001-01-01 00:00:00", date.max: "9999-12-31 23:59:59"}
+    lines = [
+        {"file_name": "a.csv", "line_no": number, "line_text": f"{time},view,p,c,a.b,x,1,u,s"}
+        for number, time in enumerate(times.values(), 2)
+    ]
+    assert run(ingest.LakeIngest, lines).count() == 2
+
+    feed = [raw_event(batch_date=day, event_time=f"{time}+00:00") for day, time in times.items()]
+    counters = run(ingest.CleanFeed, feed, settings=settings)
+    assert rows_of(counters, "batch_date", "clean_rows", "future_time") == [
+        (date.min, 1, 0),
+        (date.max, 0, 1),
+    ]
+    assert rows_of(run(totals.SessionFacts, feed, settings=settings), "etl_date") == [(date.min,)]
+
+    sessions = [{"session_id": "s", "user_id": "u", "etl_date": day} for day in times]
+    assert rows_of(run(totals.DailySummary, sessions), "etl_date") == [(date.min,), (date.max,)]
+
+    sales = [lake_event(time, event_type="purchase", user_id=time) for time in times.values()]
+    history = frame(spark, schemas.WAREHOUSE_SESSIONS, sessions[:1])
+    buyers = run(totals.FirstTimeBuyers, sales, history=history)
+    assert rows_of(buyers, "user_id") == [(times[date.max],)]
+
+
 def test_a_daily_table_reads_few_partitions_however_many_were_written(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(logs, "MERGE_EVERY", 3)
     schema = "day date, key long, value long"
