@@ -6,10 +6,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.errors import DropRateError
+from shoptrail.functions.times import day_literal
 from shoptrail.operators import cleaning
 from shoptrail.operators.sessions import session_facts
 from shoptrail.plans.layout import Layout
@@ -19,6 +20,9 @@ from shoptrail.sources.tables import Batch, DailySource, DayTable
 
 log = logging.getLogger(__name__)
 
+# Counting in passing costs every row a comparison per batch. More batches are counted afterwards.
+OBSERVED_BATCHES = 100
+
 
 @dataclass(frozen=True)
 class BatchCounts:
@@ -107,16 +111,32 @@ def _transform(
 ) -> list[BatchCounts]:
     # A strict run counts first, so that it fails while the earlier output is still there.
     counts = _count_batches(_tallies(raw, settings), batches, settings) if settings.strict else None
-    clean.replace(cleaning.clean_events(raw, settings), batches)
+    raw_rows = _write_clean(raw, batches, clean, settings)
     # Sessions come from the Parquet just written, so that the raw text is parsed only once.
     facts.replace(session_facts(clean.read(batches), settings.clock), batches)
     if counts is not None:
         return counts
-    raw_tallies = raw.selectExpr("batch_date", "1L", "0L", "0L")
+    raw_tallies = raw_rows.selectExpr("*", "0L", "0L")
     clean_tallies = facts.read(batches).selectExpr("etl_date", "0L", "event_count", "1L")
     return _count_batches(raw_tallies.union(clean_tallies), batches, settings)
 
 
+def _write_clean(
+    raw: DataFrame, batches: list[Batch], clean: DayTable, settings: Settings
+) -> DataFrame:
+    """Replace the clean events, and return rows of (batch, raw rows), counted as they pass."""
+    if not 0 < len(batches) <= OBSERVED_BATCHES:
+        clean.replace(cleaning.clean_events(raw, settings), batches)
+        return raw.selectExpr("batch_date", "1L")
+    passed = Observation()
+    names = (F.lit(batch) if isinstance(batch, str) else day_literal(batch) for batch in batches)
+    per_batch = F.array(*(F.count_if(F.col("batch_date") == name) for name in names))
+    watched = raw.observe(passed, per_batch.alias("rows"))
+    clean.replace(cleaning.clean_events(watched, settings), batches)
+    schema = f"batch {dict(raw.dtypes)['batch_date']}, rows long"
+    return small_frame(raw.sparkSession, zip(batches, passed.get["rows"], strict=True), schema)
+
+
 def _count_batches(
     tallies: DataFrame, expected: list[Batch], settings: Settings
 ) -> list[BatchCounts]:

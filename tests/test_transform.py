@@ -2,10 +2,11 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.errors import DropRateError
-from shoptrail.plans.transform import transform_as_one_batch, transform_feed
+from shoptrail.plans.transform import transform_as_one_batch, transform_days, transform_feed
 from tests.support import by_day, files_in, frame, may, raw_event, rows_of
 
 
@@ -57,3 +58,27 @@ def test_a_strict_failure_leaves_the_earlier_output(spark, layout, settings):
     with pytest.raises(DropRateError):
         transform_feed(bad, [may(1)], layout, strict)
     assert layout.session_facts.read().count() == layout.clean_events.read().count() == 1
+
+
+@pytest.mark.parametrize(("observed", "passes"), [(3, 1), (2, 2)])
+def test_raw_rows_are_counted_in_passing(spark, layout, settings, monkeypatch, observed, passes):
+    monkeypatch.setattr("shoptrail.plans.transform.OBSERVED_BATCHES", observed)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    events = [raw_event(), raw_event(user_id=None), raw_event(batch_date=may(2))]
+    raw = frame(spark, schemas.FEED_EVENTS, events).mapInArrow(counted, schemas.FEED_EVENTS)
+    counts = transform_days(raw, [may(1), may(2), may(3)], layout, settings)
+    assert [(c.raw_rows, c.clean_rows) for c in counts] == [(2, 1), (1, 1), (0, 0)]
+    assert reads.value == passes * len(events)
+
+
+@pytest.mark.parametrize("events", [[], [raw_event()]])
+def test_a_batch_of_which_nothing_is_left_is_still_counted(spark, layout, settings, events):
+    raw = frame(spark, schemas.FEED_EVENTS, events).withColumn("user_id", F.lit(""))
+    (counts,) = transform_days(raw, [may(1)], layout, settings)
+    assert (counts.raw_rows, counts.clean_rows, counts.sessions) == (len(events), 0, 0)
