@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HOT_KEYS, join_per_key
-from shoptrail.sources.scratch import materialize, release
+from shoptrail.sources.scratch import materialize, materialize_result, release
 
 LINKS_PER_TASK = 100_000
 
@@ -195,9 +195,12 @@ def communities(edges: DataFrame, patience: int = 4) -> DataFrame:
     nodes = degrees.selectExpr("target AS node", "target AS community", "degree AS node_degree")
     if not all_weight:
         return nodes.select("node", "community")
-    best, best_modularity, best_pass = nodes, -1.0, 0
+    best = judged = nodes
+    best_modularity, best_pass = -1.0, 0
     for seed in count():
-        judged = materialize(_best_moves(links, nodes, all_weight, seed))
+        earlier, judged = judged, materialize_result(_best_moves, links, nodes, all_weight, seed)
+        if earlier is not best:
+            release(earlier)
         modularity, restless = judged.selectExpr(
             f"sum(weight_inside - node_degree / {all_weight} * volume) / {all_weight}",
             "count_if(can_gain)",
@@ -212,10 +215,11 @@ def communities(edges: DataFrame, patience: int = 4) -> DataFrame:
 
 def _best_moves(links: Links, nodes: DataFrame, all_weight: float, seed: int) -> DataFrame:
     """Each node with what it has in its ``community``, and the ``next_community`` it picks."""
-    volumes = materialize(nodes.groupBy("community").agg(F.expr("sum(node_degree) AS volume")))
+    totals = F.expr("sum(node_degree) AS volume"), F.expr("count(*) AS members")
+    volumes = materialize(nodes.groupBy("community").agg(*totals))
     gain = f"weight - degree / {all_weight} * (volume - if(stays, degree, 0))"
     choices = (
-        links.carry(join_per_key(nodes, volumes, ["community"], "volume"))
+        links.carry(join_per_key(nodes, volumes, ["community"], "members"))
         .groupBy("target", "degree", "community", "volume")
         .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays"))
         .groupBy("target", "degree")

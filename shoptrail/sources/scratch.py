@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
 from datetime import date
 from functools import cache
 from weakref import WeakKeyDictionary
@@ -19,6 +20,7 @@ from shoptrail.sources.files import Folder
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _copies: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame] | None] = ContextVar("made_on_the_way", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,9 +68,25 @@ def materialize(rows: DataFrame) -> DataFrame:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     copy = spark.read.schema(rows.schema).parquet(f"{parent}/{name}")
     _copies[copy] = parent, name
+    if (made := _made_on_the_way.get()) is not None:
+        made.append(copy)
     return copy
 
 
+def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what ``compute`` returns, and release every copy that it stored on the way."""
+    made = []
+    outer = _made_on_the_way.set(made)
+    try:
+        try:
+            rows = compute(*arguments)
+        finally:
+            _made_on_the_way.reset(outer)
+        return materialize(rows)
+    finally:
+        release(*made)
+
+
 def release(*frames: DataFrame) -> None:
     """Remove stored copies that nothing will read again, such as those of a past iteration.
 

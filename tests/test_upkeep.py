@@ -6,7 +6,7 @@ import pytest
 
 from shoptrail import schemas
 from shoptrail.plans import upkeep
-from shoptrail.sources.scratch import materialize, release, small_frame
+from shoptrail.sources.scratch import materialize, materialize_result, release, small_frame
 from shoptrail.sources.tables import DayTable
 from tests.support import files_in, frame, lake_event, may, rows_of, stored_session
 
@@ -92,3 +92,22 @@ def test_only_stored_copies_are_released(spark, tmp_path):
     file = Path(copy.inputFiles()[0].removeprefix("file://"))
     release(given, copy)
     assert given.count() == 3 and not file.exists()
+
+
+def test_a_stored_result_outlives_the_copies_that_led_to_it(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("shoptrail.sources.scratch.shared_folder", lambda _: str(tmp_path))
+
+    def doubled(rows, times):
+        rows = materialize_result(doubled, rows, times - 1) if times > 1 else materialize(rows)
+        return rows.union(rows)
+
+    def failing(rows):
+        materialize(rows)
+        raise Stopped
+
+    given = materialize(spark.range(3))
+    result = materialize_result(doubled, given, 2)
+    with pytest.raises(Stopped):
+        materialize_result(failing, given)
+    assert (given.count(), result.count()) == (3, 12)
+    assert len(list(tmp_path.glob("*/*"))) == 2
