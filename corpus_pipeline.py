@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of each group of near duplicates stays, benchmark passages are
 cut out, the sources are mixed to their target weights, and the result is dealt into shards. Each
-stage is stored before the next reads it, so a lost executor never repeats an earlier stage.
+stage is stored before the next reads it, so a lost executor never repeats an earlier stage, and
+its intermediate tables are removed as soon as it is.
 
 Every stage reads texts whole, gives no rows for a table without rows, and carries further columns
 along unchanged, except that the last one replaces ``shard`` and ``slot``.
@@ -24,7 +25,7 @@ from shoptrail.llm.queries import SHARDS
 from shoptrail.llm.sharding import assign_shards, equal_text_keys, write_shards
 from shoptrail.llm.toxicity import drop_toxic, fit_from_labels
 from shoptrail.session import build_session
-from shoptrail.sources.scratch import materialize, release
+from shoptrail.sources.scratch import materialize_result, release
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of a snapshot after all stages. An empty table gives an empty result."""
     docs = corpus.documents(spark, sf_dir)
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_result(stage, spark, docs, sf_dir)
         release(earlier)
     return docs
 

@@ -60,3 +60,10 @@ def test_no_documents_give_an_empty_corpus(spark, snapshot, tmp_path):
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and result.columns[-2:] == ["shard", "slot"]
+
+
+def test_only_the_last_stage_is_left_in_the_scratch_folder(spark, snapshot, monkeypatch, tmp_path):
+    monkeypatch.setattr("shoptrail.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    result = corpus_pipeline.run(spark, snapshot)
+    assert len(list(tmp_path.glob("*/*"))) == 1
+    assert result.select("shard").distinct().count() == corpus_pipeline.SHARDS
