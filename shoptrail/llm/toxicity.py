@@ -98,15 +98,17 @@ def fit_from_labels(
     verdicts = labelled.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     known = materialize(verdicts.join(documents.select("doc_id"), "doc_id", "left_semi"))
     prior = known.selectExpr("avg(int(toxic))").first()[0] or 0.0
-    return fit_toxicity(documents, known.where("toxic"), prior, training)
+    model = fit_toxicity(documents, known.where("toxic"), prior, training)
+    release(known)
+    return model
 
 
 def _sample(documents: DataFrame, toxic_ids: DataFrame, training: Training) -> DataFrame:
     """``positive`` and ``text`` of the examples, stored. No other text is shuffled."""
 
     def drawn(ids: DataFrame, size: int, positive: bool) -> DataFrame:
-        order = F.xxhash64("doc_id", F.lit(positive))
-        return ids.select("doc_id", F.lit(positive).alias("positive")).orderBy(order).limit(size)
+        distinct = ids.select("doc_id").dropna().distinct().withColumn("positive", F.lit(positive))
+        return distinct.orderBy(F.xxhash64("doc_id", "positive")).limit(size)
 
     def least_shingles(texts: pa.Array) -> list[list[int]]:
         sets = shingle_sets(texts, _SHINGLE_WORDS)
@@ -115,7 +117,13 @@ def _sample(documents: DataFrame, toxic_ids: DataFrame, training: Training) -> D
     ids = drawn(toxic_ids, training.max_positives, True).union(
         drawn(documents, training.max_unlabelled, False)
     )
-    rows = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    # An id gives one text, or the bounds would not hold for an id that many rows share.
+    rows = (
+        documents.select("doc_id", "text")
+        .join(F.broadcast(ids), "doc_id")
+        .groupBy("positive", "doc_id")
+        .agg(F.expr("min(text) AS text"))
+    )
     # Near copies mostly share their least shingle. Many of them would make all their words telling.
     return materialize(
         with_computed(rows, ["text"], "likeness long", lambda: least_shingles)
@@ -130,14 +138,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on documents of which the share ``prior`` is toxic, and some of those are confirmed.
 
-    Copies count once, a null text as an empty one, and rows without an id not at all. Without any
-    telling term, as when either table is empty, the model gives every text the same low score.
+    Copies count once, a null text as an empty one, and rows without an id not at all. Of texts that
+    share an id, the least counts. Without any telling term, as when either table is empty, the
+    model gives every text the same low score.
     """
     sample = _sample(documents, toxic_ids, training)
     sizes = dict(sample.groupBy("positive").count().collect())
     prior = min(max(prior * training.prior_margin, 1e-6), 1 - 1e-6)
     terms = _telling_terms(sample, sizes, prior, training) if len(sizes) == 2 else []
     if not len(terms):
+        release(sample)
         return ToxicityModel(
             np.zeros(0, np.int64), np.zeros(0), _logit(min(prior, _TOP_BASE_SCORE))
         )
