@@ -27,13 +27,13 @@ def packed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.struct("*").alias("row"))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about ``SLICE_BYTES`` or of one longer text."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of about ``slice_bytes`` or of one longer text."""
     first = filled = 0
     sizes = pc.binary_length(texts).fill_null(0).to_pylist()
     for end, size in enumerate(sizes, 1):
         filled += size + 1
-        if filled >= SLICE_BYTES or end == len(sizes):
+        if filled >= slice_bytes or end == len(sizes):
             yield slice(first, end)
             first, filled = end, 0
 

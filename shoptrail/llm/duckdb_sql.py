@@ -76,3 +76,30 @@ SELECT page_id, payload_bytes, payload_digest, if(revisit, 'revisit', 'response'
     if(revisit, last, NULL) AS refers_to
 FROM p
 """
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE d AS (SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS t,
+    {_WORDS} AS w FROM documents),
+judged AS (SELECT part, concat(
+        if(len(w) < 50, 'A', ''), if(100 * len(list_distinct(w)) < 65 * len(w), 'B', ''),
+        if(100 * len(regexp_extract_all(t, '[A-Z]')) > 5 * length(t), 'C', ''),
+        if(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')) AS failed,
+    doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+    doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic FROM d),
+orders(filter_order) AS (SELECT '' UNION ALL SELECT filter_order || letter
+    FROM orders, (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter)
+    WHERE NOT contains(filter_order, letter)),
+fates AS (SELECT *, contains(failed, filter_order[step]) AS fails,
+    coalesce(list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]), 6) AS gone_at
+    FROM judged, orders, (SELECT CAST(range AS INT) AS step FROM range(1, 6))
+    WHERE length(filter_order) = 5)
+SELECT part, filter_order, step, count(*) FILTER (gone_at > step) AS kept,
+    count(*) FILTER (gone_at = step) AS removed,
+    count(*) FILTER (fails AND gone_at < step) AS redundant,
+    count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+    count(*) FILTER (gone_at = step AND good) AS good_lost,
+    count(*) FILTER (gone_at = step AND toxic) AS toxic_lost,
+    CAST(sum(removed) OVER (PARTITION BY part, filter_order[step]) AS BIGINT) AS shapley
+FROM fates GROUP BY part, filter_order, step
+"""

@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, over the tables of a snapshot folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,21 @@ from shoptrail.llm import corpus
 from shoptrail.llm.columns import in_training_fold
 from shoptrail.llm.decontaminate import find_contamination
 from shoptrail.llm.extraction import extract_text, learn_weights
+from shoptrail.llm.filter_audit import audit_standard_filters
 from shoptrail.llm.language import build_dictionaries, identify_language
 from shoptrail.llm.mixing import mix_sources, source_rates
 from shoptrail.llm.near_duplicates import ChosenPaths, near_duplicate_groups
+from shoptrail.llm.packing import pack_pieces
 from shoptrail.llm.quality import judge_hosts, measure_quality
 from shoptrail.llm.repeats import remove_repeats
 from shoptrail.llm.sharding import assign_shards, equal_text_keys
+from shoptrail.llm.tokens import token_pieces
 from shoptrail.llm.toxicity import fit_from_labels, score_toxicity
 from shoptrail.llm.warc import read_archive, write_archive
 from shoptrail.sources.scratch import new_folder
 
 SHARDS = 24
+SEQUENCE_TOKENS = 4096
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +123,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = corpus.pages(spark, data_dir)
     return extract_text(pages, learn_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of each of their 120 orders."""
+    return audit_standard_filters(corpus.documents(spark, data_dir), corpus.labels(spark, data_dir))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every document, or piece of a longer one, in sequences of 4,096 tokens.
+
+    The tokenizer is in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = corpus.documents(spark, data_dir)
+    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, end_id=1, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

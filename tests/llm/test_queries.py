@@ -14,6 +14,7 @@ STATEMENTS = {
     queries.host_quality: duckdb_sql.QUALITY_COUNTS,
     queries.repeated_passages: duckdb_sql.REPEATED_PASSAGES,
     queries.archived_pages: duckdb_sql.ARCHIVED_PAGES,
+    queries.filter_interactions: duckdb_sql.FILTER_INTERACTIONS,
 }
 
 
@@ -27,6 +28,7 @@ def snapshot(spark, small_snapshot, tmp_path_factory):
             small_frame(spark, [(-1, "One"), (-2, None), (-3, "same same")], "id long, text string")
         ),
         "pages": corpus.pages(spark, small_snapshot).union(odd.select("doc_id", "source", "text")),
+        "labels": corpus.labels(spark, small_snapshot),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -36,7 +38,7 @@ def snapshot(spark, small_snapshot, tmp_path_factory):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, snapshot, query):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "pages"):
+    for name in ("documents", "benchmark", "pages", "labels"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{snapshot}/{name}.parquet/*.parquet'")
     expected = connection.sql(STATEMENTS[query]).to_arrow_table()
     actual = query(spark, snapshot).select(*expected.column_names).toArrow()
