@@ -41,6 +41,34 @@ FEED_COLUMN_PROFILE = " UNION ALL ".join(
     for name in EVENT_COLUMNS
 )
 
+_FEED_VALUES = " UNION ALL ".join(
+    f"SELECT batch_date, '{name}', {name}, NULL FROM feed"
+    for name in ("event_type", "product_id", "category_code", "brand")
+)
+
+FEED_DISTRIBUTION_DRIFT = f"""
+    WITH feed AS ({CHECKED_FEED}),
+    used(day, column_name, value, price) AS ({_FEED_VALUES}
+        UNION ALL SELECT batch_date, 'price', NULL, amount + 0 FROM feed WHERE isfinite(amount)),
+    wanted AS (SELECT DISTINCT batch_date,
+        unnest(['event_type', 'product_id', 'category_code', 'brand', 'price']) AS name FROM feed),
+    sides AS (
+        SELECT batch_date, name, value, price, count(*) FILTER (day = batch_date) AS own,
+            count(*) FILTER (day < batch_date) AS earlier
+        FROM wanted LEFT JOIN used ON name = column_name AND batch_date - day BETWEEN 0 AND 7
+        GROUP BY ALL),
+    gaps AS (
+        SELECT *, own / sum(own) OVER whole - earlier / sum(earlier) OVER whole AS gap,
+            sum(own) OVER up_to / sum(own) OVER whole
+                - sum(earlier) OVER up_to / sum(earlier) OVER whole AS gap_so_far
+        FROM sides WINDOW whole AS (PARTITION BY batch_date, name),
+            up_to AS (PARTITION BY batch_date, name ORDER BY price))
+    SELECT batch_date, name AS column_name, CAST(sum(own) AS BIGINT) AS day_rows,
+        CAST(sum(earlier) AS BIGINT) AS baseline_rows,
+        CASE WHEN day_rows = 0 OR baseline_rows = 0 THEN NULL
+            WHEN name = 'price' THEN max(abs(gap_so_far)) ELSE sum(abs(gap)) / 2 END AS distance
+    FROM gaps GROUP BY batch_date, name"""
+
 TIME_FORMAT_AUDIT = """
     SELECT batch_date, shape, count(*) AS shape_rows,
         count(*) / sum(count(*)) OVER (PARTITION BY batch_date) AS share,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.audits import feed, lake, warehouse
+from shoptrail.audits import drift, feed, lake, warehouse
 from shoptrail.operators import bulk_lines
 from shoptrail.sources import snapshot
 
@@ -17,6 +17,11 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.column_profile(snapshot.feed_events(spark, data_dir))
 
 
+def feed_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's types, products, categories, brands and prices are from the week before."""
+    return drift.distribution_drift(snapshot.feed_events(spark, data_dir))
+
+
 def time_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time formats in each day's feed, to explain days on which cleaning drops most rows."""
     return feed.time_formats(snapshot.feed_events(spark, data_dir))
