@@ -20,6 +20,7 @@ from shoptrail.operators import bulk_lines
 from shoptrail.operators.summary import register_views
 from shoptrail.plans import corrections, daily, export, ingest, load, reporting, transform, upkeep
 from shoptrail.plans.layout import Layout
+from shoptrail.plans.replay import replay_rejected, settle_replays
 from shoptrail.session import build_session
 from shoptrail.settings import DROP_RATE_THRESHOLD, Settings
 from shoptrail.sources.bulk_files import read_export_lines
@@ -94,8 +95,18 @@ class Call:
 
 def _ingest(call: Call) -> int:
     """Write bulk CSV exports to the lake, replacing the days they contain."""
-    report = ingest.ingest_exports(call.args.source, call.lake, call.args.multiline)
-    return REFUSED if report.refused_files else OK
+    args = call.args
+    report = ingest.ingest_exports(args.source, call.lake, args.multiline, args.infer_types)
+    if args.infer_types:
+        call.deliver(ingest.column_types(report, call.lake).orderBy("column_name", "day"))
+    return OK if report.refused_files.isEmpty() else REFUSED
+
+
+def _records(call: Call) -> int:
+    """Decode CSV files of any layout, or tell at which line each breaks."""
+    records = ingest.read_exports(call.layout.spark, call.args.source)
+    call.deliver(records)
+    return OK if records.where("status = 'refused'").isEmpty() else REFUSED
 
 
 def _bad_lines(call: Call) -> int:
@@ -121,8 +132,7 @@ def _transform(call: Call) -> int:
 def _transform_batch(call: Call) -> int:
     """Clean and roll up CSV files as one labelled batch, so that sessions stay whole."""
     raw = read_event_files(call.layout.spark, call.args.files, call.args.multiline)
-    events = raw.drop("source_path")
-    transform.transform_as_one_batch(events, call.args.label, call.layout, call.settings)
+    transform.transform_as_one_batch(raw, call.args.label, call.layout, call.settings)
     return OK
 
 
@@ -132,6 +142,11 @@ def _quarantine(call: Call) -> int:
     return OK
 
 
+def _replay(call: Call) -> int:
+    """Recover quarantined events whose only fault is their time format, and mend their sessions."""
+    return call.deliver(replay_rejected(call.days, call.layout, call.settings))
+
+
 def _load(call: Call) -> int:
     """Check staged session facts and load the sound days."""
     staged, store = call.layout.staged_sessions(call.settings.clock), call.store
@@ -205,6 +220,7 @@ def _compact(call: Call) -> int:
 def _erase(call: Call) -> int:
     """Erase the users of a Parquet table of user_id from the Parquet tables under the root."""
     layout = call.layout
+    settle_replays(layout)
     tables = {
         "lake": call.lake,
         "clean_events": layout.clean_events,
@@ -283,6 +299,7 @@ def _common_options() -> argparse.ArgumentParser:
     add("--no-fill", action="store_true", help="fail on a day that the lake lacks")
     add("--time-pattern", help="Spark datetime pattern of the feed, if it has changed")
     add("--multiline", action="store_true", help="CSV values may hold line breaks")
+    add("--infer-types", action="store_true", help="type extra columns by their values")
     add("--mode", choices=["append", "replace"], default="append", help="how to load a day")
 
     add = options.add_argument_group("warehouse in a database").add_argument
@@ -301,12 +318,14 @@ _FILES = {"feed", "multiline"}
 _DATABASE = {"jdbc_url", "jdbc_table", "jdbc_properties", "jdbc_batch_size"}
 _FROM_LAKE = {*_RESULT, *_DROP_RATE, *_DATABASE, "lake", "no_fill", "mode"}
 _OPTIONS = {
-    _ingest: {"lake", "multiline"},
+    _ingest: {"lake", "multiline", "infer_types"},
+    _records: _RESULT,
     _bad_lines: {*_RESULT, "multiline"},
     _export: {"lake", "output", "no_fill"},
     _transform: {*_DROP_RATE, *_FILES},
     _transform_batch: {*_DROP_RATE, "multiline"},
     _quarantine: {*_CLEANING, *_FILES},
+    _replay: {*_RESULT, "clock"},
     _load: {*_RESULT, *_DATABASE, "clock", "mode"},
     _validate: _DATABASE,
     _daily_run: _FROM_LAKE,
@@ -335,6 +354,8 @@ def ignored_options(args: argparse.Namespace) -> list[str]:
     used = {"root", "master", *_OPTIONS[args.handler]}
     if args.handler is _stream:
         used |= _STREAM_OPTIONS.get(args.name, set())
+    if args.handler is _ingest and args.infer_types:
+        used |= _RESULT
     defaults = vars(_common_options().parse_args([]))
     given = (name for name, default in defaults.items() if getattr(args, name) != default)
     return [f"--{name.replace('_', '-')}" for name in given if name not in used]
@@ -352,11 +373,11 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(handler=handler)
         return sub.add_argument
 
-    for handler in (_ingest, _bad_lines):
+    for handler in (_ingest, _bad_lines, _records):
         command(handler)("source", help="an export, or a folder of exports")
     command(_daily_run)("day", nargs="?", type=date.fromisoformat)
     by_days = (_backfill, _catch_up, _feed_run, _export, _transform, _quarantine, _load, _validate)
-    for handler in (*by_days, _upsert, _late_events):
+    for handler in (*by_days, _replay, _upsert, _late_events):
         command(handler)("days", nargs="+", type=day_range, help="DAY or FIRST..LAST")
     add = command(_transform_batch)
     add("label")

@@ -4,10 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also takes "12d", "inf" and hexadecimal, which are not prices.
-_NUMBER = r"^ *[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity) *\z"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = rf"^ *(?:{DECIMAL}|[+-]?(?:NaN|Infinity)) *\z"
 
 # An RFC 4180 field. Possessive quantifiers keep a long field from overflowing the regex stack.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 
 
 def blank_to_null(text: Column) -> Column:
@@ -20,15 +22,25 @@ def parse_price(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def is_csv_line(line: Column) -> Column:
+    """Whether the quoting of a line, or of a record of several, is that of RFC 4180."""
+    return line.rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+
+
 def split_csv_line(line: Column) -> Column:
     """The fields of one CSV line, still quoted; null if its quoting breaks RFC 4180."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"),
+        is_csv_line(line),
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),")),
     )
 
 
+def unquoted(field: str) -> str:
+    """SQL for the text of a field from ``split_csv_line``, itself given as SQL."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""
+
+
 def csv_value(field: str) -> Column:
     """The value of a field from ``split_csv_line``, given as a SQL expression; null if empty."""
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')""")
+    return F.expr(f"nullif({unquoted(field)}, '')")

@@ -1,7 +1,7 @@
 """Typing raw events and sorting them into clean and rejected ones.
 
 Cleaning only drops rows. It does not remove repeats, trim or fold case, and columns that it does
-not know pass through.
+not know pass through. Only one called ``session_id`` or ``etl_date`` gains the prefix ``extra_``.
 """
 
 import operator
@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import parse_price
-from shoptrail.functions.times import parse_feed_time
-from shoptrail.operators.columns import blanks_to_null, with_computed
+from shoptrail.functions.times import parse_export_time, parse_feed_time
+from shoptrail.operators.columns import (
+    blanks_to_null,
+    free_name,
+    renamed_over,
+    set_aside,
+    take_back,
+    with_computed,
+)
 from shoptrail.settings import Settings
 
 REASONS = ("no_session", "no_user", "bad_time", "bad_price", "future_time")
@@ -44,9 +51,8 @@ def parse_events(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """
     parsed = _parsed_columns(raw, time_pattern)
     typed = with_computed(raw, **parsed) if parsed else raw
-    return blanks_to_null(typed).withColumnsRenamed(
-        {"user_session": "session_id", "batch_date": "etl_date"}
-    )
+    named = renamed_over(blanks_to_null(typed), user_session="session_id", batch_date="etl_date")
+    return take_back(named, "batch_date")
 
 
 def clean_events(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -56,16 +62,20 @@ def clean_events(raw: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_rejection_reason(raw: DataFrame, settings: Settings) -> DataFrame:
-    """Raw events with the first rule that each fails as ``reason``, null for a clean event."""
+    """Raw events with the first rule that each fails as ``reason``, null for a clean event.
+
+    A column of their own that has this name becomes ``extra_reason``.
+    """
     parsed = _parsed_columns(raw, settings.time_pattern)
-    events = with_computed(
-        blanks_to_null(raw),
-        _time=parsed.get("event_time", F.col("event_time")),
-        _price=parsed.get("price", F.col("price")),
-    )
-    rules = cleaning_rules(settings.clock, session="user_session", time="_time", price="_price")
+    time, price = (free_name(name, raw.columns) for name in ("_time", "_price"))
+    typed = {
+        time: parsed.get("event_time", F.col("event_time")),
+        price: parsed.get("price", F.col("price")),
+    }
+    events = with_computed(blanks_to_null(set_aside(raw, "reason")), **typed)
+    rules = cleaning_rules(settings.clock, "user_session", time, price)
     failures = (F.when(~rule.eqNullSafe(True), reason) for reason, rule in rules.items())
-    return events.withColumn("reason", F.coalesce(*failures)).drop("_time", "_price")
+    return events.withColumn("reason", F.coalesce(*failures)).drop(time, price)
 
 
 def rejected_events(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -73,6 +83,22 @@ def rejected_events(raw: DataFrame, settings: Settings) -> DataFrame:
     return with_rejection_reason(raw, settings).where("reason IS NOT NULL")
 
 
+def recover_times(rejected: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rejected_events`` into clean events and those that stay rejected as they are.
+
+    An event is recovered if its time can be read in any form that bulk exports use, and it then
+    passes every rule. A fraction of a second is dropped, since the feed has none.
+    """
+    time, price = (free_name(name, rejected.columns) for name in ("_time", "_price"))
+    whole_seconds = F.timestamp_seconds(F.unix_seconds(parse_export_time(F.col("event_time"))))
+    events = with_computed(rejected, **{time: whole_seconds, price: parse_price(F.col("price"))})
+    rules = cleaning_rules(settings.clock, "user_session", time, price).values()
+    usable = reduce(operator.and_, rules, F.col("reason") == "bad_time").eqNullSafe(True)
+    recovered = events.where(usable).withColumns({"event_time": F.col(time), "price": F.col(price)})
+    clean = parse_events(take_back(recovered.drop("reason", time, price), "reason"))
+    return clean, events.where(~usable).drop(time, price)
+
+
 def with_drop_rate(counts: DataFrame, threshold: float) -> DataFrame:
     """Add ``drop_rate`` and ``warned`` to counts of ``raw_rows`` and ``clean_rows``.
 

@@ -1,8 +1,15 @@
-"""Adding columns that are expensive to compute."""
+"""Adding and naming columns in tables whose other columns may be called anything."""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import blank_to_null
+
+EXTRA = "extra_"
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each value is computed once per row.
@@ -12,15 +19,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     a generator's output, so the values come from a generator of exactly one row. Filters on
     other columns still reach the scan.
     """
+    computed = free_name("_computed", rows.columns)
     one_row = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
-    generated = rows.select("*", F.explode(one_row).alias("_computed"))
+    generated = rows.select("*", F.explode(one_row).alias(computed))
     added = [name for name in columns if name not in rows.columns]
-    return generated.selectExpr(
-        *(
-            f"_computed.{name} AS {name}" if name in columns else quoted(name)
-            for name in (*rows.columns, *added)
-        )
-    )
+    names = (*rows.columns, *added)
+    return generated.select(*(f"{computed}.{n}" if n in columns else quoted(n) for n in names))
 
 
 def quoted(name: str) -> str:
@@ -28,11 +32,47 @@ def quoted(name: str) -> str:
     return "`{}`".format(name.replace("`", "``"))
 
 
+def free_name(name: str, taken: Iterable[str], prefix: str = "_") -> str:
+    """The name, prefixed as often as it takes to differ from all taken ones in more than case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name = prefix + name
+    return name
+
+
+def renamed_over(rows: DataFrame, **new_names: str) -> DataFrame:
+    """Rename columns. Another column that has one of the new names gains the prefix ``extra_``."""
+    wanted = {new for old, new in new_names.items() if old in rows.columns}
+    clashes = (name for name in rows.columns if name.lower() in wanted)
+    names = new_names | {name: free_name(name, rows.columns, EXTRA) for name in clashes}
+    return rows.toDF(*(names.get(name, name) for name in rows.columns))
+
+
+def aside(name: str, *reserved: str) -> str:
+    """What a column is called while a job needs the ``reserved`` names for columns of its own.
+
+    Such a name gains the prefix ``extra_``, also if it has it already, so ``take_back`` is exact.
+    """
+    clashes = re.fullmatch(f"({EXTRA})*({'|'.join(reserved)})", name, re.IGNORECASE)
+    return EXTRA + name if clashes else name
+
+
+def set_aside(rows: DataFrame, *reserved: str) -> DataFrame:
+    """The rows with all columns named by ``aside``."""
+    return rows.toDF(*(aside(name, *reserved) for name in rows.columns))
+
+
+def take_back(rows: DataFrame, *reserved: str) -> DataFrame:
+    """Undo ``set_aside``, once the job's own columns of those names are gone."""
+    moved = {name for name in rows.columns if aside(name, *reserved) != name}
+    return rows.toDF(*(n.removeprefix(EXTRA) if n in moved else n for n in rows.columns))
+
+
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column, as a trip through CSV does."""
-    return rows.selectExpr(
+    return rows.select(
         *(
-            f"nullif({quoted(name)}, '') AS {quoted(name)}" if kind == "string" else quoted(name)
+            blank_to_null(F.col(quoted(name))).alias(name) if kind == "string" else quoted(name)
             for name, kind in rows.dtypes
         )
     )

@@ -56,5 +56,20 @@ def session_facts(clean: DataFrame, clock: datetime) -> DataFrame:
     ``etl_date`` names the batch in which the events came, not the day on which they happened.
     The shop's logs do not record a device, so that column is null.
     """
+    return _stamped(session_measures(clean), clock)
+
+
+def add_to_facts(facts: DataFrame, added: DataFrame, clock: datetime) -> DataFrame:
+    """Session facts with the ``session_measures`` of further events added.
+
+    A session that gains events, or is new, is stamped with the clock. The others stay as they are.
+    """
+    key = list(SESSION_KEY)
+    parts = facts.join(added, key, "left_semi").select(*added.columns).union(added)
+    merged = _stamped(merge_session_parts(parts), clock)
+    return merged.unionByName(facts.join(added, key, "left_anti"))
+
+
+def _stamped(measures: DataFrame, clock: datetime) -> DataFrame:
     stamps = {"device": F.lit(None).cast("string"), "loaded_at": F.lit(clock)}
-    return session_measures(clean).withColumns(stamps).select(*schemas.SESSION_FACTS.names)
+    return measures.withColumns(stamps).select(*schemas.SESSION_FACTS.names)

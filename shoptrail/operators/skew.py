@@ -5,10 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.columns import free_name
+from shoptrail.sources.scratch import materialize
+
 # A key with fewer rows is no burden to a task.
 HOT_ROWS = 10_000
-# The most keys that are ever broadcast.
+# The most keys that are ever broadcast for being hot.
 HOT_KEYS = 1000
+# A table of so few keys, such as one per file, is broadcast whole.
+FEW_KEYS = 200_000
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_per_key`` to a stored table that usually has few keys, and then without a shuffle."""
+    keys = list(keys)
+    if per_key.count() <= FEW_KEYS:
+        return rows.join(F.broadcast(per_key), keys)
+    weight = free_name("weight", rows.columns + per_key.columns)
+    weighed = materialize(per_key.join(rows.groupBy(keys).agg(F.count("*").alias(weight)), keys))
+    return join_per_key(rows, weighed, keys, weight).drop(weight)
 
 
 def join_per_key(

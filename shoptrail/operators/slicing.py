@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.errors import EmptyLakeError, MissingDayError
 from shoptrail.functions.times import move_to_day
+from shoptrail.functions.value_types import widened
+from shoptrail.operators.columns import quoted, set_aside, take_back
 from shoptrail.sources.scratch import small_frame
 from shoptrail.sources.tables import DailySource
 
@@ -60,21 +62,36 @@ def slice_days(lake: DailySource, sources: Mapping[date, date]) -> DataFrame:
     """The events of each requested day under its ``batch_date``, reading each source day once.
 
     Events keep their time of day, in whole seconds as in the daily feed. A price of NaN is
-    treated as missing.
+    treated as missing. The lake's extra columns follow unchanged, but one that is called
+    ``batch_date`` or ``source_date`` has the prefix ``extra_`` while those names are needed.
     """
-    events = lake.read(sources.values()).withColumnRenamed("event_date", "source_date")
+    labels = ("batch_date", "source_date")
+    events = set_aside(lake.read(sources.values()), *labels)
+    extra = (quoted(name) for name in events.columns if name not in schemas.LAKE_EVENTS.names)
     return (
-        events.join(source_frame(events.sparkSession, sources), "source_date")
+        events.withColumnRenamed("event_date", "source_date")
+        .join(source_frame(events.sparkSession, sources), "source_date")
         .withColumns(
             {
                 "event_time": move_to_day("event_time", "batch_date"),
                 "price": F.expr("nanvl(price, NULL)"),
             }
         )
-        .select("batch_date", "source_date", *schemas.EVENT_COLUMNS)
+        .select(*labels, *schemas.EVENT_COLUMNS, *extra)
     )
 
 
+def as_feed(slices: DataFrame) -> DataFrame:
+    """``slice_days`` with the columns of the daily feed, in which the extra ones are text."""
+    events = take_back(slices.drop("source_date"), "source_date")
+    extra = (
+        widened(F.col(quoted(name)), kind, "string").alias(name)
+        for name, kind in events.dtypes
+        if name not in schemas.FEED_EVENTS.names
+    )
+    return events.select(*schemas.FEED_EVENTS.names, *extra)
+
+
 def lake_profile(events: DataFrame) -> DataFrame:
     """The lake's days in order, with rows per day and the totals. An empty lake is an error."""
     if events.isEmpty():

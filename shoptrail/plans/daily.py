@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import among_days
-from shoptrail.operators.slicing import choose_sources, slice_days
+from shoptrail.operators.slicing import as_feed, choose_sources, slice_days
 from shoptrail.plans.export import export_days
 from shoptrail.plans.layout import Layout
 from shoptrail.plans.load import LoadMode, load_days, with_stored_totals
@@ -53,10 +53,7 @@ class DailyJob:
 
     def run_night(self, lake: DailySource, day: date) -> DayRun:
         """Process one day of the lake, leaving its CSV export behind for other consumers."""
-        exports = self.layout.exports
-        sources = export_days(lake, [day], exports, self.settings)
-        counts = transform_days(exports.read([day]), [day], self.layout, self.settings)
-        return self._load(counts, sources)[0]
+        return self._load(*export_and_transform(lake, [day], self.layout, self.settings))[0]
 
     def run_feed(self, feed: DailySource, days: Iterable[date]) -> list[DayRun]:
         """Process the shop's daily CSV files of the given days."""
@@ -66,7 +63,7 @@ class DailyJob:
     def backfill(self, lake: DailySource, days: Iterable[date]) -> list[DayRun]:
         """Process many days of the lake at once, with the same result as night by night."""
         sources = choose_sources(lake, days, self.settings.fill_missing_days)
-        events = slice_days(lake, sources).drop("source_date")
+        events = as_feed(slice_days(lake, sources))
         counts = transform_days(events, list(sources), self.layout, self.settings)
         return self._load(counts, sources)
 
@@ -91,6 +88,17 @@ class DailyJob:
         ]
 
 
+def export_and_transform(
+    lake: DailySource, days: Iterable[date], layout: Layout, settings: Settings
+) -> tuple[list[BatchCounts], dict[date, date]]:
+    """Export days of the lake as CSV and transform each from its export, extra columns included.
+
+    Returns the counts of each day, and the lake day that was used for it.
+    """
+    sources = export_days(lake, days, layout.exports, settings)
+    return transform_days(layout.exports.read(sources), list(sources), layout, settings), sources
+
+
 def run_log(spark: SparkSession, runs: Sequence[DayRun], store: SessionStore) -> DataFrame:
     """One row per processed day, with what the store now holds of it."""
     rows = [

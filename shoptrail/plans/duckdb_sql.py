@@ -92,6 +92,24 @@ def session_facts(clean: str) -> str:
         FROM ({clean}) GROUP BY etl_date, session_id, user_id"""
 
 
+_ANY_TIME = r"^(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d)(?:\.\d{1,6})?(?:Z| UTC|([+-]\d\d:\d\d))?$"
+
+REPLAY_REJECTED_EVENTS = f"""
+    WITH split AS (
+        SELECT * EXCLUDE (event_time, price), batch_date AS etl_date, user_session AS session_id,
+            amount AS price, regexp_extract(event_time, '{_ANY_TIME}', 1) AS wall,
+            coalesce(nullif(regexp_extract(event_time, '{_ANY_TIME}', 2), ''), '+00:00') AS shift
+        FROM ({CHECKED_FEED})),
+    usable AS (
+        SELECT *, {instant("wall", "shift")} AS event_time FROM split
+        WHERE session_id NOTNULL AND user_id NOTNULL AND event_time <= {CLOCK}
+            AND (price > 0 OR event_type <> 'purchase'))
+    SELECT * EXCLUDE (session_duration_min, converted, device, loaded_at)
+    FROM (SELECT etl_date, session_id, user_id, count(*) AS recovered_events
+        FROM usable WHERE reason NOTNULL GROUP BY ALL)
+    JOIN ({session_facts("FROM usable")}) USING (etl_date, session_id, user_id)"""
+
+
 def conformed(facts: str) -> str:
     """Session facts in the warehouse's types, with whether each row can be stored."""
     return f"""

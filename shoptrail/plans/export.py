@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from shoptrail.operators.slicing import choose_sources, slice_days
+from shoptrail.operators.slicing import as_feed, choose_sources, slice_days
 from shoptrail.settings import Settings
 from shoptrail.sources.csv_days import CsvDays
 from shoptrail.sources.tables import DailySource
@@ -17,7 +17,7 @@ def export_days(
 ) -> dict[date, date]:
     """Write each day in the format of the daily feed, and return the lake day used for each."""
     sources = choose_sources(lake, days, settings.fill_missing_days)
-    exports.write(slice_days(lake, sources))
+    exports.write(as_feed(slice_days(lake, sources)))
     for day in sources:
         log.info("exported %s to %s", day, exports.path_of(day))
     return sources

@@ -36,7 +36,7 @@ class Layout:
 
     @property
     def exports(self) -> CsvDays:
-        """Days of the lake as CSV. Their parts are small, so values may hold line breaks."""
+        """Days of the lake as CSV, in which values may hold line breaks."""
         return CsvDays(self.spark, self.path("exports"), multiline=True)
 
     @property
@@ -49,7 +49,7 @@ class Layout:
     def rejected_events(self) -> DayTable:
         """Events that cleaning dropped, with the reason, by batch day."""
         path = self.path("quarantine/events")
-        return DayTable(self.spark, path, schemas.REJECTED_EVENTS, ["batch_date"])
+        return DayTable(self.spark, path, schemas.REJECTED_EVENTS, ["batch_date"], open_ended=True)
 
     @property
     def session_facts(self) -> DayTable:

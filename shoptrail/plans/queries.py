@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions.text import parse_price
 from shoptrail.operators import cleaning, constraints, slicing, summary
-from shoptrail.plans import reporting, transform
+from shoptrail.plans import replay, reporting, transform
 from shoptrail.plans.daily import DailyJob, run_log
 from shoptrail.plans.export import export_days
 from shoptrail.plans.layout import Layout
@@ -33,6 +33,19 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.rejected_events.read()
 
 
+def replay_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the feed, then recover the events that were quarantined only for their time format.
+
+    Returns the stored facts of the sessions that gained events.
+    """
+    feed, layout = snapshot.feed_events(spark, data_dir), Layout.in_scratch(spark)
+    days = distinct_days(feed, "batch_date")
+    transform.transform_days(feed, days, layout, SETTINGS)
+    transform.quarantine_rejected(feed, days, layout, SETTINGS)
+    sessions = replay.replay_rejected(days, layout, SETTINGS)
+    return sessions.drop("session_duration_min", "converted", "device", "loaded_at")
+
+
 def drop_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, clean rows and sessions per fed or requested day, with a warning above 5% lost."""
     feed = snapshot.feed_events(spark, data_dir)

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.columns import quoted
+from shoptrail.errors import DataError
+from shoptrail.operators.columns import free_name, quoted
 from shoptrail.sources.rewrites import Rewriter
 from shoptrail.sources.scratch import materialize, release, small_frame
 from shoptrail.sources.tables import DayTable
@@ -20,9 +21,6 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
-# Merged files compress better than their parts, so the first guess at their number can be off.
-_COMPACTION_PASSES = 3
-
 
 class _Files(NamedTuple):
     files: int
@@ -32,26 +30,41 @@ class _Files(NamedTuple):
     def suit(self, target: int) -> bool:
         return self.files <= 1 + 2 * self.total_bytes / target and self.largest <= 2 * target
 
+    def better_counts(self, target: int) -> list[int]:
+        """Numbers of files to try: the ideal one, and the most allowed in case rows are uneven."""
+        return [-(-self.total_bytes // target), 1 + 2 * self.total_bytes // target]
+
 
 def compact(lake: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days whose files are too many or too large, and report on all days.
 
     A day is left alone if its files average half the target and none exceeds twice the target. No
     row changes. After a stop, run it again before any other job writes to the lake.
+
+    Merged files compress better than their parts, so a day may take several passes. If no number
+    of files is left to try, as when one row exceeds the limit, that is an error; the other days are
+    compacted all the same.
     """
     as_arranged = copy.copy(lake)
     as_arranged.gather = False
     rewriter = Rewriter(as_arranged)
     rewriter.settle()
     before = after = _files_per_day(lake)
-    for _ in range(_COMPACTION_PASSES):
-        unfit = {day: files for day, files in after.items() if not files.suit(target_bytes)}
-        if not unfit:
-            break
-        log.info("compacting %d days", len(unfit))
-        wanted = {day: -(-files.total_bytes // target_bytes) for day, files in unfit.items()}
-        expected = dict.fromkeys(unfit, 0) | lake.row_counts(unfit)
-        rewriter.rewrite(lake.read(unfit), expected, partial(_one_task_per_file, wanted=wanted))
+    tried = set()
+    while unfit := {day: files for day, files in after.items() if not files.suit(target_bytes)}:
+        wanted = {
+            day: count
+            for day, files in unfit.items()
+            for count in reversed(files.better_counts(target_bytes))
+            if (day, count) not in tried
+        }
+        if not wanted:
+            days = ", ".join(map(str, sorted(unfit)))
+            raise DataError(f"{days} cannot be laid out in files of about {target_bytes} bytes")
+        tried.update(wanted.items())
+        log.info("compacting %d days", len(wanted))
+        expected = dict.fromkeys(wanted, 0) | lake.row_counts(wanted)
+        rewriter.rewrite(lake.read(wanted), expected, partial(_one_task_per_file, wanted=wanted))
         after = _files_per_day(lake)
 
     sizes = small_frame(
@@ -80,12 +93,13 @@ def _one_task_per_file(events: DataFrame, wanted: Mapping[date, int]) -> DataFra
     """Deal each day's events evenly over as many tasks as it is to have files."""
     firsts = accumulate(wanted.values(), initial=0)
     tasks = [(*entry, first) for entry, first in zip(wanted.items(), firsts, strict=False)]
-    plan = small_frame(events.sparkSession, tasks, "event_date date, _files int, _first int")
-    task = F.expr("int(_first + pmod(xxhash64(monotonically_increasing_id()), _files))")
+    files, first = (free_name(name, events.columns) for name in ("_files", "_first"))
+    plan = small_frame(events.sparkSession, tasks, f"event_date date, {files} int, {first} int")
+    task = F.expr(f"int({first} + pmod(xxhash64(monotonically_increasing_id()), {files}))")
     return (
         events.join(F.broadcast(plan), "event_date")
-        .withColumn("_first", task)
-        .repartitionById(sum(wanted.values()), "_first")
+        .withColumn(first, task)
+        .repartitionById(sum(wanted.values()), first)
         .sortWithinPartitions("event_date", "event_time")
         .select(*map(quoted, events.columns))
     )
@@ -121,8 +135,9 @@ def _erase(users: DataFrame, table: DayTable) -> DataFrame:
     if erased:
         log.info("%s: erasing %d rows of %d days", table.path, sum(erased.values()), len(erased))
         rows = table.read(erased)
-        gone = doomed.select(day, session, "user_id").toDF("_day", "_session", "_user")
-        same = F.expr(f"{day} = _day AND {session} <=> _session AND user_id <=> _user")
+        names = [free_name(name, rows.columns) for name in ("_day", "_session", "_user")]
+        gone = doomed.select(day, session, "user_id").toDF(*names)
+        same = F.expr(f"{day} = {names[0]} AND {session} <=> {names[1]} AND user_id <=> {names[2]}")
         left = {when: before[when] - count for when, count in erased.items()}
         rewriter.rewrite(rows.join(gone, same, "left_anti"), left)
     release(keys, doomed)

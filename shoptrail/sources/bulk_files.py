@@ -1,67 +1,119 @@
-"""Bulk CSV exports as numbered lines."""
+"""CSV files as numbered records, however large a file is and whatever is wrong with it.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Lines are read as text because Spark's CSV reader mends broken quoting silently, and reads a file
+whose values hold line breaks in one task. Here every file is read by many tasks, and a summary of
+each split gives the next its starting number and quote state.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordered import Running, with_running
-from shoptrail.operators.skew import join_per_key
+from shoptrail.functions.text import is_csv_line
+from shoptrail.operators.skew import attach
 from shoptrail.sources.files import Folder
+from shoptrail.sources.quoting import compose_splits, follow_quotes
 from shoptrail.sources.scratch import materialize
 
+MAX_RECORD_BYTES = 64 << 20
+
 _SPLIT = ["path", "split_start"]
-_LINES_PER_BUCKET = 100_000
 
 
-def read_export_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Every line of the exports at ``path``, with its ``file_name`` and ``line_no``.
+def read_export_lines(
+    spark: SparkSession,
+    path: str,
+    multiline: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Every record of the exports at ``path`` as ``line_text``; see ``read_records``.
 
-    An export is a file, or a sub-folder holding the consecutive pieces of one file in name
-    order. Lines are read as text because Spark's CSV reader mends broken quoting silently, and
-    a bad line has to be reported as it stands. A large file is still read by many tasks, whose
-    line counts give every split its starting number. With ``multiline``, a line that leaves a
-    quote open is continued by the next.
+    An export is a file, or a sub-folder holding the consecutive pieces of one file in name order.
+    A record of several lines whose quoting is broken is given as just the first, which shows that.
     """
-    # Splits follow the size of the cluster, so positions hold for one scan only. It is stored.
-    lines = materialize(
-        spark.read.options(recursiveFileLookup=True, lineSep="\n")
-        .text(path)
-        .selectExpr(
-            "value",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS position",
-        )
-    )
     # A file's URI keeps "+" as it is, which URL decoding would turn into a space.
-    entry = F.replace(Folder(spark, path).entry_of("path"), F.lit("+"), F.lit("%2B"))
-    earlier_splits = (
-        Window.partitionBy("file_name").orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.replace(Folder(spark, path).entry_of(F.col("path")), F.lit("+"), F.lit("%2B"))
+    records = read_records(spark, [path], F.url_decode(entry), multiline, max_record_bytes)
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    if multiline:
+        broken = F.col("value").contains("\n") & ~is_csv_line(text)
+        shown = F.when(broken, F.substring_index("value", "\n", 1)).otherwise(F.col("value"))
+        records = records.withColumn("value", shown)
+    return records.select("file_name", "line_no", text.alias("line_text"))
+
+
+def read_records(
+    spark: SparkSession,
+    paths: Sequence[str],
+    file_name: Column,
+    multiline: bool,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Every record as ``value``, with its ``file_name`` and the ``line_no`` it starts on.
+
+    Without ``multiline``, every line is a record. With it, a line that ends inside quotes is
+    continued by the next, and only such lines are shuffled. A record whose quote is never closed,
+    or only after ``max_record_bytes``, is ``cut_off`` after its first line, so that no row ever
+    holds the rest of a file.
+
+    Args:
+        file_name: The name of the file, as an expression over the URI in the column ``path``.
+    """
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(list(paths))
+    scanned = text.selectExpr(
+        "value",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
     )
+    if multiline:
+        quotes = follow_quotes(F.col("value"), F.xxhash64(*_SPLIT))
+        scanned = scanned.withColumn("quotes", quotes).select(*scanned.columns, "quotes.*")
+    # Splits follow the size of the cluster, so positions hold for one scan only. It is stored.
+    lines = materialize(scanned)
+    numbered = attach(lines, materialize(_splits(lines, file_name, multiline)), _SPLIT).withColumn(
+        "line_no", F.expr("lines_so_far - last_position + position")
+    )
+    if multiline:
+        return _joined_inside_quotes(numbered, max_record_bytes)
+    return numbered.selectExpr("file_name", "line_no", "value", "false AS cut_off")
+
+
+def _splits(lines: DataFrame, file_name: Column, multiline: bool) -> DataFrame:
+    """One row for each split, with what its lines need to know about the rest of their file."""
+    summary = ["max(position) AS last_position", "max(position) - min(position) + 1 AS lines"]
+    if multiline:
+        lines = lines.where("edge")
+        summary += [f"max_by({state}, position) AS {state}" for state in ("outside", "inside")]
+    in_file = Window.partitionBy("file_name").orderBy(*_SPLIT)
     splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .withColumn("file_name", F.url_decode(entry))
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
-    )
-    numbered = join_per_key(lines, materialize(splits), _SPLIT, "lines").selectExpr(
-        "file_name", "lines_before + position - first_position + 1 AS line_no", "value"
+        .agg(*map(F.expr, summary))
+        .withColumn("file_name", file_name)
+        .withColumn("lines_so_far", F.sum("lines").over(in_file))
     )
-    return (_joined_inside_quotes(numbered) if multiline else numbered).selectExpr(
+    return compose_splits(splits, in_file) if multiline else splits
+
+
+def _joined_inside_quotes(lines: DataFrame, max_bytes: int) -> DataFrame:
+    placed = lines.withColumn("state", F.expr("if(starts_inside, inside, outside)")).selectExpr(
         "file_name",
+        "if(state.carried, carried_from, line_no - state.lines + 1) AS start",
+        "state.bytes + if(state.carried, carried_bytes, 0) AS reach",
         "line_no",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "state.open",
+        "value",
     )
-
-
-def _joined_inside_quotes(lines: DataFrame) -> DataFrame:
-    """Each record under the number of its first line; one starts after an even count of quotes."""
-    bucket = F.expr(f"line_no div {_LINES_PER_BUCKET}")
-    quoted = lines.withColumn("quotes", F.expr("""length(value) - length(replace(value, '"'))"""))
-    counted = with_running(quoted, ["file_name"], "line_no", bucket, total=Running("sum", "quotes"))
-    start = Running("max", "if((total - quotes) % 2 = 0, line_no, NULL)")
-    return (
-        with_running(materialize(counted), ["file_name"], "line_no", bucket, start=start)
+    alone = F.expr("line_no = start AND (NOT open OR start = unclosed_from)")
+    wanted = F.expr(f"start <> unclosed_from AND (line_no = start OR reach <= {max_bytes})")
+    joined = (
+        placed.where(wanted & ~alone)
         .groupBy("file_name", "start")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"))
-        .toDF("file_name", "line_no", "value")
+        .agg(F.expr("sort_array(collect_list(struct(line_no, open, value))) AS parts"))
+        .withColumn("open", F.element_at("parts", -1)["open"])
+        .withColumn("value", F.expr(r"if(open, parts[0].value, array_join(parts.value, '\n'))"))
+        .select("file_name", "start", "value", "open")
     )
+    records = joined.union(placed.where(alone).select(*joined.columns))
+    return records.toDF("file_name", "line_no", "value", "cut_off")

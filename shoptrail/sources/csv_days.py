@@ -3,21 +3,27 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 from datetime import date
 from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shoptrail import schemas
-from shoptrail.errors import MissingColumnsError
+from shoptrail.errors import DataError, MissingColumnsError
+from shoptrail.operators.columns import aside, free_name, quoted, renamed_over, take_back
+from shoptrail.sources.bulk_files import read_records
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import small_frame
 
 _DAY = r"\d{4}-\d\d-\d\d"
 
+# A file of up to so many splits is read sooner by one task than by many that first store its lines.
+_SPLITS_PER_TASK = 4
+
 # RFC 4180 doubles a quote where Spark would write a backslash, and keeps outer spaces.
 CSV_FORMAT = {
     "header": True,
@@ -30,49 +36,126 @@ CSV_FORMAT = {
 
 
 def read_event_files(
-    spark: SparkSession, paths: Sequence[str], multiline: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    multiline: bool = False,
+    batch_date: Callable[[Column], Column] = lambda uri: F.lit(None).cast("date"),
 ) -> DataFrame:
     """Read CSV files, or folders of parts, each by its own header and with all columns as text.
 
-    Spark binds all files of one scan by position, so there is one scan per distinct header.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. The column
-    ``source_path`` tells where a row came from.
+    Spark binds all files of one scan by position, so there is one scan per distinct header. A name
+    that is empty or repeated gets its position appended. A file's own ``batch_date`` is called
+    ``extra_batch_date`` until the events are cleaned or written as CSV again.
+
+    Args:
+        multiline: Values may hold line breaks. Spark's reader then gives each file to one task, so
+            a file that would hold up the job is read in splits by ``read_records`` instead.
+        batch_date: Makes the first column from the URI of a row's file.
     """
-    paths_by_header = defaultdict(list)
+    headers, sizes = {}, {}
     folder_at = cache(partial(Folder, spark))
     for path in paths:
         parent, slash, name = path.rstrip("/").rpartition("/")
-        if header := _header(folder_at(parent if slash else "."), name):
-            paths_by_header[header].append(path)
-    scans = [
-        spark.read.options(**CSV_FORMAT, multiLine=multiline, enforceSchema=False)
-        .schema(schemas.schema_of(**dict.fromkeys(header, StringType())))
-        .csv(same_header)
-        .withColumn("source_path", F.col("_metadata.file_path"))
-        for header, same_header in paths_by_header.items()
-    ]
+        folder = folder_at(parent if slash else ".")
+        if header := _header(folder, name):
+            headers[path] = header
+            sizes[path] = folder.sizes(name) if multiline else [0]
+    alike, too_large = defaultdict(list), _too_large_for_one_task(spark, sizes)
+    for path, header in headers.items():
+        alike[header, _scan_in_splits if path in too_large else _scan].append(path)
+
+    scans = []
+    for (header, scan), files in alike.items():
+        rows, uri, values = scan(spark, files, header, multiline)
+        names = (aside(name, "batch_date") for name in _told_apart(header))
+        columns = (value.alias(name) for value, name in zip(values, names, strict=True))
+        scans.append(rows.select(batch_date(uri).alias("batch_date"), *columns))
     if not scans:
-        columns = dict.fromkeys([*schemas.EVENT_COLUMNS, "source_path"], StringType())
-        return small_frame(spark, [], schemas.schema_of(**columns))
+        return small_frame(spark, [], schemas.FEED_EVENTS)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
+def _too_large_for_one_task(spark: SparkSession, sizes: Mapping[str, list[int]]) -> set[str]:
+    """The paths with a file of many splits, at the split size that Spark would choose for text."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = sum(map(sum, sizes.values())) // spark.sparkContext.defaultParallelism
+    split = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+    return {path for path, files in sizes.items() if max(files) > _SPLITS_PER_TASK * split}
+
+
+def _scan(
+    spark: SparkSession, paths: list[str], header: tuple[str, ...], multiline: bool
+) -> tuple[DataFrame, Column, list[Column]]:
+    """The data rows of files with the given header, the URI of their file, and their values."""
+    names = _told_apart(header)
+    rows = (
+        spark.read.options(**CSV_FORMAT, multiLine=multiline, enforceSchema=names != header)
+        .option("columnNameOfCorruptRecord", free_name("_corrupt_record", names))
+        .schema(schemas.schema_of(**dict.fromkeys(names, StringType())))
+        .csv(paths)
+    )
+    uri = rows.metadataColumn("_metadata")["file_path"]
+    return rows, uri, [F.col(quoted(name)) for name in names]
+
+
+def _scan_in_splits(
+    spark: SparkSession, paths: list[str], header: tuple[str, ...], multiline: bool
+) -> tuple[DataFrame, Column, list[Column]]:
+    """As ``_scan``: the records are found first, and each is then handed to the same parser.
+
+    A quote that is left open is an error, since it would swallow the rest of a large file.
+    """
+    fields = [f"field{position}" for position in range(len(header))]
+    options = {name: str(value) for name, value in CSV_FORMAT.items()}
+    # Where lines end in CRLF, Spark's reader gives the line breaks in values as line feeds.
+    text = r"if(endswith(value, '\r'), replace(btrim(value, '\r'), '\r\n', '\n'), value)"
+    row = F.from_csv(F.expr(text), ", ".join(f"{field} string" for field in fields), options)
+    records = read_records(spark, paths, F.col("path"), multiline).withColumn("row", row)
+    headers, unclosed = (
+        records.where("line_no = 1 OR cut_off")
+        .selectExpr("count(DISTINCT row)", "min(if(cut_off, struct(file_name, line_no), NULL))")
+        .first()
+    )
+    if unclosed:
+        raise DataError(f"{unclosed.file_name} leaves a quote open at line {unclosed.line_no}")
+    if headers > 1:
+        raise DataError(f"the parts of one of {', '.join(paths)} have different headers")
+    rows = records.where(r"line_no > 1 AND value NOT IN ('', '\r')")
+    return rows, F.col("file_name"), [F.col("row")[field] for field in fields]
+
+
 def _header(folder: Folder, name: str) -> tuple[str, ...]:
     """The column names of a file or of a sub-folder's first part; none if it is empty."""
     files = [f"{name}/{part}" for part in folder.names(name)] if folder.is_folder(name) else [name]
-    line = next(filter(None, map(folder.first_line, files)), None)
-    if line is None:
-        return ()
-    header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
-    if missing := [column for column in schemas.EVENT_COLUMNS if column not in header]:
-        raise MissingColumnsError(f"{folder.path}/{name} lacks the columns {', '.join(missing)}")
-    return header
+    for file in files:
+        with closing(folder.lines(file)) as lines:
+            try:
+                header = next(csv.reader(line.removeprefix("\ufeff") + "\n" for line in lines), [])
+            except csv.Error as error:
+                raise DataError(f"{folder.path}/{file} has no readable header: {error}") from error
+        if header:
+            if missing := ", ".join(c for c in schemas.EVENT_COLUMNS if c not in header):
+                raise MissingColumnsError(f"{folder.path}/{name} lacks the columns {missing}")
+            return tuple(header)
+    return ()
+
+
+def _told_apart(header: Sequence[str]) -> tuple[str, ...]:
+    """Names that differ in more than case. The first of each event column keeps its own."""
+    names, taken = [], {"", *schemas.EVENT_COLUMNS}
+    for position, name in enumerate(header, 1):
+        if name in names or name not in schemas.EVENT_COLUMNS:
+            while name.lower() in taken:
+                name += f"_{position}"
+        taken.add(name.lower())
+        names.append(name)
+    return tuple(names)
 
 
 class CsvDays:
     """A folder with one CSV file, or one folder of parts, per day.
 
-    The day is taken from the name: ``events_2024-05-01.csv`` and ``batch_date=2024-05-01`` both
+    The day is taken from the name: ``events_2024-05-01.csv`` and ``event_date=2024-05-01`` both
     hold the batch of 1 May.
     """
 
@@ -93,19 +176,22 @@ class CsvDays:
             for name, day in self._days_by_name().items()
             if wanted is None or day in wanted
         ]
-        events = read_event_files(self.spark, paths, self.multiline)
-        name = Folder(self.spark, self.path).entry_of("source_path")
-        batch_date = F.regexp_extract(name, _DAY, 0).cast("date")
-        return events.select(batch_date.alias("batch_date"), "*").drop("source_path")
+        folder = Folder(self.spark, self.path)
+
+        def day_in_name(uri: Column) -> Column:
+            return F.regexp_extract(folder.entry_of(uri), _DAY, 0).cast("date")
+
+        return read_event_files(self.spark, paths, self.multiline, day_in_name)
 
-    def write(self, events: DataFrame, columns: Sequence[str] = schemas.EVENT_COLUMNS) -> None:
-        """Write each ``batch_date`` as a folder of parts, in place of an earlier one.
+    def write(self, events: DataFrame) -> None:
+        """Write each ``batch_date`` with all other columns as a folder, in place of an earlier one.
 
-        Nothing is shuffled: each task writes a part for every day of which it holds events.
+        The folders are named ``event_date``, as no extra column of the lake can be. Nothing is
+        shuffled: each task writes a part for every day of which it holds events.
         """
         (
-            events.select("batch_date", *columns)
-            .write.partitionBy("batch_date")
+            take_back(renamed_over(events, batch_date="event_date"), "batch_date")
+            .write.partitionBy("event_date")
             .options(**CSV_FORMAT, timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ssxxx")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
@@ -114,7 +200,7 @@ class CsvDays:
 
     def path_of(self, day: date) -> str:
         """Where ``write`` puts a day."""
-        return f"{self.path}/batch_date={day}"
+        return f"{self.path}/event_date={day}"
 
     def _days_by_name(self) -> dict[str, date]:
         found = {name: re.search(_DAY, name) for name in Folder(self.spark, self.path).names()}

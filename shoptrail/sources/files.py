@@ -38,24 +38,44 @@ class Folder:
         names = (path.rpartition("/")[2] for path in joined.split(_SEPARATOR))
         return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
-    def entry_of(self, file_uri: str) -> Column:
+    def entry_of(self, file_uri: Column) -> Column:
         """For a column of file URIs, the entry of this folder that is the file or holds it."""
         depth = self._fs.makeQualified(self._child("")).toString().rstrip("/").count("/")
-        return F.expr(f"substring_index(substring_index({file_uri}, '/', {depth + 2}), '/', -1)")
+        return F.substring_index(F.substring_index(file_uri, "/", depth + 2), "/", -1)
 
     def is_folder(self, name: str) -> bool:
         """Whether the named entry is a folder and not a file."""
         return self._fs.getFileStatus(self._child(name)).isDirectory()
 
-    def first_line(self, name: str) -> str | None:
-        """The first line of a text file, which may be compressed; None if the file is empty."""
+    def sizes(self, name: str) -> list[int]:
+        """The bytes of a file, or of each file in a sub-folder."""
+        return [status.getLen() for status in self._fs.listStatus(self._child(name))]
+
+    def lines(self, name: str) -> Iterator[str]:
+        """The lines of a text file, which may be compressed, read only as far as they are taken."""
         path = self._child(name)
         stream = self._fs.open(path)
         if codec := self._codecs.getCodec(path):
             stream = codec.createInputStream(stream)
         text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
         with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
-            return reader.readLine()
+            yield from iter(reader.readLine, None)
+
+    def first_line(self, name: str) -> str | None:
+        """The first of ``lines``; None if the file is empty."""
+        with closing(self.lines(name)) as lines:
+            return next(lines, None)
+
+    def move_files(self, target: str, below: str = "") -> None:
+        """Move every data file to the same place under ``target``, one by one."""
+        for name in (f"{below}/{name}" for name in self.names(below)):
+            destination = self._path_class(f"{target}{name}")
+            if self.is_folder(name):
+                self._fs.mkdirs(destination)
+                self.move_files(target, name)
+            elif not self._fs.exists(destination):
+                if not self._fs.rename(self._child(name), destination):
+                    raise OSError(f"could not move {self.path}{name} to {target}")
 
     def write_line(self, name: str, line: str) -> None:
         """Create a one-line file that readers see either complete or not at all."""

@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import date
 from functools import cache
@@ -73,8 +74,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return copy
 
 
-def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-    """Store what ``compute`` returns, and release every copy that it stored on the way."""
+@contextmanager
+def for_a_while(compute: Callable[..., DataFrame], *arguments: object) -> Iterator[DataFrame]:
+    """What ``compute`` returns. Every copy that it stored on the way is released afterwards."""
     made = []
     outer = _made_on_the_way.set(made)
     try:
@@ -82,11 +84,17 @@ def materialize_result(compute: Callable[..., DataFrame], *arguments: object) ->
             rows = compute(*arguments)
         finally:
             _made_on_the_way.reset(outer)
-        return materialize(rows)
+        yield rows
     finally:
         release(*made)
 
 
+def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what ``compute`` returns, and release every copy that it stored on the way."""
+    with for_a_while(compute, *arguments) as rows:
+        return materialize(rows)
+
+
 def release(*frames: DataFrame) -> None:
     """Remove stored copies that nothing will read again, such as those of a past iteration.
 

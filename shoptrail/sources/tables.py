@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Protocol
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from shoptrail import schemas
 from shoptrail.functions.times import among_days
-from shoptrail.operators.columns import quoted
+from shoptrail.operators.columns import quoted, set_aside, take_back
+from shoptrail.sources.extra_columns import ExtraColumns
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import distinct_days, small_frame
 
@@ -56,8 +57,7 @@ class DayTable:
     a file into every folder; Spark still splits a large partition over many tasks. Turn it off
     where each task holds few days anyway.
 
-    An ``open_ended`` table also keeps text columns beyond its schema. Their names are noted in
-    ``_columns`` before they are written, so a new one rewrites no day and a read opens no footers.
+    An ``open_ended`` table also keeps columns beyond its schema; see ``ExtraColumns``.
     """
 
     def __init__(
@@ -94,13 +94,18 @@ class DayTable:
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some partitions, named relative to the table."""
-        extra = dict.fromkeys(self._extra_columns(), StringType())
-        schema = StructType([*self.schema, *schemas.schema_of(**extra)])
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*map(quoted, schema.names))
+        extra = self.extra_columns() if self.open_ended else None
+        schema = StructType([*self.schema, *(extra.stored_fields() if extra else ())])
+        if folders:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        else:
+            rows = small_frame(self.spark, [], schema)
+        return rows.select(*map(quoted, self.schema.names), *(extra.values() if extra else ()))
+
+    def extra_columns(self) -> ExtraColumns:
+        """The columns that an open-ended table has gained so far."""
+        return ExtraColumns(self.spark, f"{self.path}/_columns")
 
     def day_versions(self) -> dict[Batch, str]:
         """For each day a mark that every write changes, since Spark names all files anew.
@@ -119,6 +124,14 @@ class DayTable:
         """Add rows and leave the stored ones alone."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def stage(self, rows: DataFrame, draft: str) -> None:
+        """Write rows to a new folder, laid out like the table, for ``adopt`` to add."""
+        self._writer(rows).parquet(draft)
+
+    def adopt(self, draft: str) -> None:
+        """Add staged rows by moving their files. Unlike ``append``, repeating it doubles none."""
+        Folder(self.spark, draft).move_files(self.path)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that receive rows."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -145,31 +158,19 @@ class DayTable:
         """The rows as they are to be laid out in files."""
         return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
-    def _extra_columns(self) -> list[str]:
-        if not self.open_ended:
-            return []
-        notes = Folder(self.spark, f"{self.path}/_columns")
-        return sorted((unquote(notes.first_line(note)) for note in notes.names()), key=str.lower)
-
-    def _note_columns(self, names: Sequence[str]) -> None:
-        known = {name.lower() for name in (*self.schema.names, *self._extra_columns())}
-        for name in names:
-            if name.lower() not in known:
-                notes = Folder(self.spark, f"{self.path}/_columns")
-                notes.write_line(_digest(name.lower()), quote(name))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        arranged = self._arrange(rows)
         if self.open_ended:
-            self._note_columns(rows.columns)
-        writer = self._arrange(rows).write.partitionBy(*self.partition_by)
-        return writer.option("compression", "snappy")
+            arranged = self.extra_columns().register(arranged, self.schema.names)
+        return arranged.write.partitionBy(*self.partition_by).option("compression", "snappy")
 
 
 class EventTypeTable(DayTable):
     """A ``DayTable`` of events whose days are split by ``event_type``.
 
     Event types are free text. Those that no file system takes as a folder name share the folder
-    ``event_type=(other)`` and keep their value in a column, which ``read`` puts back.
+    ``event_type=(other)`` and keep their value in the column ``other_type``, from which ``read``
+    puts it back. The events may have a column of that name too; it is stored under another.
 
     Events come from daily files or lake days, so they are written without a shuffle.
     """
@@ -186,12 +187,13 @@ class EventTypeTable(DayTable):
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The events of some partitions, each with its exact type."""
         exact = F.expr("if(event_type = '(other)', other_type, event_type)")
-        return super().read_folders(folders).withColumn("event_type", exact).drop("other_type")
+        events = super().read_folders(folders).withColumn("event_type", exact)
+        return take_back(events.drop("other_type"), "other_type")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         event_type = F.col("event_type")
         unfit = ~event_type.rlike(self._FOLDER_NAME)
-        return rows.withColumns(
+        return set_aside(rows, "other_type").withColumns(
             {
                 "other_type": F.when(unfit, event_type),
                 "event_type": F.when(unfit, "(other)").otherwise(event_type),

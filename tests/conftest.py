@@ -64,6 +64,19 @@ def layout(spark: SparkSession, tmp_path) -> Layout:
     return Layout(spark, str(tmp_path / "root"))
 
 
+@pytest.fixture
+def exports(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes the given texts as CSV files into a new folder, and returns that."""
+
+    def write(**files: str) -> str:
+        folder = tmp_path_factory.mktemp("exports")
+        for name, content in files.items():
+            (folder / f"{name}.csv").write_bytes(content.encode())
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture
 def settings() -> Settings:
     return Settings(clock=at("2024-05-15 02:00:00"))

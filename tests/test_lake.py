@@ -36,7 +36,8 @@ def test_ingest_refuses_bad_files_and_replaces_only_the_days_it_brings(spark, la
 
     report = ingest_exports(str(source), layout.lake)
 
-    assert (report.refused_files, report.total_rows) == ({"c.csv": 3}, 2)
+    assert rows_of(report.refused_files) == [("c.csv", 3, "malformed", 1, 2)]
+    assert report.total_rows == 2
     assert rows_of(lake_changes(report, layout.lake)) == [
         (may(1), "kept", 1, 1, 1),
         (may(2), "replaced", 3, 1, 1),

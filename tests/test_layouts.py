@@ -1,7 +1,5 @@
 """Files whose columns differ from the standard layout, and reading them safely."""
 
-import pytest
-
 from shoptrail import schemas
 from shoptrail.operators import bulk_lines
 from shoptrail.plans import ingest, transform
@@ -11,17 +9,6 @@ from tests.support import HEADER, frame, may, raw_event, rows_of
 LINE = "2024-05-01 10:00:00+00:00,view,p1,c1,a.b,acme,9.99,u1,s1"
 
 
-@pytest.fixture
-def exports(tmp_path):
-    def write(**files: str) -> str:
-        (tmp_path / "exports").mkdir()
-        for name, content in files.items():
-            (tmp_path / "exports" / f"{name}.csv").write_bytes(content.encode())
-        return str(tmp_path / "exports")
-
-    return write
-
-
 def test_each_export_is_read_by_its_own_header(layout, exports):
     source = exports(
         plain=f"{HEADER}\n{LINE}\n",
@@ -29,7 +16,8 @@ def test_each_export_is_read_by_its_own_header(layout, exports):
         extra='\ufeffmy.ref,event_time,event_date,"a,b"\n007,2024-05-03 10:00:00,soon,x\n',
         headless=f"{LINE}\n{LINE}\n",
     )
-    assert ingest.ingest_exports(source, layout.lake).refused_files == {"headless.csv": 1}
+    refused = ingest.ingest_exports(source, layout.lake).refused_files
+    assert rows_of(refused, "file_name", "line_no") == [("headless.csv", 1)]
     lake = layout.lake.read()
     assert lake.columns == [*schemas.LAKE_EVENTS.names, "a,b", "event_date_3", "my.ref"]
     assert rows_of(lake, "event_date", "user_id", "user_session", "brand", "`my.ref`") == [
@@ -41,8 +29,8 @@ def test_each_export_is_read_by_its_own_header(layout, exports):
 
 def test_values_may_hold_line_breaks_on_request(layout, exports):
     source = exports(a='event_time,brand\r\n2024-05-01 10:00:00,"a\r\n""b""\n\nc"\r\n')
-    assert ingest.ingest_exports(source, layout.lake).refused_files
-    assert not ingest.ingest_exports(source, layout.lake, multiline=True).refused_files
+    assert ingest.ingest_exports(source, layout.lake).refused_files.count() == 1
+    assert ingest.ingest_exports(source, layout.lake, multiline=True).refused_files.isEmpty()
     assert rows_of(layout.lake.read(), "brand") == [('a\r\n"b"\n\nc',)]
 
 

@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from shoptrail import schemas
+from shoptrail.errors import DataError
 from shoptrail.plans import upkeep
 from shoptrail.sources.scratch import materialize, materialize_result, release, small_frame
 from shoptrail.sources.tables import DayTable
@@ -50,6 +51,13 @@ def test_compaction_merges_and_splits_files_and_survives_a_stop(spark, layout, s
     assert files_in(f"{lake.path}/event_date=2024-05-02") == files
 
 
+def test_compaction_fails_if_it_cannot_meet_its_limits(spark, layout):
+    layout.lake.append(frame(spark, schemas.LAKE_EVENTS, [lake_event()]))
+    with pytest.raises(DataError, match="2024-05-01"):
+        upkeep.compact(layout.lake, target_bytes=1000)
+    assert layout.lake.row_counts() == {may(1): 1}
+
+
 def test_erasure_leaves_no_trace_and_survives_a_stop(spark, layout, stop_once):
     events = [
         lake_event(user_id="gone", brand="secret"),
