@@ -1,99 +1,82 @@
 """The main text of a web page, as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Words score above zero and tags below, by how often each kind lies in the article on labelled
-pages. The article is then the contiguous region with the highest sum, which one scan finds.
-Pages that mark their article with ``<article>`` or ``<main>`` label themselves.
+Every word scores above zero and every tag below. How much comes from logistic models that are
+fitted to labelled pages: a word earns its chance of being main text, and a tag costs by its chance
+of lying outside the article. Both count only as far as the elements around them are likely to hold
+content, so the region can pass through an advert. The article is the contiguous region with the
+highest sum, which one scan finds. No weight of a tag or class word is set by hand.
 """
 
 import math
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import with_computed
-from shoptrail.llm.markup import BLOCKS, Element, tokens
+from shoptrail.llm.markup import Page, attribute_values, parse
+from shoptrail.llm.page_features import SEMANTIC, Features, describe, element_features
+from shoptrail.llm.specimens import specimen
 
-# Bounds the model: only the most frequent kinds of word and tag get a learned weight.
-MAX_KINDS = 2000
+SPECIMENS = 1000
 
-# A tag that is never part of an article outweighs this many words that always are.
+# A tag that is surely outside the article outweighs this many words that are surely in it.
 _TAG_COST = 4.0
-# Until labelled pages say otherwise, these elements are taken to belong to running text.
-_PROSE = frozenset(
-    """abbr article b blockquote br cite code dd dl dt em figcaption figure h1 h2 h3 h4 h5 h6 hgroup
-    i img mark p pre q s section small span strong sub sup time u""".split()
-)
-# The weight of that guess, in tokens.
-_GUESS_TOKENS = 5
-# Inside an article that the page marks itself, the doubt about any token shrinks to this share.
-_MARKED_DOUBT = 0.01
-# On such a page, a word outside the marked article keeps this share of its score.
-_UNMARKED_WORTH = 0.1
+# The odds of a tag are raised to this power, so that slight doubts about many do not add up.
+_TAG_SHARPNESS = 3
+# Features of fewer examples share one weight, and so do those that were never seen.
+_MIN_EXAMPLES = 3
+_RARE, _ALWAYS = "(rare)", "(always)"
 
-
-def _kind(tag: str, element: Element) -> str:
-    """What a weight belongs to: the name of a tag, or the block or link that a word is in."""
-    return f"<{tag}>" if tag else "a" if element.in_link else element.block
+# The model that it is for, a token's features, and the right answer.
+Example = tuple[str, Features, bool]
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token, how many were seen inside articles and how many in all."""
+    """What each feature adds to the log-odds of three questions.
 
-    counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+    Attributes:
+        tags: Does a tag lie in the article?
+        words: Does a word?
+        elements: Wherever it lies, does an element hold content and not furniture?
+    """
 
-    def score(self, tag: str, element: Element) -> float:
-        """The score of a tag, or else of one word in the element. Words of furniture score 0."""
-        if element.in_furniture and not tag:
-            return 0.0
-        kind = _kind(tag, element)
-        guess = 0.95 if kind.strip("<>") in _PROSE else 0.5
-        inside, seen = self.counts.get(kind, (0, 0))
-        doubt = 1 - (inside + guess * _GUESS_TOKENS) / (seen + _GUESS_TOKENS)
-        if element.marking:
-            doubt *= _MARKED_DOUBT
-        elif element.in_furniture:
-            doubt = 1.0
-        return -_TAG_COST * doubt if tag else 1 - doubt
+    tags: Mapping[str, float] = field(default_factory=dict)
+    words: Mapping[str, float] = field(default_factory=dict)
+    elements: Mapping[str, float] = field(default_factory=dict)
 
 
-def learn_weights(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
-    """Count tokens inside and outside the article on pages whose ``html`` marks it.
+class Scorer:
+    """Applies weights, and remembers its latest answers."""
 
-    At most ``max_pages`` are used, chosen by a hash of ``page_id``. Pages without such markup,
-    or without an id, teach nothing; if there are no others, the built-in guesses apply.
-    """
+    def __init__(self, weights: TokenWeights):
+        remembering = lru_cache(maxsize=1 << 14)
+        self.word = remembering(partial(_chance, weights.words))
+        self._tag = remembering(partial(_chance, weights.tags, sharpness=_TAG_SHARPNESS))
+        self._element = remembering(partial(_chance, weights.elements))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, seen = Counter(), Counter()
-        for html in (value.as_py() for batch in batches for value in batch[0]):
-            for tag, text, element in tokens(html):
-                kind, size = _kind(tag, element), 1 if tag else len(text.split())
-                # Furniture is known without weights, so it says nothing about the rest.
-                if not element.in_furniture:
-                    seen[kind] += size
-                    inside[kind] += size * (element.marking > 0)
-        if seen:
-            columns = [list(seen), [inside[kind] for kind in seen], list(seen.values())]
-            yield pa.record_batch(columns, ["kind", "inside", "seen"])
-
-    marked = pages.where(r"html RLIKE '(?i)<(article|main)[\\s>]'")
-    ids = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
-    totals = (
-        marked.join(F.broadcast(ids), "page_id", "left_semi")
-        .select("html")
-        .mapInArrow(count, "kind string, inside long, seen long")
-        .groupBy("kind")
-        .agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), "kind")
-        .limit(MAX_KINDS)
-    )
-    return TokenWeights({kind: (inside, seen) for kind, inside, seen in totals.collect()})
+    def tag(self, features: Features) -> float:
+        """The score of a tag, as ``word`` gives that of one word."""
+        return -_TAG_COST * (1 - self._tag(features))
+
+    def content(self, page: Page) -> list[float]:
+        """For each element, the least chance that it or one around it holds content."""
+        chances = [1.0]
+        for element, features in zip(page.elements[1:], element_features(page)[1:], strict=True):
+            chances.append(min(chances[element.parent], self._element(features) if features else 1))
+        return chances
+
+
+def _chance(weights: Mapping[str, float], features: Features, sharpness: float = 1) -> float:
+    known = {feature if feature in weights else _RARE for feature in features} | {_ALWAYS}
+    log_odds = math.fsum(weights.get(feature, 0.0) for feature in known)
+    return (1 + math.tanh(sharpness * log_odds / 2)) / 2
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -109,28 +92,24 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def main_text(html: str, score: Callable[[str, Element], float]) -> str:
-    """The blocks that the best region reaches into, without furniture, one on each line."""
-    page = list(tokens(html))
-    markings = (inner.marking for _, text, inner in page if text and not inner.in_furniture)
-    best_marking, marking = max(markings, default=0), 0
-    blocks, scores, owners = [[]], [], []
-    for tag, text, element in page:
-        if tag in BLOCKS and blocks[-1]:
-            blocks.append([])
-        elif text and not element.in_furniture:
-            blocks[-1].append(text)
-        # No region reaches across the edge of what the page marks.
-        if element.marking != marking and not element.in_furniture:
-            marking = element.marking
-            scores.append(-math.inf)
-            owners.append(len(blocks) - 1)
-        worth = 1 if marking == best_marking else _UNMARKED_WORTH
-        scores.append(score(tag, element) * (1 if tag else worth * len(text.split())))
-        owners.append(len(blocks) - 1)
-    region = owners[best_region(scores)]
-    chosen = blocks[region[0] : region[-1] + 1] if region else []
-    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in chosen)))
+def main_text(html: str, scorer: Scorer) -> str:
+    """The blocks that the best region reaches into, one on each line.
+
+    A run of words that is more likely furniture than not, such as an advert between two paragraphs,
+    is left out. It scores as one word, so that its length cannot draw the region to it.
+    """
+    page = parse(html)
+    content = scorer.content(page)
+    tokens, scores, kept = describe(page, [c >= 0.5 for c in content]), [], defaultdict(list)
+    for token, block, words, features in tokens:
+        each = scorer.tag(features) if token.tag else scorer.word(features) if words else 1.0
+        each *= content[token.element]
+        scores.append(each * words if each >= 0.5 else each)
+        if each >= 0.5:
+            kept[block].append(token.text)
+    region = tokens[best_region(scores)]
+    blocks = range(region[0].block, region[-1].block + 1) if region else ()
+    return "\n".join(filter(None, (" ".join("".join(kept[block]).split()) for block in blocks)))
 
 
 def extract_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -140,13 +119,138 @@ def extract_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     interrupt the article. Character references are decoded, white space inside a block becomes
     one space, and blocks are joined by a line break.
 
-    A null or empty page, or one without main text, gives an empty text. Broken markup is read as
-    far as it goes. Every input row gives one output row.
+    A null or empty page, or one without main text, gives an empty text. Of regions that tie, the
+    first is taken. Broken markup is read as far as it goes. Every input row gives one output row.
     """
 
     def prepare() -> Callable:
-        score = lru_cache(maxsize=4 * MAX_KINDS)(weights.score)
-        return lambda htmls: [[main_text(html or "", score) for html in htmls.to_pylist()]]
+        scorer = Scorer(weights)
+        return lambda htmls: [[main_text(html or "", scorer) for html in htmls.to_pylist()]]
 
     extracted = with_computed(pages, ["html"], "text string", prepare)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def learn_weights(pages: DataFrame, max_pages: int = 2000) -> TokenWeights:
+    """Fit weights to the specimens and to those of the pages whose ``html`` labels itself.
+
+    A page does so with ``data-main`` attributes, or by having exactly one ``<article>``. The latter
+    is hidden from the features, so that the weights also serve pages without it. At most
+    ``max_pages`` distinct pages are used, chosen by hash. Null and unlabelled pages teach nothing.
+    """
+    teacher = specimen_weights()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(teacher)
+        htmls = (html.as_py() for batch in batches for html in batch[0])
+        if counts := Counter(example for html in htmls for example in _examples(html, scorer)):
+            rows = [(model, sorted(names), yes, n) for (model, names, yes), n in counts.items()]
+            yield pa.record_batch([*map(pa.array, zip(*rows, strict=True))], [*key, "count"])
+
+    key = ["model", "features", "answer"]
+    labelled = r"regexp_count(html, '(?i)<article[\\s>]') = 1 OR html RLIKE 'data-main=.?1\\b'"
+    usable = pages.where(labelled).select("html", F.xxhash64("html").alias("draw"))
+    draws = usable.select("draw").distinct().orderBy("draw").limit(max_pages)
+    totals = (
+        usable.join(F.broadcast(draws), "draw", "left_semi")
+        .select("html")
+        .distinct()
+        .mapInArrow(count, "model string, features array<string>, answer boolean, count long")
+        .groupBy(key)
+        .sum("count")
+    )
+    found = {(model, frozenset(names), yes): n for model, names, yes, n in totals.collect()}
+    return _fit(_specimen_examples() + Counter(found)) if found else teacher
+
+
+@cache
+def specimen_weights() -> TokenWeights:
+    """The weights that the built-in specimen pages alone give."""
+    return _fit(_specimen_examples())
+
+
+@cache
+def _specimen_examples() -> Counter[Example]:
+    pages = map(specimen, range(SPECIMENS))
+    return Counter(example for html in pages for example in _examples(html, None))
+
+
+def _examples(html: str, teacher: Scorer | None) -> Iterator[Example]:
+    """The examples of a labelled page, once with its tag names and classes and once without.
+
+    An ``<article>`` may hold furniture too, which the ``teacher`` tells from its text.
+    """
+    page = parse(html)
+    given = [attribute_values(element.attributes).get("data-main") for element in page.elements]
+    by_article = teacher is not None and "1" not in given
+    labels = [None]
+    for element, label in zip(page.elements[1:], given[1:], strict=True):
+        is_article = by_article and element.name == "article"
+        labels.append("1" if is_article else label or labels[element.parent])
+
+    if by_article:
+        is_content = [chance >= 0.5 for chance in teacher.content(page)]
+        page = _without(page, {"article", "main"})
+    else:
+        is_content = [label != "0" for label in labels]
+        for number, features in enumerate(element_features(page)):
+            if features and is_content[page.elements[number].parent]:
+                yield "elements", features, is_content[number]
+
+    inside = [place for place, token in enumerate(page.tokens) if labels[token.element] == "1"]
+    article = range(inside[0], inside[-1] + 1) if inside else ()
+    plain = describe(_without(page, SEMANTIC, attributes=""), [True] * len(labels))
+    for place, (token, _, _, features) in enumerate(describe(page, is_content)):
+        model = "tags" if token.tag else "words"
+        if features and is_content[token.element]:
+            yield model, features, place in article
+        # Without its markup, nothing could tell furniture inside the article from text.
+        if features and (is_content[token.element] or place not in article):
+            yield model, plain[place].features, place in article
+
+
+def _without(page: Page, names: Iterable[str], **changes: str) -> Page:
+    """The page as it would be with ``<div>`` for the named elements."""
+    plain = dict.fromkeys(names, "div")
+    elements = [
+        e._replace(name=plain.get(e.name, e.name), block=plain.get(e.block, e.block), **changes)
+        for e in page.elements
+    ]
+    return Page(page.tokens, elements)
+
+
+def _fit(examples: Mapping[Example, int]) -> TokenWeights:
+    by_model = defaultdict(list)
+    for (model, features, answer), count in examples.items():
+        by_model[model].append((sorted(features), answer, count))
+    weights = {model: _logistic_weights(sorted(rows)) for model, rows in by_model.items()}
+    return TokenWeights(**weights)
+
+
+def _logistic_weights(
+    examples: Sequence[tuple[list[str], bool, int]], steps: int = 400, ridge: float = 0.02
+) -> dict[str, float]:
+    """Logistic regression, by gradient steps with momentum that are scaled by the curvature."""
+    seen = Counter()
+    for names, _, count in examples:
+        seen.update(dict.fromkeys(names, count))
+    kept = [_ALWAYS, _RARE, *(name for name, times in seen.items() if times >= _MIN_EXAMPLES)]
+    numbers = {name: number for number, name in enumerate(kept)}
+    present = [sorted({0, *(numbers.get(name, 1) for name in names)}) for names, _, _ in examples]
+    widths = np.array([len(features) for features in present])
+    columns, starts = np.concatenate(present), widths.cumsum() - widths
+    labels = np.array([main for _, main, _ in examples])
+    importance = np.array([count for _, _, count in examples])
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, np.repeat(importance * values, widths), len(kept))
+
+    weights = earlier = np.zeros(len(kept))
+    for step in range(steps):
+        ahead = weights + step / (step + 3) * (weights - earlier)
+        chances = (1 + np.tanh(np.add.reduceat(ahead[columns], starts) / 2)) / 2
+        if step % 10 == 0:
+            curvature = per_feature(widths * (chances * (1 - chances) + 0.005)) + ridge
+        gradient = per_feature(chances - labels) + ridge * ahead
+        earlier, weights = weights, ahead - gradient / curvature
+    return dict(zip(kept, weights.tolist(), strict=True))

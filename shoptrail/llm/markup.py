@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -14,18 +14,7 @@ BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = "script|style|title|textarea|noscript|template|iframe|xmp"
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg video".split()
-)
 _ENDED_BY_SIBLING = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th"}
-# Words in a class, id or role by which sites mark what is not the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright disqus footer
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar social sponsor sponsored subscribe
-    toolbar""".split()
-)
 
 _TOKEN = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -38,84 +27,74 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 
 
 class Element(NamedTuple):
-    """An open element, with what it passes on to everything inside it.
-
-    ``marking`` is 2 inside an ``<article>``, else 1 inside the page's main part, else 0.
-    """
+    """An element, the number of its ``parent``, and the name of the ``block`` it is or lies in."""
 
     name: str = ""
+    attributes: str = ""
+    parent: int = 0
     block: str = "body"
-    marking: int = 0
-    in_furniture: bool = False
     in_link: bool = False
 
 
-def _marks(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, and ``hidden`` if it is not shown."""
-    marks = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            for label in value.strip("\"'").split():
-                words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
-                # As in ``has-sidebar``, these describe the layout around the article.
-                if {"has", "with", "no", "tag", "category"}.isdisjoint(words):
-                    marks.update(words)
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            marks.add("hidden")
-    return frozenset(marks)
-
-
-def _opened(parent: Element, name: str, attributes: str) -> Element:
-    marks = _marks(attributes) if attributes and name not in ("html", "body", "a") else frozenset()
-    is_main = name == "main" or "main" in marks and marks.isdisjoint(_FURNITURE_WORDS)
-    is_header = (name == "header" or "header" in marks) and not parent.marking
-    is_unwanted = "hidden" in marks or not marks.isdisjoint(_FURNITURE_WORDS)
-    is_furniture = is_header or is_unwanted or name in _FURNITURE
-    return Element(
-        name,
-        name if name in BLOCKS else parent.block,
-        max(parent.marking, 2 if name == "article" else int(is_main)),
-        name != "main" and (parent.in_furniture or is_furniture),
-        parent.in_link or name == "a",
-    )
-
-
-def tokens(html: str) -> Iterator[tuple[str, str, Element]]:
-    """The page in order as (tag name, text, element); one of name and text is empty.
-
-    The element is the one that a tag opens or closes, or that a text is in. Character references
-    are decoded. Comments, scripts, styles and the like yield nothing. An end tag closes whatever
-    was left open inside its element, and one that has no start tag closes nothing.
+class Token(NamedTuple):
+    """A tag, or else a run of text, with the number of the element that it belongs to."""
+
+    tag: str
+    text: str
+    element: int
+
+
+@dataclass(frozen=True)
+class Page:
+    """The tokens of a page, and its elements in the order in which they open, after a root."""
+
+    tokens: list[Token]
+    elements: list[Element]
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a tag by their names in lower case."""
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def parse(html: str) -> Page:
+    """Read a page as far as it goes.
+
+    Character references are decoded. Comments, scripts, styles and the like give no token. An end
+    tag closes whatever was left open inside its element; one without a start tag closes nothing.
     """
-    stack, open_names = [Element()], Counter()
+    tokens, elements, stack, open_names = [], [Element()], [0], Counter()
 
-    def close(name: str) -> Element:
+    def close(name: str) -> int:
         while True:
-            element = stack.pop()
-            open_names[element.name] -= 1
-            if element.name == name:
-                return element
+            number = stack.pop()
+            open_names[elements[number].name] -= 1
+            if elements[number].name == name:
+                return number
 
     position = 0
     for match in _TOKEN.finditer(html):
         if match.start() > position:
-            yield "", unescape(html[position : match.start()]), stack[-1]
+            tokens.append(Token("", unescape(html[position : match.start()]), stack[-1]))
         position = match.end()
         _, slash, name, attributes = match.groups()
         if not name:
             continue
         name = name.lower()
         if slash:
-            yield name, "", close(name) if open_names[name] else stack[-1]
-        elif name in _VOID or attributes.endswith("/") and name not in BLOCKS and name != "a":
-            yield name, "", stack[-1]
-        else:
-            block = stack[-1].block
+            tokens.append(Token(name, "", close(name) if open_names[name] else stack[-1]))
+            continue
+        if not (name in _VOID or attributes.endswith("/") and name not in BLOCKS and name != "a"):
+            block = elements[stack[-1]].block
             if name in BLOCKS and block in ("p", *_ENDED_BY_SIBLING.get(name, "").split()):
                 close(block)
-            stack.append(_opened(stack[-1], name, attributes))
+            parent = elements[stack[-1]]
+            block = name if name in BLOCKS else parent.block
+            in_link = parent.in_link or name == "a"
+            elements.append(Element(name, attributes, stack[-1], block, in_link))
+            stack.append(len(elements) - 1)
             open_names[name] += 1
-            yield name, "", stack[-1]
+        tokens.append(Token(name, "", stack[-1]))
     if position < len(html):
-        yield "", unescape(html[position:]), stack[-1]
+        tokens.append(Token("", unescape(html[position:]), stack[-1]))
+    return Page(tokens, elements)

@@ -8,11 +8,13 @@ from hypothesis import strategies as st
 
 from shoptrail.llm import corpus
 from shoptrail.llm.extraction import (
+    Scorer,
     TokenWeights,
     best_region,
     extract_text,
     learn_weights,
     main_text,
+    specimen_weights,
 )
 from shoptrail.sources.scratch import small_frame
 from tests.llm.support import by_id, prose
@@ -31,9 +33,9 @@ article does, on and on.</p></article></section></main><aside><p>Popular</p></as
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
 @settings(deadline=None, database=None)
-def test_the_scan_finds_the_best_region(scores):
-    sums = [sum(scores[i:j]) for j in range(len(scores) + 1) for i in range(j + 1)]
-    assert sum(scores[best_region(scores)]) == max(sums)
+def test_the_scan_finds_the_first_and_shortest_of_the_best_regions(scores):
+    regions = [slice(i, j) for j in range(len(scores) + 1) for i in range(j, -1, -1)]
+    assert best_region(scores) == max(regions, key=lambda region: sum(scores[region]))
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,50 @@ def test_the_scan_finds_the_best_region(scores):
     ids=["cluttered", "no markup", "unnamed comments", "no article", "broken", "deep"],
 )
 def test_main_text(html, text):
-    assert main_text(html, TokenWeights().score) == text
+    assert main_text(html, Scorer(specimen_weights())) == text
+
+
+LAYOUTS = [
+    '{top}<div class="content-sidebar-wrap"><{tag}>{title}{a}{b}{c}</{tag}>{side}</div>{foot}',
+    '<form id="aspnetForm" method="post">{top}<{tag}>{title}{a}{b}{c}</{tag}>{side}{foot}</form>',
+    '{top}<{tag} class="post comments-open">{title}{a}{b}{c}</{tag}>{comments}{foot}',
+    '{top}<{tag}>{title}{a}<section id="social-history">{b}</section>{c}</{tag}>{foot}',
+    "<main>{top}<{tag}>{title}{a}{b}{c}</{tag}></main>{foot}",
+    "{top}<{tag}>{title}{share}{a}{advert}{b}{side}{c}{comments}</{tag}>{foot}",
+]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_learned_weights_tell_furniture_from_what_is_only_named_like_it(layout, tag):
+    rng = random.Random(0)
+    blocks = [prose(rng, words) for words in (5, 60, 45, 30)]
+    links = "".join(f'<li><a href="/{n}">Link {n}</a></li>' for n in range(5))
+    parts = {name: f"<p>{block}</p>" for name, block in zip("abc", blocks[1:], strict=True)} | {
+        "title": f"<h1>{blocks[0]}</h1>",
+        "top": f"<header><h1>The site</h1><p>All the news</p><nav><ul>{links}</ul></nav></header>",
+        "side": f'<div class="sidebar"><h3>About</h3><p>{prose(rng, 25)}</p></div>',
+        "foot": f"<footer><p>{prose(rng, 12)}</p></footer>",
+        "comments": f'<div id="comments"><h2>Replies</h2><div><p>{prose(rng, 200)}</p></div></div>',
+        "share": f'<ul class="share-buttons">{links}</ul>',
+        "advert": f'<div class="advert"><p>{prose(rng, 20)}</p></div>',
+    }
+    html = layout.format(tag=tag, **parts)
+    assert main_text(html, Scorer(specimen_weights())) == "\n".join(blocks)
+    assert main_text(html, Scorer(TokenWeights())) != "\n".join(blocks)
+
+
+def test_the_scan_leaves_out_likely_words_that_lie_beyond_many_tags():
+    article = prose(random.Random(0), 80)
+    html = f"<div><h1>Title</h1><p>{article}</p></div>{'<div></div>' * 30}<p>A stray remark</p>"
+    likely_words = TokenWeights(specimen_weights().tags, {"(always)": 9.0}, {"(always)": 9.0})
+    assert main_text(html, Scorer(likely_words)) == f"Title\n{article}"
+
+
+def test_repeated_pages_count_once_towards_the_sample(spark):
+    htmls = [f"<article><p>{'word ' * n}</article><center>Other</center>" for n in (3, 30, 90)]
+    pages = small_frame(spark, [(1, html) for html in htmls], "page_id long, html string")
+    assert learn_weights(pages.union(pages), max_pages=2) == learn_weights(pages, max_pages=2)
 
 
 def test_weights_carry_over_to_pages_that_do_not_mark_their_article(spark):
@@ -67,11 +112,15 @@ def test_weights_carry_over_to_pages_that_do_not_mark_their_article(spark):
     assert by_id(extract_text(pages, learn_weights(pages)), "text", key="page_id") == expected
 
 
-def test_held_out_pages_give_their_article(spark, medium_snapshot):
+def test_held_out_pages_give_their_article_also_without_semantic_markup(spark, medium_snapshot):
     pages = corpus.pages(spark, medium_snapshot)
     weights = learn_weights(pages.where("page_id % 2 = 0"))
+    right_when_plain = []
     for page in extract_text(pages.where("page_id % 2 = 1"), weights).collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         assert page.text == "\n".join(filter(None, blocks))
         assert page.n_chars == len(page.text)
+        plain = re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page.html)
+        right_when_plain.append(main_text(plain, Scorer(weights)) == page.text)
+    assert sum(right_when_plain) >= 0.95 * len(right_when_plain)
