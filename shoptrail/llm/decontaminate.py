@@ -1,134 +1,95 @@
 """Finding and cutting out benchmark passages with a generalised suffix automaton.
 
-The automaton holds the test items and is broadcast; the corpus streams past it without a shuffle.
+Tasks build the automaton in parts, once, and it is broadcast. The corpus then streams past it
+without a shuffle.
 """
 
 import math
-from collections import defaultdict
+import pickle
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.automaton import SuffixAutomaton
 from shoptrail.llm.columns import packed, spare_names, with_computed
-from shoptrail.llm.words import ALPHANUMERIC_LOWER, SPANS, Words, covered_by, runs
-from shoptrail.sources.scratch import materialize, release
+from shoptrail.llm.words import ALPHANUMERIC_LOWER, SPANS, Words, covered_by, runs, window_hashes
+from shoptrail.sources.scratch import materialize
 
-_FINDINGS = f"""n_words long, n_hit long, longest_match long, item_ids array<string>,
-    spans {SPANS}, clean_text string"""
+_HITS = f"longest_match long, item_ids array<string>, spans {SPANS}"
+_FINDINGS = f"n_words long, n_hit long, {_HITS}, clean_text string"
+# Text is fed to the automaton only where each so many consecutive words may be in an item.
+_GRAM = 3
 
 
-class SuffixAutomaton:
-    """Recognises every stretch of some token sequences (Blumer et al., 1985).
+class _Matcher(NamedTuple):
+    """Test items, each with the number of consecutive words that gives it away: its window.
 
-    A state stands for the stretches that end at the same places. ``lengths`` has the longest of
-    them, and ``links`` the state of the longest suffix that ends at more places.
+    Attributes:
+        grams: A bitmap of the hashes of the items' word triples, or of less if a window is shorter.
+        states, windows, items: Sorted, the state in which a window of an item is complete.
+        reports: For each state, the nearest of those along its suffix links, or 0.
     """
 
-    def __init__(self, sequences: Sequence[Sequence[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.links = [-1]
-        self.lengths = [0]
-        for sequence in sequences:
+    automaton: SuffixAutomaton
+    shortest: int
+    grams: np.ndarray
+    states: array
+    windows: array
+    items: array
+    reports: array
+    item_ids: list[str | None]
+
+    @classmethod
+    def of(cls, items: Sequence[tuple[str | None, np.ndarray, int]]) -> "_Matcher":
+        """The matcher of items that are given as id, word hashes and window."""
+        item_ids, sequences, windows = zip(*items, strict=True)
+        automaton = SuffixAutomaton.of(sequence.tolist() for sequence in sequences)
+        ends = set()
+        for item, (_, sequence, window) in enumerate(items):
             state = 0
-            for token in sequence:
-                state = self._extend(state, token)
-
-    def scan(self, tokens: Sequence[int]) -> Iterator[tuple[int, int]]:
-        """After each token, the state and the length of the longest match that ends there."""
-        state = length = 0
-        for token in tokens:
-            while state and token not in self.moves[state]:
-                state = self.links[state]
-                length = self.lengths[state]
-            state = self.moves[state].get(token, 0)
-            length = length + 1 if state else 0
-            yield state, length
-
-    def suffix_state(self, state: int, length: int) -> int:
-        """The state of the last ``length`` tokens of a stretch in the given state."""
-        while self.lengths[self.links[state]] >= length:
-            state = self.links[state]
-        return state
-
-    def _extend(self, last: int, token: int) -> int:
-        if token in self.moves[last]:
-            return self._exact_target(last, token)
-        added = self._add_state(self.lengths[last] + 1, 0, {})
-        while last >= 0 and token not in self.moves[last]:
-            self.moves[last][token] = added
-            last = self.links[last]
-        if last >= 0:
-            self.links[added] = self._exact_target(last, token)
-        return added
-
-    def _exact_target(self, source: int, token: int) -> int:
-        """The target of a move, split first if it also stands for longer stretches."""
-        target = self.moves[source][token]
-        if self.lengths[target] == self.lengths[source] + 1:
-            return target
-        shorter = self._add_state(
-            self.lengths[source] + 1, self.links[target], dict(self.moves[target])
-        )
-        self.links[target] = shorter
-        while source >= 0 and self.moves[source].get(token) == target:
-            self.moves[source][token] = shorter
-            source = self.links[source]
-        return shorter
-
-    def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self.moves.append(moves)
-        self.links.append(link)
-        self.lengths.append(length)
-        return len(self.moves) - 1
-
-
-class _Matcher:
-    """Test items, each with the number of consecutive words that gives it away: its window."""
-
-    def __init__(self, items: pa.Table, min_words: int, min_coverage: float):
-        words = Words(items["text"].combine_chunks(), ALPHANUMERIC_LOWER)
-        tokens, vocabulary = pd.factorize(words.hashes())
-        sequences = [part.tolist() for part in np.split(tokens, words.bounds[1:-1])]
-        self._vocabulary = pd.Index(vocabulary)
-        self._automaton = automaton = SuffixAutomaton(sequences)
-        self._shortest = min_words
-
-        own = defaultdict(lambda: defaultdict(set))
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences, strict=False):
-            window = max(1, min(min_words, math.ceil(min_coverage * len(sequence))))
-            self._shortest = min(self._shortest, window if sequence else min_words)
-            state = 0
-            for length, token in enumerate(sequence, 1):
-                state = automaton.suffix_state(automaton.moves[state][token], min(length, window))
+            for length, token in enumerate(sequence.tolist(), 1):
+                state = automaton.suffix_state(automaton.move(state, token), min(length, window))
                 if length >= window:
-                    own[state][window].add(item_id)
+                    ends.add((state, window, item))
+        columns = [array("i", column) for column in zip(*sorted(ends), strict=True)]
 
-        # A match also contains the windows that are its suffixes.
-        self._windows = [()] * len(automaton.links)
+        reports, reporting = array("i", [0]) * len(automaton.links), set(columns[0])
         for state in np.argsort(automaton.lengths)[1:].tolist():
-            inherited = self._windows[automaton.links[state]]
-            self._windows[state] = (*own[state].items(), *inherited) if state in own else inherited
-
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, set]]:
-        """For each window that occurs: text, start, end, length of the whole match, items."""
-        # A gap after each text, like a word that no item has, resets the automaton. Stretches
-        # between such resets that are shorter than any window need not be fed to it.
-        tokens = np.insert(self._vocabulary.get_indexer(words.hashes()), words.bounds[1:], -1)
-        gaps = words.bounds[1:] + np.arange(len(words.counts))
-        starts, ends = runs(tokens >= 0)
-        long = ends - starts >= self._shortest
-        starts, ends = starts[long], ends[long]
-        texts = np.searchsorted(gaps, starts)
-        for text, start, end in zip(texts.tolist(), starts.tolist(), ends.tolist(), strict=True):
-            steps = self._automaton.scan(tokens[start:end].tolist())
-            for after, (state, length) in enumerate(steps, start - text + 1):
-                for window, item_ids in self._windows[state]:
-                    if window <= length:
-                        yield text, after - window, after, length, item_ids
+            reports[state] = state if state in reporting else reports[automaton.links[state]]
+        hashes = window_hashes(np.concatenate(sequences), min(_GRAM, *windows))
+        flags = np.zeros(16 << len(hashes).bit_length(), bool)
+        flags[hashes.view(np.int64) & (len(flags) - 1)] = True
+        grams = np.packbits(flags, bitorder="little")
+        return cls(automaton, min(windows), grams, *columns, reports, list(item_ids))
+
+    def matches(self, hashes_of: Callable[[int], np.ndarray]) -> Iterator[tuple]:
+        """For each window in a stream of words: start, end, length of the whole match, item ids.
+
+        ``hashes_of`` gives the hashes of each so many consecutive words.
+        """
+        gram = min(_GRAM, self.shortest)
+        bits = hashes_of(gram).view(np.int64) & (8 * len(self.grams) - 1)
+        starts, ends = runs((self.grams[bits >> 3] >> (bits & 7) & 1).astype(bool))
+        ends = ends + gram - 1
+        long = ends - starts >= self.shortest
+        for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
+            steps = self.automaton.scan(hashes_of(1)[start:end].tolist())
+            for after, (state, length) in enumerate(steps, start + 1):
+                # A match also contains the windows that are its suffixes.
+                while state := self.reports[state]:
+                    first, last = bisect_left(self.states, state), bisect_right(self.states, state)
+                    last = bisect_right(self.windows, length, first, last)
+                    if first < last:
+                        item_ids = [self.item_ids[item] for item in self.items[first:last]]
+                        yield after - self.windows[last - 1], after, length, item_ids
+                    state = self.automaton.links[state]
 
 
 def find_contamination(
@@ -136,7 +97,8 @@ def find_contamination(
     benchmark: DataFrame,
     min_words: int = 10,
     min_coverage: float = 1.0,
-    chars_per_pass: int = 1_000_000,
+    chars_per_pass: int = 24_000_000,
+    chars_per_part: int = 1_000_000,
 ) -> DataFrame:
     """Each document with the passages that it shares with ``benchmark`` (``item_id``, ``text``).
 
@@ -151,53 +113,84 @@ def find_contamination(
     input row gives one output row, whatever its id.
 
     Args:
-        chars_per_pass: Bounds the automaton, which a task holds in memory, to about this much
-            item text, or to one longer item. A larger benchmark takes several passes.
+        chars_per_pass: Bounds the broadcast, at about ten bytes for each character of item text. A
+            larger benchmark takes several scans, between which only the hits are stored.
+        chars_per_part: One task builds the automaton of about this much, or of one longer item.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
     items = benchmark.selectExpr("cast(item_id AS string) AS item_id", "text").distinct()
     size = items.select(F.sum(F.length("text"))).first()[0] or 1
     passes = -(-size // chars_per_pass)
+    parts = passes * -(-size // (passes * chars_per_part))
+    items = items.withColumn("part", F.expr(f"pmod(xxhash64(item_id, text), {parts})"))
+    key, earlier = spare_names(documents, "key", "earlier")
+
+    def scanned(rows: DataFrame, number: int) -> DataFrame:
+        prepare = _scanner(items.where(f"part % {passes} = {number}"), min_words, min_coverage)
+        return with_computed(rows, ["text", earlier], _FINDINGS, prepare)
+
+    rows = documents.withColumn(earlier, F.lit(None).cast(f"array<struct<{_HITS}>>"))
+    if passes > 1:
+        digest, hits = F.sha2("text", 256), F.struct("longest_match", "item_ids", "spans")
+        found = (
+            materialize(scanned(rows, number).where("n_hit > 0").select(digest, hits).distinct())
+            for number in range(1, passes)
+        )
+        per_text = reduce(DataFrame.union, found).toDF(key, "hits").groupBy(key)
+        so_far = per_text.agg(F.collect_list("hits").alias(earlier))
+        rows = documents.withColumn(key, digest).join(so_far, key, "left")
+    found = scanned(rows, 0).drop(key, earlier)
+    return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
 
-    (earlier,) = spare_names(documents, "earlier")
-    so_far = F.struct("longest_match", "item_ids", "spans")
-    nothing = f"struct<longest_match: long, item_ids: array<string>, spans: {SPANS}>"
-    found = documents.withColumn(earlier, F.lit(None).cast(nothing))
-    stored = found
-    for number in range(passes):
-        if number:
-            found = materialize(found.withColumn(earlier, so_far).drop("clean_text"))
-            release(stored)
-            stored = found
-        share = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
-        prepare = _scanner(documents, share, min_words, min_coverage)
-        found = with_computed(found, ["text", earlier], _FINDINGS, prepare)
-    return found.drop(earlier).withColumn("clean_text", F.coalesce("clean_text", "text"))
-
-
-def _scanner(documents: DataFrame, items: pa.Table, min_words: int, coverage: float) -> Callable:
-    shared = documents.sparkSession.sparkContext.broadcast(items)
+def _scanner(items: DataFrame, min_words: int, coverage: float) -> Callable:
+    """Build the matchers of each ``part`` of the items, and prepare tasks to scan with them all."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch[0]):
+            for automaton, *rest in _matchers(*part.values.flatten(), min_words, coverage):
+                yield pa.record_batch([[pickle.dumps((tuple(automaton), *rest))]], ["arrays"])
+
+    parts = items.groupBy("part").agg(F.expr("collect_list(struct(item_id, text))")).drop("part")
+    built = [pickle.loads(row.arrays) for row in parts.mapInArrow(build, "arrays binary").collect()]
+    shared = items.sparkSession.sparkContext.broadcast(built)
 
     def prepare() -> Callable:
-        matcher = _Matcher(shared.value, min_words, coverage)
-        return lambda texts, earlier: _scan(matcher, texts, earlier)
+        matchers = [_Matcher(SuffixAutomaton(*arrays), *rest) for arrays, *rest in shared.value]
+        return partial(_scan, matchers)
 
     return prepare
 
 
-def _scan(matcher: _Matcher, texts: pa.Array, earlier: pa.Array) -> tuple:
+def _matchers(ids: pa.Array, texts: pa.Array, min_words: int, coverage: float) -> list[_Matcher]:
+    """Items with the shortest windows get a matcher of their own, since little rules them out."""
+    words, short, long = Words(texts, ALPHANUMERIC_LOWER), [], []
+    sequences = np.split(words.hashes(), words.bounds[1:-1])
+    for item_id, sequence in zip(ids.to_pylist(), sequences, strict=True):
+        if window := min(min_words, math.ceil(coverage * len(sequence))):
+            (short if window < _GRAM else long).append((item_id, sequence, window))
+    return [_Matcher.of(items) for items in (short, long) if items]
+
+
+def _scan(matchers: Sequence[_Matcher], texts: pa.Array, earlier: pa.Array) -> tuple:
     words = Words(texts, ALPHANUMERIC_LOWER)
     longest, found, hits = [0] * len(texts), [set() for _ in range(len(texts))], []
-    for text, findings in enumerate(earlier.to_pylist()):
-        if findings:
+    for text, passes in enumerate(earlier.to_pylist()):
+        for findings in passes or ():
             first = words.bounds[text]
-            longest[text], found[text] = findings["longest_match"], set(findings["item_ids"])
+            longest[text] = max(longest[text], findings["longest_match"])
+            found[text].update(findings["item_ids"])
             hits += [(first + span["start"], first + span["end"]) for span in findings["spans"]]
-    for text, start, end, length, item_ids in matcher.matches(words):
-        longest[text] = max(longest[text], length)
-        found[text] |= item_ids
-        hits.append((start, end))
+    # A gap after each text, like a word that no item has, resets the automaton.
+    hashes_of = cache(partial(window_hashes, np.insert(words.hashes(), words.bounds[1:], 0)))
+    gaps = (words.bounds[1:] + np.arange(len(texts))).tolist()
+    for matcher in matchers:
+        for start, end, length, item_ids in matcher.matches(hashes_of):
+            text = bisect_left(gaps, start)
+            longest[text] = max(longest[text], length)
+            found[text].update(item_ids)
+            hits.append((start - text, end - text))
     hit = covered_by(*np.array(hits, np.int64).reshape(-1, 2).T, len(words))
     item_ids = [sorted(ids - {None}) for ids in found]
     return words.counts, words.per_text(hit), longest, item_ids, *words.cut(hit)

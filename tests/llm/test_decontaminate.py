@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.llm.decontaminate import SuffixAutomaton, decontaminate, find_contamination
+from shoptrail.llm.automaton import SuffixAutomaton
+from shoptrail.llm.decontaminate import decontaminate, find_contamination
 from shoptrail.sources.scratch import small_frame
 from tests.llm.support import by_id, documents_of, prose
 
@@ -24,11 +25,13 @@ def test_the_automaton_tracks_the_longest_match(sequences, stream):
         max((end - i for i in range(end) if tuple(stream[i:end]) in stretches), default=0)
         for end in range(1, len(stream) + 1)
     ]
-    assert [length for _, length in SuffixAutomaton(sequences).scan(stream)] == longest
+    assert [length for _, length in SuffixAutomaton.of(sequences).scan(stream)] == longest
 
 
-@pytest.mark.parametrize(("coverage", "chars_per_pass"), [(1.0, 10**6), (0.7, 10**6), (1.0, 200)])
-def test_hits_equal_a_search_for_every_window(spark, coverage, chars_per_pass):
+@pytest.mark.parametrize(
+    ("coverage", "sizes"), [(1.0, ()), (0.7, ()), (0.3, (10**6, 100)), (1.0, (200,))]
+)
+def test_hits_equal_a_search_for_every_window(spark, coverage, sizes):
     rng = random.Random(1)
     items = [(n, prose(rng, rng.choice([4, 5, 6, 9, 15]), 3)) for n in range(12)]
     texts = [prose(rng, rng.randrange(40), 4) for _ in range(80)]
@@ -45,13 +48,25 @@ def test_hits_equal_a_search_for_every_window(spark, coverage, chars_per_pass):
         expected[doc_id] = (len(words), len(hit), sorted(found), rest)
 
     result = find_contamination(
-        documents_of(spark, texts), benchmark_of(spark, items), 6, coverage, chars_per_pass
+        documents_of(spark, texts), benchmark_of(spark, items), 6, coverage, *sizes
     )
     found = by_id(result, "n_words", "n_hit", "item_ids", "clean_text")
     assert {key: (*row[:3], row[3].split()) for key, row in found.items()} == expected
     assert any(row[1] for row in expected.values())
 
 
+@pytest.mark.parametrize(("chars_per_pass", "tables"), [(10**6, 0), (3000, 1)])
+def test_a_large_benchmark_stores_no_text(spark, monkeypatch, tmp_path, chars_per_pass, tables):
+    monkeypatch.setattr("shoptrail.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    items = [(n, f"item {n:03d} " * 10) for n in range(50)]
+    documents = documents_of(spark, ["clean", items[7][1] + items[8][1] + "rest"])
+    found = find_contamination(documents, benchmark_of(spark, items), 10, 1.0, chars_per_pass, 500)
+    assert by_id(found, "n_hit", "item_ids") == {0: (0, []), 1: (40, ["7", "8"])}
+    stored = [spark.read.parquet(str(table)) for table in tmp_path.glob("*/*")]
+    assert [len(table.columns) for table in stored] == [2] * tables
+    assert not any("rest" in str(table.collect()) for table in stored)
+
+
 def test_case_and_punctuation_do_not_hide_a_passage(spark):
     items = [(7, "Who wrote it?"), (7, "who wrote it"), (None, "no id"), (8, None), (9, "?!")]
     texts = ["So: WHO... wrote-it! Me.", "who wrote", "it", "has no ID", None]
