@@ -33,13 +33,18 @@ from shoptrail.llm.shingles import (
 )
 from shoptrail.llm.words import chain, expand, mix
 from shoptrail.operators.columns import quoted
-from shoptrail.sources.scratch import materialize, release
+from shoptrail.operators.skew import join_per_key
+from shoptrail.sources.scratch import materialize, materialize_result, release
 
 # Each further pass shuffles the texts, and few documents are left for it, so it takes many more.
 _MORE_PARTNERS = 128
 _DOCUMENTS_AT_ONCE = 1000
 # Bounds the bitmap bytes that one vectorised comparison touches.
 _SHINGLES_AT_ONCE = 1 << 23
+# A document in more pairs than this has them spread over tasks, each with a copy of its text.
+_PAIRS_PER_COPY = 256
+# Bounds the broadcast of such documents. Any other has a tiny share of all pairs.
+_BUSY_DOCUMENTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -116,7 +121,8 @@ def near_duplicate_groups(documents: DataFrame, join: ChosenPaths = ChosenPaths(
 
     A null or empty text, and a row without an id, is linked with nothing and kept. Repeated rows
     get the same result. Where different texts share an id, the groups that it names are one.
-    Other columns are ignored. The result is the same for any order or partitioning of the rows.
+    Ids must be integers, and other columns are ignored. The result is the same for any order or
+    partitioning of the rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
@@ -125,23 +131,21 @@ def near_duplicate_groups(documents: DataFrame, join: ChosenPaths = ChosenPaths(
 
     sketched = with_computed(texts, ["text"], SKETCH, lambda: sketch_all)
     sketches = materialize(sketched.withColumn("text_hash", F.xxhash64("text")).drop("text"))
+    has_set = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
     sets = materialize(
-        sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        sketches.where(has_set)
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("id"),
+            F.count("*").alias("copies"),
             *(F.first(c).alias(c) for c in ("n_shingles", "minhashes", "parity")),
         )
     )
     groups = _link(sets, texts.toDF("id", "text"), join)
-    named = _with_component(sets.select("digest", "id"), groups).select("digest", "component")
-    # A row without a set is given a key of its own, so that such rows do not pile up in one task.
-    own_key = "cast(concat_ws(' ', doc_id, text_hash) AS binary)"
+    named = _with_component(sets.select("digest", "id", "copies"), groups)
     return (
-        sketches.withColumn(
-            "digest", F.expr(f"if(doc_id IS NULL OR digest IS NULL, {own_key}, digest)")
-        )
-        .join(named, "digest", "left")
+        join_per_key(sketches.where(has_set), materialize(named), ["digest"], "copies")
+        .unionByName(sketches.where(~has_set), allowMissingColumns=True)
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .selectExpr(
             "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "text_hash"
@@ -169,19 +173,22 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
     """``id`` and ``component`` for the distinct sets that are linked with another."""
     roots = F.sequence(F.lit(1).cast("long"), F.lit(join.trees))
     members = _shared_nodes(sets.select("id", "minhashes", roots), join, join.levels[0])
-    links = _confirmed(_favourite_leaders(members), texts, join)
+    favourites = materialize(_favourite_leaders(members))
+    links = materialize_result(_confirmed, favourites, texts, join)
     groups = smallest_reachable(links, join.links_per_task)
 
-    tiles = _tiles(members, sets, groups, join)
+    tiles = materialize_result(_tiles, members, sets, groups, join)
+    release(members, favourites)
     partners = join.partners
     while True:
         candidates = materialize(_candidates(tiles, sets, groups, join.percent, partners))
         found, most = candidates.selectExpr("count(*)", "max(place)").first()
         if not found:
             return groups
-        confirmed = _confirmed(candidates.select("a", "b"), texts, join)
+        confirmed = materialize_result(_confirmed, candidates.select("a", "b"), texts, join)
         if not confirmed.isEmpty():
             links = links.union(confirmed)
+            release(groups)
             groups = smallest_reachable(links, join.links_per_task)
         if most <= partners:
             return groups
@@ -242,17 +249,28 @@ def _favourite_leaders(members: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough, stored."""
+    """Those of the stored pairs ``a``, ``b`` whose full shingle sets are similar enough."""
 
     def compare(firsts: pa.Array, seconds: pa.Array) -> list[list[bool]]:
         sets = (shingle_sets(side, join.shingle_words) for side in (firsts, seconds))
         return [[are_similar(*pair, join.percent) for pair in zip(*sets, strict=True)]]
 
-    # ``b`` goes first: a leader is in many pairs, which are still small when they meet its text.
-    both = pairs.hint("shuffle_hash").join(texts.toDF("b", "b_text"), "b")
-    both = both.join(texts.toDF("a", "a_text"), "a")
+    ends = pairs.selectExpr("explode(array(a, b)) AS id").groupBy("id").count()
+    busiest = ends.where(F.col("count") > _PAIRS_PER_COPY).orderBy(F.desc("count"), "id")
+    busy = materialize(busiest.limit(_BUSY_DOCUMENTS))
+    salts = f"(nvl(count, 0) div {_PAIRS_PER_COPY} + 1)"
+    copies = texts.join(F.broadcast(busy), "id", "left").selectExpr(
+        "id", f"explode(sequence(0, {salts} - 1))", "text"
+    )
+    for end, other in ("ab", "ba"):
+        counted = pairs.join(F.broadcast(busy.toDF(end, "count")), end, "left")
+        salt = f"nvl(pmod(xxhash64({other}), {salts}), 0) AS {end}_salt"
+        pairs = counted.selectExpr(*pairs.columns, salt)
+    both = pairs.hint("shuffle_hash")
+    for end in "ba":
+        both = both.join(copies.toDF(end, f"{end}_salt", f"{end}_text"), [end, f"{end}_salt"])
     compared = with_computed(both, ["a_text", "b_text"], "similar boolean", lambda: compare)
-    return materialize(compared.where("similar").select("a", "b"))
+    return compared.where("similar").select("a", "b")
 
 
 def _tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, join: ChosenPaths) -> DataFrame:
@@ -276,7 +294,7 @@ def _tiles(members: DataFrame, sets: DataFrame, groups: DataFrame, join: ChosenP
     # which at least one holds outsiders.
     outer, inner = (f"ceil({n} / {join.block_size})" for n in ("outsiders", "insiders"))
     draw = "xxhash64(node, id)"
-    return materialize(
+    return (
         _pooled(reduce(DataFrame.union, leaves))
         .selectExpr(
             "node",

@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.llm import near_duplicates
 from shoptrail.llm.components import smallest_reachable
 from shoptrail.llm.near_duplicates import ChosenPaths, drop_near_duplicates, near_duplicate_groups
 from shoptrail.llm.shingles import MINHASHES, ParityBitmaps, shingle_sets, sketch
@@ -58,6 +60,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, join):
     assert by_id(groups, "n_shingles", "component_id") == brute_force(texts, join.shingle_words)
 
 
+def test_the_pairs_of_a_busy_leader_and_many_exact_copies_are_spread(spark, conf, monkeypatch):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(near_duplicates, "_PAIRS_PER_COPY", 20)
+    monkeypatch.setattr("shoptrail.operators.skew.HOT_ROWS", 20)
+    compute, largest = near_duplicates.with_computed, []
+
+    def watched(rows, *arguments):
+        if "b_salt" in rows.columns:
+            largest.append(rows.groupBy("b", "b_salt").count().agg(F.max("count")).first()[0])
+        return compute(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "with_computed", watched)
+    rng = random.Random(0)
+    original = prose(rng, 100)
+    texts = [edited(rng, original, 1) for _ in range(400)] + ["a copy"] * 50 + [prose(rng, 100)]
+    groups = near_duplicate_groups(documents_of(spark, texts), ChosenPaths(shingle_words=2))
+    assert by_id(groups, "n_shingles", "component_id") == brute_force(texts, 2)
+    assert 0 < max(largest) <= 40
+
+
 def test_exactly_the_limit_links_and_one_row_of_a_group_stays(spark):
     texts = ["a b c d", "a b c d e", "p q r", "p q r s", "a b c d", "x", "x", "x", None, None]
     ids = [1, 2, 3, 4, 1, None, 6, 7, 8, 9]
