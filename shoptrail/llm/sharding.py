@@ -1,10 +1,13 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013), in Spark's own functions.
 
-Documents that share a link key are neighbours. Each pass lets them move to the shard with most of
-their neighbours, as far as it has room or others leave it in exchange. Neighbours are counted per
-key and shard, never listed in pairs. Documents without neighbours fill up what room is left.
+Documents that share a link key are neighbours. They start out dealt into the shards in the order of
+their largest key. Each pass then lets them move to the shard with most of their neighbours, as far
+as it has room or others leave it in exchange. Neighbours are counted per key and shard, never
+listed in pairs. Documents without neighbours fill up what room is left.
 """
 
+import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -12,14 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import spare_names
-from shoptrail.sources.scratch import materialize, release, small_frame
+from shoptrail.llm.numbering import ROWS_PER_BUCKET, numbered
+from shoptrail.sources.scratch import materialize, materialize_result, release, small_frame
+
+log = logging.getLogger(__name__)
 
 # Bounds the quotas that are collected and broadcast: one for each pair of shards.
 MAX_SHARDS = 1024
 
-_ROWS_PER_BUCKET = 100_000
 _MIN_BUCKETS = 1024
-_MAX_HALVINGS = 2
 
 
 def equal_text_keys() -> Column:
@@ -33,7 +37,8 @@ def assign_shards(
     """Each document with a ``shard`` from 0, and a ``slot`` in it that runs gapless from 0.
 
     The shards' row counts are at most one apart, and few neighbours are in different shards.
-    Slots are in random order. A set of neighbours that is larger than a shard is split.
+    Slots are in random order, also those of copies. A set of neighbours that is larger than a
+    shard is split, and so are a few that the room left in any shard cannot take.
 
     Every input row gets a place of its own, also repeated rows and those with a null id. A null
     or empty list of keys means no neighbours. The result depends only on ids and keys, except
@@ -41,7 +46,8 @@ def assign_shards(
 
     Args:
         link_keys: An array for each row. A link between two documents is a key that both have.
-        tolerance: Passes end when one no longer spares more than this share of the cut edges.
+        tolerance: After a pass that spares no more than this share of the cut edges, fewer rows
+            try to move. Passes end when none of those who try can.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")
@@ -54,18 +60,18 @@ def assign_shards(
     )
     nodes = stored.select(row, draw, keys).toDF("row", "draw", "keys")
     total = nodes.count()
-    capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
-    buckets = max(_MIN_BUCKETS, total // _ROWS_PER_BUCKET)
+    buckets = max(_MIN_BUCKETS, total // ROWS_PER_BUCKET)
 
-    linked = _numbered(_linked(nodes), [], buckets)
-    linked = linked.selectExpr("row", "draw", "keys", f"int(number % {shards}) AS shard")
-    linked, room = _propagate(materialize(linked), capacities, tolerance)
+    unplaced = materialize_result(_linked, nodes)
+    loads = _even_shares(unplaced.count(), shards)
+    room = [size - load for size, load in zip(_even_shares(total, shards), loads, strict=True)]
+    linked, room = _propagate(materialize(_in_key_order(unplaced, loads, buckets)), room, tolerance)
     free = _numbered(nodes.select("row", "draw").join(linked, "row", "left_anti"), [], buckets)
     placed = materialize(_fill(free, room).union(linked.select("row", "draw", "shard")))
     # A new draw, or the order would tell which rows were placed first.
     slots = _numbered(placed.withColumn("draw", F.xxhash64("draw")), ["shard"], buckets)
     places = slots.select("row", "shard", "number").toDF(row, "shard", "slot")
-    release(linked)
+    release(unplaced, linked)
     rest = stored.drop("shard", "slot", keys, draw)
     return rest.join(places.hint("shuffle_hash"), row).drop(row)
 
@@ -76,62 +82,61 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _even_shares(rows: int, shards: int) -> list[int]:
+    return [rows // shards + (shard < rows % shards) for shard in range(shards)]
+
+
 def _linked(nodes: DataFrame) -> DataFrame:
-    """The rows that have a neighbour, with just the keys that they share, stored."""
+    """The rows that have a neighbour, with just the keys that they share, and the ``largest``."""
     memberships = nodes.selectExpr("row", "draw", "explode(keys) AS key")
-    shared = materialize(memberships.groupBy("key").count().where("count > 1").select("key"))
-    return materialize(
-        memberships.join(shared, "key").groupBy("row", "draw").agg(
-            F.expr("collect_list(key) AS keys")
-        )
+    shared = materialize(memberships.groupBy("key").count().where("count > 1"))
+    return (
+        memberships.join(shared, "key")
+        .groupBy("row", "draw")
+        .agg(F.expr("collect_list(key) AS keys"), F.expr("max(struct(count, key)) AS largest"))
     )
 
 
-def _numbered(rows: DataFrame, groups: Sequence[str], buckets: int, tier: str = "0") -> DataFrame:
-    """The rows with a ``number`` from 0 in each group: by ``tier``, then in the order of a draw.
+def _in_key_order(linked: DataFrame, loads: Sequence[int], buckets: int) -> DataFrame:
+    """A first placement, in which the rows of a largest key are apart only where a shard ends."""
+    # Small keys share buckets, and a large one has consecutive buckets of its own.
+    own_buckets = f"largest.count div {ROWS_PER_BUCKET}"
+    bucket = F.expr(
+        f"if({own_buckets} = 0, array(0, pmod(largest.key, {buckets})),"
+        f" array(1, largest.key, pmod(draw, {own_buckets})))"
+    )
+    in_order = numbered(linked, [], bucket, ["largest.key", "draw", "row"])
+    # Copies agree in id and keys. Their numbers tell them apart, so each now gets its own draw.
+    return _fill(in_order.withColumn("draw", F.xxhash64("draw", "number")), loads, "keys")
 
-    Rows are numbered inside small buckets, and only the buckets' sizes are summed up per group.
-    """
+
+def _numbered(rows: DataFrame, groups: Sequence[str], buckets: int, tier: str = "0") -> DataFrame:
+    """The rows with a ``number`` from 0 in each group: by ``tier``, then in the order of a draw."""
     if buckets == 1:
         in_order = Window.partitionBy(*groups).orderBy(F.expr(tier), "draw", "row")
         return rows.withColumn("number", F.row_number().over(in_order) - 1)
-    keys = [*groups, "tier", "bucket"]
-    bucketed = rows.withColumns({"tier": F.expr(tier), "bucket": F.pmod("draw", F.lit(buckets))})
-    earlier = Window.partitionBy(*groups).orderBy("tier", "bucket")
-    offsets = (
-        bucketed.groupBy(*keys)
-        .count()
-        .select(*keys, (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-    )
-    inside = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "row"))
-    return (
-        bucketed.withColumn("inside", inside)
-        .join(offsets, keys)
-        .withColumn("number", F.expr("offset + inside - 1"))
-        .drop("tier", "bucket", "offset", "inside")
-    )
+    bucket = F.expr(f"struct({tier} AS tier, pmod(draw, {buckets}) AS part)")
+    return numbered(rows, groups, bucket, ["draw", "row"])
 
 
-def _propagate(
-    linked: DataFrame, capacities: Sequence[int], tolerance: float
-) -> tuple[DataFrame, list[int]]:
+def _propagate(linked: DataFrame, room: list[int], tolerance: float) -> tuple[DataFrame, list[int]]:
     """The linked rows after the last pass that helped, and the room left in each shard."""
-    loads = dict(linked.groupBy("shard").count().collect())
-    room = [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
     spread, cut = _spread(linked)
-    # Rows that move at the same time can miss each other. Then fewer of them try at once.
-    sitting_out = attempt = 0
-    while cut and sitting_out <= _MAX_HALVINGS:
+    # Rows that move at the same time can miss each other. Then ever fewer of them try at once.
+    one_in, attempt = 1, 0
+    while cut:
         attempt += 1
-        wishes = materialize(_wishes(linked, spread, room, sitting_out, attempt))
+        wishes = materialize(_wishes(linked, spread, room, one_in, attempt))
         asked = {(s, t): n for s, t, n in wishes.groupBy("shard", "target").count().collect()}
         quotas, new_room = _quotas(asked, room)
-        if not quotas and not sitting_out:
+        if not quotas:
+            log.info("%d edges stay cut, since no row that tries to move finds room", cut)
             break
         moved = materialize(_moved(linked, wishes, quotas, asked))
         new_spread, new_cut = _spread(moved)
+        log.debug("%d moves took the cut from %d to %d edges", sum(quotas.values()), cut, new_cut)
         if new_cut >= (1 - tolerance) * cut:
-            sitting_out += 1
+            one_in = max(2, one_in**2)
         if new_cut < cut:
             linked, moved, spread, new_spread = moved, linked, new_spread, spread
             cut, room = new_cut, new_room
@@ -155,11 +160,11 @@ def _spread(linked: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _wishes(
-    linked: DataFrame, spread: DataFrame, room: Sequence[int], sitting_out: int, seed: int
+    linked: DataFrame, spread: DataFrame, room: Sequence[int], one_in: int, seed: int
 ) -> DataFrame:
     """``row``, ``draw``, ``shard``, ``target`` and ``gain`` of each row that wants to move."""
     pulls = (
-        linked.where(f"pmod(xxhash64(draw, {seed}), {2**sitting_out}) = 0")
+        linked.where(f"pmod(xxhash64(draw, {seed}), {one_in}) = 0")
         .selectExpr("row", "draw", "shard", "array_min(keys) AS lot", "explode(keys) AS key")
         .join(spread.select("key", "homes"), "key")
         # One shuffle serves both sums, and comes before the shards are written out.
@@ -204,15 +209,45 @@ def _quotas(
         quotas[source, target] += admitted
         room[target] -= admitted
         room[source] += admitted
+    _grant_circles(asked, quotas)
     return {pair: quota for pair, quota in quotas.items() if quota}, room
 
 
+def _grant_circles(
+    asked: Mapping[tuple[int, int], int], quotas: dict[tuple[int, int], int]
+) -> None:
+    """Raise the quotas along circles of unmet wishes, since such moves need no room."""
+    unmet = defaultdict(list)
+    for source, target in sorted(asked):
+        if quotas[source, target] < asked[source, target]:
+            unmet[source].append(target)
+    for start in list(unmet):
+        path = [start]
+        while path:
+            targets = unmet[path[-1]]
+            if not targets:
+                path.pop()
+            elif not unmet[targets[-1]]:
+                targets.pop()
+            elif targets[-1] not in path:
+                path.append(targets[-1])
+            else:
+                first = path.index(targets[-1])
+                circle = [(shard, unmet[shard][-1]) for shard in path[first:]]
+                granted = min(asked[pair] - quotas[pair] for pair in circle)
+                for pair in circle:
+                    quotas[pair] += granted
+                    if quotas[pair] == asked[pair]:
+                        unmet[pair[0]].pop()
+                del path[first + 1 :]
+
+
 def _moved(linked: DataFrame, wishes: DataFrame, quotas: Mapping, asked: Mapping) -> DataFrame:
     """The linked rows after those who gain most have used the quotas."""
     if quotas != asked:
         limits = [(*pair, quota) for pair, quota in quotas.items()]
         limits = small_frame(linked.sparkSession, limits, "shard int, target int, quota long")
-        buckets = max(asked.values()) // _ROWS_PER_BUCKET + 1
+        buckets = max(asked.values()) // ROWS_PER_BUCKET + 1
         wishes = wishes.join(F.broadcast(limits), ["shard", "target"])
         queue = _numbered(wishes, ["shard", "target"], buckets, "-floor(log2(gain))")
         wishes = queue.where("number < quota")
@@ -221,8 +256,8 @@ def _moved(linked: DataFrame, wishes: DataFrame, quotas: Mapping, asked: Mapping
     )
 
 
-def _fill(numbered: DataFrame, room: Sequence[int]) -> DataFrame:
-    """``row``, ``draw`` and ``shard``: each shard takes the next rows until it is full."""
+def _fill(rows: DataFrame, room: Sequence[int], *kept: str) -> DataFrame:
+    """``row``, ``draw`` and ``shard``: each shard takes the next ``number`` until it is full."""
     ends = list(accumulate(room))
     block = max(1, -(-ends[-1] // len(room)))
     ranges = [
@@ -230,8 +265,6 @@ def _fill(numbered: DataFrame, room: Sequence[int]) -> DataFrame:
         for shard, (left, end) in enumerate(zip(room, ends, strict=True))
         for index in range((end - left) // block, -(-end // block))
     ]
-    ranges = small_frame(
-        numbered.sparkSession, ranges, "block long, shard int, start long, end long"
-    )
+    ranges = small_frame(rows.sparkSession, ranges, "block long, shard int, start long, end long")
     within = F.expr(f"number div {block} = block AND number >= start AND number < end")
-    return numbered.join(F.broadcast(ranges), within).select("row", "draw", "shard")
+    return rows.join(F.broadcast(ranges), within).select("row", "draw", *kept, "shard")

@@ -19,7 +19,7 @@ def snapshot(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("pipeline")
     texts = [prose(rng, 200, 500) + " grobnik" * 5 * (n < 100) for n in range(500)]
     texts += [texts[100], edited(rng, texts[101], 1), f"{prose(rng, 50)} {QUESTION}", *ODD_TEXTS]
-    documents = documents_of(spark, texts)
+    documents = documents_of(spark, [*texts, f"{prose(rng, 60_000, 500)} {QUESTION}"])
     odd = [
         (None,) * 5, (None, "no id", None, None, None), *documents.where("doc_id = 102").collect()
     ]
@@ -50,6 +50,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, snapshot):
     assert clean == distinct and sharded == mixed
     leak = stored[3].where("doc_id = 502").first()
     assert len(leak.text.split()) == 50 and leak.n_chars == len(leak.text)
+    very_long = stored[3].orderBy(F.desc("n_chars")).first()
+    assert len(very_long.text.split()) == 60_000
     assert set(mixed) < set(clean) and max(mixed.values()) > 1
     assert stored[-1].select("shard", "slot").distinct().count() == sharded.total()
 

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -38,7 +38,7 @@ def test_equal_texts_meet_and_a_huge_group_fills_few_shards(spark, tmp_path):
 
 
 def test_full_shards_cut_fewer_links_by_swapping(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "_ROWS_PER_BUCKET", 4)
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 4)
     rng = random.Random(2)
     pairs = combinations(range(120), 2)
     links = [(a, b) for a, b in pairs if rng.random() < (0.4 if a // 30 == b // 30 else 0.005)]
@@ -51,6 +51,28 @@ def test_full_shards_cut_fewer_links_by_swapping(spark, monkeypatch):
     assert Counter(shard[a] != shard[b] for a, b in links)[True] < 0.35 * len(links)
 
 
+def test_groups_that_fill_all_shards_exactly_stay_whole_and_shuffled(spark):
+    groups = [n // 10 for n in range(2400)]
+    documents = documents_of(spark, [f"group {group}" for group in groups], groups)
+    rows = assign_shards(documents, 24, equal_text_keys()).orderBy("shard", "slot").collect()
+    assert_even_and_gapless(rows, 24)
+    assert len({(row.text, row.shard) for row in rows}) == 240
+    # By chance, 9 in 99 rows are followed by one of their copies: 216 in all, give or take 14.
+    assert 160 < sum(row.text == after.text for row, after in pairwise(rows)) < 270
+
+
+def test_the_cut_of_a_tiny_graph_is_within_one_edge_of_the_best_split(spark):
+    groups = [(0, 1, 2, 3), (4, 5), (6, 7, 8), (9, 10), (3, 4), (8, 9), (5, 11)]
+    rows = [(n, [key for key, group in enumerate(groups) if n in group]) for n in range(14)]
+    placed = assign_shards(small_frame(spark, rows, "doc_id long, links array<long>"), 2, "links")
+
+    def cut(side: set[int]) -> int:
+        return sum((a in side) != (b in side) for g in groups for a, b in combinations(g, 2))
+
+    least = min(cut(set(side)) for side in combinations(range(14), 7))
+    assert cut({row.doc_id for row in placed.where("shard = 0").collect()}) <= least + 1
+
+
 def test_more_shards_than_rows_and_too_many_shards(spark):
     documents = documents_of(spark, ["a", "a", None], [1, 1, None])
     assert_even_and_gapless(assign_shards(documents, 24, equal_text_keys()).collect(), 24)
