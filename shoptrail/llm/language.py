@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import with_computed
+from shoptrail.operators.ordered import top_per_key
 
 UNDETERMINED = "und"
 # Bounds what is collected and broadcast: one dictionary for each language.
@@ -33,18 +34,20 @@ def build_dictionaries(labelled: DataFrame, samples: int = 384) -> dict[str, byt
     The result does not depend on the order or partitioning of the rows.
 
     Args:
-        samples: About this many texts of each language are drawn, by hash, and a dictionary takes
-            256 bytes for each.
+        samples: So many distinct texts of each language are drawn, those with the least hashes,
+            and a dictionary takes 256 bytes for each.
     """
     usable = labelled.select("lang", "text").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-    counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
+    hashed = usable.withColumn("draw", F.xxhash64("text"))
+    draws = hashed.select("lang", "draw").distinct()
+    least = top_per_key(draws, ["lang"], ["draw"], samples, "turn")
+    limits = least.groupBy("lang").max("draw").limit(MAX_LANGUAGES + 1).collect()
+    if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    if not counts:
+    if not limits:
         return {}
-    shares = (F.lit(value) for lang, size in counts.items() for value in (lang, samples / size))
-    draw = F.expr("pmod(xxhash64(text), 1L << 40) / (1L << 40)")
-    drawn = usable.where(draw < F.create_map(*shares)[F.col("lang")]).distinct()
+    limit = F.create_map(*(F.lit(value) for entry in limits for value in entry))[F.col("lang")]
+    drawn = hashed.where(F.col("draw") <= limit).distinct()
     cut_up = f"regexp_extract_all(text, '.{{1,{_SAMPLE_CHARS}}}', 0)"
     pieces = drawn.selectExpr("lang", f"posexplode({cut_up}) AS (position, piece)")
     order = ["copies", F.expr(f"length(piece) < {_SAMPLE_CHARS // 4}"), "position", "piece"]

@@ -18,6 +18,15 @@ def test_held_out_languages_are_recognised(spark, medium_snapshot):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_any_number_of_copies_gives_the_dictionaries_of_one(spark, small_snapshot):
+    labelled = corpus.documents(spark, small_snapshot).select("lang", "text")
+    once, flooded = (
+        build_dictionaries(labelled.union(spark.range(copies).selectExpr("'es'", "'hola'")), 8)
+        for copies in (1, 200_000)
+    )
+    assert flooded == once and len(once["es"]) > 1000
+
+
 def test_narrow_margins_and_texts_without_letters_are_undetermined(spark):
     rng = random.Random(0)
 
