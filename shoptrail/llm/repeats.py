@@ -77,14 +77,15 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     Adds ``n_words``, ``n_removed``, ``spans`` (of words, from 0, end excluded) and ``clean_text``.
 
     Null, empty and short texts stay as they are. Every input row gives one output row, whether
-    its id is null or shared, and the two rows of a repeated document are copies of each other.
+    its id is null, shared or no number, and the two rows of a repeated document are copies of each
+    other.
     """
     if window < 1:
         raise ValueError("window must be positive")
     cover = _Cover.sparsest_for(window)
     home, anchors, single = spare_names(documents, "home", "anchors", "single")
     # ``home`` only routes findings back. Rows that share it try each other's anchors in vain.
-    rows = documents.withColumn(home, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    rows = documents.withColumn(home, F.expr("nvl(try_cast(doc_id AS long), xxhash64(text))"))
 
     # Findings are stored after each step, which frees its shuffle files before the next starts.
     shared = materialize(_shared_anchors(rows.select("text", home), cover).toDF(home, anchors))

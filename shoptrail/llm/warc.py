@@ -66,7 +66,7 @@ def write_archive(pages: DataFrame, folder: str, bundling: Bundling = Bundling()
     A null ``html`` is an empty payload and a null ``url`` becomes ``about:blank``; blanks and
     control characters in a URL are percent-encoded. A null id is smaller than any other. Rows that
     tie for the largest id are all responses, and repeated rows give records with the same record
-    id. Other columns are ignored. No pages give an empty index.
+    id. Ids must be integers. Other columns are ignored. No pages give an empty index.
     """
     rows = pages.selectExpr(
         "cast(page_id AS long) AS page_id", "url", "cast(nvl(html, '') AS binary) AS payload"

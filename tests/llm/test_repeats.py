@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from shoptrail.llm.repeats import DIFFERENCE_COVERS, remove_repeats
-from tests.llm.support import documents_of, edited, prose
+from tests.llm.support import by_id, documents_of, edited, prose
 
 
 def kept_words(texts: list[str], window: int) -> list[list[str]]:
@@ -51,3 +51,8 @@ def test_removal_equals_counting_all_windows(spark, conf, window):
         assert row.clean_text.split() == expected[row.text]
         assert row.n_removed == row.n_words - len(expected[row.text])
         assert row.n_removed == sum(span.end - span.start for span in row.spans)
+
+
+def test_ids_may_be_text(spark):
+    documents = documents_of(spark, ["a b c", "a b d"]).selectExpr("'id' || doc_id doc_id", "text")
+    assert by_id(remove_repeats(documents, 2), "n_removed") == {"id0": 2, "id1": 2}
