@@ -2,7 +2,7 @@
 
 A document's fate in all orders follows from its mask, the set of filters that it fails. Each mask
 is therefore mapped to one wide integer with a field for every count at every step of every order.
-Adding those integers adds all counts at once, and the corpus is read once instead of once per order.
+Adding those integers adds all counts at once, and the corpus is read once, not once per order.
 """
 
 import math

@@ -42,7 +42,9 @@ class PositionIndex:
         for slots, column in zip(self._slots, self._codes, strict=True):
             np.bitwise_or.at(self._bitsets, (slots[column], numbers // 64), bits)
 
-    def search(self, queries: np.ndarray, starts: np.ndarray, ends: np.ndarray, shift: int) -> Found:
+    def search(
+        self, queries: np.ndarray, starts: np.ndarray, ends: np.ndarray, shift: int
+    ) -> Found:
         """For words of the index, those in a range of numbers that are exactly one edit away.
 
         Args:

@@ -25,8 +25,8 @@ from shoptrail.sources.scratch import materialize, materialize_result, release
 # A-Z, a-z and the upper quarter of Latin-1, as the inside of a character class.
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 
-# A block holds words of ``size`` code points and those of one more, which first differ at a position
-# from ``start`` up to ``end``. ``frame`` is what they have before and after that stretch.
+# A block holds words of ``size`` code points and of one more, which first differ at a position from
+# ``start`` up to ``end``. ``frame`` is what they have before and after that stretch.
 _BLOCK = ["size", "start", "end", "frame"]
 # A longer stretch is halved like a crowded one, since a search takes a step for each position.
 _WIDEST_STRETCH = 2048
