@@ -65,7 +65,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row. The copies of a text share a shard if they fit."""
+    """Add ``shard`` and ``slot`` to every row. The copies of a text share a shard if they fit.
+
+    Slots are drawn for each copy on its own, so the mix stays shuffled. Null texts have no copies,
+    and rows that tie in id and text, or have no id, get a place each.
+    """
     return assign_shards(docs, SHARDS, equal_text_keys())
 
 
