@@ -45,10 +45,9 @@ def distribution_drift(
         .agg(F.sum("rows").alias("day_rows"))
         .withColumn("baseline_rows", _sum_before("day_rows", ["column_name"], baseline_days))
     )
-    distances = _total_variation(counts.where("column_name <> 'price'"), totals, baseline_days).union(
-        _kolmogorov_smirnov(counts.where("price IS NOT NULL"), totals, baseline_days)
-    )
-    return totals.join(distances, _SIDES, "left")
+    shares = _total_variation(counts.where("column_name <> 'price'"), totals, baseline_days)
+    prices = _kolmogorov_smirnov(counts.where("price IS NOT NULL"), totals, baseline_days)
+    return totals.join(shares.union(prices), _SIDES, "left")
 
 
 def _entry(name: str, value: Column, price: Column) -> Column:

@@ -18,7 +18,7 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's types, products, categories, brands and prices are from the week before."""
+    """How far each day's types, products, categories, brands and prices are from the past week."""
     return drift.distribution_drift(snapshot.feed_events(spark, data_dir))
 
 

@@ -18,7 +18,7 @@ from shoptrail.settings import Settings
 from shoptrail.sources.files import Folder
 from shoptrail.sources.journal import Journal
 from shoptrail.sources.scratch import distinct_days, materialize, release
-from shoptrail.sources.warehouse import verify_counts
+from shoptrail.sources.warehouse import RowCounts, verify_counts
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def replay_rejected(days: Iterable[date], layout: Layout, settings: Settings) ->
     ``recovered_events``. Neither the feed nor the stored clean events are read or rewritten.
 
     A second replay finds nothing. After a stop, run it again before any other job writes to these
-    tables. A day that is quarantined anew must be transformed anew as well, and the other way round.
+    tables. A replayed day must be transformed and quarantined anew together, or not at all.
     """
     completed = settle_replays(layout)
     recovered, _ = cleaning.recover_times(layout.rejected_events.read(days), settings)
@@ -64,7 +64,7 @@ def _journal(layout: Layout) -> Journal:
 
 
 def _move(
-    recovered: DataFrame, added: DataFrame, moved: dict[date, int], layout: Layout, settings: Settings
+    recovered: DataFrame, added: DataFrame, moved: RowCounts, layout: Layout, settings: Settings
 ) -> None:
     quarantine, journal = layout.rejected_events, _journal(layout)
     _, remaining = cleaning.recover_times(quarantine.read(moved), settings)

@@ -104,7 +104,7 @@ def compose_splits(splits: DataFrame, in_file: WindowSpec) -> DataFrame:
 
     Adds ``starts_inside``; the first line and the size so far of the record that it then continues,
     ``carried_from`` and ``carried_bytes``; and ``unclosed_from``, the first line of a record that
-    is still open when the file ends.
+    is still open when the file ends, or 0.
     """
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,6 +114,7 @@ def compose_splits(splits: DataFrame, in_file: WindowSpec) -> DataFrame:
         "if(tail.carried, NULL,"
         " struct(lines_so_far - tail.lines + 1 AS line, bytes_so_far - tail.bytes AS byte))"
     )
+    unclosed_from = F.last(F.expr("if(ends_inside, last_record.line, 0)")).over(whole)
     earlier = F.lag("last_record").over(in_file)
     return (
         splits.withColumn("swaps", F.expr("count_if(outside.open > inside.open)").over(so_far))
@@ -127,6 +128,6 @@ def compose_splits(splits: DataFrame, in_file: WindowSpec) -> DataFrame:
             "starts_inside",
             earlier["line"].alias("carried_from"),
             (F.expr("bytes_so_far - tail.bytes") - earlier["byte"]).alias("carried_bytes"),
-            F.last(F.expr("if(ends_inside, last_record.line, 0)")).over(whole).alias("unclosed_from"),
+            unclosed_from.alias("unclosed_from"),
         )
     )

@@ -64,13 +64,13 @@ def test_all_values_of_the_accepted_files_decide_and_text_is_the_default(layout,
     assert rows_of(first) == [(None, True, "007", at("2024-03-10 00:00"), 7, 0.0)]
 
     ingest_exports(source, layout.lake)
-    assert rows_of(layout.lake.read([may(1)]).select("size", "gift").distinct()) == [("007", "true")]
+    assert set(rows_of(layout.lake.read([may(1)]), "size", "gift")) == {("007", "true")}
 
 
 def test_a_wider_type_rewrites_no_earlier_day(layout, exports, settings):
     def ingest(day: int, values: str) -> list[tuple]:
-        source = exports(a=f"event_time,weight,seen,weight_double\n{may(day)} 10:00:00,{values},x\n")
-        ingest_exports(source, layout.lake, infer_types=True)
+        text = f"event_time,weight,seen,weight_double\n{may(day)} 10:00:00,{values},x\n"
+        ingest_exports(exports(a=text), layout.lake, infer_types=True)
         return [row[1:] for row in rows_of(layout.lake.read(), "event_date", "weight", "seen")]
 
     assert ingest(1, "2,2024-03-10") == [(2, date(2024, 3, 10))]

@@ -21,7 +21,7 @@ CLEAN = {RENAMED.get(name, name): f' "{name}",\n' for name in NAMES}
 
 def export_with_extras(*events: tuple[str, str, str]) -> str:
     text = io.StringIO()
-    rows = ([time, kind, *"pccb1", user, "s" + user, *CLEAN.values()] for time, kind, user in events)
+    rows = ([time, kind, *"pccb1", user, user, *CLEAN.values()] for time, kind, user in events)
     csv.writer(text, lineterminator="\n").writerows([[*schemas.EVENT_COLUMNS, *NAMES], *rows])
     return text.getvalue()
 

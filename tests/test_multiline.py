@@ -1,4 +1,4 @@
-"""Reading CSV files in splits when values span lines. The broken files are made up for the tests."""
+"""Reading CSV files in splits when values span lines. Broken files are made up for the tests."""
 
 import csv
 import io
@@ -19,7 +19,9 @@ from shoptrail.sources.quoting import Progress, advance
 from tests.support import HEADER, rows_of
 
 TIME = "2024-05-01 10:00:00"
-VALUES = ["", "a", " é ", '"', '""', ",", '","', "\n", "\n\n", '"\n"', ',"\n', "x,y\n" * 40, "a\r\nb"]
+VALUES = ["", "a", " é ", '"', '""', ",", '","', "\n", "\n\n", '"\n"', ',"\n', "a\r\nb"]
+VALUES += ["x,y\n" * 40]
+LINES = st.lists(st.tuples(st.booleans(), st.booleans(), st.integers(1, 9)), min_size=1)
 
 
 def csv_text(rows: list[list[str]], line_end: str = "\n") -> str:
@@ -54,14 +56,14 @@ def read_letter_by_letter(name: str, text: str) -> list[tuple]:
     return [(name, start, "refused", None)] if state == "quoted" else records[1:]
 
 
-@given(st.lists(st.tuples(st.booleans(), st.booleans(), st.integers(1, 9)), min_size=1), st.booleans())
+@given(LINES, st.booleans())
 @settings(deadline=None, database=None)
 def test_composing_lines_equals_taking_them_one_by_one(lines, inside):
     state = start = Progress(inside, inside, 3, 30)
     expected = []
     for *ends_open, size in lines:
-        earlier = state if state.open else Progress(False, False, 0, 0)
-        state = Progress(ends_open[state.open], earlier.carried, earlier.lines + 1, earlier.bytes + size)
+        _, carried, count, total = state if state.open else Progress(False, False, 0, 0)
+        state = Progress(ends_open[state.open], carried, count + 1, total + size)
         expected.append(state)
     found = advance(start, *map(np.array, zip(*lines, strict=True)))
     assert list(zip(*found, strict=True)) == expected
@@ -136,7 +138,7 @@ def test_no_number_of_bad_files_stops_a_good_one(layout, exports, multiline, hea
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_daily_file_is_read_by_many_tasks_with_the_same_rows(spark, exports, conf, line_end):
+def test_a_large_daily_file_gives_many_tasks_the_same_rows(spark, exports, conf, line_end):
     rng = random.Random(0)
     rows = [HEADER.split(","), *(rng.choices(VALUES, k=9) for _ in range(600))]
     flawed = ["", 't,5" tv,"two\nlines"', "short,row", "1,2,3,4,5,6,7,8,9,10", ""]
