@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,9 @@ ID = np.dtype("<u4")
 
 _PIECES = "piece int, start long, length long, ids binary"
 _SLICE_BYTES = 1 << 22
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 400
+# Set between words that are encoded together, to find their ends again.
+_SEPARATOR = " \x01 "
 # A task forgets the ids of words once it knows this many, which bounds its memory.
 _REMEMBERED_WORDS = 500_000
 
@@ -31,13 +34,11 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._separator = self._encode(_SEPARATOR)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode each text in one piece."""
-        encoded = [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID)
-            for text in texts.to_pylist()
-        ]
+        encoded = [self._encode(text) for text in texts.to_pylist()]
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +59,20 @@ class _Encoder:
         ids_before = np.append(0, sizes[occurrences].cumsum())[split.offsets.to_numpy()]
         return per_word.take(occurrences).flatten().to_numpy(), np.diff(ids_before)
 
+    def _encode(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID)
+
     def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoded.ids, ID).tobytes()
-        edges = (np.searchsorted(encoded.word_ids, range(len(words) + 1)) * ID.itemsize).tolist()
-        for word, start, end in zip(words, edges, edges[1:], strict=False):
-            self._known[word] = content[start:end]
+        """Encode the words in one call, unless one of them has the separator's id itself."""
+        ids = self._encode(_SEPARATOR.join(words))
+        ends = (ID.itemsize * np.flatnonzero(np.isin(ids, self._separator))).tolist()
+        if len(self._separator) == 1 and len(ends) == len(words) - 1:
+            content, edges = ids.tobytes(), pairwise([-ID.itemsize, *ends, None])
+            entries = [content[before + ID.itemsize : end] for before, end in edges]
+        else:
+            entries = [self._encode(word).tobytes() for word in words]
+        self._known.update(zip(words, entries, strict=True))
 
 
 def token_pieces(

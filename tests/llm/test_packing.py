@@ -23,6 +23,7 @@ TRICKY_TEXTS = [
     "e ́ é\ńx it 's it's IT'S ' s",
     "ΟΔΟΣ ΟΔΟΣ. İ x y​z\x1fw ᄀ ᅡ",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|end oftext|>",
+    "a \x01 b\x01 \x01\x01 c",
     "  padded  12.50 ... \r\n",
 ]
 
@@ -92,7 +93,8 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, by_word):
     texts += [texts[3], "no id"]
     documents = documents_of(spark, texts, ids).withColumn("length", F.lit("mine"))
     pieces = token_pieces(documents, tokenizer_file(name), 64, 1, by_word)
-    assert rows_of(pieces) == plain_pieces([*zip(ids, texts, strict=True)], tokenizer_file(name), 64)
+    rows = list(zip(ids, texts, strict=True))
+    assert rows_of(pieces) == plain_pieces(rows, tokenizer_file(name), 64)
 
 
 def test_a_crowded_length_repeated_rows_and_clashing_columns(spark, monkeypatch):
