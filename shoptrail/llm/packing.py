@@ -20,9 +20,12 @@ from shoptrail.llm.numbering import ROWS_PER_BUCKET, numbered
 from shoptrail.operators.columns import quoted
 from shoptrail.sources.scratch import materialize, small_frame
 
+# The pieces of one length are ranked in at least so many tasks.
+_MIN_BUCKETS = 16
+
 
 class Pattern(NamedTuple):
-    """A way to fill a sequence, as the number of pieces of each length, and how often it is used."""
+    """A way to fill a sequence, as so many pieces of each length, and how often it is used."""
 
     pieces: Counter[int]
     sequences: int
@@ -117,7 +120,7 @@ def pack_pieces(
 
     (rank,) = spare_names(stored, "rank")
     draw = F.xxhash64(*key)
-    buckets = max(counts.values(), default=0) // ROWS_PER_BUCKET + 1
+    buckets = max(counts.values(), default=0) // ROWS_PER_BUCKET + _MIN_BUCKETS
     ranked = numbered(stored, ["length"], F.pmod(draw, F.lit(buckets)), [draw, *key], rank)
 
     # Each pattern all but uses up one length, so the capacity bounds this table.
