@@ -1,7 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,61 +17,67 @@ from shoptrail.llm.words import expand
 ID = np.dtype("<u4")
 
 _PIECES = "piece int, start long, length long, ids binary"
-_SLICE_BYTES = 1 << 22
+# A task gathers about this much text, in which it encodes each distinct word once.
+_PORTION_BYTES = 32 << 20
 _WORDS_PER_CALL = 400
 # Set between words that are encoded together, to find their ends again.
 _SEPARATOR = " \x01 "
-# A task forgets the ids of words once it knows this many, which bounds its memory.
-_REMEMBERED_WORDS = 500_000
 
+# The ids of some texts, one text after the other, and how many each has.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
-class _Encoder:
-    """Gives the ids of texts, one text after the other, and how many each has."""
 
+class _Encoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._separator = self._encode(_SEPARATOR)
+        self._separator = self._ids(_SEPARATOR)
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def whole(self, texts: pa.Array) -> Iterator[tuple[slice, _Encoded]]:
         """Encode each text in one piece."""
-        encoded = [self._encode(text) for text in texts.to_pylist()]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+        return ((part, self._one_by_one(texts[part])) for part in slices(texts))
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> Iterator[tuple[slice, _Encoded]]:
         """Encode each distinct word once, and put the texts together from those ids."""
         split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words, occurrences = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        entries = [self._known[word] for word in words]
-        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // ID.itemsize
-        per_word = pa.LargeListArray.from_arrays(
-            np.append(0, sizes.cumsum()), np.frombuffer(b"".join(entries), ID)
-        )
-        ids_before = np.append(0, sizes[occurrences].cumsum())[split.offsets.to_numpy()]
-        return per_word.take(occurrences).flatten().to_numpy(), np.diff(ids_before)
-
-    def _encode(self, text: str) -> np.ndarray:
+        coded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        firsts = range(0, len(coded.dictionary), _WORDS_PER_CALL)
+        calls = (self._together(coded.dictionary.slice(first, _WORDS_PER_CALL)) for first in firsts)
+        ids, sizes = map(np.concatenate, zip(*calls, strict=True))
+        per_word = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), ids)
+        for part in slices(texts):
+            edges = bounds[part.start : part.stop + 1]
+            words = per_word.take(coded.indices[edges[0] : edges[-1]])
+            counts = np.diff(words.offsets.to_numpy()[edges - edges[0]])
+            yield part, (words.flatten().to_numpy(), counts)
+
+    def _together(self, words: pa.Array) -> _Encoded:
+        """Encode the words in one call, unless one of them has the separator's id itself."""
+        ids = self._ids(_SEPARATOR.join(words.to_numpy(zero_copy_only=False)))
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words) - 1:
+            return self._one_by_one(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1, append=len(ids)) - 1
+
+    def _one_by_one(self, texts: pa.Array) -> _Encoded:
+        encoded = [self._ids(text) for text in texts.to_pylist()]
+        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+
+    def _ids(self, text: str) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, ID)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words in one call, unless one of them has the separator's id itself."""
-        ids = self._encode(_SEPARATOR.join(words))
-        ends = (ID.itemsize * np.flatnonzero(np.isin(ids, self._separator))).tolist()
-        if len(self._separator) == 1 and len(ends) == len(words) - 1:
-            content, edges = ids.tobytes(), pairwise([-ID.itemsize, *ends, None])
-            entries = [content[before + ID.itemsize : end] for before, end in edges]
-        else:
-            entries = [self._encode(word).tobytes() for word in words]
-        self._known.update(zip(words, entries, strict=True))
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(part.nbytes for part in gathered) >= _PORTION_BYTES:
+            yield pa.concat_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.concat_batches(gathered)
 
 
 def token_pieces(
@@ -102,10 +107,9 @@ def token_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in _portions(batches):
             encoder = encoder or _Encoder(definition.value)
-            for part in slices(batch[1], _SLICE_BYTES):
-                ids, counts = (encoder.by_word if by_word else encoder.whole)(batch[1][part])
+            for part, (ids, counts) in (encoder.by_word if by_word else encoder.whole)(batch[1]):
                 ids, counts = np.insert(ids, counts.cumsum(), end_id), counts + 1
                 owners, pieces = expand(-(-counts // max_length))
                 starts = pieces * max_length
