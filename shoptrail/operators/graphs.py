@@ -1,17 +1,25 @@
 """Iterative graph algorithms. Every iteration is a few joins, and its result is stored."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import HOT_KEYS, join_per_key
+from shoptrail.operators.skew import FEW_KEYS, HOT_KEYS, HOT_ROWS, join_per_key
 from shoptrail.sources.scratch import materialize, materialize_result, release
 
 LINKS_PER_TASK = 100_000
 
+# A random quarter of the nodes sits out each pass, or two neighbours could swap places forever.
+_MOVING_SHARE = 0.75
+# That share is halved whenever so many passes go by without fewer nodes wanting to move.
+_STALLED_PASSES = 4
+# With fewer links, judging all nodes takes less time than finding those that need it.
+_MANY_LINKS = 2_000_000
+
 
 class Links:
     """Directed links, ``source`` to ``target``, along which values are sent again and again.
@@ -28,13 +36,17 @@ class Links:
             shards = largest.selectExpr("source", f"count div {links_per_task} + 1 AS shards")
             self._shards = F.broadcast(materialize(shards))
 
-    def carry(self, values: DataFrame) -> DataFrame:
-        """Each link with the columns of the row of ``values`` whose ``node`` is its source."""
+    def carry(self, values: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+        """Each link with the columns of the row of ``values`` whose ``node`` is its source.
+
+        With ``targets``, a table of ``target``, only the links to those.
+        """
+        rows = self.rows if targets is None else self.rows.join(targets, "target", "left_semi")
         # Links outnumber nodes, so the values are hashed and the links stream past them.
         values = values.withColumnRenamed("node", "source")
         if self._shards is None:
-            return self.rows.join(values.hint("shuffle_hash"), "source")
-        links = self.rows.join(self._shards, "source", "left").selectExpr(
+            return rows.join(values.hint("shuffle_hash"), "source")
+        links = rows.join(self._shards, "source", "left").selectExpr(
             *self.rows.columns, "coalesce(pmod(hash(target), shards), 0) AS shard"
         )
         copies = values.join(self._shards, "source", "left").selectExpr(
@@ -173,21 +185,22 @@ def _inherit_components(leaders: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(inherited.select("node", "component"))
 
 
-def communities(edges: DataFrame, patience: int = 4) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """``node`` and ``community`` for the weighted, undirected edges ``a`` to ``b``.
 
     This is label propagation under a modularity constraint (Barber and Clark, 2009). A node joins
     the neighbouring community to which it has the most weight beyond what chance would give, so
     the labels of hubs do not flood the graph. A community is named after one of the nodes.
 
-    It goes on until no node can gain by a move. Nodes that move at once can undo each other's
-    gain, so it also ends, with the best partition, after ``patience`` passes without a better one.
+    It goes on until no node can gain by a move. Nodes that move at once can undo each other's gain,
+    so fewer of them move whenever it stalls. Once few in a large graph are left to move, a pass
+    judges only the nodes whose mind those could have changed, and a full pass confirms the end.
     """
     both_ways = edges.where("a <> b").selectExpr(
         "stack(2, a, b, b, a) AS (source, target)", "weight"
     )
     degrees = materialize(both_ways.groupBy("target").agg(F.expr("sum(weight) AS degree")))
-    all_weight = degrees.select(F.sum("degree")).first()[0]
+    all_weight, all_nodes = degrees.selectExpr("sum(degree)", "count(*)").first()
     # A weightless link from each node to itself makes staying one of its options.
     own = degrees.selectExpr("target AS source", "target", "0 AS weight", "degree")
     links = Links(join_per_key(both_ways, degrees, ["target"], "degree").unionByName(own))
@@ -195,47 +208,87 @@ def communities(edges: DataFrame, patience: int = 4) -> DataFrame:
     nodes = degrees.selectExpr("target AS node", "target AS community", "degree AS node_degree")
     if not all_weight:
         return nodes.select("node", "community")
-    best = judged = nodes
-    best_modularity, best_pass = -1.0, 0
+    all_links, fewest, stalled, share, few = links.rows.count(), all_nodes, 0, _MOVING_SHARE, False
     for seed in count():
-        earlier, judged = judged, materialize_result(_best_moves, links, nodes, all_weight, seed)
-        if earlier is not best:
-            release(earlier)
-        modularity, restless = judged.selectExpr(
-            f"sum(weight_inside - node_degree / {all_weight} * volume) / {all_weight}",
-            "count_if(can_gain)",
-        ).first()
-        if modularity > best_modularity + 1e-12:
-            release(best)
-            best, best_modularity, best_pass = judged, modularity, seed
-        if not restless or seed - best_pass >= patience:
-            return best.select("node", "community")
-        nodes = judged.selectExpr("node", "next_community AS community", "node_degree")
-
-
-def _best_moves(links: Links, nodes: DataFrame, all_weight: float, seed: int) -> DataFrame:
-    """Each node with what it has in its ``community``, and the ``next_community`` it picks."""
-    totals = F.expr("sum(node_degree) AS volume"), F.expr("count(*) AS members")
-    volumes = materialize(nodes.groupBy("community").agg(*totals))
-    gain = f"weight - degree / {all_weight} * (volume - if(stays, degree, 0))"
-    choices = (
-        links.carry(join_per_key(nodes, volumes, ["community"], "members"))
-        .groupBy("target", "degree", "community", "volume")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays"))
-        .groupBy("target", "degree")
-        .agg(
-            F.expr(f"max(struct(round({gain}, 9), stays, community)) AS best"),
-            F.expr("max(if(stays, struct(community, weight, volume), NULL)) AS own"),
+        earlier, outcome = nodes, Observation()
+        step = _CommunityPass(links, all_weight, all_nodes, share, seed, outcome)
+        nodes = materialize_result(step.of_unsettled if few else step.of_all, nodes)
+        release(earlier)
+        restless, reach = outcome.get["restless"], outcome.get["reach"]
+        if not restless and not few:
+            return nodes.select("node", "community")
+        stalled = 0 if 0 < restless < fewest else stalled + 1
+        fewest = min(fewest, restless or fewest)
+        share = max(_MOVING_SHARE / 2 ** (stalled // _STALLED_PASSES), 1 / (restless or 2))
+        few = restless > 0 and all_links > _MANY_LINKS and reach <= min(FEW_KEYS, all_links / 8)
+
+
+@dataclass(frozen=True)
+class _CommunityPass:
+    """Lets nodes pick a community, and a ``share`` of those that can gain move there.
+
+    A node's ``lead`` is what its community offers beyond the best other. ``outcome`` counts the
+    ``restless`` nodes, which can gain, and the ``reach``: the links of all nodes without a lead.
+    """
+
+    links: Links
+    all_weight: float
+    all_nodes: int
+    share: float
+    seed: int
+    outcome: Observation
+
+    def of_all(self, nodes: DataFrame) -> DataFrame:
+        """The nodes after each has been judged."""
+        return self._observed(self._judged(nodes, None))
+
+    def of_unsettled(self, nodes: DataFrame) -> DataFrame:
+        """The nodes after those whose lead may be gone are judged. The last reach bounds them."""
+        movers = F.broadcast(nodes.where("moved").selectExpr("node AS source"))
+        pulls = (
+            self.links.rows.join(movers, "source", "left_semi")
+            .groupBy(F.expr("target AS node"))
+            .agg(F.expr("2 * sum(weight) AS pull"))
         )
-    )
-    # A random quarter sits out each pass, or two neighbours could swap places forever.
-    takes_part = f"pmod(xxhash64(target, {seed}), 4) > 0"
-    return choices.selectExpr(
-        "target AS node",
-        "degree AS node_degree",
-        "own.community",
-        "own.weight AS weight_inside",
-        "own.volume",
-        "NOT best.stays AS can_gain",
-        f"if({takes_part}, best.community, own.community) AS next_community",
-    )
+        shaken = nodes.join(F.broadcast(pulls), "node", "left").withColumns(
+            {"lead": F.expr("lead - nvl(pull, 0)"), "moved": F.lit(False)}
+        )
+        targets = F.broadcast(shaken.where("lead < 0").selectExpr("node AS target"))
+        settled = shaken.where("lead >= 0").drop("pull")
+        return self._observed(self._judged(nodes, targets).unionByName(settled))
+
+    def _judged(self, nodes: DataFrame, targets: DataFrame | None) -> DataFrame:
+        totals = F.expr("sum(node_degree) AS volume"), F.expr("count(*) AS members")
+        volumes, labels = nodes.groupBy("community").agg(*totals), nodes.select("node", "community")
+        if self.all_nodes < HOT_ROWS:
+            labels = labels.join(F.broadcast(volumes), "community")
+        else:
+            labels = join_per_key(labels, materialize(volumes), ["community"], "members")
+        gain = f"round(weight - degree / {self.all_weight} * (volume - if(stays, degree, 0)), 9)"
+        draw = f"pmod(xxhash64(target, {self.seed}), 1L << 53) / (1L << 53)"
+        return (
+            self.links.carry(labels, targets)
+            .groupBy("target", "degree", "community", "volume")
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr("bool_or(source = target) AS stays"),
+                F.expr("count(*) AS links"),
+            )
+            .groupBy("target", "degree")
+            .agg(
+                F.expr(f"max(if(stays, struct({gain} AS gain, community), NULL)) AS own"),
+                F.expr(f"max(if(stays, NULL, struct({gain} AS gain, community))) AS other"),
+                F.expr("sum(links) AS links"),
+            )
+            .withColumn("restless", F.expr("nvl(other.gain > own.gain, false)"))
+            .withColumn("moved", F.col("restless") & (F.expr(draw) < self.share))
+            .selectExpr(
+                *("target AS node", "degree AS node_degree", "links", "restless", "moved"),
+                "if(moved, other.community, own.community) AS community",
+                "own.gain - greatest(other.gain, 0) AS lead",
+            )
+        )
+
+    def _observed(self, nodes: DataFrame) -> DataFrame:
+        counts = "count_if(restless) AS restless", "sum(if(lead < 0, links, 0)) AS reach"
+        return nodes.observe(self.outcome, *map(F.expr, counts))

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
@@ -9,7 +9,7 @@ import pytest
 from shoptrail import schemas
 from shoptrail.analytics import networks
 from shoptrail.functions.events import SESSION
-from shoptrail.operators.graphs import Links, connected_components
+from shoptrail.operators.graphs import Links, communities, connected_components
 from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
 from tests.support import at, frame, lake_event, rows_of
@@ -85,3 +85,23 @@ def test_communities_recover_aisles_and_point_out_a_misfiled_product(spark):
         ("lonely", "lonely", None)
     }
     assert rows_of(found.where("misfiled"), "product_id") == [("pets0",)]
+
+
+def test_in_the_end_no_node_can_gain_by_moving(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.graphs._MANY_LINKS", 0)
+    monkeypatch.setattr("shoptrail.operators.graphs.HOT_ROWS", 0)
+    rng = random.Random(0)
+    pairs = [(a, b) for a in range(200) for b in range(a)]
+    linked = [(a, b) for a, b in pairs if rng.random() < (0.3 if a // 20 == b // 20 else 0.02)]
+    edges = [(a, b, rng.randint(1, 3)) for a, b in linked]
+    home = dict(communities(small_frame(spark, edges, "a long, b long, weight long")).collect())
+
+    ties, volumes = defaultdict(Counter), Counter()
+    for a, b, weight in edges:
+        for node, other in ((a, b), (b, a)):
+            ties[node][home[other]] += weight
+            volumes[home[node]] += weight
+    for node, weights in ties.items():
+        share, own = weights.total() / volumes.total(), home[node]
+        staying = weights[own] - share * (volumes[own] - weights.total())
+        assert all(w - share * volumes[c] <= staying + 1e-8 for c, w in weights.items() if c != own)
