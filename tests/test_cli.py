@@ -32,6 +32,18 @@ def test_from_a_bulk_export_to_the_report(run, tmp_path, capsys, caplog):
     assert "2024-05-01: 1 rows sent, 0 stored" in caplog.text
 
 
+def test_typed_ingest_records_and_replay(run, exports, capsys):
+    line = '2024-05-01T10:00:00Z,view,p1,c1,a.b,"two\nlines",9.99,u1,s1,1.5'
+    folder = exports(**{"events_2024-05-01": f"{HEADER},weight\n{line}\n"})
+    assert run("ingest", folder, "--multiline", "--infer-types") == cli.OK
+    assert "|weight     |double   |double " in capsys.readouterr().out
+    assert run("records", exports(a='size\n5" tv\n')) == cli.REFUSED
+    assert "|a.csv    |2         |refused" in capsys.readouterr().out
+    assert run("quarantine", "2024-05-01", "--feed", folder, "--multiline") == cli.OK
+    assert run("replay", "2024-05-01") == cli.OK
+    assert "|2024-05-01|s1 " in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_written_out(run, spark, awkward_snapshot, tmp_path):
     output = str(tmp_path / "days")
     assert run("query", "latest_7_days", awkward_snapshot, "--output", output) == cli.OK
