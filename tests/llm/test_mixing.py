@@ -38,6 +38,18 @@ def test_the_mix_meets_its_weights_and_is_shuffled(documents):
     assert {row.source for row in rows[:100]} == set(shares)
 
 
+def test_each_document_gets_the_copies_that_summing_the_distribution_gives(documents):
+    rates = source_rates(documents, budget=3)
+    rate_of, expected = by_id(rates, "rate", key="source"), Counter()
+    for row in documents.selectExpr("*", "xxhash64(0, doc_id, text) AS draw").collect():
+        rate, left = rate_of[row.source], (row.draw % 2**64 >> 11) / 2**53
+        chance = math.exp(-rate)
+        while (left := left - chance) >= 0:
+            expected[row.doc_id] += 1
+            chance *= rate / expected[row.doc_id]
+    assert Counter(row.doc_id for row in mix_sources(documents, rates).collect()) == expected
+
+
 def test_temperature_evens_sources_out(documents):
     rates = by_id(source_rates(documents), "weight", "rate", key="source")
     assert rates["web"][0] == pytest.approx(2 * rates["books"][0])
