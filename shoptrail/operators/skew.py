@@ -19,7 +19,9 @@ FEW_KEYS = 200_000
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``join_per_key`` to a stored table that usually has few keys, and then without a shuffle."""
     keys = list(keys)
-    if per_key.count() <= FEW_KEYS:
+    # The size of the files costs no job, and a distinct key takes some bytes at least.
+    stored_bytes = per_key._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes <= FEW_KEYS or per_key.count() <= FEW_KEYS:
         return rows.join(F.broadcast(per_key), keys)
     weight = free_name("weight", rows.columns + per_key.columns)
     weighed = materialize(per_key.join(rows.groupBy(keys).agg(F.count("*").alias(weight)), keys))
