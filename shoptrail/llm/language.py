@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import with_computed
-from shoptrail.operators.ordered import top_per_key
+from shoptrail.sources.scratch import small_frame
 
 UNDETERMINED = "und"
 # Bounds what is collected and broadcast: one dictionary for each language.
@@ -34,20 +34,20 @@ def build_dictionaries(labelled: DataFrame, samples: int = 384) -> dict[str, byt
     The result does not depend on the order or partitioning of the rows.
 
     Args:
-        samples: So many distinct texts of each language are drawn, those with the least hashes,
-            and a dictionary takes 256 bytes for each.
+        samples: The texts of a language are dealt into so many lots by hash, and the least hash of
+            each is drawn. A dictionary takes 256 bytes for each lot.
     """
     usable = labelled.select("lang", "text").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     hashed = usable.withColumn("draw", F.xxhash64("text"))
-    draws = hashed.select("lang", "draw").distinct()
-    least = top_per_key(draws, ["lang"], ["draw"], samples, "turn")
-    limits = least.groupBy("lang").max("draw").limit(MAX_LANGUAGES + 1).collect()
-    if len(limits) > MAX_LANGUAGES:
+    least = hashed.groupBy("lang", F.pmod("draw", F.lit(samples))).agg(F.min("draw").alias("draw"))
+    draws = least.groupBy("lang").agg(F.collect_list("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(draws) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    if not limits:
+    if not draws:
         return {}
-    limit = F.create_map(*(F.lit(value) for entry in limits for value in entry))[F.col("lang")]
-    drawn = hashed.where(F.col("draw") <= limit).distinct()
+    pairs = [(lang, draw) for lang, of_language in draws for draw in of_language]
+    wanted = small_frame(labelled.sparkSession, pairs, "lang string, draw long")
+    drawn = hashed.join(F.broadcast(wanted), ["lang", "draw"], "left_semi").distinct()
     cut_up = f"regexp_extract_all(text, '.{{1,{_SAMPLE_CHARS}}}', 0)"
     pieces = drawn.selectExpr("lang", f"posexplode({cut_up}) AS (position, piece)")
     order = ["copies", F.expr(f"length(piece) < {_SAMPLE_CHARS // 4}"), "position", "piece"]
