@@ -37,7 +37,7 @@ class Layout:
     @property
     def exports(self) -> CsvDays:
         """Days of the lake as CSV, in which values may hold line breaks."""
-        return CsvDays(self.spark, self.path("exports"), multiline=True)
+        return CsvDays(self.spark, self.path("exports"), multiline=True, own_parts=True)
 
     @property
     def clean_events(self) -> EventTypeTable:

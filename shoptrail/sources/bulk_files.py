@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import is_csv_line
 from shoptrail.operators.skew import attach
 from shoptrail.sources.files import Folder
-from shoptrail.sources.quoting import compose_splits, follow_quotes
+from shoptrail.sources.quoting import compose_splits, follow_quotes, leaves_quote_open
 from shoptrail.sources.scratch import materialize
 
 MAX_RECORD_BYTES = 64 << 20
@@ -32,9 +32,8 @@ def read_export_lines(
     An export is a file, or a sub-folder holding the consecutive pieces of one file in name order.
     A record of several lines whose quoting is broken is given as just the first, which shows that.
     """
-    # A file's URI keeps "+" as it is, which URL decoding would turn into a space.
-    entry = F.replace(Folder(spark, path).entry_of(F.col("path")), F.lit("+"), F.lit("%2B"))
-    records = read_records(spark, [path], F.url_decode(entry), multiline, max_record_bytes)
+    file_name = Folder(spark, path).entry_name(F.col("path"))
+    records = read_records(spark, [path], file_name, multiline, max_record_bytes)
     text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
     if multiline:
         broken = F.col("value").contains("\n") & ~is_csv_line(text)
@@ -43,6 +42,19 @@ def read_export_lines(
     return records.select("file_name", "line_no", text.alias("line_text"))
 
 
+def with_open_lines(spark: SparkSession, folder: Folder, names: Sequence[str]) -> set[str]:
+    """Those of a folder's files and sub-folders in which some line ends inside quotes.
+
+    In all others every line is a record. Up to a file's first such line all lines begin a record,
+    so each is judged on its own, in one scan that stores nothing.
+    """
+    lines = spark.read.text([f"{folder.path}/{name}" for name in names])
+    entries = lines.where(leaves_quote_open(F.col("value"))).select(
+        folder.entry_name(F.col("_metadata.file_path"))
+    )
+    return {name for (name,) in entries.distinct().collect()}
+
+
 def read_records(
     spark: SparkSession,
     paths: Sequence[str],

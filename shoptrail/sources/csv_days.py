@@ -3,10 +3,10 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from datetime import date
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +15,12 @@ from pyspark.sql.types import StringType
 from shoptrail import schemas
 from shoptrail.errors import DataError, MissingColumnsError
 from shoptrail.operators.columns import aside, free_name, quoted, renamed_over, take_back
-from shoptrail.sources.bulk_files import read_records
+from shoptrail.sources.bulk_files import read_records, with_open_lines
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import small_frame
 
 _DAY = r"\d{4}-\d\d-\d\d"
 
-# A file of up to so many splits is read sooner by one task than by many that first store its lines.
-_SPLITS_PER_TASK = 4
-
 # RFC 4180 doubles a quote where Spark would write a backslash, and keeps outer spaces.
 CSV_FORMAT = {
     "header": True,
@@ -40,6 +37,7 @@ def read_event_files(
     paths: Sequence[str],
     multiline: bool = False,
     batch_date: Callable[[Column], Column] = lambda uri: F.lit(None).cast("date"),
+    own_parts: bool = False,
 ) -> DataFrame:
     """Read CSV files, or folders of parts, each by its own header and with all columns as text.
 
@@ -48,25 +46,31 @@ def read_event_files(
     ``extra_batch_date`` until the events are cleaned or written as CSV again.
 
     Args:
-        multiline: Values may hold line breaks. Spark's reader then gives each file to one task, so
-            a file that would hold up the job is read in splits by ``read_records`` instead.
+        multiline: Values may hold line breaks. Spark's reader would give each file to one task, and
+            let an open quote swallow the rest. So a first scan finds the files that do have such
+            values, and only those go through ``read_records``. All files are read in splits.
         batch_date: Makes the first column from the URI of a row's file.
+        own_parts: The files come from ``CsvDays.write``. Their quoting is sound and one task wrote
+            each, so Spark's reader takes them without a first scan.
     """
-    headers, sizes = {}, {}
-    folder_at = cache(partial(Folder, spark))
+    by_folder = defaultdict(list)
     for path in paths:
         parent, slash, name = path.rstrip("/").rpartition("/")
-        folder = folder_at(parent if slash else ".")
-        if header := _header(folder, name):
-            headers[path] = header
-            sizes[path] = folder.sizes(name) if multiline else [0]
-    alike, too_large = defaultdict(list), _too_large_for_one_task(spark, sizes)
-    for path, header in headers.items():
-        alike[header, _scan_in_splits if path in too_large else _scan].append(path)
+        by_folder[parent if slash else "."].append(name)
+
+    alike, plain_scan = defaultdict(list), partial(_scan, multiline=multiline and own_parts)
+    for parent, entries in by_folder.items():
+        folder = Folder(spark, parent)
+        headers = {name: header for name in entries if (header := _header(folder, name))}
+        unknown = headers and multiline and not own_parts
+        spanning = with_open_lines(spark, folder, list(headers)) if unknown else ()
+        for name, header in headers.items():
+            scan = _scan_records if name in spanning else plain_scan
+            alike[header, scan].append(f"{parent}/{name}")
 
     scans = []
     for (header, scan), files in alike.items():
-        rows, uri, values = scan(spark, files, header, multiline)
+        rows, uri, values = scan(spark, files, header)
         names = (aside(name, "batch_date") for name in _told_apart(header))
         columns = (value.alias(name) for value, name in zip(values, names, strict=True))
         scans.append(rows.select(batch_date(uri).alias("batch_date"), *columns))
@@ -75,14 +79,6 @@ def read_event_files(
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
-def _too_large_for_one_task(spark: SparkSession, sizes: Mapping[str, list[int]]) -> set[str]:
-    """The paths with a file of many splits, at the split size that Spark would choose for text."""
-    settings = spark._jsparkSession.sessionState().conf()
-    per_core = sum(map(sum, sizes.values())) // spark.sparkContext.defaultParallelism
-    split = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
-    return {path for path, files in sizes.items() if max(files) > _SPLITS_PER_TASK * split}
-
-
 def _scan(
     spark: SparkSession, paths: list[str], header: tuple[str, ...], multiline: bool
 ) -> tuple[DataFrame, Column, list[Column]]:
@@ -98,19 +94,19 @@ def _scan(
     return rows, uri, [F.col(quoted(name)) for name in names]
 
 
-def _scan_in_splits(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], multiline: bool
+def _scan_records(
+    spark: SparkSession, paths: list[str], header: tuple[str, ...]
 ) -> tuple[DataFrame, Column, list[Column]]:
     """As ``_scan``: the records are found first, and each is then handed to the same parser.
 
-    A quote that is left open is an error, since it would swallow the rest of a large file.
+    A quote that is left open is an error, since it would swallow the rest of its file.
     """
     fields = [f"field{position}" for position in range(len(header))]
     options = {name: str(value) for name, value in CSV_FORMAT.items()}
     # Where lines end in CRLF, Spark's reader gives the line breaks in values as line feeds.
     text = r"if(endswith(value, '\r'), replace(btrim(value, '\r'), '\r\n', '\n'), value)"
     row = F.from_csv(F.expr(text), ", ".join(f"{field} string" for field in fields), options)
-    records = read_records(spark, paths, F.col("path"), multiline).withColumn("row", row)
+    records = read_records(spark, paths, F.col("path"), multiline=True).withColumn("row", row)
     headers, unclosed = (
         records.where("line_no = 1 OR cut_off")
         .selectExpr("count(DISTINCT row)", "min(if(cut_off, struct(file_name, line_no), NULL))")
@@ -120,7 +116,8 @@ def _scan_in_splits(
         raise DataError(f"{unclosed.file_name} leaves a quote open at line {unclosed.line_no}")
     if headers > 1:
         raise DataError(f"the parts of one of {', '.join(paths)} have different headers")
-    rows = records.where(r"line_no > 1 AND value NOT IN ('', '\r')")
+    # Spark's reader also passes over lines that hold only blanks and control characters.
+    rows = records.where((F.col("line_no") > 1) & F.col("value").rlike(r"[^\x00- ]"))
     return rows, F.col("file_name"), [F.col("row")[field] for field in fields]
 
 
@@ -156,13 +153,16 @@ class CsvDays:
     """A folder with one CSV file, or one folder of parts, per day.
 
     The day is taken from the name: ``events_2024-05-01.csv`` and ``event_date=2024-05-01`` both
-    hold the batch of 1 May.
+    hold the batch of 1 May. For ``multiline`` and ``own_parts``, see ``read_event_files``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, multiline: bool = False, own_parts: bool = False
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.multiline = multiline
+        self.own_parts = own_parts
 
     def days(self) -> list[date]:
         """The days held, ascending."""
@@ -181,7 +181,7 @@ class CsvDays:
         def day_in_name(uri: Column) -> Column:
             return F.regexp_extract(folder.entry_of(uri), _DAY, 0).cast("date")
 
-        return read_event_files(self.spark, paths, self.multiline, day_in_name)
+        return read_event_files(self.spark, paths, self.multiline, day_in_name, self.own_parts)
 
     def write(self, events: DataFrame) -> None:
         """Write each ``batch_date`` with all other columns as a folder, in place of an earlier one.

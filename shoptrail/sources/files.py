@@ -43,14 +43,15 @@ class Folder:
         depth = self._fs.makeQualified(self._child("")).toString().rstrip("/").count("/")
         return F.substring_index(F.substring_index(file_uri, "/", depth + 2), "/", -1)
 
+    def entry_name(self, file_uri: Column) -> Column:
+        """As ``entry_of``, but spelled as ``names`` lists it, without a URI's escapes."""
+        # A file's URI keeps "+" as it is, which URL decoding would turn into a space.
+        return F.url_decode(F.replace(self.entry_of(file_uri), F.lit("+"), F.lit("%2B")))
+
     def is_folder(self, name: str) -> bool:
         """Whether the named entry is a folder and not a file."""
         return self._fs.getFileStatus(self._child(name)).isDirectory()
 
-    def sizes(self, name: str) -> list[int]:
-        """The bytes of a file, or of each file in a sub-folder."""
-        return [status.getLen() for status in self._fs.listStatus(self._child(name))]
-
     def lines(self, name: str) -> Iterator[str]:
         """The lines of a text file, which may be compressed, read only as far as they are taken."""
         path = self._child(name)

@@ -85,15 +85,19 @@ def _follow_splits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.StructArray.from_arrays([edge, *both], ["edge", "outside", "inside"])
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that begins a record ends inside quotes."""
+    return line.contains('"') & line.rlike(f"^{_LEAVES_OPEN}")
+
+
 def follow_quotes(line: Column, split: Column) -> Column:
     """For lines in the order of a scan: the ``Progress`` if their split began outside or inside.
 
     ``edge`` marks a few lines, among them the first and the last of each split. The text stays in
     the JVM; Python gets two flags and two numbers for each line.
     """
-    quoted = line.contains('"')
-    from_outside = quoted & line.rlike(f"^{_LEAVES_OPEN}")
-    from_inside = ~quoted | line.rlike(rf'^{QUOTED_TEXT}(?:\z|"[^,]*+,{_LEAVES_OPEN})')
+    from_outside = leaves_quote_open(line)
+    from_inside = ~line.contains('"') | line.rlike(rf'^{QUOTED_TEXT}(?:\z|"[^,]*+,{_LEAVES_OPEN})')
     result = f"struct<edge: boolean, outside: {_PROGRESS}, inside: {_PROGRESS}>"
     follow = F.arrow_udf(_follow_splits, result).asNondeterministic()
     return follow(F.struct(split, from_outside, from_inside, F.octet_length(line).cast("long") + 1))

@@ -16,7 +16,7 @@ from shoptrail.plans import ingest
 from shoptrail.sources.bulk_files import read_export_lines
 from shoptrail.sources.csv_days import CsvDays
 from shoptrail.sources.quoting import Progress, advance
-from tests.support import HEADER, rows_of
+from tests.support import HEADER, may, rows_of
 
 TIME = "2024-05-01 10:00:00"
 VALUES = ["", "a", " é ", '"', '""', ",", '","', "\n", "\n\n", '"\n"', ',"\n', "a\r\nb"]
@@ -144,7 +144,7 @@ def test_a_large_daily_file_gives_many_tasks_the_same_rows(spark, exports, conf,
     flawed = ["", 't,5" tv,"two\nlines"', "short,row", "1,2,3,4,5,6,7,8,9,10", ""]
     text = csv_text(rows, line_end) + line_end.join(flawed)
     feed = CsvDays(spark, exports(**{"events_2024-05-01": text}), multiline=True)
-    in_one_task = rows_of(feed.read())
+    in_one_task = rows_of(CsvDays(spark, feed.path, multiline=True, own_parts=True).read())
 
     conf("spark.sql.files.maxPartitionBytes", "16000")
     events = feed.read()
@@ -153,8 +153,26 @@ def test_a_large_daily_file_gives_many_tasks_the_same_rows(spark, exports, conf,
     assert rows_of(events) == in_one_task and len(in_one_task) == 603
 
 
-def test_an_open_quote_in_a_large_daily_file_is_an_error(spark, exports, conf):
-    text = f'{HEADER}\n{TIME}\n{TIME},"open\n' + f"{TIME}\n" * 5000
+@pytest.mark.parametrize("lines_after", [0, 2, 5000])
+def test_an_open_quote_in_a_daily_file_of_any_size_is_an_error(spark, exports, conf, lines_after):
+    text = f'{HEADER}\n{TIME}\n{TIME},"open\n' + f"{TIME}\n" * lines_after
     conf("spark.sql.files.maxPartitionBytes", "16000")
     with pytest.raises(DataError, match="open at line 3"):
         CsvDays(spark, exports(**{"events_2024-05-01": text}), multiline=True).read()
+
+
+def test_only_daily_files_with_values_that_span_lines_are_copied(spark, exports):
+    one_line_each = f'{HEADER}\n{TIME},"a,""b"\n \n{TIME},5" tv\n'
+    files = {
+        "events_2024-05-01": one_line_each,
+        "é +%20_2024-05-02": f'{one_line_each}{TIME},"two\nlines"\n',
+        "events_2024-05-03": f'{one_line_each}{TIME},"bare\rreturn"\n',
+    }
+
+    events = CsvDays(spark, exports(**files), multiline=True).read()
+
+    expected = [(may(day), value) for day in (1, 2, 3) for value in ('a,"b', '5" tv')]
+    expected += [(may(2), "two\nlines"), (may(3), "bare\rreturn")]
+    assert rows_of(events, "batch_date", "event_type") == sorted(expected, key=repr)
+    in_place = [uri.rpartition("/")[2] for uri in events.inputFiles() if uri.endswith(".csv")]
+    assert in_place == ["events_2024-05-01.csv"]
