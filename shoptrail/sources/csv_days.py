@@ -99,7 +99,8 @@ def _scan_records(
 ) -> tuple[DataFrame, Column, list[Column]]:
     """As ``_scan``: the records are found first, and each is then handed to the same parser.
 
-    A quote that is left open is an error, since it would swallow the rest of its file.
+    A quote that is left open is an error, since it would swallow the rest of its file. So is a
+    header that ends in a bare carriage return, which ends no record here.
     """
     fields = [f"field{position}" for position in range(len(header))]
     options = {name: str(value) for name, value in CSV_FORMAT.items()}
@@ -107,13 +108,20 @@ def _scan_records(
     text = r"if(endswith(value, '\r'), replace(btrim(value, '\r'), '\r\n', '\n'), value)"
     row = F.from_csv(F.expr(text), ", ".join(f"{field} string" for field in fields), options)
     records = read_records(spark, paths, F.col("path"), multiline=True).withColumn("row", row)
-    headers, unclosed = (
+    bare_return = r"""contains(regexp_replace(value, '"[^"]*"|\r$', ''), '\r')"""
+    headers, unclosed, run_on = (
         records.where("line_no = 1 OR cut_off")
-        .selectExpr("count(DISTINCT row)", "min(if(cut_off, struct(file_name, line_no), NULL))")
+        .selectExpr(
+            "count(DISTINCT row)",
+            "min(if(cut_off, struct(file_name, line_no), NULL))",
+            f"min(if({bare_return}, file_name, NULL))",
+        )
         .first()
     )
     if unclosed:
         raise DataError(f"{unclosed.file_name} leaves a quote open at line {unclosed.line_no}")
+    if run_on:
+        raise DataError(f"{run_on} ends its header with a bare carriage return")
     if headers > 1:
         raise DataError(f"the parts of one of {', '.join(paths)} have different headers")
     # Spark's reader also passes over lines that hold only blanks and control characters.

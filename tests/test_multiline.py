@@ -161,6 +161,12 @@ def test_an_open_quote_in_a_daily_file_of_any_size_is_an_error(spark, exports, c
         CsvDays(spark, exports(**{"events_2024-05-01": text}), multiline=True).read()
 
 
+def test_a_header_does_not_swallow_the_rows_after_a_bare_carriage_return(spark, exports):
+    text = f'{HEADER}\r{TIME},"two\rlines"\r{TIME},view\r'
+    with pytest.raises(DataError, match="bare carriage return"):
+        CsvDays(spark, exports(**{"events_2024-05-01": text}), multiline=True).read()
+
+
 def test_only_daily_files_with_values_that_span_lines_are_copied(spark, exports):
     one_line_each = f'{HEADER}\n{TIME},"a,""b"\n \n{TIME},5" tv\n'
     files = {
