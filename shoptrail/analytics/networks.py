@@ -148,7 +148,7 @@ def product_communities(events: DataFrame) -> DataFrame:
         .distinct()
         .join(communities(edges).toDF("product_id", "community"), "product_id", "left")
         .join(product_departments(events), "product_id", "left")
-        .withColumn("community", F.coalesce("community", "product_id"))
+        .withColumn("community", F.expr("coalesce(string(community), 'only ' || product_id)"))
     )
     profiles = (
         products.groupBy("community", "department")

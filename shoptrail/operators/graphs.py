@@ -8,15 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import FEW_KEYS, HOT_KEYS, HOT_ROWS, join_per_key
+from shoptrail.operators.skew import FEW_KEYS, HOT_KEYS, join_per_key
 from shoptrail.sources.scratch import materialize, materialize_result, release
 
 LINKS_PER_TASK = 100_000
 
-# A random quarter of the nodes sits out each pass, or two neighbours could swap places forever.
-_MOVING_SHARE = 0.75
-# That share is halved whenever so many passes go by without fewer nodes wanting to move.
-_STALLED_PASSES = 4
+# The values of up to so many nodes are broadcast, so that their links need no shuffle.
+_FEW_NODES = FEW_KEYS
+# What a pass does to the share of nodes that may move, if fewer then want to, and if not.
+_SPEED_UP, _SLOW_DOWN = 1.4, 0.7
 # With fewer links, judging all nodes takes less time than finding those that need it.
 _MANY_LINKS = 2_000_000
 
@@ -25,13 +25,17 @@ class Links:
     """Directed links, ``source`` to ``target``, along which values are sent again and again.
 
     The links of a hub are split into shards, each of which gets its own copy of the hub's value.
+    If the caller has counted the ``nodes`` and they are few, the values are broadcast instead.
     """
 
-    def __init__(self, links: DataFrame, links_per_task: int = LINKS_PER_TASK):
+    def __init__(
+        self, links: DataFrame, links_per_task: int = LINKS_PER_TASK, nodes: int | None = None
+    ):
         self.rows = materialize(links)
+        self.few_nodes = nodes is not None and nodes <= _FEW_NODES
         hubs = self.rows.groupBy("source").count().where(F.col("count") > links_per_task)
         self._shards = None
-        if not hubs.isEmpty():
+        if not self.few_nodes and not hubs.isEmpty():
             largest = hubs.orderBy(F.desc("count"), "source").limit(HOT_KEYS)
             shards = largest.selectExpr("source", f"count div {links_per_task} + 1 AS shards")
             self._shards = F.broadcast(materialize(shards))
@@ -42,8 +46,10 @@ class Links:
         With ``targets``, a table of ``target``, only the links to those.
         """
         rows = self.rows if targets is None else self.rows.join(targets, "target", "left_semi")
-        # Links outnumber nodes, so the values are hashed and the links stream past them.
         values = values.withColumnRenamed("node", "source")
+        if self.few_nodes:
+            return rows.join(F.broadcast(values), "source")
+        # Links outnumber nodes, so the values are hashed and the links stream past them.
         if self._shards is None:
             return rows.join(values.hint("shuffle_hash"), "source")
         links = rows.join(self._shards, "source", "left").selectExpr(
@@ -186,11 +192,11 @@ def _inherit_components(leaders: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def communities(edges: DataFrame) -> DataFrame:
-    """``node`` and ``community`` for the weighted, undirected edges ``a`` to ``b``.
+    """``node`` and ``community``, a number, for the weighted, undirected edges ``a`` to ``b``.
 
     This is label propagation under a modularity constraint (Barber and Clark, 2009). A node joins
     the neighbouring community to which it has the most weight beyond what chance would give, so
-    the labels of hubs do not flood the graph. A community is named after one of the nodes.
+    the labels of hubs do not flood the graph.
 
     It goes on until no node can gain by a move. Nodes that move at once can undo each other's gain,
     so fewer of them move whenever it stalls. Once few in a large graph are left to move, a pass
@@ -199,27 +205,35 @@ def communities(edges: DataFrame) -> DataFrame:
     both_ways = edges.where("a <> b").selectExpr(
         "stack(2, a, b, b, a) AS (source, target)", "weight"
     )
-    degrees = materialize(both_ways.groupBy("target").agg(F.expr("sum(weight) AS degree")))
-    all_weight, all_nodes = degrees.selectExpr("sum(degree)", "count(*)").first()
+    sizes = "sum(weight) AS degree", "count(*) AS ends"
+    degrees = materialize(both_ways.groupBy("target").agg(*map(F.expr, sizes)))
+    totals = degrees.selectExpr("sum(degree)", "count(*)", "sum(ends + 1)")
+    all_weight, all_nodes, all_links = totals.first()
+    nodes = degrees.selectExpr(
+        *("target AS node", "degree AS node_degree", "xxhash64(target) AS community"),
+        "cast(NULL AS long) AS came_from",
+    )
+    if not all_weight:
+        return nodes.select("node", "community")
+
     # A weightless link from each node to itself makes staying one of its options.
     own = degrees.selectExpr("target AS source", "target", "0 AS weight", "degree")
-    links = Links(join_per_key(both_ways, degrees, ["target"], "degree").unionByName(own))
+    others = join_per_key(both_ways, degrees, ["target"], "ends").drop("ends")
+    # Links to one node lie together, so that a task sums them before any shuffle.
+    links = Links(others.unionByName(own).hint("rebalance", "target"), nodes=all_nodes)
 
-    nodes = degrees.selectExpr("target AS node", "target AS community", "degree AS node_degree")
-    if not all_weight:
-        return nodes.select("node", "community")
-    all_links, fewest, stalled, share, few = links.rows.count(), all_nodes, 0, _MOVING_SHARE, False
+    restless, share, few = all_nodes + 1, 1.0, False
     for seed in count():
-        earlier, outcome = nodes, Observation()
-        step = _CommunityPass(links, all_weight, all_nodes, share, seed, outcome)
+        earlier, before, outcome = nodes, restless, Observation()
+        step = _CommunityPass(links, all_weight, share, seed, outcome)
         nodes = materialize_result(step.of_unsettled if few else step.of_all, nodes)
         release(earlier)
         restless, reach = outcome.get["restless"], outcome.get["reach"]
         if not restless and not few:
+            release(degrees, links.rows)
             return nodes.select("node", "community")
-        stalled = 0 if 0 < restless < fewest else stalled + 1
-        fewest = min(fewest, restless or fewest)
-        share = max(_MOVING_SHARE / 2 ** (stalled // _STALLED_PASSES), 1 / (restless or 2))
+        share *= _SPEED_UP if restless < before else _SLOW_DOWN
+        share = min(1.0, max(share, 1 / (restless or 1)))
         few = restless > 0 and all_links > _MANY_LINKS and reach <= min(FEW_KEYS, all_links / 8)
 
 
@@ -227,13 +241,17 @@ def communities(edges: DataFrame) -> DataFrame:
 class _CommunityPass:
     """Lets nodes pick a community, and a ``share`` of those that can gain move there.
 
+    Two neighbours that each join the other have only swapped places, and want to swap back. So a
+    node returns to where it just ``came_from`` only if that community ranks higher in a new random
+    order, which holds for exactly one of the two. In the first pass, when all nodes are alone and
+    most moves would be swaps, every move must go up, in an order that puts heavy nodes on top.
+
     A node's ``lead`` is what its community offers beyond the best other. ``outcome`` counts the
     ``restless`` nodes, which can gain, and the ``reach``: the links of all nodes without a lead.
     """
 
     links: Links
     all_weight: float
-    all_nodes: int
     share: float
     seed: int
     outcome: Observation
@@ -244,48 +262,64 @@ class _CommunityPass:
 
     def of_unsettled(self, nodes: DataFrame) -> DataFrame:
         """The nodes after those whose lead may be gone are judged. The last reach bounds them."""
-        movers = F.broadcast(nodes.where("moved").selectExpr("node AS source"))
+        movers = F.broadcast(nodes.where("came_from IS NOT NULL").selectExpr("node AS source"))
         pulls = (
             self.links.rows.join(movers, "source", "left_semi")
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("2 * sum(weight) AS pull"))
         )
-        shaken = nodes.join(F.broadcast(pulls), "node", "left").withColumns(
-            {"lead": F.expr("lead - nvl(pull, 0)"), "moved": F.lit(False)}
-        )
+        pulled = nodes.join(F.broadcast(pulls), "node", "left")
+        shaken = pulled.withColumn("lead", F.expr("lead - nvl(pull, 0)")).drop("pull")
         targets = F.broadcast(shaken.where("lead < 0").selectExpr("node AS target"))
-        settled = shaken.where("lead >= 0").drop("pull")
-        return self._observed(self._judged(nodes, targets).unionByName(settled))
+        return self._observed(self._judged(nodes, targets).unionByName(shaken.where("lead >= 0")))
 
-    def _judged(self, nodes: DataFrame, targets: DataFrame | None) -> DataFrame:
+    def _offers(self, nodes: DataFrame, targets: DataFrame | None) -> DataFrame:
+        """For each ``target`` and each community around it, the ``weight`` between the two."""
         totals = F.expr("sum(node_degree) AS volume"), F.expr("count(*) AS members")
-        volumes, labels = nodes.groupBy("community").agg(*totals), nodes.select("node", "community")
-        if self.all_nodes < HOT_ROWS:
-            labels = labels.join(F.broadcast(volumes), "community")
-        else:
-            labels = join_per_key(labels, materialize(volumes), ["community"], "members")
+        volumes = nodes.groupBy("community").agg(*totals)
+        labels = nodes.select("node", "community", "came_from")
+        keys = ["target", "degree", "community"]
+        sums = [
+            F.expr("sum(weight) AS weight"),
+            F.expr("count(*) AS links"),
+            F.expr("bool_or(source = target) AS stays"),
+            F.expr("max(if(source = target, came_from, NULL)) AS came_from"),
+        ]
+        if self.links.few_nodes:
+            offers = self.links.carry(labels, targets).groupBy(*keys).agg(*sums)
+            return offers.join(F.broadcast(volumes), "community")
+        labels = join_per_key(labels, materialize(volumes), ["community"], "members")
+        return self.links.carry(labels, targets).groupBy(*keys, "volume").agg(*sums)
+
+    def _judged(self, nodes: DataFrame, targets: DataFrame | None) -> DataFrame:
+        # As text, the seed stays out of the generated code, which all passes can then share.
+        draw = f"pmod(xxhash64({{}}, '{self.seed}'), 1L << 53) / (1L << 53)".format
+        first = self.seed == 0
         gain = f"round(weight - degree / {self.all_weight} * (volume - if(stays, degree, 0)), 9)"
-        draw = f"pmod(xxhash64(target, {self.seed}), 1L << 53) / (1L << 53)"
+        # The lot breaks ties. Spark would sort all rows to find the largest of structs instead.
+        appeal = "if(stays, NULL, gain + 1e-10 * (1 + abs(gain)) * lot)"
+        rank = "volume + lot" if first else "lot"
+        choice = (
+            *(f"max(if(stays, {name}, NULL)) AS own_{name}" for name in ("gain", "community")),
+            "max(if(stays, NULL, gain)) AS best_gain",
+            f"max_by(community, {appeal}) AS best",
+            f"max_by({rank}, {appeal}) > max(if(stays, {rank}, NULL)) AS goes_up",
+            "max(came_from) AS came_from",
+            "sum(links) AS links",
+        )
+        restless = "nvl(best_gain > own_gain, false)"
+        allowed = "goes_up" if first else "(goes_up OR NOT best <=> came_from)"
+        moves = f"{restless} AND {allowed} AND {draw('target')} < {self.share}D"
         return (
-            self.links.carry(labels, targets)
-            .groupBy("target", "degree", "community", "volume")
-            .agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr("bool_or(source = target) AS stays"),
-                F.expr("count(*) AS links"),
-            )
+            self._offers(nodes, targets)
+            .selectExpr("*", f"{gain} AS gain", f"{draw('community')} AS lot")
             .groupBy("target", "degree")
-            .agg(
-                F.expr(f"max(if(stays, struct({gain} AS gain, community), NULL)) AS own"),
-                F.expr(f"max(if(stays, NULL, struct({gain} AS gain, community))) AS other"),
-                F.expr("sum(links) AS links"),
-            )
-            .withColumn("restless", F.expr("nvl(other.gain > own.gain, false)"))
-            .withColumn("moved", F.col("restless") & (F.expr(draw) < self.share))
+            .agg(*map(F.expr, choice))
             .selectExpr(
-                *("target AS node", "degree AS node_degree", "links", "restless", "moved"),
-                "if(moved, other.community, own.community) AS community",
-                "own.gain - greatest(other.gain, 0) AS lead",
+                *("target AS node", "degree AS node_degree", "links", f"{restless} AS restless"),
+                f"if({moves}, best, own_community) AS community",
+                f"if({moves}, own_community, NULL) AS came_from",
+                "own_gain - greatest(best_gain, 0) AS lead",
             )
         )
 

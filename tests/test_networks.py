@@ -9,6 +9,7 @@ import pytest
 from shoptrail import schemas
 from shoptrail.analytics import networks
 from shoptrail.functions.events import SESSION
+from shoptrail.operators import graphs
 from shoptrail.operators.graphs import Links, communities, connected_components
 from shoptrail.sources import snapshot
 from shoptrail.sources.scratch import small_frame
@@ -87,9 +88,22 @@ def test_communities_recover_aisles_and_point_out_a_misfiled_product(spark):
     assert rows_of(found.where("misfiled"), "product_id") == [("pets0",)]
 
 
-def test_in_the_end_no_node_can_gain_by_moving(spark, monkeypatch):
-    monkeypatch.setattr("shoptrail.operators.graphs._MANY_LINKS", 0)
-    monkeypatch.setattr("shoptrail.operators.graphs.HOT_ROWS", 0)
+def test_neighbours_that_want_each_others_place_meet_at_once(spark, monkeypatch):
+    passes, store = [], graphs.materialize_result
+    monkeypatch.setattr(graphs, "materialize_result", lambda *a: passes.append(a) or store(*a))
+    couples = spark.range(500).selectExpr("id AS a", "id + 500 AS b", "1 AS weight")
+
+    home = dict(communities(couples).collect())
+
+    assert all(home[node] == home[node + 500] for node in range(500))
+    assert len(set(home.values())) == 500 and len(passes) == 2
+
+
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_in_the_end_no_node_can_gain_by_moving(spark, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(graphs, "_MANY_LINKS", 0)
+        monkeypatch.setattr(graphs, "_FEW_NODES", 0)
     rng = random.Random(0)
     pairs = [(a, b) for a in range(200) for b in range(a)]
     linked = [(a, b) for a, b in pairs if rng.random() < (0.3 if a // 20 == b // 20 else 0.02)]
