@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from shoptrail.llm.seekable import FrameReader, FrameWriter
 from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.files import Folder
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, release
 
 INDEX = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 RECORDS = """record_id string, record_type string, page_id long, url string, payload binary,
@@ -80,12 +80,14 @@ def write_archive(pages: DataFrame, folder: str, bundling: Bundling = Bundling()
     )
     # Pages meet their originals by id, so that a common payload does not gather in one task.
     page_key = F.expr("concat_ws(' ', digest, page_id)")
-    revisits = (
+    # Stored, they have a known size. If that is small enough to broadcast, no payload is shuffled.
+    revisits = materialize(
         join_per_key(digests, originals, ["digest"], "copies")
         .where("NOT page_id <=> original.page_id")
         .select(page_key.alias("page_key"), "original")
         .distinct()
     )
+    release(digests, originals)
     records = rows.withColumn("page_key", page_key).join(revisits, "page_key", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +95,7 @@ def write_archive(pages: DataFrame, folder: str, bundling: Bundling = Bundling()
 
     index_schema, uri = _arrow_schema(INDEX), _arrow_uri(pages.sparkSession, folder)
     records.drop("page_key").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    release(revisits)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

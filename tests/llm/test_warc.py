@@ -59,7 +59,9 @@ def test_single_records_are_fetched_by_id(spark, pages, archive):
     assert fetched == [(n, pages[n][2].encode()) for n in (1, 40)]
 
 
-def test_nulls_ties_and_repeated_rows(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_nulls_ties_and_repeated_rows(spark, tmp_path, conf, broadcast_limit):
+    conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     html = "y" * 1000
     rows = [
         (1, None, None), (None, "a b\r\n", html), (5, "u", html), (5, "u", html), (2, "v", html)
