@@ -109,9 +109,15 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
         blocks = blocks.repartition(draw, block)
     last = f"least({copies}, {block} + {_COPIES_PER_BLOCK}) - 1"
     numbers = F.expr(f"if({copies} > {block}, sequence({block}, {last}), array())")
-    return (
-        blocks.withColumn("copy", F.explode(numbers))
-        .withColumn("shuffle_key", F.xxhash64(draw, "copy"))
-        .drop(*names)
-        .orderBy("shuffle_key")
-    )
+    mix = blocks.withColumn("copy", F.explode(numbers))
+    return _in_key_order(mix.withColumn("shuffle_key", F.xxhash64(draw, "copy")).drop(*names))
+
+
+def _in_key_order(mix: DataFrame) -> DataFrame:
+    """Sort by ``shuffle_key``, in equal ranges since it is a uniform hash.
+
+    ``orderBy`` would read and draw all documents a second time, only to sample those ranges.
+    """
+    ranges = int(mix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.expr(f"int((((shuffle_key >> 32) + (1L << 31)) * {ranges}) >> 32)")
+    return mix.repartitionById(ranges, place).sortWithinPartitions("shuffle_key")

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm import mixing
 from shoptrail.llm.mixing import mix_sources, poisson_quantile, source_rates
@@ -50,6 +51,15 @@ def test_each_document_gets_the_copies_that_summing_the_distribution_gives(docum
     assert Counter(row.doc_id for row in mix_sources(documents, rates).collect()) == expected
 
 
+def test_a_much_repeated_document_is_spread_over_equal_ranges(documents, conf):
+    conf("spark.sql.shuffle.partitions", "7")
+    mix = mix_sources(documents, source_rates(documents, {"tiny": 1}))
+    placed = mix.select(F.spark_partition_id(), "shuffle_key").collect()
+    assert placed == sorted(placed, key=lambda row: row.shuffle_key)
+    even = dict.fromkeys(range(7), len(placed) / 7)
+    assert Counter(task for task, _ in placed) == pytest.approx(even, rel=0.15)
+
+
 def test_temperature_evens_sources_out(documents):
     rates = by_id(source_rates(documents), "weight", "rate", key="source")
     assert rates["web"][0] == pytest.approx(2 * rates["books"][0])
