@@ -87,7 +87,8 @@ def read_records(
     numbered = attach(lines, materialize(_splits(lines, file_name, multiline)), _SPLIT).withColumn(
         "line_no", F.expr("lines_so_far - last_position + position")
     )
-    if multiline:
+    # Unless some line opens a quote, each is a record, and no later scan need look for the others.
+    if multiline and not lines.where("outside.open = true").isEmpty():
         return _joined_inside_quotes(numbered, max_record_bytes)
     return numbered.selectExpr("file_name", "line_no", "value", "false AS cut_off")
 

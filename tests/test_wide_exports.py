@@ -3,6 +3,7 @@
 import csv
 
 from shoptrail.operators import bulk_lines
+from shoptrail.sources.bulk_files import read_export_lines
 from shoptrail.sources.scratch import small_frame
 from tests.support import rows_of
 
@@ -43,3 +44,9 @@ def test_lines_of_any_quoting_are_bound_to_their_header_by_compiled_code(spark,
     assert rows_of(events, *names) == sorted(values, key=repr)
     bad = rows_of(bulk_lines.bad_lines(checked), "line_no", "reason")
     assert bad == [(n, "malformed") for n in (5, 6, 7)]
+
+
+def test_exports_in_which_no_value_spans_lines_are_scanned_once(spark, exports):
+    lines = read_export_lines(spark, exports(a='event_time,note\r\n"x","a,""b"\n'), multiline=True)
+    assert "Union" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(lines) == [("a.csv", 1, "event_time,note"), ("a.csv", 2, '"x","a,""b"')]
