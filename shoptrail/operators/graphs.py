@@ -285,9 +285,11 @@ class _CommunityPass:
             F.expr("bool_or(source = target) AS stays"),
             F.expr("max(if(source = target, came_from, NULL)) AS came_from"),
         ]
-        if self.links.few_nodes:
+        if self.links.few_nodes or targets is not None:
+            # Few targets have few offers. Only those get a volume, and not every node's label.
             offers = self.links.carry(labels, targets).groupBy(*keys).agg(*sums)
-            return offers.join(F.broadcast(volumes), "community")
+            way = "broadcast" if self.links.few_nodes else "shuffle_hash"
+            return offers.join(volumes.hint(way), "community")
         labels = join_per_key(labels, materialize(volumes), ["community"], "members")
         return self.links.carry(labels, targets).groupBy(*keys, "volume").agg(*sums)
 

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 
 from shoptrail import schemas
 from shoptrail.analytics import networks
@@ -119,3 +120,18 @@ def test_in_the_end_no_node_can_gain_by_moving(spark, monkeypatch, as_if_large):
         share, own = weights.total() / volumes.total(), home[node]
         staying = weights[own] - share * (volumes[own] - weights.total())
         assert all(w - share * volumes[c] <= staying + 1e-8 for c, w in weights.items() if c != own)
+
+
+def test_a_pass_over_the_unsettled_nodes_stores_nothing_on_the_way(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_FEW_NODES", 0)
+    pairs = [("a", "b", 1, 1), ("b", "a", 1, 1), ("a", "a", 0, 1), ("b", "b", 0, 1)]
+    links = Links(small_frame(spark, pairs, "source string, target string, weight int, degree int"))
+    nodes = small_frame(
+        spark,
+        [("a", 1, 1, False, 1, None, 0.0), ("b", 1, 1, True, 2, None, -0.5)],
+        "node string, node_degree int, links long, restless boolean, community long,"
+        " came_from long, lead double",
+    )
+    monkeypatch.setattr(graphs, "materialize", None)
+    after = graphs._CommunityPass(links, 2, 1.0, 1, Observation()).of_unsettled(nodes)
+    assert rows_of(after, "node", "community") == [("a", 1), ("b", 1)]
