@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.errors import DataError
 from shoptrail.operators.columns import free_name, quoted
+from shoptrail.operators.skew import FEW_KEYS
 from shoptrail.sources.rewrites import Rewriter
-from shoptrail.sources.scratch import materialize, release, small_frame
+from shoptrail.sources.scratch import materialize, release, session_option, small_frame
 from shoptrail.sources.tables import DayTable
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+# A task that may keep a file open for each of its days need not sort its rows by day.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_DAYS_PER_TASK = 16
+
 
 class _Files(NamedTuple):
     files: int
@@ -45,9 +50,7 @@ def compact(lake: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     of files is left to try, as when one row exceeds the limit, that is an error; the other days are
     compacted all the same.
     """
-    as_arranged = copy.copy(lake)
-    as_arranged.gather = False
-    rewriter = Rewriter(as_arranged)
+    rewriter = Rewriter(_as_arranged(lake))
     rewriter.settle()
     before = after = _files_per_day(lake)
     tried = set()
@@ -79,6 +82,13 @@ def compact(lake: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     return sizes.join(counts, "event_date")
 
 
+def _as_arranged(table: DayTable) -> DayTable:
+    """The same table, but written by the tasks that hold the rows."""
+    twin = copy.copy(table)
+    twin.gather = False
+    return twin
+
+
 def _files_per_day(lake: DayTable) -> dict[date, _Files]:
     folders = [f"{lake.path}/{lake.day_column}={day}" for day in lake.days()]
     if not folders:
@@ -124,14 +134,20 @@ def _erase(users: DataFrame, table: DayTable) -> DataFrame:
     rewriter, day = Rewriter(table), table.day_column
     rewriter.settle()
     session = "user_session" if "user_session" in table.schema.names else "session_id"
-    # Rows are counted per key first, so that a user with very many of them burdens no join.
-    keys = materialize(table.read().groupBy(day, session, "user_id").count())
+    few_users = users.count() <= FEW_KEYS
+    concerned = table.read()
+    if few_users:
+        users = F.broadcast(users)
+        anonymous = concerned.where("user_id IS NULL")
+        concerned = concerned.join(users, "user_id", "left_semi").unionByName(anonymous)
+    # Rows are counted per key first, so that a user with very many of them burdens no shuffle.
+    keys = materialize(concerned.groupBy(day, session, "user_id").count())
     theirs = keys.join(users, "user_id", "left_semi")
     traceable = keys.where(f"user_id IS NULL AND {session} <> ''").join(
         theirs, [day, session], "left_semi"
     )
     doomed = materialize(theirs.unionByName(traceable))
-    before, erased = (dict(k.groupBy(day).sum("count").collect()) for k in (keys, doomed))
+    before, erased = table.row_counts(), dict(doomed.groupBy(day).sum("count").collect())
     if erased:
         log.info("%s: erasing %d rows of %d days", table.path, sum(erased.values()), len(erased))
         rows = table.read(erased)
@@ -139,7 +155,15 @@ def _erase(users: DataFrame, table: DayTable) -> DataFrame:
         gone = doomed.select(day, session, "user_id").toDF(*names)
         same = F.expr(f"{day} = {names[0]} AND {session} <=> {names[1]} AND user_id <=> {names[2]}")
         left = {when: before[when] - count for when, count in erased.items()}
-        rewriter.rewrite(rows.join(gone, same, "left_anti"), left)
+        traced = gone.where(f"{names[2]} IS NULL")
+        if few_users and traced.count() <= FEW_KEYS:
+            # The rows stay in the tasks that read them, where they lie by day already.
+            others = rows.join(users, "user_id", "left_anti").select(*map(quoted, rows.columns))
+            kept = others.join(F.broadcast(traced), same, "left_anti")
+            with session_option(table.spark, _OPEN_FILES, str(_DAYS_PER_TASK)):
+                Rewriter(_as_arranged(table)).rewrite(kept, left)
+        else:
+            rewriter.rewrite(rows.join(gone, same, "left_anti"), left)
     release(keys, doomed)
 
     counts = [(when, rows, erased.get(when, 0)) for when, rows in before.items()]

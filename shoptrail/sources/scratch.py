@@ -51,6 +51,17 @@ def _intermediate_folder(spark: SparkSession, parent: str) -> str:
     return Folder(spark, parent).temporary_child("intermediate")
 
 
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option of the session for the jobs that run meanwhile."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and go on from the stored copy.
 
@@ -61,12 +72,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     parent, name = _intermediate_folder(spark, shared_folder(spark)), uuid.uuid4().hex
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with session_option(spark, _FREE_SHUFFLE_FILES, "true"):
         rows.write.parquet(f"{parent}/{name}")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     copy = spark.read.schema(rows.schema).parquet(f"{parent}/{name}")
     _copies[copy] = parent, name
     if (made := _made_on_the_way.get()) is not None:

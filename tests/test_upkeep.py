@@ -119,3 +119,24 @@ def test_a_stored_result_outlives_the_copies_that_led_to_it(spark, monkeypatch,
         materialize_result(failing, given)
     assert (given.count(), result.count()) == (3, 12)
     assert len(list(tmp_path.glob("*/*"))) == 2
+
+
+@pytest.mark.parametrize("few_requests", [True, False])
+def test_erasing_few_users_shuffles_none_of_the_kept_rows(spark, layout, monkeypatch, few_requests):
+    if not few_requests:
+        monkeypatch.setattr(upkeep, "FEW_KEYS", 0)
+    users = [("gone", "s1"), (None, "s1"), ("other", "s1"), (None, "s2"), (None, None)]
+    events = [lake_event(user_id=user, user_session=session) for user, session in users]
+    layout.lake.append(frame(spark, schemas.LAKE_EVENTS, events))
+    gathered, overwrite = [], DayTable.overwrite_partitions
+
+    def noting(table, rows):
+        gathered.append(table.gather)
+        overwrite(table, rows)
+
+    monkeypatch.setattr(DayTable, "overwrite_partitions", noting)
+    requests = small_frame(spark, [["gone"]], "user_id string")
+    report = upkeep.erase_users(requests, {"lake": layout.lake})
+    assert gathered == [not few_requests]
+    assert rows_of(report) == [("lake", may(1), 5, 2, 3, 1)]
+    assert set(rows_of(layout.lake.read(), "user_id", "user_session")) == set(users[2:])
