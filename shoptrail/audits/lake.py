@@ -2,28 +2,65 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import SESSION, SESSION_COLUMNS, has_usable_price, is_sale, present
 from shoptrail.functions.money import magnitude
 from shoptrail.functions.times import micros
+from shoptrail.operators.columns import free_name, quoted
 from shoptrail.operators.ordered import Running, with_running
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.skew import FEW_KEYS, join_per_key
 from shoptrail.sources.scratch import materialize
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
-    """Per day, how much exactly repeated events inflate counts and revenue."""
-    copies = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    """Per day, how much exactly repeated events inflate counts and revenue.
+
+    Most events occur once, so only the ``_possible_copies`` are compared in all their columns.
+    """
+    suspects = _possible_copies(events)
+    copies = suspects.groupBy(*events.columns).agg(F.count("*").alias("copies"))
     surplus_sales = F.when(is_sale(), F.col("copies") - 1)
-    return copies.groupBy("event_date").agg(
-        F.expr("sum(copies) AS day_rows"),
+    surplus = copies.groupBy("event_date").agg(
         F.expr("sum(copies - 1) AS surplus_rows"),
-        F.coalesce(F.sum(surplus_sales), F.lit(0)).alias("surplus_purchases"),
-        F.coalesce(F.sum(surplus_sales * F.col("price")), F.lit(0.0)).alias("surplus_revenue"),
+        F.sum(surplus_sales).alias("surplus_purchases"),
+        F.sum(surplus_sales * F.col("price")).alias("surplus_revenue"),
         F.expr("max(copies) AS max_copies"),
     )
+    days = events.groupBy("event_date").agg(F.expr("count(*) AS day_rows"))
+    return (
+        days.unionByName(surplus, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(
+            F.expr("sum(day_rows) AS day_rows"),
+            F.expr("nvl(sum(surplus_rows), 0) AS surplus_rows"),
+            F.expr("nvl(sum(surplus_purchases), 0) AS surplus_purchases"),
+            F.expr("nvl(sum(surplus_revenue), 0) AS surplus_revenue"),
+            F.expr("nvl(max(max_copies), 1) AS max_copies"),
+        )
+    )
+
+
+def _possible_copies(events: DataFrame) -> DataFrame:
+    """All events that have a copy, and some that do not.
+
+    Hashes, which take little memory, are counted. Each that repeats sets two bits in a Bloom filter
+    of ``FEW_KEYS`` words, which can be broadcast however large the lake is.
+    """
+    key, word, marks = (free_name(name, events.columns) for name in ("_hash", "_word", "_marks"))
+    hashed = events.withColumn(key, _fingerprint(events))
+    slot = f"pmod({key}, {FEW_KEYS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {n}) & 63))" for n in (52, 58))
+    repeated = hashed.groupBy(key).count().where("count > 1")
+    bloom = repeated.groupBy(F.expr(f"{slot} AS {word}")).agg(F.expr(f"bit_or({bits}) AS {marks}"))
+    marked = F.expr(f"{slot} = {word} AND (({bits}) & ~{marks}) = 0")
+    return hashed.join(F.broadcast(materialize(bloom)), marked, "left_semi").drop(key)
+
+
+def _fingerprint(events: DataFrame) -> Column:
+    """A hash that equal events share. Like grouping, it makes one value of all NaNs or zeros."""
+    return F.xxhash64(*(events[quoted(name)] for name in events.columns))
 
 
 def shared_session_ids(events: DataFrame) -> DataFrame:
