@@ -15,7 +15,7 @@ from shoptrail.errors import DataError
 from shoptrail.operators.columns import free_name, quoted
 from shoptrail.operators.skew import FEW_KEYS
 from shoptrail.sources.rewrites import Rewriter
-from shoptrail.sources.scratch import materialize, release, session_option, small_frame
+from shoptrail.sources.scratch import materialize, release, session_option, small_frame, small_reads
 from shoptrail.sources.tables import DayTable
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,8 @@ def compact(lake: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     Merged files compress better than their parts, so a day may take several passes. If no number
     of files is left to try, as when one row exceeds the limit, that is an error; the other days are
     compacted all the same.
+
+    One task sorts each new file by time, so the target size bounds what a task holds in memory.
     """
     rewriter = Rewriter(_as_arranged(lake))
     rewriter.settle()
@@ -67,7 +69,9 @@ def compact(lake: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         tried.update(wanted.items())
         log.info("compacting %d days", len(wanted))
         expected = dict.fromkeys(wanted, 0) | lake.row_counts(wanted)
-        rewriter.rewrite(lake.read(wanted), expected, partial(_one_task_per_file, wanted=wanted))
+        arrange = partial(_one_task_per_file, wanted=wanted)
+        with small_reads(lake.spark):
+            rewriter.rewrite(lake.read(wanted), expected, arrange)
         after = _files_per_day(lake)
 
     sizes = small_frame(

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from shoptrail.sources.files import Folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_READ_BYTES = 8 << 20
+_FILES_PER_READ = 32
 
 _copies: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
 _made_on_the_way: ContextVar[list[DataFrame] | None] = ContextVar("made_on_the_way", default=None)
@@ -62,6 +64,21 @@ def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Give each task only a few MB of files to read, in the jobs that run meanwhile.
+
+    A task that shuffles to more than 200 others holds all its rows in memory, where they take ten
+    or more times their size in Parquet. Tiny files still share a task, and no row group is split.
+    """
+    per_file = _SMALL_READ_BYTES // _FILES_PER_READ
+    with (
+        session_option(spark, "spark.sql.files.maxPartitionBytes", str(_SMALL_READ_BYTES)),
+        session_option(spark, "spark.sql.files.openCostInBytes", str(per_file)),
+    ):
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and go on from the stored copy.
 

@@ -120,6 +120,18 @@ def lake_event(time: str | datetime = "2024-05-01 10:00:00", **changes: object)
     return raw_event(**typed | changes)
 
 
+def bulky_events(spark: SparkSession, first: int, count: int) -> DataFrame:
+    """Lake events of one hour, out of order, each of its own user and 800 bytes in Parquet."""
+    changes = {
+        "event_time": "timestampadd(SECOND, int(id * 7919 % 3600), event_time)",
+        "user_id": "string(id)",
+        "brand": "array_join(transform(sequence(1, 6), n -> sha2(concat(id, ' ', n), 512)), '')",
+    }
+    one = frame(spark, schemas.LAKE_EVENTS, [lake_event()]).hint("broadcast")
+    events = spark.range(first, first + count, numPartitions=1).crossJoin(one)
+    return events.selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in one.columns))
+
+
 def staged_session(**changes: object) -> dict:
     """A valid row of session facts."""
     return {

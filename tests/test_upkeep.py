@@ -2,14 +2,16 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.errors import DataError
 from shoptrail.plans import upkeep
 from shoptrail.sources.scratch import materialize, materialize_result, release, small_frame
 from shoptrail.sources.tables import DayTable
-from tests.support import files_in, frame, lake_event, may, rows_of, stored_session
+from tests.support import bulky_events, files_in, frame, lake_event, may, rows_of, stored_session
 
 
 class Stopped(Exception):
@@ -58,6 +60,26 @@ def test_compaction_fails_if_it_cannot_meet_its_limits(spark, layout):
     assert layout.lake.row_counts() == {may(1): 1}
 
 
+def test_compaction_shuffles_a_large_day_in_small_parts(spark, layout, monkeypatch):
+    lake, parts, arrange = layout.lake, [], upkeep._one_task_per_file
+    for part in range(16):
+        lake.append(bulky_events(spark, 5000 * part, 5000))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def noting(events, wanted):
+        parts.extend(rows for _, rows in events.groupBy(F.spark_partition_id()).count().collect())
+        return arrange(events, wanted)
+
+    monkeypatch.setattr(upkeep, "_one_task_per_file", noting)
+    report = upkeep.compact(lake).first()
+    assert sum(parts) == 80_000 and max(parts) <= 10_000
+    assert (report.files_before, report.files_after, report.users) == (16, 1, 80_000)
+    [file] = files_in(f"{lake.path}/event_date=2024-05-01")
+    times = pq.read_table(file)["event_time"].to_pylist()
+    assert len(times) == 80_000 and times == sorted(times)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
 def test_erasure_leaves_no_trace_and_survives_a_stop(spark, layout, stop_once):
     events = [
         lake_event(user_id="gone", brand="secret"),
